@@ -1,0 +1,21 @@
+"""Size checks and bounds shared by the operators."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARES_PER_PARTITION = 4
+_MOST_SHARES = 2**15
+
+
+def share_count(spark: SparkSession) -> int:
+    """Into how many shares to cut a table so that one share is well below a shuffle partition's load.
+
+    It also bounds the rows that the operators broadcast to handle hot keys, whatever the size of the data.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(_SHARES_PER_PARTITION * partitions, _MOST_SHARES)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
