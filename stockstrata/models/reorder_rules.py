@@ -19,9 +19,6 @@ from stockstrata.sources.workspace import materialize
 DEFAULT_LEAD_DAYS = 7
 DEFAULT_SAFETY_FACTOR = 1.0
 
-# Errors grow faster than the square root of the expected loss, because the rate itself is uncertain.
-_ERROR_SCALE = "pow(expected + 1, 0.75)"
-
 
 def tune_reorder_rules(snapshots: DataFrame, service_level: float = 0.95, order_days: int = 21) -> DataFrame:
     """One rule per product with a closing: order ``reorder_qty`` when stock is below ``reorder_threshold``.
@@ -33,12 +30,12 @@ def tune_reorder_rules(snapshots: DataFrame, service_level: float = 0.95, order_
     closings = materialize(with_running_rate(daily_closings(snapshots)))
     lead_days = typical_lead_days(closings)
     trials = _lead_time_trials(closings, lead_days)
-    scaled_error = F.expr(f"(lost - expected) / {_ERROR_SCALE}")
+    scaled_error = F.expr("(lost - expected) / error_scale")
     factor = trials.agg(F.percentile_approx(scaled_error, service_level)).first()[0]
     factor = DEFAULT_SAFETY_FACTOR if factor is None else max(factor, 0.0)
 
     return (
-        trials.withColumn("threshold", F.expr(f"floor(expected + {factor}D * {_ERROR_SCALE} + 1)"))
+        trials.withColumn("threshold", F.expr(f"floor(expected + {factor}D * error_scale + 1)"))
         .groupBy("product_id")
         .agg(
             *[F.max_by(name, "stock_date").alias(name) for name in ("stock", "daily_rate", "threshold")],
@@ -80,6 +77,8 @@ def _lead_time_trials(closings: DataFrame, lead_days: int) -> DataFrame:
     return closings.withColumns(
         {
             "expected": F.col("daily_rate") * lead_days,
+            # Errors grow with the expected loss, and are larger while the rate rests on few days.
+            "error_scale": F.expr(f"pow(daily_rate * {lead_days} + 1, 0.75) * sqrt(1 + {lead_days} / rate_days)"),
             "lost": F.when(F.datediff(last_date, "stock_date") >= lead_days, lost),
         }
     )

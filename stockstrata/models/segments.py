@@ -37,7 +37,8 @@ class SegmentLearner(Learner):
         stages = [
             VectorAssembler(inputCols=["log_stock", "low_share", "over_share"], outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
-            KMeans(k=self.segments, seed=self.seed, maxIter=100, tol=0.005, predictionCol="segment"),
+            # The block solver fails when there are fewer distinct points than segments.
+            KMeans(k=self.segments, seed=self.seed, maxIter=100, tol=0.005, solver="row", predictionCol="segment"),
         ]
         return Pipeline(stages=stages).fit(train)
 

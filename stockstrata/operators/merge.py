@@ -1,4 +1,7 @@
-"""Two merge rules for tables that have no MERGE statement, each giving the table's next content."""
+"""Two merge rules for tables that have no MERGE statement, each giving the table's next content.
+
+Source columns that the target lacks count as null in its rows.
+"""
 
 from collections.abc import Sequence
 
@@ -25,7 +28,8 @@ def upsert_latest(target: DataFrame, source: DataFrame, key: str, order: Sequenc
     values = [name for name in source.columns if name != key]
     latest = greatest_row(*order, *[name for name in values if name not in order])
     both = (
-        target.groupBy(key)
+        _with_columns_of(source, target)
+        .groupBy(key)
         .agg(latest.alias("previous"))
         .join(source.groupBy(key).agg(latest.alias("offered")), key, "full")
     )
@@ -54,6 +58,7 @@ def merge_newer(target: DataFrame, source: DataFrame, key: str, time_column: str
     row, and two such rows both match that one.
     """
     values = [name for name in source.columns if name != key]
+    target = _with_columns_of(source, target)
     oldest = target.groupBy(key).agg(F.min(time_column).alias("_oldest"))
     compared = lookup_join(source, oldest, [key], "left")
     has_match = F.expr(f"coalesce({time_column} > _oldest, false)")
@@ -75,3 +80,8 @@ def merge_newer(target: DataFrame, source: DataFrame, key: str, time_column: str
     return existing.unionByName(
         compared.where(~has_match).selectExpr(key, *values, "'inserted' AS merge_action")
     )
+
+
+def _with_columns_of(source: DataFrame, target: DataFrame) -> DataFrame:
+    missing = [field for field in source.schema if field.name not in target.columns]
+    return target.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in missing])

@@ -11,13 +11,13 @@ _ASSUMED_DAYS = 2
 
 
 def with_running_rate(closings: DataFrame) -> DataFrame:
-    """Add ``daily_rate``: the units lost per day up to each closing, over the gaps without a refill."""
+    """Add ``daily_rate``, the units lost per day up to each closing, over its ``rate_days`` without a refill."""
     so_far = product_days()
     units, days = (
         F.sum(F.expr(f"IF(decrease >= 0, double({name}), 0)")).over(so_far) + _ASSUMED_DAYS
         for name in ("decrease", "gap_days")
     )
-    return closings.withColumn("daily_rate", units / days)
+    return closings.withColumns({"daily_rate": units / days, "rate_days": days})
 
 
 def days_of_cover(snapshots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ however odd, can spoil its neighbours, and so that fields nobody declared stay a
 
 import re
 from collections.abc import Iterable, Mapping
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ PRODUCT_SCHEMA = f"struct<{', '.join(f'{field}: string' for field, _, _ in FIELD
 # Identifies one write of a file. Rows that are equal in these columns are copies.
 WRITE_KEY = ("source_file", "modified_time")
 
-_SOURCE_FIELD = "feed_field"
+_CARRIED_COMMENT = "feed field "
 _NUMERIC_LABEL = r'("(?:title|category|brand)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 
 
@@ -112,7 +113,12 @@ def undeclared_fields() -> Column:
 
 def carried_fields(schema: StructType) -> dict[str, str]:
     """Which undeclared feed field lives in which column of a table with this schema."""
-    return {field.metadata[_SOURCE_FIELD]: field.name for field in schema if _SOURCE_FIELD in field.metadata}
+    comments = {column.name: column.metadata.get("comment", "") for column in schema}
+    return {
+        unquote(comment.removeprefix(_CARRIED_COMMENT)): column
+        for column, comment in comments.items()
+        if comment.startswith(_CARRIED_COMMENT)
+    }
 
 
 def name_columns(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
@@ -133,17 +139,20 @@ def carried_columns(fields: str, columns: Mapping[str, str]) -> list[Column]:
     """One variant column per entry of ``columns``, taken from the map ``fields``.
 
     A variant holds plain and nested values alike, so a field may change its type from file to file without
-    loss. Each column remembers its field in its metadata.
+    loss. Each column names its field in its comment.
     """
     values = {field: F.try_element_at(fields, F.lit(field)) for field in columns}
     return [
-        F.when(~F.is_variant_null(value), value).alias(columns[field], metadata={_SOURCE_FIELD: field})
+        F.when(~F.is_variant_null(value), value).alias(
+            columns[field], metadata={"comment": _CARRIED_COMMENT + quote(field)}
+        )
         for field, value in values.items()
     ]
 
 
-def product_details(carried: Mapping[str, str]) -> list[Column]:
-    """``sku``, ``description``, ``tag_count`` and ``width`` from the ``carried_fields``; null where absent."""
+def product_details(schema: StructType) -> list[Column]:
+    """``sku``, ``description``, ``tag_count`` and ``width``; null where a row or all of Bronze lacks them."""
+    carried = carried_fields(schema)
     sku, description, tags, dimensions = (
         f"`{carried[field]}`" if field in carried else "CAST(NULL AS variant)"
         for field in ("sku", "description", "tags", "dimensions")

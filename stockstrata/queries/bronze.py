@@ -35,8 +35,7 @@ def bronze_schema_evolution(
     run_bronze(lake, files)
     bronze = lake.snapshots.read_by_name()
     batch_no = F.col(COMMIT_COLUMN).cast("int").alias("batch_no")
-    carried = feed.carried_fields(lake.snapshots.last_commit().schema)
-    return bronze.select("source_file", "entry_no", batch_no, *feed.product_details(carried))
+    return bronze.select("source_file", "entry_no", batch_no, *feed.product_details(bronze.schema))
 
 
 RELOAD_REWRITTEN_FILES_SQL = f"""

@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.times import instant_as_utc
-from stockstrata.sources.storage import Storage
+from stockstrata.sources.storage import NEVER_TOO_OLD, Storage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A file stream forgets, and ignores, files that are this much older than the newest one.
-_NEVER_TOO_OLD = "36500d"
-
 
 class LandingFolder:
     """A folder tree in which each file is one document, on one line or many.
@@ -39,7 +36,7 @@ class LandingFolder:
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._as_rows(reader.load(self.folder, recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD))
+        return self._as_rows(reader.load(self.folder, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD))
 
     def _as_rows(self, files: DataFrame) -> DataFrame:
         path = F.expr(f"substr(path, {len(self.folder) + 2})")

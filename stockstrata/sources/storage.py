@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# A file stream forgets, and ignores, files that are this much older than the newest one.
+NEVER_TOO_OLD = "36500d"
+
 
 class Storage:
     """The Hadoop file system that holds ``location``. Table data never passes through it."""

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stockstrata.functions.times import utc_now
 from stockstrata.sources import catalog, dataset
-from stockstrata.sources.storage import Storage
+from stockstrata.sources.storage import NEVER_TOO_OLD, Storage
 
 COMMIT_COLUMN = "commit_no"
 
@@ -156,7 +156,9 @@ class Table:
         }
         self._storage.write_text(f"{folder}/{_NOTE}", json.dumps(note))
 
-    def _finish(self, draft: str, destination: str) -> Commit:
+    def _finish(self, draft: str, destination: str, after: Commit | None) -> Commit:
+        if self.version() + 1 != _next_version(after):
+            raise FileExistsError(f"another writer has committed to {self.folder} during this write")
         self.publish(draft, destination)
         self.register()
         return self.last_commit()
@@ -199,7 +201,7 @@ class SnapshotTable(Table):
             bookmarks=bookmarks,
             unstored=unstored,
         )
-        return self._finish(draft, f"{self.folder}/v{_next_version(last):010d}")
+        return self._finish(draft, f"{self.folder}/v{_next_version(last):010d}", last)
 
 
 class AppendTable(Table):
@@ -229,7 +231,7 @@ class AppendTable(Table):
             metrics=metrics,
             bookmarks=bookmarks,
         )
-        return self._finish(draft, f"{last.data_folder}/{COMMIT_COLUMN}={_next_version(last):010d}")
+        return self._finish(draft, f"{last.data_folder}/{COMMIT_COLUMN}={_next_version(last):010d}", last)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
         """Add those of ``rows``, unique by ``keys``, that the table lacks, so that a retry adds no row."""
@@ -259,7 +261,7 @@ class AppendTable(Table):
             metrics=metrics,
             bookmarks=bookmarks,
         )
-        return self._finish(draft, f"{self.folder}/v{number}")
+        return self._finish(draft, f"{self.folder}/v{number}", last)
 
     def read(self, empty_like: DataFrame | None = None) -> DataFrame:
         return super().read(empty_like).drop(COMMIT_COLUMN)
@@ -268,6 +270,19 @@ class AppendTable(Table):
         """The rows of the commits after ``version``; the files of earlier commits aren't opened."""
         return super().read().where(f"{COMMIT_COLUMN} > {version}").drop(COMMIT_COLUMN)
 
+    def read_stream(self) -> DataFrame:
+        """The table's rows and all later appends as a stream, which a rewrite doesn't make repeat itself."""
+        oldest = self._storage.matches(f"{self.folder}/v[0-9]*")[:1]
+        if not oldest:
+            raise FileNotFoundError(f"no table has been written to {self.folder}")
+        last = self.last_commit()
+        schema = StructType([field for field in last.schema if field.name not in last.partition_by])
+        files = self.spark.readStream.load(
+            self.folder, self.data_format, schema, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD
+        )
+        later_rewrite = rf"/(?!{oldest[0].rpartition('/')[2]}/)v(\d+)/{COMMIT_COLUMN}=\1/"
+        return files.where(~F.col("_metadata.file_path").rlike(later_rewrite)).select(*schema.names)
+
     def _last_note(self, data_folder: str) -> str:
         return f"{self._storage.last_match(f'{data_folder}/{COMMIT_COLUMN}=*')}/{_NOTE}"
 

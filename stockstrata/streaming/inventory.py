@@ -1,7 +1,6 @@
 """The inventory and the category report from a stream of Bronze rows, in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockstrata.functions.stock_rules import stock_status
@@ -25,8 +24,6 @@ def start_inventory_upsert(lake: Lakehouse, snapshots: DataFrame, every: str | N
         if not batch.is_new_to(lake.inventory):
             return
         inventory = lake.inventory.read(empty_like=batch.rows)
-        if "entry_no" not in inventory.columns:
-            inventory = inventory.withColumn("entry_no", F.lit(None).cast("bigint"))
         merged = upsert_latest(inventory, batch.rows, "product_id", ARRIVAL_ORDER).drop("previous")
         commit_merge(lake.inventory, merged.withColumn("stock_status", stock_status()), batch.bookmarks)
 
