@@ -20,7 +20,7 @@ from stockstrata.plans.readings import ARRIVAL_ORDER
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.records import single_row
 from stockstrata.sources.tables import COMMIT_COLUMN, Commit
-from stockstrata.sources.workspace import materialize_and_measure
+from stockstrata.sources.workspace import materialize_and_measure, temporary_steps
 
 # The bookmark under which tables note the last Bronze commit that they reflect.
 BRONZE = "bronze"
@@ -53,18 +53,16 @@ def run_bronze(
     The new rows share the run's time as ``ingestion_time``. With ``backdate`` they take their file's
     modification time instead, which keeps a backlog in order.
     """
-    with job_log(lake, "Bronze") as log:
-        with log.step("find_new_files"):
-            loaded = _loaded_files(lake)
-            due = deliveries.due_writes(files, loaded, reload_rewritten)
-            if lake.rejected_files.exists():
-                due = due.join(lake.rejected_files.read(), list(WRITE_KEY), "left_anti")
-            due, found = materialize_and_measure(due, files=F.count("*"), oldest=F.min("modified_time"))
-
+    with job_log(lake, "Bronze") as log, temporary_steps(lake.spark):
+        loaded = _loaded_files(lake)
+        (due, found), load_time = log.steps_together(
+            find_new_files=lambda: _due_writes(lake, files, loaded, reload_rewritten),
+            choose_load_time=lambda: None if backdate else _next_load_time(loaded),
+        )
         if found["files"] or not lake.snapshots.exists():
             # The filter reaches the source, which then doesn't open the files of earlier runs.
             recent = files.where(F.col("modified_time") >= time_literal(found["oldest"] or utc_now()))
-            ingestion_time = F.col("modified_time") if backdate else time_literal(_next_load_time(loaded))
+            ingestion_time = F.col("modified_time") if backdate else time_literal(load_time)
             run = _load(lake, log, feed.distinct_writes(recent.join(due, list(WRITE_KEY))), ingestion_time)
         else:
             run = BronzeRun()
@@ -85,11 +83,19 @@ def compact_bronze(lake: Lakehouse) -> Commit:
     Readers have the old files until the new ones are complete. Later loads keep to the new layout.
     """
     rows = lake.snapshots.read_by_name().drop(COMMIT_COLUMN, "ingest_date")
-    unique = without_copies(rows, ARRIVAL_ORDER).withColumn("ingest_date", F.to_date("ingestion_time"))
+    unique = without_copies(rows).withColumn("ingest_date", F.to_date("ingestion_time"))
     # Rebalancing gathers each date, and splits one that is too large for a task.
     return lake.snapshots.rewrite(unique.hint("rebalance", "ingest_date"), partition_by=["ingest_date"])
 
 
+def _due_writes(lake: Lakehouse, files: DataFrame, loaded: DataFrame, reload_rewritten: bool) -> tuple[DataFrame, dict]:
+    """The writes to load, with their number in ``files`` and the time of the ``oldest``."""
+    due = deliveries.due_writes(files, loaded, reload_rewritten)
+    if lake.rejected_files.exists():
+        due = due.join(lake.rejected_files.read(), list(WRITE_KEY), "left_anti")
+    return materialize_and_measure(due, files=F.count("*"), oldest=F.min("modified_time"))
+
+
 def _load(lake: Lakehouse, log: JobLog, files: DataFrame, ingestion_time: Column) -> BronzeRun:
     with log.step("parse_files"):
         documents = feed.parse_documents(files, feed.with_labels_quoted())

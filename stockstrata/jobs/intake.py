@@ -6,7 +6,7 @@ from stockstrata.plans import deliveries, feed
 from stockstrata.plans.feed import WRITE_KEY
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.landing import store_files
-from stockstrata.sources.workspace import materialize
+from stockstrata.sources.workspace import materialize, temporary_steps
 
 
 def audit_files(lake: Lakehouse, files: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -34,8 +34,9 @@ def archive_files(lake: Lakehouse, files: DataFrame, archive_folder: str) -> int
     The list of archived files is committed last, so a run that stops early is simply repeated.
     """
     archived = lake.archived_files.read() if lake.archived_files.exists() else None
-    names = materialize(deliveries.name_for_archive(files, archived))
-    stored = store_files(feed.distinct_writes(files.join(names, list(WRITE_KEY))), archive_folder, "archive_path")
-    if stored or archived is None:
-        lake.archived_files.append(names)
-    return stored
+    with temporary_steps(lake.spark):
+        names = materialize(deliveries.name_for_archive(files, archived))
+        stored = store_files(feed.distinct_writes(files.join(names, list(WRITE_KEY))), archive_folder, "archive_path")
+        if stored or archived is None:
+            lake.archived_files.append(names)
+        return stored

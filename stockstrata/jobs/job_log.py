@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -52,7 +53,8 @@ class JobLog:
                 return steps[name]()
 
         with ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(self._lake.spark)(run), name) for name in steps]
+            in_this_session = inheritable_thread_target(self._lake.spark)
+            running = [pool.submit(copy_context().run, in_this_session(run), name) for name in steps]
         return [step.result() for step in running]
 
     def save(self) -> None:

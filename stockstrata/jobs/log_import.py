@@ -6,7 +6,7 @@ from stockstrata.plans import scheduler_runs, text_logs
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.logs import read_run_log_files
 from stockstrata.sources.tables import Commit
-from stockstrata.sources.workspace import materialize
+from stockstrata.sources.workspace import materialize, temporary_steps
 
 
 def import_run_log(lake: Lakehouse, folder: str) -> Commit:
@@ -17,6 +17,7 @@ def import_run_log(lake: Lakehouse, folder: str) -> Commit:
 
 def import_log_entries(lake: Lakehouse, lines: DataFrame) -> Commit:
     """Replace the table of log entries, and the quarantine of the lines before a file's first entry."""
-    continuations = materialize(text_logs.continuation_lines(lines))
-    lake.stray_log_lines.replace(continuations.where("entry_line IS NULL").drop("entry_line"))
-    return lake.log_entries.replace(text_logs.entries_with_detail(lines, continuations))
+    with temporary_steps(lake.spark):
+        continuations = materialize(text_logs.continuation_lines(lines))
+        lake.stray_log_lines.replace(continuations.where("entry_line IS NULL").drop("entry_line"))
+        return lake.log_entries.replace(text_logs.entries_with_detail(lines, continuations))

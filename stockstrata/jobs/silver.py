@@ -14,12 +14,12 @@ from stockstrata.functions.times import utc_now
 from stockstrata.jobs.bronze import BRONZE
 from stockstrata.jobs.inventory import merge_inventory_newer, upsert_inventory
 from stockstrata.jobs.job_log import job_log
-from stockstrata.operators.sizing import fits_broadcast
+from stockstrata.operators.joins import fits_broadcast
 from stockstrata.plans import history, silver
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.records import single_row
 from stockstrata.sources.tables import COMMIT_COLUMN, Commit
-from stockstrata.sources.workspace import materialize, materialize_and_measure
+from stockstrata.sources.workspace import materialize, materialize_and_measure, temporary_steps
 
 # For each merge rule: how Bronze rows become its source, and how that is merged.
 MERGE_RULES = {
@@ -67,7 +67,7 @@ def run_silver(
     ``merge_inventory_newer`` describes.
     """
     run_time = run_time or utc_now()
-    with job_log(lake, "Silver") as log:
+    with job_log(lake, "Silver") as log, temporary_steps(lake.spark):
         with log.step("read_bronze"):
             bronze = _Bronze(lake)
         products, merged = log.steps_together(
@@ -108,12 +108,14 @@ def write_over_stock(lake: Lakehouse, inventory: DataFrame, alert_time: datetime
 
 def quarantine_rejected_rows(lake: Lakehouse, snapshots: DataFrame) -> Commit:
     """Replace the table of the Bronze rows that cleaning drops."""
-    return lake.rejected_rows.replace(silver.rejected_rows(snapshots))
+    with temporary_steps(lake.spark):
+        return lake.rejected_rows.replace(silver.rejected_rows(snapshots))
 
 
 def write_product_history(lake: Lakehouse, snapshots: DataFrame) -> Commit:
     """Replace the table of the products' versions."""
-    return lake.product_history.replace(history.product_versions(snapshots))
+    with temporary_steps(lake.spark):
+        return lake.product_history.replace(history.product_versions(snapshots))
 
 
 def _refresh_products(lake: Lakehouse, bronze: _Bronze) -> Commit:
@@ -142,9 +144,8 @@ def _merge_new_files(
     has_list = lake.merged_files.exists()
     inventory = lake.inventory.read() if lake.inventory.exists() else None
     seen = lake.merged_files.read() if has_list else silver.named_files(inventory)
-    files, found = materialize_and_measure(
-        silver.arrived_files(bronze.after(listed_through), seen), arrived=F.count("*"), seen=F.count_if("is_seen")
-    )
+    arrived = silver.with_seen_mark(bronze.after(listed_through).select("source_file").distinct(), seen)
+    files, found = materialize_and_measure(arrived, arrived=F.count("*"), seen=F.count_if("is_seen"))
     new_files = found["arrived"] if reload_rewritten else found["arrived"] - found["seen"]
 
     inserted = updated = 0

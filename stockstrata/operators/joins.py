@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockstrata.operators.sizing import fits_broadcast, share_count
+from stockstrata.operators.hot_keys import find_hot_keys
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,25 +19,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    A lookup under the broadcast threshold is left to Spark. Beyond it, the rows of the ``n`` most frequent
-    keys meet their at most ``n`` lookup rows by broadcast, and only the other keys are shuffled; none of
-    those can hold more than one ``n``-th of the rows. Adaptive skew handling can't stand in for this,
-    because it skips joins whose other side comes straight from an aggregation.
+    The join is left to Spark if the lookup is under the broadcast threshold or no key is hot. Otherwise each
+    hot key's one lookup row is broadcast, and only the other keys' rows are shuffled. Adaptive skew handling
+    can't stand in for this, because it skips joins whose other side comes straight from an aggregation.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    hot = None if fits_broadcast(lookup) else find_hot_keys(rows, keys)
+    if hot is None:
         return rows.join(lookup, keys, how)
-
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(share_count(rows.sparkSession))
-        .selectExpr(*[f"`{key}` AS `_hot_{key}`" for key in keys])
-    )
-    is_hot = F.expr(" AND ".join(f"`{key}` <=> `_hot_{key}`" for key in keys))
-    # Unlike a semi join, an inner join isn't pushed into the lookup's plan, so both parts share its shuffle.
-    hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot).select(*lookup.columns))
-    hot_part = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, keys, how)
-    other_part = rows.join(hot_keys, is_hot, "left_anti").join(lookup, keys, how)
-    return hot_part.unionByName(other_part)
+    hot_rows, other_rows = hot.split(rows)
+    hot_lookup, other_lookup = hot.split(lookup)
+    return hot_rows.join(F.broadcast(hot_lookup), keys, how).unionByName(other_rows.join(other_lookup, keys, how))

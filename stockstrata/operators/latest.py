@@ -1,8 +1,4 @@
-"""Deterministic deduplication.
-
-Every task reduces its own rows before the shuffle, so a hot key costs one row per task. All columns of the
-input travel through that shuffle: select the ones you need first.
-"""
+"""Deterministic deduplication. Every task reduces its own rows first, so a hot key costs one row per task."""
 
 from collections.abc import Sequence
 
@@ -17,26 +13,25 @@ def greatest_row(*columns: str | Column) -> Column:
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the greatest ``order``. The other comparable columns break ties in turn."""
-    others = [field for field in rows.schema if field.name not in (*keys, *order)]
-    ties = [field.name for field in others if not isinstance(field.dataType, MapType | VariantType)]
-    if len(ties) == len(others):
-        latest = greatest_row(*order, *ties)
-    else:
-        latest = F.max_by(F.struct(*order, *[field.name for field in others]), F.struct(*order, *ties))
-    return (
-        rows.groupBy(*keys)
-        .agg(latest.alias("_latest"))
-        .selectExpr(*[f"`{name}`" if name in keys else f"_latest.`{name}`" for name in rows.columns])
+    """Keep each key's row with the greatest ``order``, nulls lowest. Rows that tie must be copies.
+
+    Spark applies the limit on the row number in every task before the shuffle (``WindowGroupLimit``), so the
+    window never holds a whole key. Unlike a maximum over structs, it lets unused columns go unread.
+    """
+    newest_first = ", ".join(f"{name} DESC NULLS LAST" for name in order)
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+
+
+def without_copies(rows: DataFrame, count_as: str | None = None) -> DataFrame:
+    """One of each set of equal rows, optionally with the size of the set.
+
+    Maps and variants can't be compared; they are taken to be equal if the other columns are.
+    """
+    carried = [field for field in rows.schema if isinstance(field.dataType, MapType | VariantType)]
+    compared = [name for name in rows.columns if name not in {field.name for field in carried}]
+    copies = rows.groupBy(*compared).agg(
+        F.count("*").alias(count_as or "_copies"),
+        *[F.first(field.name).alias(field.name, metadata=field.metadata) for field in carried],
     )
-
-
-def without_copies(rows: DataFrame, identity: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """One of each set of rows that ``identity`` shows to be copies, optionally with the size of the set."""
-    others = [
-        F.first(field.name).alias(field.name, metadata=field.metadata)
-        for field in rows.schema
-        if field.name not in identity
-    ]
-    counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
-    return rows.groupBy(*identity).agg(*others, *counts.values()).select(*rows.columns, *counts)
+    return copies.select(*rows.columns, *([count_as] if count_as else []))

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from stockstrata.operators.sequences import along_sequence, sum_after, sum_before
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def lower_median(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], sample_from: DataFrame | None = None
+) -> DataFrame:
     """One row per key with its middle ``values``; the lower of the two middles for an even count.
 
     The rows are reduced to a histogram, and the median is the bar at which the counts on either side tip.
+    ``sample_from`` may name a cheaper frame with these columns in which to seek hot keys.
     """
     histogram = rows.groupBy(*keys, *values).agg(F.count("*").alias("_equal"))
+    sides = {"_below": sum_before("_equal"), "_above": sum_after("_equal")}
     return (
-        along_sequence(histogram, keys, values, _below=sum_before("_equal"), _above=sum_after("_equal"))
+        along_sequence(histogram, keys, values, sample_from=rows if sample_from is None else sample_from, **sides)
         .where("_below < _equal + _above AND _below + _equal >= _above")
         .select(*keys, *values)
     )

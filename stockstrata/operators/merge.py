@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.operators.joins import lookup_join
-from stockstrata.operators.latest import greatest_row
+from stockstrata.operators.latest import latest_per_key
 
 
 class AmbiguousMergeError(ValueError):
@@ -26,12 +26,10 @@ def upsert_latest(target: DataFrame, source: DataFrame, key: str, order: Sequenc
     updated or kept) and ``previous``, a struct of the values that the target held.
     """
     values = [name for name in source.columns if name != key]
-    latest = greatest_row(*order, *[name for name in values if name not in order])
-    both = (
-        _with_columns_of(source, target)
-        .groupBy(key)
-        .agg(latest.alias("previous"))
-        .join(source.groupBy(key).agg(latest.alias("offered")), key, "full")
+    ranking = [*order, *[name for name in values if name not in order]]
+    held, offered = (
+        latest_per_key(rows, [key], ranking).select(key, F.struct(*values).alias(side))
+        for side, rows in [("previous", _with_columns_of(source, target)), ("offered", source)]
     )
     offered_at, held_at = (
         f"struct({', '.join(f'{side}.{name}' for name in order)})" for side in ("offered", "previous")
@@ -39,7 +37,8 @@ def upsert_latest(target: DataFrame, source: DataFrame, key: str, order: Sequenc
     action = f"""CASE WHEN previous IS NULL THEN 'inserted'
                       WHEN {offered_at} > {held_at} THEN 'updated'
                       ELSE 'kept' END"""
-    return both.withColumn("merge_action", F.expr(action)).selectExpr(
+    both = held.join(offered, key, "full").withColumn("merge_action", F.expr(action))
+    return both.selectExpr(
         key,
         *[f"IF(merge_action = 'kept', previous.{name}, offered.{name}) AS {name}" for name in values],
         "merge_action",

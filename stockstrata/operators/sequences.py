@@ -1,63 +1,68 @@
 """Lag, lead, fill and running sums over sequences of any length.
 
-A window partitioned by key sorts all of a key's rows in one task. Here a long sequence is cut into ordered
-slices at sampled rows. The window runs per slice, and one summary row per slice carries values across the
-cuts. The sample decides only the balance of the work, never the result.
+A window partitioned by key sorts all of a key's rows in one task. That is kept for the keys that are short
+enough. A hot key's sequence is cut into ordered slices: the window runs per slice, and one summary row per
+slice carries values across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockstrata.operators.sizing import share_count
+from stockstrata.operators.hot_keys import find_hot_keys
+from stockstrata.operators.latest import latest_per_key
+from stockstrata.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Look:
     """What a row learns from the other rows of its sequence: a sum, or the nearest non-null value."""
 
-    value: Column | str
+    value: str
     ahead: bool
     summed: bool
 
-    def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.desc if self.ahead else F.asc
-        passed = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        gathered = F.sum(value) if self.summed else F.last(value, ignorenulls=True)
-        return gathered.over(passed.rowsBetween(Window.unboundedPreceding, -1))
+    def over(self, value: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The look as window functions, which all share one ascending sort."""
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        if not self.summed:
+            return F.expr(f"{'lead' if self.ahead else 'lag'}({value}) IGNORE NULLS OVER ({window})")
+        before, so_far, whole = (
+            f"coalesce(sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}), 0)"
+            for end in ("1 PRECEDING", "CURRENT ROW", "UNBOUNDED FOLLOWING")
+        )
+        return F.expr(f"{whole} - {so_far}" if self.ahead else before)
 
     def summary(self, order: Sequence[str]) -> Column:
         """What a whole slice hands on to its neighbours."""
         if self.summed:
-            return F.sum(self.value)
-        outermost = F.min_by if self.ahead else F.max_by
-        return outermost(self.value, F.when(F.isnotnull(self.value), F.struct(*order)))
+            return F.expr(f"sum({self.value})")
+        position = f"IF(({self.value}) IS NULL, NULL, struct({', '.join(order)}))"
+        return F.expr(f"{'min_by' if self.ahead else 'max_by'}({self.value}, {position})")
 
-    def combine(self, within_slice: Column, carried: str) -> Column:
-        if self.summed:
-            return F.zeroifnull(within_slice) + F.zeroifnull(carried)
-        return F.coalesce(within_slice, carried)
+    def combine(self, within_slice: str, carried: str) -> Column:
+        return F.expr(f"{within_slice} + {carried}" if self.summed else f"coalesce({within_slice}, {carried})")
 
 
-def last_before(value: Column | str) -> Look:
-    """The nearest non-null ``value`` among the earlier rows."""
+def last_before(value: str) -> Look:
+    """The nearest non-null of the SQL expression ``value`` among the earlier rows."""
     return Look(value, ahead=False, summed=False)
 
 
-def first_after(value: Column | str) -> Look:
-    """The nearest non-null ``value`` among the later rows."""
+def first_after(value: str) -> Look:
+    """The nearest non-null of the SQL expression ``value`` among the later rows."""
     return Look(value, ahead=True, summed=False)
 
 
-def sum_before(value: Column | str) -> Look:
-    """The sum of ``value`` over the earlier rows, 0 without any."""
+def sum_before(value: str) -> Look:
+    """The sum of the SQL expression ``value`` over the earlier rows, 0 without any."""
     return Look(value, ahead=False, summed=True)
 
 
-def sum_after(value: Column | str) -> Look:
-    """The sum of ``value`` over the later rows, 0 without any."""
+def sum_after(value: str) -> Look:
+    """The sum of the whole-number SQL expression ``value`` over the later rows, 0 without any."""
     return Look(value, ahead=True, summed=True)
 
 
@@ -66,57 +71,50 @@ def along_sequence(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    cut_like: DataFrame | None = None,
+    latest_by: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
     **looks: Look,
 ) -> DataFrame:
     """Add one column per entry of ``looks``, computed along each key's rows in ascending ``order``.
 
-    Keys must not be null, and ``order`` must be unique within a key. The cuts are sampled from ``cut_like``,
-    if given: a frame with the same key and order columns that is cheaper to read than ``rows``, typically
-    the table before deduplication.
+    ``order`` must be unique within a key, unless ``latest_by`` is given: of the rows at one position, only the
+    greatest in those columns then stays. Hot keys are sought in ``sample_from``, if given: a frame with the
+    same key and order columns that is cheaper to read than ``rows``.
     """
-    sliced = with_slice_numbers(rows, keys, order, cut_like)
-    # A key has one slice more than it has cuts, so this holds at most two rows per cut.
+    hot = find_hot_keys(rows if sample_from is None else sample_from, keys, order)
+    hot_rows, short_rows = hot.split(rows) if hot else (None, rows)
+    if latest_by:
+        # One shuffle by key, and one sort, then serve both the deduplication and the looks.
+        short_rows = latest_per_key(short_rows.repartition(*keys), [*keys, *order], latest_by)
+    short = short_rows.withColumns({name: look.over(look.value, keys, order) for name, look in looks.items()})
+    if hot is None:
+        return short
+
+    sliced = hot.with_slices(hot_rows)
+    if latest_by:
+        sliced = latest_per_key(sliced, [*keys, "_slice", *order], latest_by)
+    return short.unionByName(_along_slices(sliced, keys, order, looks).select(*short.columns))
+
+
+def along_table(rows: DataFrame, order: Sequence[str], **looks: Look) -> DataFrame:
+    """``along_sequence`` with all of ``rows`` as one sequence."""
+    whole = materialize(rows.withColumn("_whole", F.lit(0)))
+    return along_sequence(whole, ["_whole"], order, **looks).drop("_whole")
+
+
+def _along_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+    slice_keys = [*keys, "_slice"]
+    # One row per slice, so no more than there are hot keys and cuts.
     carried = (
-        sliced.where("_is_cut")
-        .groupBy(*keys, "_slice")
+        sliced.groupBy(*slice_keys)
         .agg(*[look.summary(order).alias(name) for name, look in looks.items()])
         .select(
-            *keys,
-            "_slice",
+            *[F.col(key).alias(f"_of_{key}") for key in slice_keys],
             *[look.over(name, keys, ["_slice"]).alias(f"_carried_{name}") for name, look in looks.items()],
         )
     )
-    return sliced.join(F.broadcast(carried), [*keys, "_slice"], "left").select(
-        *rows.columns,
-        *[
-            look.combine(look.over(look.value, [*keys, "_slice"], order), f"_carried_{name}").alias(name)
-            for name, look in looks.items()
-        ],
-    )
-
-
-def with_slice_numbers(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``_slice``, the number of its key's cuts at or before each row, and ``_is_cut`` for such keys.
-
-    The cuts are the rows with the least hashes: a uniform sample of bounded size that is the same on every
-    attempt of a task. A key gets cuts in proportion to its rows, and most keys get none.
-    """
-    depth = (share_count(rows.sparkSession) - 1).bit_length()
-    position = f"struct({', '.join(order)})"
-    population = rows if cut_like is None else cut_like.select(*keys, *order)
-    cuts = (
-        population.selectExpr(*keys, f"{position} AS _cut", "xxhash64(*) AS _lot")
-        .orderBy("_lot", *keys, "_cut")
-        .limit(2**depth - 1)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
+    return (
+        sliced.withColumns({name: look.over(look.value, slice_keys, order) for name, look in looks.items()})
+        .join(F.broadcast(carried), F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in slice_keys)))
+        .withColumns({name: look.combine(name, f"_carried_{name}") for name, look in looks.items()})
     )
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left").selectExpr("*", "0 AS _slice")
-    # A binary search with one projection per step, which keeps it inside the join's generated code.
-    for step in (2**bit for bit in reversed(range(depth))):
-        is_past_cut = f"get(_cuts, _slice + {step - 1}) <= {position}"
-        sliced = sliced.withColumn("_slice", F.expr(f"IF({is_past_cut}, _slice + {step}, _slice)"))
-    return sliced.selectExpr("* EXCEPT (_cuts)", "_cuts IS NOT NULL AS _is_cut")

@@ -1 +1,4 @@
-"""The stock logic, as functions from DataFrames to DataFrames. They write no table."""
+"""The stock logic, as functions from DataFrames to DataFrames. They write no table.
+
+Some sample their input for hot keys, or store an intermediate result in the shared folder, when called.
+"""

@@ -16,7 +16,7 @@ from stockstrata.functions.stock_rules import (
 from stockstrata.functions.times import format_seconds
 from stockstrata.operators.sequences import along_sequence, last_before
 from stockstrata.plans import silver
-from stockstrata.plans.readings import DEFAULTS, keyed, load_states, with_defaults
+from stockstrata.plans.readings import ARRIVAL_ORDER, DEFAULTS, keyed, with_defaults
 
 CLEAR = "Clear"
 
@@ -65,15 +65,19 @@ def alert_changes(snapshots: DataFrame, open_alerts: DataFrame | None = None) ->
 
     ``open_alerts`` has the ``alert_level`` of the products that weren't clear before these rows.
     """
-    states = load_states(snapshots, "stock").withColumn(
-        "alert_level", F.when(is_low(), alert_level()).otherwise(CLEAR)
-    )
+    rows = with_defaults(keyed(snapshots).select("product_id", "stock", *ARRIVAL_ORDER))
+    levels = rows.withColumn("alert_level", F.when(is_low(), alert_level()).otherwise(CLEAR))
     if open_alerts is not None:
         # Having no time, these rows come first in their product's sequence.
-        states = states.unionByName(open_alerts.select("product_id", "alert_level"), allowMissingColumns=True)
+        levels = levels.unionByName(open_alerts.select("product_id", "alert_level"), allowMissingColumns=True)
     return (
         along_sequence(
-            states, ["product_id"], ["ingestion_time"], cut_like=snapshots, previous_level=last_before("alert_level")
+            levels,
+            ["product_id"],
+            ["ingestion_time"],
+            latest_by=["source_file", "entry_no"],
+            sample_from=rows,
+            previous_level=last_before("alert_level"),
         )
         .fillna(CLEAR, ["previous_level"])
         .where("ingestion_time IS NOT NULL AND alert_level <> previous_level")

@@ -82,17 +82,21 @@ def frequent_products(snapshots: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def usual_values(snapshots: DataFrame) -> DataFrame:
     """Each product's ``usual_price`` and ``usual_stock``: the medians of its positive readings."""
-    readings = keyed(snapshots).select(*ARRIVAL_ORDER, "product_id", "price", "stock").distinct()
-    # Both medians are found in one pass, over rows that each carry one of the two values.
-    values = (
-        readings.selectExpr("product_id", "price", "stock", "explode(array(true, false)) AS of_price")
-        .where(F.when(F.col("of_price"), is_positive("price")).otherwise(F.expr("stock > 0")))
-        .selectExpr(
-            "product_id", "of_price", "IF(of_price, price, NULL) AS price", "IF(of_price, NULL, stock) AS stock"
+
+    def one_value_per_row(readings: DataFrame) -> DataFrame:
+        return (
+            readings.selectExpr("*", "explode(array(true, false)) AS of_price")
+            .where(F.when(F.col("of_price"), is_positive("price")).otherwise(F.expr("stock > 0")))
+            .selectExpr(
+                "product_id", "of_price", "IF(of_price, price, NULL) AS price", "IF(of_price, NULL, stock) AS stock"
+            )
         )
-    )
+
+    # Both medians are found in one pass, over rows that each carry one of the two values.
+    rows = keyed(snapshots).select(*ARRIVAL_ORDER, "product_id", "price", "stock")
+    values = one_value_per_row(rows.distinct())
     return (
-        lower_median(values, ["product_id", "of_price"], ["price", "stock"])
+        lower_median(values, ["product_id", "of_price"], ["price", "stock"], sample_from=one_value_per_row(rows))
         .groupBy("product_id")
         .agg(F.max("price").alias("usual_price"), F.max("stock").alias("usual_stock"))
     )

@@ -1,6 +1,6 @@
 """What arrived in the landing folder, what is due for loading, and what is wrong with it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions.file_names import stamped_stem
@@ -10,6 +10,8 @@ from stockstrata.operators.joins import lookup_join
 from stockstrata.operators.sequences import along_sequence, sum_before
 from stockstrata.plans import feed
 from stockstrata.plans.feed import WRITE_KEY
+from stockstrata.plans.silver import with_seen_mark
+from stockstrata.sources.workspace import materialize
 
 _OUTCOMES = ("missing", "converted", "rejected")
 
@@ -52,16 +54,15 @@ def inspect_writes(files: DataFrame) -> DataFrame:
 
 def audit_writes(inspected: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Tell for each inspected write whether it is its path's last, and whether Bronze has the path."""
-    loaded = snapshots.select("source_file").distinct().withColumn("is_loaded", F.lit(True))
-    paths = last_writes(inspected).toDF("source_file", "last_write")
-    writes = lookup_join(lookup_join(inspected, paths, ["source_file"]), loaded, ["source_file"], "left")
-    return writes.selectExpr(
+    loaded = snapshots.select("source_file").distinct()
+    paths = with_seen_mark(last_writes(inspected).toDF("source_file", "last_write"), loaded)
+    return lookup_join(inspected, paths, ["source_file"]).selectExpr(
         *WRITE_KEY,
         "size_bytes",
         "verdict",
         "entries",
         "modified_time = last_write AS is_latest",
-        "is_loaded IS NOT NULL AS already_loaded",
+        "is_seen AS already_loaded",
     )
 
 
@@ -135,7 +136,7 @@ def field_types(files: DataFrame) -> DataFrame:
 
 def repeated_deliveries(files: DataFrame) -> DataFrame:
     """Writes whose body was delivered before, with the first delivery. Only SHA-256 digests are shuffled."""
-    writes = files.selectExpr(*WRITE_KEY, "unhex(sha2(body, 256)) AS digest").distinct()
+    writes = materialize(files.selectExpr(*WRITE_KEY, "unhex(sha2(body, 256)) AS digest").distinct())
     originals = (
         writes.groupBy("digest")
         .agg(F.expr("min(struct(modified_time, source_file)) AS original"), F.count("*").alias("writes"))
@@ -164,14 +165,10 @@ def name_for_archive(files: DataFrame, archived: DataFrame | None = None) -> Dat
         writes = writes.withColumn("names_taken", F.lit(0))
     else:
         taken = archived.groupBy(stem).agg(F.count("*").alias("names_taken"))
-        writes = lookup_join(writes.join(archived, list(WRITE_KEY), "left_anti"), taken, ["stem"], "left")
-    numbered = along_sequence(
-        writes,
-        ["stem"],
-        ["modified_time", "source_file"],
-        cut_like=files.select(*WRITE_KEY, stem),
-        earlier=sum_before(F.lit(1)),
-    )
+        unarchived = materialize(writes.join(archived, list(WRITE_KEY), "left_anti"))
+        writes = lookup_join(unarchived, taken, ["stem"], "left")
+    order, all_writes = ["modified_time", "source_file"], files.select(*WRITE_KEY, stem)
+    numbered = along_sequence(writes, ["stem"], order, sample_from=all_writes, earlier=sum_before("1"))
     return numbered.selectExpr("*", "coalesce(names_taken, 0) + earlier + 1 AS place").selectExpr(
         *WRITE_KEY, "stem || IF(place = 1, '', '_' || place) || '.json' AS archive_path", "size_bytes"
     )
@@ -179,12 +176,13 @@ def name_for_archive(files: DataFrame, archived: DataFrame | None = None) -> Dat
 
 def hourly_deliveries(files: DataFrame) -> DataFrame:
     """``(start_time, files_written)`` for every clock hour from the first write to the last, empty ones too."""
-    busy_hours = files.select(*WRITE_KEY).distinct().groupBy(hour_start("modified_time").alias("hour")).count()
-    # One row per hour at most, however many files there are.
-    next_busy_hour = F.lead("hour").over(Window.orderBy("hour"))
-    return (
-        busy_hours.withColumn("next_hour", next_busy_hour)
-        .selectExpr("*", "coalesce((next_hour - hour) DIV INTERVAL 1 HOUR, 1) AS span")
-        .selectExpr("*", "explode(sequence(0, int(span) - 1)) AS later")
-        .selectExpr("hour + make_dt_interval(0, later) AS start_time", "IF(later = 0, count, 0) AS files_written")
+    writes = files.select(*WRITE_KEY, hour_start("modified_time").alias("start_time"))
+    hours = (
+        writes.selectExpr("min(start_time) AS first_hour", "max(start_time) AS last_hour")
+        .selectExpr("*", "explode(sequence(0, datediff(date(last_hour), date(first_hour)))) AS days")
+        .selectExpr("*", "explode(sequence(0, 23)) AS hours")
+        .selectExpr("first_hour + make_dt_interval(days, hours) AS start_time", "last_hour")
+        .where("start_time <= last_hour")
     )
+    busy_hours = writes.distinct().groupBy("start_time").agg(F.count("*").alias("files_written"))
+    return hours.join(busy_hours, "start_time", "left").select("start_time", "files_written").fillna(0)

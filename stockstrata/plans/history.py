@@ -8,28 +8,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockstrata.functions.numbers import is_positive
-from stockstrata.functions.stock_rules import is_low, is_over, stock_status
+from stockstrata.functions.stock_rules import LOW_STOCK_BELOW, is_low, is_over, stock_status
 from stockstrata.functions.times import seconds_between
 from stockstrata.operators.latest import latest_per_key
-from stockstrata.operators.sequences import along_sequence, first_after, last_before, sum_before
-from stockstrata.plans.readings import ARRIVAL_ORDER, daily_states, keyed, load_states, product_days, with_defaults
+from stockstrata.operators.sequences import along_sequence, along_table, first_after, last_before, sum_before
+from stockstrata.plans.readings import (
+    ARRIVAL_ORDER,
+    daily_states,
+    file_readings,
+    keyed,
+    load_states,
+    product_days,
+    with_defaults,
+)
 from stockstrata.sources.workspace import materialize
 
-_PRODUCT = ["product_id"]
-_BY_LOAD = ["ingestion_time"]
-_BY_READING = ["ingestion_time", "source_file"]
-
 
 def product_versions(snapshots: DataFrame) -> DataFrame:
     """A type 2 dimension: each stretch of loads in which a product kept its name, category and brand."""
-    changes = materialize(
-        _states_with_previous(snapshots, "title", "category", "brand")
-        .where("NOT previous <=> struct(title, category, brand)")
-        .drop("previous")
-    )
-    return along_sequence(
-        changes, _PRODUCT, _BY_LOAD, earlier=sum_before(F.lit(1)), valid_to=first_after("ingestion_time")
-    ).selectExpr(
+    labels = "struct(title, category, brand)"
+    states = load_states(snapshots, "title", "category", "brand", previous=last_before(labels))
+    changes = materialize(states.where(f"NOT previous <=> {labels}").drop("previous"))
+    looks = {"earlier": sum_before("1"), "valid_to": first_after("ingestion_time")}
+    return along_sequence(changes, ["product_id"], ["ingestion_time"], **looks).selectExpr(
         "product_id",
         "earlier + 1 AS version_no",
         "title AS product_name",
@@ -43,7 +44,7 @@ def product_versions(snapshots: DataFrame) -> DataFrame:
 def merge_counts_by_load(snapshots: DataFrame) -> DataFrame:
     """What each load would have inserted, updated and really changed in an inventory that starts empty."""
     counts = (
-        _states_with_previous(snapshots, "stock", "price")
+        load_states(snapshots, "stock", "price", previous=last_before("struct(stock, price)"))
         .groupBy("ingestion_time")
         .agg(
             F.expr("count_if(previous IS NULL) AS inserted"),
@@ -51,14 +52,9 @@ def merge_counts_by_load(snapshots: DataFrame) -> DataFrame:
             F.expr("count_if(previous.stock <> stock OR previous.price <> price) AS changed"),
         )
     )
-    # One row per load is left here, whatever the size of the loads.
-    loads_so_far = Window.orderBy("ingestion_time")
-    return (
-        snapshots.select("ingestion_time")
-        .distinct()
-        .join(counts, "ingestion_time", "left")
-        .fillna(0)
-        .withColumn("inventory_rows", F.sum("inserted").over(loads_so_far))
+    loads = snapshots.select("ingestion_time").distinct().join(counts, "ingestion_time", "left").fillna(0)
+    return along_table(loads, ["ingestion_time"], earlier=sum_before("inserted")).selectExpr(
+        *loads.columns, "earlier + inserted AS inventory_rows"
     )
 
 
@@ -126,12 +122,14 @@ def daily_category_stock(snapshots: DataFrame) -> DataFrame:
 
 def stock_movements(snapshots: DataFrame) -> DataFrame:
     """A ledger of restocks and depletions: every reading whose stock differs from the one before."""
+    previous = last_before("struct(ingestion_time, stock)")
     return (
-        _readings_with_previous(snapshots.where("stock IS NOT NULL"), "stock")
+        file_readings(snapshots.where("stock IS NOT NULL"), "stock", previous=previous)
         .where("stock <> previous.stock")
         .selectExpr(
             "product_id",
-            *_BY_READING,
+            "ingestion_time",
+            "source_file",
             "previous.ingestion_time AS previous_time",
             "previous.stock AS previous_stock",
             "stock",
@@ -143,18 +141,18 @@ def stock_movements(snapshots: DataFrame) -> DataFrame:
 
 def price_changes(snapshots: DataFrame) -> DataFrame:
     """How often and how far each product's price has moved, counting only prices above 0."""
-    position = f"struct({', '.join(_BY_READING)})"
+    looks = {"previous": last_before("price"), "following": first_after("price")}
     return (
-        _readings_with_previous(snapshots.where(is_positive("price")), "price")
+        file_readings(snapshots.where(is_positive("price")), "price", **looks)
         .groupBy("product_id")
         .agg(
             F.expr("max(IF(previous IS NULL, price, NULL)) AS first_price"),
-            F.expr(f"max_by(price, {position}) AS last_price"),
+            F.expr("max(IF(following IS NULL, price, NULL)) AS last_price"),
             F.expr("min(price) AS min_price"),
             F.expr("max(price) AS max_price"),
-            F.expr("count_if(price > previous.price) AS rises"),
-            F.expr("count_if(price < previous.price) AS cuts"),
-            F.expr("max(IF(price <> previous.price, ingestion_time, NULL)) AS last_change_time"),
+            F.expr("count_if(price > previous) AS rises"),
+            F.expr("count_if(price < previous) AS cuts"),
+            F.expr("max(IF(price <> previous, ingestion_time, NULL)) AS last_change_time"),
         )
     )
 
@@ -163,9 +161,9 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
     """Per category, how products move between Low, Normal and Over from one load to the next."""
     same_start = Window.partitionBy("category", "from_status")
     return (
-        _states_with_previous(snapshots, "stock", "category")
+        load_states(snapshots, "stock", "category", previous=last_before("stock"))
         .where("previous IS NOT NULL")
-        .groupBy("category", stock_status("previous.stock").alias("from_status"), stock_status().alias("to_status"))
+        .groupBy("category", stock_status("previous").alias("from_status"), stock_status().alias("to_status"))
         .agg(F.count("*").alias("transitions"), F.count_distinct("product_id").alias("products"))
         .withColumn("share", F.col("transitions") / F.sum("transitions").over(same_start))
     )
@@ -173,10 +171,9 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
 
 def low_stock_episodes(snapshots: DataFrame) -> DataFrame:
     """Each spell of low stock. Its loads are those low ones that wait for the same refill."""
-    counted = snapshots.where("stock IS NOT NULL")
-    refill = first_after(F.when(~is_low(), F.col("ingestion_time")))
+    refill = first_after(f"IF(stock >= {LOW_STOCK_BELOW}, ingestion_time, NULL)")
     return (
-        along_sequence(load_states(counted, "stock"), _PRODUCT, _BY_LOAD, cut_like=snapshots, end_time=refill)
+        load_states(snapshots.where("stock IS NOT NULL"), "stock", end_time=refill)
         .where(is_low())
         .groupBy("product_id", "end_time")
         .agg(
@@ -193,17 +190,3 @@ def low_stock_episodes(snapshots: DataFrame) -> DataFrame:
             (seconds_between("start_time", "end_time").cast("double") / 3600).alias("hours_low"),
         )
     )
-
-
-def _states_with_previous(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """Each product's state per load, and in ``previous`` the ``columns`` of its state before."""
-    states = load_states(snapshots, *columns)
-    return along_sequence(states, _PRODUCT, _BY_LOAD, cut_like=snapshots, previous=last_before(F.struct(*columns)))
-
-
-def _readings_with_previous(snapshots: DataFrame, column: str) -> DataFrame:
-    """Each product's last entry per load and file, and in ``previous`` the time and value of the one before."""
-    rows = keyed(snapshots).select("product_id", *ARRIVAL_ORDER, column)
-    readings = latest_per_key(rows, [*_PRODUCT, *_BY_READING], ["entry_no"]).drop("entry_no")
-    previous = last_before(F.struct("ingestion_time", column))
-    return along_sequence(readings, _PRODUCT, _BY_READING, cut_like=rows, previous=previous)

@@ -10,6 +10,7 @@ from stockstrata.operators.latest import greatest_row
 from stockstrata.operators.sequences import along_sequence, sum_after
 from stockstrata.plans import silver
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots, with_defaults
+from stockstrata.sources.workspace import materialize
 
 
 def pending_files(snapshots: DataFrame, inventory: DataFrame | None) -> DataFrame:
@@ -18,25 +19,28 @@ def pending_files(snapshots: DataFrame, inventory: DataFrame | None) -> DataFram
     An update overwrites a row's file, so old files drop out of the inventory and look new again; they show
     here with ``newer_products`` 0. Without an inventory, or its ``source_file``, every file is pending.
     """
-    entries = (
-        silver.without_files(
-            snapshots.select("source_file", "product_id", "ingestion_time"), silver.named_files(inventory)
-        )
-        .groupBy("source_file", "product_id")
-        .agg(F.count("*").alias("row_count"), F.max("ingestion_time").alias("last_ingested"))
-    )
+    rows = snapshots.select("source_file", "product_id", "ingestion_time")
     if inventory is None:
-        is_newer = "product_id IS NOT NULL"
+        rows = rows.withColumn("stored_time", F.lit(None).cast("timestamp_ntz"))
     else:
         stored = inventory.groupBy("product_id").agg(F.max("ingestion_time").alias("stored_time"))
-        entries = lookup_join(entries, stored, ["product_id"], "left")
-        is_newer = "product_id IS NOT NULL AND (stored_time IS NULL OR last_ingested > stored_time)"
-    return entries.groupBy("source_file").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("count(product_id) AS products"),
-        F.expr("max(last_ingested) AS last_ingested"),
-        F.expr(f"count_if({is_newer}) AS newer_products"),
+        rows = lookup_join(rows, stored, ["product_id"], "left")
+    files = (
+        rows.groupBy("source_file", "product_id")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("max(ingestion_time) AS last_ingested"),
+            F.expr("bool_or(stored_time IS NULL OR ingestion_time > stored_time) AS is_newer"),
+        )
+        .groupBy("source_file")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("count(product_id) AS products"),
+            F.expr("max(last_ingested) AS last_ingested"),
+            F.expr("count_if(product_id IS NOT NULL AND is_newer) AS newer_products"),
+        )
     )
+    return silver.with_seen_mark(files, silver.named_files(inventory)).where("NOT is_seen").drop("is_seen")
 
 
 def merge_conflicts(snapshots: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def merge_conflicts(snapshots: DataFrame, inventory: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(is_source) AS sources"), F.expr("count_if(NOT is_source) AS targets"))
     )
     return (
-        along_sequence(timeline, ["product_id"], ["ingestion_time"], cut_like=snapshots, later=sum_after("sources"))
+        along_sequence(materialize(timeline), ["product_id"], ["ingestion_time"], later=sum_after("sources"))
         .selectExpr("*", "IF(targets > 0 AND ingestion_time IS NOT NULL, later, 0) AS matches")
         .groupBy("product_id")
         .agg(
@@ -75,18 +79,16 @@ def merge_conflicts(snapshots: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def surplus_rows(inventory: DataFrame) -> DataFrame:
     """The rows that stand beside each product's current one, each once, with its number of ``copies``."""
-    rows = inventory.groupBy(*silver.INVENTORY_COLUMNS).agg(F.count("*").alias("copies"))
-    ranking = (*silver.INVENTORY_ORDER, "stock", "price")
     crowded = (
         inventory.groupBy("product_id")
-        .agg(greatest_row(*ranking).alias("current"), F.count("*").alias("stored_rows"))
+        .agg(greatest_row(*silver.STORED_ORDER).alias("current"), F.count("*").alias("stored_rows"))
         .where("stored_rows > 1")
     )
+    is_current = F.struct(*silver.STORED_ORDER) == F.col("current")
     return (
-        lookup_join(rows, crowded, ["product_id"])
-        .selectExpr(
-            *silver.INVENTORY_COLUMNS, f"copies - IF(struct({', '.join(ranking)}) = current, 1, 0) AS copies"
-        )
+        lookup_join(inventory, crowded, ["product_id"])
+        .groupBy(*silver.INVENTORY_COLUMNS)
+        .agg((F.count("*") - F.max(is_current.cast("int"))).alias("copies"))
         .where("copies > 0")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockstrata.operators.latest import latest_per_key
+from stockstrata.operators.sequences import Look, along_sequence
 
 # Orders Bronze rows by arrival. Rows that are equal in these columns are copies.
 ARRIVAL_ORDER = ("ingestion_time", "source_file", "entry_no")
@@ -35,11 +36,18 @@ def latest_snapshots(snapshots: DataFrame, *columns: str) -> DataFrame:
     return with_defaults(latest_per_key(rows, ["product_id"], ARRIVAL_ORDER))
 
 
-def load_states(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """Each product's last row in every load that has it, with defaults filled."""
+def load_states(snapshots: DataFrame, *columns: str, **looks: Look) -> DataFrame:
+    """Each product's last row in every load that has it, with defaults filled, and ``looks`` at its other loads."""
+    rows = with_defaults(keyed(snapshots).select("product_id", *columns, *ARRIVAL_ORDER))
+    states = along_sequence(rows, ["product_id"], ["ingestion_time"], latest_by=["source_file", "entry_no"], **looks)
+    return states.drop("source_file", "entry_no")
+
+
+def file_readings(snapshots: DataFrame, *columns: str, **looks: Look) -> DataFrame:
+    """Each product's last entry per load and file, and ``looks`` at its other readings."""
     rows = keyed(snapshots).select("product_id", *columns, *ARRIVAL_ORDER)
-    states = latest_per_key(rows, ["product_id", "ingestion_time"], ["source_file", "entry_no"])
-    return with_defaults(states.select("product_id", "ingestion_time", *columns))
+    readings = along_sequence(rows, ["product_id"], ["ingestion_time", "source_file"], latest_by=["entry_no"], **looks)
+    return readings.drop("entry_no")
 
 
 def daily_states(snapshots: DataFrame, *columns: str) -> DataFrame:

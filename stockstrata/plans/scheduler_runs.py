@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.numbers import to_count
 from stockstrata.functions.times import parse_iso_time, seconds_between
 from stockstrata.operators.sequences import along_sequence, first_after
+from stockstrata.sources.workspace import materialize
 
 
 def typed_runs(run_log: DataFrame) -> DataFrame:
@@ -37,9 +38,9 @@ def outages(runs: DataFrame) -> DataFrame:
     """Streaks of failed runs per job. A streak's runs are those that wait for the same success."""
     order = ["start_time", "run_id"]
     decided = runs.where("status IN ('succeeded', 'failed') AND start_time IS NOT NULL")
-    recovery = first_after(F.when(F.expr("status = 'succeeded'"), F.struct(*order)))
+    recovery = first_after("IF(status = 'succeeded', struct(start_time, run_id), NULL)")
     return (
-        along_sequence(decided.select("job_name", *order, "status"), ["job_name"], order, recovery=recovery)
+        along_sequence(materialize(decided.select("job_name", *order, "status")), ["job_name"], order, recovery=recovery)
         .where("status = 'failed'")
         .groupBy("job_name", "recovery")
         .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("failed_runs"))

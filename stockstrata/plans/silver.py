@@ -10,12 +10,15 @@ from stockstrata.functions.times import time_literal
 from stockstrata.operators.joins import lookup_join
 from stockstrata.operators.latest import greatest_row, latest_per_key, without_copies
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots, with_defaults
+from stockstrata.sources.workspace import materialize
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "brand", "source_file")
 INVENTORY_COLUMNS = ("product_id", "stock", "price", "ingestion_time", "source_file")
 
-# Orders inventory rows by age. Stock and price break the ties between stored rows.
+# Orders inventory rows by age.
 INVENTORY_ORDER = ("ingestion_time", "source_file")
+# Decides which of a product's stored rows is the current one, even among rows of equal age.
+STORED_ORDER = (*INVENTORY_ORDER, "stock", "price")
 
 
 def clean(snapshots: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def rejected_rows(snapshots: DataFrame) -> DataFrame:
     with the kept row, and else ``superseded``.
     """
     keys = ["product_id", "source_file"]
-    contested = (
+    contested = materialize(
         keyed(snapshots)
         .groupBy(*keys)
         .agg(
@@ -48,7 +51,7 @@ def rejected_rows(snapshots: DataFrame) -> DataFrame:
     )
     nameless = snapshots.where("product_id IS NULL").withColumn("reason", F.lit("null_id"))
     return (
-        without_copies(nameless.unionByName(rivals), ARRIVAL_ORDER, count_as="dropped_copies")
+        without_copies(nameless.unionByName(rivals), count_as="dropped_copies")
         .withColumn("dropped_copies", F.expr("dropped_copies - IF(reason = 'repeat', 1, 0)"))
         .where("dropped_copies > 0")
     )
@@ -85,7 +88,7 @@ def latest_inventory(snapshots: DataFrame) -> DataFrame:
 
 def current_inventory(inventory: DataFrame) -> DataFrame:
     """Each product's newest row in an inventory that may hold several."""
-    return latest_per_key(inventory.select(*INVENTORY_COLUMNS), ["product_id"], INVENTORY_ORDER)
+    return latest_per_key(inventory.select(*INVENTORY_COLUMNS), ["product_id"], STORED_ORDER)
 
 
 def named_files(inventory: DataFrame | None) -> DataFrame | None:
@@ -95,11 +98,11 @@ def named_files(inventory: DataFrame | None) -> DataFrame | None:
     return inventory.select("source_file").where("source_file IS NOT NULL").distinct()
 
 
-def arrived_files(snapshots: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """The distinct files of ``snapshots``, and in ``is_seen`` whether the distinct ``seen`` files have them."""
-    files = snapshots.select("source_file").distinct()
-    marked = (files.limit(0) if seen is None else seen).withColumn("is_seen", F.lit(True))
-    return files.join(marked, "source_file", "left").fillna(False, ["is_seen"])
+def with_seen_mark(files: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Add ``is_seen`` to one row per file: whether the distinct ``seen`` files have it."""
+    if seen is None:
+        return files.withColumn("is_seen", F.lit(False))
+    return files.join(seen.withColumn("is_seen", F.lit(True)), "source_file", "left").fillna(False, ["is_seen"])
 
 
 def without_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:

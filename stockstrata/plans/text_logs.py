@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.times import CLOCK_PATTERN, DATE_PATTERN, hour_start, seconds_between
 from stockstrata.operators.joins import lookup_join
 from stockstrata.operators.medians import lower_median
-from stockstrata.operators.sequences import along_sequence, last_before
+from stockstrata.operators.sequences import Look, along_sequence, last_before
 from stockstrata.sources.workspace import materialize
 
 # Identifies a line. Rows that are equal in these columns are copies.
@@ -42,8 +42,7 @@ def entries(lines: DataFrame) -> DataFrame:
 def continuation_lines(lines: DataFrame) -> DataFrame:
     """The lines that aren't entries, each once, with the ``entry_line`` they continue; null without one."""
     marked = lines.select(*LINE_KEY, F.when(F.isnull(_entry_time()), F.col("line_text")).alias("line_text"))
-    owner = last_before(F.when(F.isnull("line_text"), F.col("line_no")))
-    owned = along_sequence(marked.distinct(), ["log_file"], ["line_no"], cut_like=lines, entry_line=owner)
+    owned = _along_files(marked, lines, entry_line=last_before("IF(line_text IS NULL, line_no, NULL)"))
     return owned.where("line_text IS NOT NULL")
 
 
@@ -144,9 +143,8 @@ def runs(lines: DataFrame) -> DataFrame:
         "startswith(message, 'Completed: ') AS completes_step",
         "IF(startswith(message, 'Started  : '), substr(message, 12), NULL) AS started_step",
     )
-    banner = last_before(F.when(F.col("starts_run"), F.col("line_no")))
     return (
-        along_sequence(marked.distinct(), ["log_file"], ["line_no"], cut_like=lines, banner_line=banner)
+        _along_files(marked, lines, banner_line=last_before("IF(starts_run, line_no, NULL)"))
         .selectExpr("*", "IF(starts_run, line_no, banner_line) AS start_line")
         .where("start_line IS NOT NULL")
         .groupBy("log_file", "start_line")
@@ -185,6 +183,11 @@ def hourly_counts(log_entries: DataFrame) -> DataFrame:
     )
 
 
+def _along_files(marked: DataFrame, lines: DataFrame, **looks: Look) -> DataFrame:
+    """One copy of each row of ``marked``, which was made from ``lines``, with ``looks`` along its file."""
+    return along_sequence(marked, ["log_file"], ["line_no"], latest_by=LINE_KEY, sample_from=lines, **looks)
+
+
 def _entry_time() -> Column:
     """The time of an entry line; null for any other line."""
     moment = "try_cast(replace(left(line_text, 23), ',', '.') AS timestamp_ntz)"

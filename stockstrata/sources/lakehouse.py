@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 
 from stockstrata.sources import catalog
-from stockstrata.sources.storage import Storage
+from stockstrata.sources.storage import Storage, limit_listing_tasks
 from stockstrata.sources.tables import AppendTable, SnapshotTable, Table
 from stockstrata.sources.workspace import work_folder
 
@@ -26,6 +26,7 @@ class Lakehouse:
     def __init__(
         self, spark: SparkSession, root: str, schema_prefix: str = "", names: Mapping[str, str] | None = None
     ):
+        limit_listing_tasks(spark)
         self.spark = spark
         self.storage = Storage(spark, str(root))
         self.root = self.storage.qualified(str(root)).rstrip("/")

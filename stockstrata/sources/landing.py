@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.times import instant_as_utc
-from stockstrata.sources.storage import NEVER_TOO_OLD, Storage
+from stockstrata.sources.storage import NEVER_TOO_OLD, Storage, limit_listing_tasks
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -18,6 +18,7 @@ class LandingFolder:
     """
 
     def __init__(self, spark: SparkSession, folder: str, escaped_names: bool = False):
+        limit_listing_tasks(spark)
         self.spark = spark
         self._storage = Storage(spark, str(folder))
         self.folder = self._storage.qualified(str(folder)).rstrip("/")

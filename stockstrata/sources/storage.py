@@ -5,6 +5,18 @@ from pyspark.sql import SparkSession
 # A file stream forgets, and ignores, files that are this much older than the newest one.
 NEVER_TOO_OLD = "36500d"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have Spark list files in as many tasks as it shuffles in, unless the deployment has chosen a number.
+
+    By default it starts a task for each path, up to 10,000, which takes longer than reading small files does.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(_LISTING_TASKS, max(partitions, spark.sparkContext.defaultParallelism))
+
 
 class Storage:
     """The Hadoop file system that holds ``location``. Table data never passes through it."""
@@ -25,6 +37,9 @@ class Storage:
         if not self.exists(path):
             self._files.mkdirs(self._path(path))
 
+    def remove_folder(self, path: str) -> None:
+        self._files.delete(self._path(path), True)
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob, in ascending order."""
         return [found.getPath().toString() for found in self._files.globStatus(self._path(pattern)) or []]

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stockstrata.sources.storage import Storage
+
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``. Only a single-machine session may do without the setting."""
@@ -23,6 +30,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/stockstrata/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes in this block when it ends.
+
+    This is for jobs that commit what they compute; no DataFrame built on those folders may leave the block.
+    """
+    made = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in made:
+            Storage(spark, folder).remove_folder(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
@@ -30,6 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     measured size.
     """
     folder = work_folder(rows.sparkSession, "step")
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.tables import Table
+from stockstrata.sources.workspace import temporary_steps
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,9 @@ def start_stream(
 
     def handle(rows: DataFrame, number: int) -> None:
         # The id lives in the checkpoint: with a new checkpoint, the numbers and the bookmarks both start over.
-        apply(Batch(rows, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with temporary_steps(lake.spark):
+            apply(Batch(rows, stream_id, number))
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", lake.checkpoint_folder(name))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

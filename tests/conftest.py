@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from stockstrata.operators.hot_keys import LEAST_ROWS_SETTING
 from stockstrata.sources.lakehouse import Lakehouse
 from tests import awkward_data
 
@@ -56,15 +57,18 @@ def settings(spark):
 
     def change(values: dict[str, object]) -> None:
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
-def without_broadcast(settings):
-    """Makes every table count as large, so that joins take the path that they take at scale."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+def as_at_scale(settings):
+    """Makes every table count as large, so that joins and sequences take the paths that they take at scale."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, LEAST_ROWS_SETTING: 1})

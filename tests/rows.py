@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -57,6 +59,13 @@ def put(folder: Path, name: str, text: str) -> Path:
     return path
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted tuples of SQL ``columns``, or the plain values of a single one."""
     found = [tuple(row) for row in (rows.selectExpr(*columns) if columns else rows).collect()]

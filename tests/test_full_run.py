@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from stockstrata.jobs.run_log import NoDataFoundError
 from stockstrata.plans import text_logs
 from stockstrata.sources.landing import LandingFolder
 from stockstrata.sources.logs import read_log_files
+from stockstrata.sources.workspace import shared_folder
 from tests.rows import day, export, frame, put, values
 from tests.stops import stopped_at
 
@@ -28,7 +30,10 @@ def reports(lake):
 
 
 def test_a_run_fills_all_layers_and_the_outbox(spark, lake, landing):
+    work = Path(shared_folder(spark).removeprefix("file:"))
+    earlier_steps = set(work.glob("*/step-*"))
     run = run_all(lake, landing)
+    assert set(work.glob("*/step-*")) == earlier_steps
 
     expected = {
         "inventory_summary": [(1, 0, 2.0), (2, 160, 4.0), (3, 50, 0.0)],

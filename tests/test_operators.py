@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 
 import duckdb
@@ -6,20 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockstrata.operators.components import connected_components
+from stockstrata.operators.hot_keys import LEAST_ROWS_SETTING, find_hot_keys
 from stockstrata.operators.joins import lookup_join
 from stockstrata.operators.latest import latest_per_key, without_copies
 from stockstrata.operators.medians import lower_median
 from stockstrata.operators.merge import AmbiguousMergeError, merge_newer, upsert_latest
-from stockstrata.operators.sequences import (
-    along_sequence,
-    first_after,
-    last_before,
-    sum_after,
-    sum_before,
-    with_slice_numbers,
-)
+from stockstrata.operators.sequences import along_sequence, along_table, first_after, last_before, sum_after, sum_before
 from tests.comparison import assert_same_rows
-from tests.rows import frame, values
+from tests.rows import frame, plan_of, values
 
 VERSIONS = "key bigint, time bigint, value bigint"
 
@@ -31,49 +26,83 @@ def with_hot_key(spark, rows=60_000):
 
 def test_latest_takes_all_values_from_one_row_and_ranks_nulls_lowest(spark):
     rows = frame(spark, VERSIONS, [(1, 1, 5), (1, 2, None), (1, None, 9), (2, 1, 3), (2, 1, 4)])
-    assert values(latest_per_key(rows, ["key"], ["time"])) == [(1, 2, None), (2, 1, 4)]
+    assert values(latest_per_key(rows, ["key"], ["time", "value"])) == [(1, 2, None), (2, 1, 4)]
+
+
+def test_latest_reduces_a_hot_key_before_the_shuffle(spark):
+    plan = plan_of(latest_per_key(with_hot_key(spark), ["key"], ["time"]))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
 def test_deduplication_carries_columns_that_cannot_be_compared(spark):
     rows = frame(spark, VERSIONS, [(1, 1, 5), (1, 2, 6), (1, 2, 6)]).selectExpr("*", "parse_json(string(value)) AS extra")
     assert values(latest_per_key(rows, ["key"], ["time"]), "time", "to_json(extra)") == [(2, "6")]
-    assert values(without_copies(rows, ["key", "time"], "n"), "to_json(extra)", "n") == [("5", 1), ("6", 2)]
+    assert values(without_copies(rows, count_as="n"), "to_json(extra)", "n") == [("5", 1), ("6", 2)]
 
 
-@pytest.mark.parametrize("partitions", [1, 8, 200])
-@pytest.mark.parametrize("foreign_cuts", [False, True])
-def test_sequences_match_a_plain_loop(spark, settings, partitions, foreign_cuts):
-    settings({"spark.sql.shuffle.partitions": partitions})
-    chance = random.Random(partitions)
-    lengths = {0: 900, **{key: chance.randint(1, 20) for key in range(1, 40)}}
-    series = {key: [chance.choice([*[None] * 9, chance.randint(-5, 5)]) for _ in range(n)] for key, n in lengths.items()}
+def sequences_by_loop(chance: random.Random) -> list[tuple]:
+    """``(key, time, value)``, the nearest values on either side, and the sums on either side."""
+    lengths = {0: 900, None: 300, **{key: chance.randint(1, 20) for key in range(1, 40)}}
     expected = []
-    for key, sequence in series.items():
+    for key, length in lengths.items():
+        sequence = [chance.choice([*[None] * 9, chance.randint(-5, 5)]) for _ in range(length)]
         for time, value in enumerate(sequence):
             before, after = ([v for v in part if v is not None] for part in (sequence[:time], sequence[time + 1 :]))
             nearest = before[-1] if before else None, after[0] if after else None
             expected.append((key, time or None, value, *nearest, sum(before), sum(after)))
+    return expected
+
 
+LOOKS = {
+    "previous": last_before("value"),
+    "following": first_after("value"),
+    "behind": sum_before("value"),
+    "ahead": sum_after("value"),
+}
+
+
+@pytest.mark.parametrize(("partitions", "least_rows"), [(1, 1), (8, 1), (200, 1), (8, 10**6)])
+@pytest.mark.parametrize("foreign_sample", [False, True])
+def test_sequences_match_a_plain_loop(spark, settings, partitions, least_rows, foreign_sample):
+    settings({"spark.sql.shuffle.partitions": partitions, LEAST_ROWS_SETTING: least_rows})
+    chance = random.Random(partitions)
+    expected = sequences_by_loop(chance)
     rows = frame(spark, VERSIONS, chance.sample([row[:3] for row in expected], len(expected)))
-    result = along_sequence(
-        rows,
-        ["key"],
-        ["time"],
-        cut_like=rows.selectExpr("key", "time DIV 50 * 70 AS time") if foreign_cuts else None,
-        previous=last_before("value"),
-        following=first_after("value"),
-        behind=sum_before("value"),
-        ahead=sum_after("value"),
-    )
-    assert_same_rows(result.collect(), expected)
+    sample_from = rows.selectExpr("key", "time DIV 50 * 70 AS time") if foreign_sample else None
+    assert_same_rows(along_sequence(rows, ["key"], ["time"], sample_from=sample_from, **LOOKS).collect(), expected)
+
+
+def test_superseded_rows_and_copies_are_no_part_of_a_sequence(spark, as_at_scale, settings):
+    settings({"spark.sql.windowExec.buffer.in.memory.threshold": 4, "spark.sql.windowExec.buffer.spill.threshold": 64})
+    expected = sequences_by_loop(random.Random(2))
+    rows = [(*row[:3], 2) for row in expected]
+    rows += [(key, time, 99, 1) for key, time, _, _ in rows[::3]] + [rows[-1]] * 800
+    result = along_sequence(frame(spark, f"{VERSIONS}, version bigint", rows), ["key"], ["time"], latest_by=["version"], **LOOKS)
+    assert_same_rows(result.drop("version").collect(), expected)
+
+
+def test_a_whole_table_can_be_one_sequence(spark, as_at_scale):
+    totals = along_table(spark.range(3000), ["id"], earlier=sum_before("id"))
+    assert values(totals) == [(number, number * (number - 1) // 2) for number in range(3000)]
+
+
+def test_a_hot_key_is_cut_into_slices_below_a_partitions_share(spark, as_at_scale):
+    rows = with_hot_key(spark)
+    hot = find_hot_keys(rows, ["key"], ["time"])
+    sizes = hot.with_slices(hot.split(rows)[0]).groupBy("key", "_slice").count()
+    assert set(values(sizes, "key")) == {0} and sum(values(sizes, "count")) == rows.where("key = 0").count()
+    assert max(values(sizes, "count")) < 60_000 / 8 / 4
 
 
-def test_a_hot_key_is_cut_into_slices_below_a_partitions_share(spark):
-    sizes = with_slice_numbers(with_hot_key(spark), ["key"], ["time"]).groupBy("key", "_slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 60_000 / 8
+def test_a_group_of_copies_is_hot_but_small_or_even_keys_are_not(spark, settings):
+    assert find_hot_keys(with_hot_key(spark), ["key"]) is None
+    settings({LEAST_ROWS_SETTING: 1})
+    assert find_hot_keys(with_hot_key(spark), ["time"]) is None
+    copies = with_hot_key(spark).selectExpr("key", "IF(key = 0, 0, time) AS time")
+    assert values(find_hot_keys(copies, ["key"], ["time"]).split(copies)[0].distinct()) == [(0, 0)]
 
 
-def test_lower_median_matches_the_statistics_module(spark):
+def test_lower_median_matches_the_statistics_module(spark, as_at_scale):
     chance = random.Random(3)
     groups = {key: [chance.randrange(3 + key * 9) for _ in range(1 + key**2)] for key in range(25)}
     rows = frame(spark, "key bigint, value bigint", [(key, value) for key, group in groups.items() for value in group])
@@ -82,7 +111,7 @@ def test_lower_median_matches_the_statistics_module(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join(spark, without_broadcast, how):
+def test_lookup_join_equals_a_plain_join(spark, as_at_scale, how):
     chance = random.Random(4)
     keys = [chance.choice([0, 1, None, chance.randrange(300)]) for _ in range(900)]
     rows = frame(spark, "key bigint, value bigint", [(key, chance.randrange(2)) for key in keys])
@@ -90,7 +119,7 @@ def test_lookup_join_equals_a_plain_join(spark, without_broadcast, how):
     assert_same_rows(lookup_join(rows, lookup, ["key"], how).collect(), rows.join(lookup, "key", how).collect())
 
 
-def test_lookup_join_keeps_a_hot_key_spread_over_tasks(spark, without_broadcast, settings):
+def test_lookup_join_keeps_a_hot_key_spread_over_tasks(spark, as_at_scale, settings):
     settings({"spark.sql.adaptive.enabled": False})
     rows = with_hot_key(spark).repartition(8, "time")
     joined = lookup_join(rows, rows.groupBy("key").agg(F.max("time").alias("last")), ["key"])
@@ -115,7 +144,7 @@ def test_upsert_keeps_one_row_per_key_and_never_goes_back_in_time(spark):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_merge_newer_equals_a_merge_statement(spark, without_broadcast, seed):
+def test_merge_newer_equals_a_merge_statement(spark, as_at_scale, seed):
     chance = random.Random(seed)
     target = [(chance.randrange(40), chance.choice([None, 1, 2, 3]), chance.randrange(2)) for _ in range(90)]
     source = [(key, chance.choice([None, 1, 2, 4]), 7) for key in [None, *range(10, 50)]]

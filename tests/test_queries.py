@@ -21,7 +21,7 @@ def test_supplied_tables(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_with_the_joins_of_large_ones(spark, awkward_dir, without_broadcast, name):
+def test_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, as_at_scale, name):
     check(spark, name, awkward_dir)
 
 

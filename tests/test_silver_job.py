@@ -47,7 +47,7 @@ def test_first_load_new_products_new_stock_and_nothing_new(spark, lake):
 
 
 @pytest.mark.parametrize(("reload_rewritten", "stock"), [(False, 5), (True, 6)])
-def test_a_path_loaded_again_counts_only_on_request(spark, lake, without_broadcast, reload_rewritten, stock):
+def test_a_path_loaded_again_counts_only_on_request(spark, lake, as_at_scale, reload_rewritten, stock):
     for rows in ([snapshot(1, 5, on=1, file="a")], [snapshot(1, 6, on=2, file="a"), snapshot(2, 7, on=2)]):
         lake.snapshots.append(snapshots(spark, *rows))
         run_silver(lake, reload_rewritten=reload_rewritten)

@@ -14,7 +14,7 @@ from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.landing import LandingFolder, store_files
 from stockstrata.sources.logs import read_log_files
 from stockstrata.sources.tables import SnapshotTable
-from stockstrata.sources.workspace import materialize, shared_folder
+from stockstrata.sources.workspace import materialize, shared_folder, temporary_steps
 from tests.awkward_data import PATHS
 from tests.rows import day, frame, landed, put, values
 
@@ -106,6 +106,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(2)).inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    kept = materialize(spark.range(2))
+    with pytest.raises(RuntimeError, match="stopped"), temporary_steps(spark):
+        files = [Path(file.removeprefix("file:")) for file in materialize(kept).inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise RuntimeError("stopped")
+    assert not any(file.parent.exists() for file in files) and kept.count() == 2
+
+
 def test_any_path_and_body_survive_storing_and_stay_inside_the_folder(spark, tmp_path):
     writes = [(path, 0, f"﻿{path}\r\n é\n") for path in [*PATHS, "../../out.json", "a/", "b._COPYING_"]]
     folder = tmp_path / "deep" / "the folder"
