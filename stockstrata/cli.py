@@ -18,6 +18,7 @@ from stockstrata.jobs.inventory import repair_inventory_keys
 from stockstrata.jobs.log_import import import_log_entries, import_run_log
 from stockstrata.jobs.run_log import NoDataFoundError
 from stockstrata.jobs.silver import MERGE_RULES, run_silver
+from stockstrata.offerings import ANALYSES, INVENTORY_CHECKS, MODELS, STREAMS
 from stockstrata.plans.commit_history import merge_metrics
 from stockstrata.queries.index import all_queries
 from stockstrata.session import build_session
@@ -25,18 +26,7 @@ from stockstrata.sources.exports import export_sorted
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.landing import LandingFolder
 from stockstrata.sources.logs import read_log_files
-from stockstrata.streaming.alerts import start_alert_changes, start_stock_alerts
-from stockstrata.streaming.counts import start_daily_feed_counts
 from stockstrata.streaming.ingest import start_bronze_ingest
-from stockstrata.streaming.inventory import start_category_report, start_inventory_upsert
-
-BRONZE_STREAMS = {
-    "inventory": start_inventory_upsert,
-    "category-report": start_category_report,
-    "stock-alerts": start_stock_alerts,
-    "alert-changes": start_alert_changes,
-    "feed-counts": start_daily_feed_counts,
-}
 
 
 class Commands:
@@ -97,6 +87,11 @@ class Commands:
         """reduce the inventory to one row per product, and show the rows removed"""
         return repair_inventory_keys(self.lake)
 
+    def obsolete(self) -> dict:
+        """list replaced table versions and abandoned drafts, for a retention policy to expire"""
+        found = {name: table.obsolete_folders() for name, table in self.lake.tables.items()}
+        return {name: folders for name, folders in found.items() if folders}
+
     def archive(self) -> dict:
         """keep the landed files under timestamped names"""
         return {"archived": archive_files(self.lake, self.landing.read(), self.options.folder)}
@@ -117,17 +112,28 @@ class Commands:
 
     def stream(self) -> dict:
         """keep a table current from the stream of Bronze rows"""
-        start = BRONZE_STREAMS[self.options.name]
+        start = STREAMS[self.options.name]
         start(self.lake, self.lake.snapshots.read_stream(), self.options.every).awaitTermination()
         return {"bronze_version": self.lake.snapshots.version()}
 
-    def query(self) -> DataFrame | dict:
+    def analyze(self) -> DataFrame:
+        """run an analysis on the lakehouse's Bronze table"""
+        name, snapshots = self.options.name, self.lake.snapshots.read()
+        if name in INVENTORY_CHECKS:
+            return INVENTORY_CHECKS[name](snapshots, self.lake.inventory.read())
+        return ANALYSES[name](snapshots)
+
+    def train(self) -> dict:
+        """learn a model from Bronze, save it in a new folder, and show its scores"""
+        return MODELS[self.options.model]().train(self.lake.snapshots.read(), self.options.folder).scores
+
+    def score(self) -> DataFrame:
+        """predict for today's Bronze with a saved model"""
+        return MODELS[self.options.model]().score(self.lake.snapshots.read(), self.options.folder)
+
+    def query(self) -> DataFrame:
         """run a named query on a dataset folder"""
-        result = all_queries()[self.options.name](self.spark, self.options.data)
-        if self.options.output is None:
-            return result
-        result.write.parquet(self.options.output)
-        return {"output": self.options.output}
+        return all_queries()[self.options.name](self.spark, self.options.data)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -136,8 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="list the named queries")
 
-    lake, landing, reloading, backdating, merging, pacing = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    lake, landing, reloading, backdating, merging, pacing, saving, modelling = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     lake.add_argument("--lake", required=True, help="root folder of the tables")
     lake.add_argument("--schema-prefix", default="", help="put before the schema names")
@@ -149,6 +155,9 @@ def build_parser() -> argparse.ArgumentParser:
     backdating.add_argument("--backdate", action="store_true", help="time rows by their file, not by the run")
     merging.add_argument("--merge-rule", choices=MERGE_RULES, default="latest")
     pacing.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    saving.add_argument("--output", help="write the whole result to this new folder, as Parquet")
+    modelling.add_argument("model", choices=MODELS)
+    modelling.add_argument("folder", help="where the model is saved")
 
     def add(method: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(method.__name__.replace("_", "-"), parents=shared, help=method.__doc__)
@@ -160,22 +169,25 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.silver, lake, reloading, merging)
     for method in (Commands.gold, Commands.verify, Commands.merges, Commands.compact, Commands.repair):
         add(method, lake)
-    add(Commands.sql, lake).add_argument("statement")
+    add(Commands.obsolete, lake)
+    add(Commands.sql, lake, saving).add_argument("statement")
+    add(Commands.analyze, lake, saving).add_argument("name", choices=[*ANALYSES, *INVENTORY_CHECKS])
+    add(Commands.train, lake, modelling)
+    add(Commands.score, lake, modelling, saving)
     add(Commands.archive, lake, landing).add_argument("folder")
     add(Commands.import_runs, lake).add_argument("folder")
     add(Commands.import_logs, lake).add_argument("folder", nargs="?", help="by default the jobs' own logs")
     add(Commands.watch, lake, landing, pacing)
-    add(Commands.stream, lake, pacing).add_argument("name", choices=BRONZE_STREAMS)
+    add(Commands.stream, lake, pacing).add_argument("name", choices=STREAMS)
 
     export = add(Commands.export, lake)
     export.add_argument("report", choices=REPORTS)
     export.add_argument("folder")
     export.add_argument("--format", choices=("csv", "json", "parquet"), default="csv")
 
-    query = add(Commands.query)
+    query = add(Commands.query, saving)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="dataset folder")
-    query.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
 
@@ -193,10 +205,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except NoDataFoundError as error:
         print(error, file=sys.stderr)
         return 1
-    if isinstance(result, DataFrame):
-        result.show(options.show, truncate=60)
-    else:
+    if not isinstance(result, DataFrame):
         print(json.dumps(result))
+    elif getattr(options, "output", None):
+        result.write.parquet(options.output)
+    else:
+        result.show(options.show, truncate=60)
     return 0
 
 

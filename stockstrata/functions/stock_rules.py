@@ -15,6 +15,9 @@ CRITICAL_ORDER = 100
 HIGH_ORDER = 75
 MEDIUM_ORDER = 50
 
+# A reading this many times its product's usual value is taken for an error.
+SUSPECT_FACTOR = 16
+
 
 def is_low(stock: str = "stock") -> Column:
     return F.expr(f"{stock} < {LOW_STOCK_BELOW}")

@@ -40,6 +40,10 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"CAST({end} - {start} AS decimal(18, 6))")
 
 
+def hours_between(start: str, end: str) -> Column:
+    return seconds_between(start, end).cast("double") / 3600
+
+
 def hour_start(moment: str) -> Column:
     return F.expr(f"CAST(date({moment}) AS timestamp_ntz) + make_dt_interval(0, hour({moment}))")
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.models.learner import Learner
-from stockstrata.models.product_facts import data_split, last_known, terms
+from stockstrata.models.product_facts import data_split, terms
+from stockstrata.plans.readings import last_known
 
 
 class CategoryLearner(Learner):

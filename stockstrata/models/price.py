@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions.numbers import is_positive
 from stockstrata.models.learner import Learner
-from stockstrata.models.product_facts import data_split, last_known, terms
+from stockstrata.models.product_facts import data_split, terms
+from stockstrata.plans.readings import last_known
 
 _ROWS_PER_TERM = 8
 # The exponential of anything within this is finite and above 0.

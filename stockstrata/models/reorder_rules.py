@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockstrata.functions.stock_rules import LOW_STOCK_BELOW, is_low
-from stockstrata.models.product_facts import last_known
 from stockstrata.plans.depletion import with_running_rate
-from stockstrata.plans.readings import daily_closings, product_days
+from stockstrata.plans.readings import daily_closings, last_known, product_days
 from stockstrata.sources.workspace import materialize
 
 # Used where the history is too short to tell.

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions.file_names import LATE_AFTER_SECONDS, effective_time, export_time, folder_of
 from stockstrata.functions.numbers import is_positive
-from stockstrata.functions.stock_rules import is_low, is_over
-from stockstrata.functions.times import seconds_between
+from stockstrata.functions.stock_rules import SUSPECT_FACTOR, is_low, is_over
+from stockstrata.functions.times import hours_between, seconds_between
 from stockstrata.operators.joins import lookup_join
 from stockstrata.operators.medians import lower_median
-from stockstrata.plans.readings import ARRIVAL_ORDER, keyed
+from stockstrata.operators.sequences import along_sequence, last_before
+from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots
 from stockstrata.sources.workspace import materialize
 
 _NULL_COUNTS = {
@@ -53,6 +54,53 @@ def arrival_lag(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def delivery_gaps(snapshots: DataFrame) -> DataFrame:
+    """Per store folder, the hours between the loads that had a file of it, and since the last such load.
+
+    A run succeeds as long as any store delivers. A store ``is_overdue`` if it has been silent for over a day
+    and for longer than ever before.
+    """
+    deliveries = materialize(snapshots.select(folder_of().alias("folder"), "ingestion_time").distinct())
+    last_load = deliveries.agg(F.max("ingestion_time")).scalar()
+    gap_hours = hours_between("previous", "ingestion_time")
+    return (
+        along_sequence(deliveries, ["folder"], ["ingestion_time"], previous=last_before("ingestion_time"))
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("loads"),
+            F.avg(gap_hours).alias("avg_gap_hours"),
+            F.max(gap_hours).alias("longest_gap_hours"),
+            F.max("ingestion_time").alias("last_delivery"),
+        )
+        .withColumn("last_load", last_load)
+        .withColumn("silent_hours", hours_between("last_delivery", "last_load"))
+        .withColumn("is_overdue", F.expr(f"silent_hours > greatest(longest_gap_hours, {LATE_AFTER_SECONDS} / 3600)"))
+        .drop("last_load")
+    )
+
+
+def label_variants(snapshots: DataFrame) -> DataFrame:
+    """Categories and brands of current products that differ from a commoner one only in case or outer spaces.
+
+    The reports keep labels as they were sent, so each such ``spelling`` splits off a row of its own.
+    """
+    spellings = materialize(
+        latest_snapshots(snapshots, "category", "brand", "stock")
+        .selectExpr("stock", "explode(map('category', category, 'brand', brand)) AS (label, spelling)")
+        .groupBy("label", "spelling")
+        .agg(F.count("*").alias("products"), F.sum("stock").alias("total_stock"))
+        .withColumn("folded", F.lower(F.trim("spelling")))
+    )
+    usual = spellings.groupBy("label", "folded").agg(
+        F.expr("min_by(spelling, struct(-products, spelling)) AS usual_spelling")
+    )
+    return (
+        lookup_join(spellings, usual, ["label", "folded"])
+        .where("spelling <> usual_spelling")
+        .select("label", "spelling", "usual_spelling", "products", "total_stock")
+    )
+
+
 def daily_feed_counts(readings: DataFrame) -> DataFrame:
     """Per export day, how many of ``readings`` there are, and how many are late, low or over."""
     return (
@@ -102,7 +150,7 @@ def usual_values(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def suspect_readings(snapshots: DataFrame, factor: int = 16) -> DataFrame:
+def suspect_readings(snapshots: DataFrame, factor: int = SUSPECT_FACTOR) -> DataFrame:
     """Readings with an impossible value, a price ``factor`` times off the usual, or such a jump in stock."""
     rows = keyed(snapshots).select(*ARRIVAL_ORDER, "product_id", "price", "stock")
     far_price = F.expr(f"price > usual_price * {factor} OR price < usual_price / {factor}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions.numbers import is_positive
 from stockstrata.functions.stock_rules import LOW_STOCK_BELOW, is_low, is_over, stock_status
-from stockstrata.functions.times import seconds_between
+from stockstrata.functions.times import hours_between
 from stockstrata.operators.latest import latest_per_key
 from stockstrata.operators.sequences import along_sequence, along_table, first_after, last_before, sum_before
 from stockstrata.plans.readings import (
@@ -187,6 +187,6 @@ def low_stock_episodes(snapshots: DataFrame) -> DataFrame:
             "end_time",
             "loads",
             "lowest_stock",
-            (seconds_between("start_time", "end_time").cast("double") / 3600).alias("hours_low"),
+            hours_between("start_time", "end_time").alias("hours_low"),
         )
     )

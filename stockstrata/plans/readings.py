@@ -36,6 +36,13 @@ def latest_snapshots(snapshots: DataFrame, *columns: str) -> DataFrame:
     return with_defaults(latest_per_key(rows, ["product_id"], ARRIVAL_ORDER))
 
 
+def last_known(snapshots: DataFrame, **values: Column | str) -> DataFrame:
+    """One row per product with the latest non-null of each of ``values``."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    known = [F.max_by(value, F.when(F.isnotnull(value), arrival)).alias(name) for name, value in values.items()]
+    return keyed(snapshots).groupBy("product_id").agg(*known)
+
+
 def load_states(snapshots: DataFrame, *columns: str, **looks: Look) -> DataFrame:
     """Each product's last row in every load that has it, with defaults filled, and ``looks`` at its other loads."""
     rows = with_defaults(keyed(snapshots).select("product_id", *columns, *ARRIVAL_ORDER))
@@ -68,12 +75,17 @@ def product_days() -> WindowSpec:
 
 
 def daily_closings(snapshots: DataFrame) -> DataFrame:
-    """Each product's last known stock of every day, compared with its closing before.
+    """Each product's last known stock of every day, ``with_steps``."""
+    return with_steps(daily_states(snapshots.where("stock IS NOT NULL"), "stock"))
+
+
+def with_steps(closings: DataFrame) -> DataFrame:
+    """Compare each of ``daily_states`` with its product's closing before.
 
     ``gap_days`` and ``decrease``, which is negative after a refill, are null for a product's first closing.
     """
     by_day = product_days()
-    return daily_states(snapshots.where("stock IS NOT NULL"), "stock").withColumns(
+    return closings.withColumns(
         {
             "gap_days": F.datediff("stock_date", F.lag("stock_date").over(by_day)),
             "decrease": F.lag("stock").over(by_day) - F.col("stock"),

@@ -9,7 +9,7 @@ from stockstrata.functions.times import time_literal
 from stockstrata.jobs.bronze import compact_bronze, run_bronze
 from stockstrata.jobs.summaries import update_product_sketches
 from stockstrata.plans import bronze_quality, deliveries, feed, sketches
-from stockstrata.queries.common_sql import ELEMENTS, EXPORT_TIME, PARSED
+from stockstrata.queries.common_sql import ELEMENTS, EXPORT_TIME, LATEST, PARSED
 from stockstrata.queries.scratch import adopt_bronze
 from stockstrata.sources import dataset
 from stockstrata.sources.lakehouse import Lakehouse
@@ -111,6 +111,38 @@ def file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_quality.arrival_lag(dataset.snapshots(spark, data_dir))
 
 
+STORE_DELIVERY_GAPS_SQL = """
+WITH gaps AS (
+    SELECT *, date_diff('microsecond', lag(ingestion_time) OVER store, ingestion_time) / 3.6e9 AS gap,
+           date_diff('microsecond', ingestion_time, max(ingestion_time) OVER ()) / 3.6e9 AS age
+    FROM (SELECT DISTINCT regexp_extract(source_file, '(?s).*/') AS folder, ingestion_time FROM product_snapshots)
+    WINDOW store AS (PARTITION BY folder ORDER BY ingestion_time))
+SELECT folder, count(*) AS loads, avg(gap) AS avg_gap_hours, max(gap) AS longest_gap_hours,
+       max(ingestion_time) AS last_delivery, min(age) AS silent_hours,
+       silent_hours > 24 AND silent_hours > coalesce(longest_gap_hours, 0) AS is_overdue
+FROM gaps GROUP BY folder"""
+
+
+def store_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how regularly each store delivers, and which have gone silent while the others keep runs green."""
+    return bronze_quality.delivery_gaps(dataset.snapshots(spark, data_dir))
+
+
+LABEL_VARIANTS_SQL = f"""
+WITH {LATEST}, spellings AS (
+    SELECT label, spelling, count(*) AS products, sum(stock)::BIGINT AS total_stock
+    FROM (SELECT stock, unnest(['category', 'brand']) AS label, unnest([category, brand]) AS spelling FROM latest)
+    GROUP BY ALL)
+SELECT label, spelling, first(spelling) OVER alike AS usual_spelling, products, total_stock
+FROM spellings WINDOW alike AS (PARTITION BY label, lower(trim(spelling, ' ')) ORDER BY products DESC, spelling)
+QUALIFY row_number() OVER alike > 1"""
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the odd spellings of categories and brands that split the reports, each with its usual one."""
+    return bronze_quality.label_variants(dataset.snapshots(spark, data_dir))
+
+
 SUSPECT_READINGS_SQL = """
 WITH readings AS (SELECT DISTINCT * FROM product_snapshots WHERE product_id IS NOT NULL), sorted AS (
     SELECT product_id, list(price ORDER BY price) FILTER (price > 0 AND isfinite(price)) AS prices,

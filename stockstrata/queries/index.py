@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockstrata.queries import bronze, gold, history, inventory, landing, learning, operations, silver
+from stockstrata.queries import bronze, buying, gold, history, inventory, landing, learning, operations, silver
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (landing, bronze, silver, inventory, gold, history, operations, learning)
+AREAS = (landing, bronze, silver, inventory, gold, history, buying, operations, learning)
 
 
 def all_queries() -> dict[str, Query]:
