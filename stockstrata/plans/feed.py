@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockstrata.functions.numbers import to_bigint, to_double
+from stockstrata.operators.projections import computed_once
 
 # The declared product fields: name in the feed, Bronze column, type.
 FIELDS = (
@@ -58,9 +59,7 @@ def parse_documents(files: DataFrame, text: Column | str = "body") -> DataFrame:
                          AS array<struct<products: array<variant>, seal: bigint>>)"""
     is_json = "size(_sealed) = 2 AND get(_sealed, 1).seal = xxhash64(_text)"
     return (
-        files.withColumn("_text", F.col(text) if isinstance(text, str) else text)
-        # As a generator's output, the parse runs once, whatever filters and projections use it later.
-        .selectExpr("*", f"explode(array({sealed})) AS _sealed")
+        computed_once(files.withColumn("_text", F.col(text) if isinstance(text, str) else text), _sealed=sealed)
         .selectExpr(*files.columns, f"{is_json} AS _is_json", "get(_sealed, 0).products AS _products")
         .selectExpr(
             *files.columns,

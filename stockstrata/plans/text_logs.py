@@ -4,44 +4,60 @@ An entry is a line ``yyyy-MM-dd HH:mm:ss,SSS | logger | level | message`` with a
 such as one of a stack trace, continues the entry before it. ``jobs.job_log`` writes this format.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions.times import CLOCK_PATTERN, DATE_PATTERN, hour_start, seconds_between
 from stockstrata.operators.joins import lookup_join
 from stockstrata.operators.medians import lower_median
+from stockstrata.operators.projections import computed_once
 from stockstrata.operators.sequences import Look, along_sequence, last_before
 from stockstrata.sources.workspace import materialize
 
 # Identifies a line. Rows that are equal in these columns are copies.
 LINE_KEY = ("log_file", "line_no")
 
-_ENTRY = rf"(?s)^{DATE_PATTERN} {CLOCK_PATTERN},\d{{3}} \| .*? \| .*? \| "
-_STARTED = r"^Started  : (\w+)\z"
-_COMPLETED = r"^Completed: (\w+) in (\d+(?:\.\d+)?)s\z"
-_FAILED = r"^Failed   : (\w+) → (?:\[([A-Z0-9_]+)\])?"
-_STEP = r"^.{9}: (\w+)"
+# The start of an entry: 23 characters of time and the first separator.
+_STAMP = rf"^{DATE_PATTERN} {CLOCK_PATTERN},\d{{3}} \| \z"
+
+# The three messages about a step. Each has the step's name after 11 characters.
+_STEP_EVENTS = {
+    "started": ("Started  : ", r"^\w+\z"),
+    "completed": ("Completed: ", r"^\w+ in \d+(\.\d+)?s\z"),
+    "failed": ("Failed   : ", r"^\w+ → "),
+}
+_ERROR_CODE = r"^\w+ → \[([A-Z0-9_]+)\]"
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add ``logged_at``, which is null unless the line is an entry, and an entry's other three fields."""
+    moment = "try_cast(replace(left(line_text, 23), ',', '.') AS timestamp_ntz)"
+    # The separators are found by position: ``split`` would compile its pattern anew for every line.
+    logger_end = "locate(' | ', line_text, 27)"
+    located = computed_once(
+        lines,
+        _moment=f"IF(left(line_text, 26) RLIKE r'{_STAMP}', {moment}, NULL)",
+        _logger_end=logger_end,
+        _level_end=f"IF({logger_end} > 0, locate(' | ', line_text, {logger_end} + 3), 0)",
+    )
+    return located.selectExpr(
+        *lines.columns,
+        "IF(_level_end > 0, _moment, NULL) AS logged_at",
+        "substr(line_text, 27, _logger_end - 27) AS logger",
+        "substr(line_text, _logger_end + 3, _level_end - _logger_end - 3) AS log_level",
+        "substr(line_text, _level_end + 3) AS message",
+    )
 
 
 def entries(lines: DataFrame) -> DataFrame:
     """The entry lines, split into their fields. Repeated lines are still repeated."""
-    return (
-        lines.withColumn("logged_at", _entry_time())
-        .where("logged_at IS NOT NULL")
-        .selectExpr(*LINE_KEY, "logged_at", r"split(line_text, r' \| ', 4) AS fields")
-        .selectExpr(
-            *LINE_KEY,
-            "logged_at",
-            "get(fields, 1) AS logger",
-            "get(fields, 2) AS log_level",
-            "get(fields, 3) AS message",
-        )
-    )
+    fields = "logged_at", "logger", "log_level", "message"
+    return split_lines(lines).where("logged_at IS NOT NULL").select(*LINE_KEY, *fields)
 
 
 def continuation_lines(lines: DataFrame) -> DataFrame:
     """The lines that aren't entries, each once, with the ``entry_line`` they continue; null without one."""
-    marked = lines.select(*LINE_KEY, F.when(F.isnull(_entry_time()), F.col("line_text")).alias("line_text"))
+    marked = split_lines(lines).selectExpr(*LINE_KEY, "IF(logged_at IS NULL, line_text, NULL) AS line_text")
     owned = _along_files(marked, lines, entry_line=last_before("IF(line_text IS NULL, line_no, NULL)"))
     return owned.where("line_text IS NOT NULL")
 
@@ -53,9 +69,7 @@ def entries_with_detail(lines: DataFrame, continuations: DataFrame) -> DataFrame
         .groupBy("log_file", "entry_line")
         .agg(
             F.count("*").alias("extra_lines"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n").alias(
-                "detail"
-            ),
+            F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY line_no) AS detail"),
         )
         .withColumnRenamed("entry_line", "line_no")
     )
@@ -64,23 +78,21 @@ def entries_with_detail(lines: DataFrame, continuations: DataFrame) -> DataFrame
 
 def step_events(lines: DataFrame) -> DataFrame:
     """Each start, completion and failure of a step once, with ``step_seconds`` or ``error_code``."""
+    kinds = " ".join(
+        f"WHEN startswith(message, '{opening}') AND rest RLIKE r'{rest}' THEN '{event}'"
+        for event, (opening, rest) in _STEP_EVENTS.items()
+    )
     return (
-        entries(lines)
-        .selectExpr(
-            "*",
-            f"""CASE WHEN message RLIKE r'{_STARTED}' THEN 'started'
-                     WHEN message RLIKE r'{_COMPLETED}' THEN 'completed'
-                     WHEN message RLIKE r'{_FAILED}' THEN 'failed' END AS event""",
-        )
+        computed_once(entries(lines).selectExpr("*", "substr(message, 12) AS rest"), event=f"CASE {kinds} END")
         .where("event IS NOT NULL")
         .selectExpr(
             *LINE_KEY,
             "logged_at",
             "logger",
-            f"regexp_extract(message, r'{_STEP}') AS step",
+            "substring_index(rest, ' ', 1) AS step",
             "event",
-            f"IF(event = 'completed', double(regexp_extract(message, r'{_COMPLETED}', 2)), NULL) AS step_seconds",
-            f"IF(event = 'failed', nullif(regexp_extract(message, r'{_FAILED}', 2), ''), NULL) AS error_code",
+            "IF(event = 'completed', double(replace(substring_index(rest, ' ', -1), 's')), NULL) AS step_seconds",
+            f"IF(event = 'failed', nullif(regexp_extract(rest, r'{_ERROR_CODE}'), ''), NULL) AS error_code",
         )
         .distinct()
     )
@@ -133,11 +145,12 @@ def slow_steps(lines: DataFrame, factor: float = 4, least_seconds: float = 1) ->
 
 def runs(lines: DataFrame) -> DataFrame:
     """The runs in each log file, from one start banner to the next, with outcome, duration and last step."""
-    marked = entries(lines).selectExpr(
+    # Other lines are dropped only afterwards, so that long and short files are parted before they are parsed.
+    marked = split_lines(lines).selectExpr(
         *LINE_KEY,
         "logged_at",
         "logger",
-        "startswith(message, '=====') AND endswith(message, 'Started =====') AS starts_run",
+        "logged_at IS NOT NULL AND startswith(message, '=====') AND endswith(message, 'Started =====') AS starts_run",
         "startswith(message, '=====') AND endswith(message, 'Completed =====') AS completes_run",
         "log_level = 'ERROR' AS is_error",
         "startswith(message, 'Completed: ') AS completes_step",
@@ -146,7 +159,7 @@ def runs(lines: DataFrame) -> DataFrame:
     return (
         _along_files(marked, lines, banner_line=last_before("IF(starts_run, line_no, NULL)"))
         .selectExpr("*", "IF(starts_run, line_no, banner_line) AS start_line")
-        .where("start_line IS NOT NULL")
+        .where("logged_at IS NOT NULL AND start_line IS NOT NULL")
         .groupBy("log_file", "start_line")
         .agg(
             F.expr("min_by(logger, line_no) AS logger"),
@@ -186,9 +199,3 @@ def hourly_counts(log_entries: DataFrame) -> DataFrame:
 def _along_files(marked: DataFrame, lines: DataFrame, **looks: Look) -> DataFrame:
     """One copy of each row of ``marked``, which was made from ``lines``, with ``looks`` along its file."""
     return along_sequence(marked, ["log_file"], ["line_no"], latest_by=LINE_KEY, sample_from=lines, **looks)
-
-
-def _entry_time() -> Column:
-    """The time of an entry line; null for any other line."""
-    moment = "try_cast(replace(left(line_text, 23), ',', '.') AS timestamp_ntz)"
-    return F.expr(f"IF(line_text RLIKE r'{_ENTRY}', {moment}, NULL)")

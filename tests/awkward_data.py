@@ -211,6 +211,8 @@ def _log_lines(chance: random.Random) -> list[tuple]:
     pick = chance.choice
     strays = ["", "\tat feed.call", "Caused by: a | b | ERROR | c", "2025-03-09 02:00:00,000 | A | INFO"]
     strays += ["2025-02-30 02:00:00,000 | A | ERROR | x", "2025-03-09 02:00:00.000 | A | INFO | x"]
+    strays += ["2025-03-09 02:00:00,000 | A | | x", "2025-03-09 02:00:00,000 | | é | INFO | x", "2025-03-09 02:00:00,000 | "]
+    strays += ["2025-02-30 02:00:00,000 | A | INFO | ===== B Started ====="]
 
     def line() -> str:
         moment = f"2025-03-09 0{chance.randrange(4)}:59:59,{chance.randrange(1000):03d}"
