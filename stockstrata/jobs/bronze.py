@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions.times import time_literal, utc_now
 from stockstrata.jobs.job_log import JobLog, job_log
-from stockstrata.operators.latest import without_copies
+from stockstrata.operators.latest import sorted_without_copies
 from stockstrata.plans import deliveries, feed
 from stockstrata.plans.feed import WRITE_KEY
 from stockstrata.plans.readings import ARRIVAL_ORDER
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.records import single_row
 from stockstrata.sources.tables import COMMIT_COLUMN, Commit
-from stockstrata.sources.workspace import materialize_and_measure, temporary_steps
+from stockstrata.sources.workspace import materialize, materialize_and_measure, temporary_steps
 
 # The bookmark under which tables note the last Bronze commit that they reflect.
 BRONZE = "bronze"
@@ -54,7 +54,9 @@ def run_bronze(
     modification time instead, which keeps a backlog in order.
     """
     with job_log(lake, "Bronze") as log, temporary_steps(lake.spark):
-        loaded = _loaded_files(lake)
+        with log.step("read_loaded_files"):
+            unlisted = _unlisted_files(lake)
+            loaded = lake.loaded_files.read(empty_like=unlisted).unionByName(unlisted)
         (due, found), load_time = log.steps_together(
             find_new_files=lambda: _due_writes(lake, files, loaded, reload_rewritten),
             choose_load_time=lambda: None if backdate else _next_load_time(loaded),
@@ -63,7 +65,9 @@ def run_bronze(
             # The filter reaches the source, which then doesn't open the files of earlier runs.
             recent = files.where(F.col("modified_time") >= time_literal(found["oldest"] or utc_now()))
             ingestion_time = F.col("modified_time") if backdate else time_literal(load_time)
-            run = _load(lake, log, feed.distinct_writes(recent.join(due, list(WRITE_KEY))), ingestion_time)
+            with log.step("parse_files"):
+                parsed, run = _parse(feed.distinct_writes(recent.join(due, list(WRITE_KEY))))
+            _store(lake, log, parsed.withColumn("ingestion_time", ingestion_time), run, unlisted)
         else:
             run = BronzeRun()
             with log.step("register_table"):
@@ -80,12 +84,12 @@ def run_bronze(
 def compact_bronze(lake: Lakehouse) -> Commit:
     """Rewrite Bronze in few large files per ``ingest_date``, keeping one of each set of copies.
 
-    Readers have the old files until the new ones are complete. Later loads keep to the new layout.
+    The rows are sorted by arrival, so a filter on time or path skips most of a file. Readers have the old files
+    until the new ones are complete. Later loads keep to the new layout.
     """
-    rows = lake.snapshots.read_by_name().drop(COMMIT_COLUMN, "ingest_date")
-    unique = without_copies(rows).withColumn("ingest_date", F.to_date("ingestion_time"))
-    # Rebalancing gathers each date, and splits one that is too large for a task.
-    return lake.snapshots.rewrite(unique.hint("rebalance", "ingest_date"), partition_by=["ingest_date"])
+    rows = lake.snapshots.read_by_name().drop(COMMIT_COLUMN).withColumn("ingest_date", F.to_date("ingestion_time"))
+    unique = sorted_without_copies(rows, ["ingest_date", *ARRIVAL_ORDER])
+    return lake.snapshots.rewrite(unique, partition_by=["ingest_date"])
 
 
 def _due_writes(lake: Lakehouse, files: DataFrame, loaded: DataFrame, reload_rewritten: bool) -> tuple[DataFrame, dict]:
@@ -96,51 +100,59 @@ def _due_writes(lake: Lakehouse, files: DataFrame, loaded: DataFrame, reload_rew
     return materialize_and_measure(due, files=F.count("*"), oldest=F.min("modified_time"))
 
 
-def _load(lake: Lakehouse, log: JobLog, files: DataFrame, ingestion_time: Column) -> BronzeRun:
-    with log.step("parse_files"):
-        documents = feed.parse_documents(files, feed.with_labels_quoted())
-        documents = documents.withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
-        parsed, counts = materialize_and_measure(
-            feed.conform(feed.flatten_entries(documents, keep_files_without_entries=True))
-            .withColumns({"rejected": feed.rejected_fields(), "undeclared": feed.undeclared_fields()})
-            .drop("entry", "sent"),
-            files=F.expr("count_if(coalesce(entry_no, 0) = 0)"),
-            broken_files=F.expr("count_if(verdict IN ('malformed', 'no_products'))"),
-            empty_files=F.expr("count_if(verdict = 'empty')"),
-            rows=F.count("entry_no"),
-            rejected_values=F.expr("coalesce(sum(size(rejected)), 0)"),
-        )
-        run = BronzeRun(**counts)
-        entries = parsed.where("entry_no IS NOT NULL").withColumn("entry_no", F.expr("bigint(entry_no)"))
+def _parse(files: DataFrame) -> tuple[DataFrame, BronzeRun]:
+    """One typed row per entry, and one without ``entry_no`` for each file that has none. Each file is parsed once."""
+    documents = feed.parse_documents(files, feed.with_labels_quoted())
+    documents = documents.withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
+    parsed, counts = materialize_and_measure(
+        feed.conform(feed.flatten_entries(documents, keep_files_without_entries=True))
+        .withColumns({"rejected": feed.rejected_fields(), "undeclared": feed.undeclared_fields()})
+        .drop("entry", "sent"),
+        files=F.expr("count_if(coalesce(entry_no, 0) = 0)"),
+        broken_files=F.expr("count_if(verdict IN ('malformed', 'no_products'))"),
+        empty_files=F.expr("count_if(verdict = 'empty')"),
+        rows=F.count("entry_no"),
+        rejected_values=F.expr("coalesce(sum(size(rejected)), 0)"),
+    )
+    return parsed.withColumn("entry_no", F.expr("bigint(entry_no)")), BronzeRun(**counts)
+
+
+def _store(lake: Lakehouse, log: JobLog, parsed: DataFrame, run: BronzeRun, unlisted: DataFrame) -> None:
+    entries = parsed.where("entry_no IS NOT NULL")
+
+    def quarantine_files() -> None:
+        if run.broken_files or run.empty_files:
+            unusable = parsed.where("verdict <> 'ok'").select(*WRITE_KEY, "verdict", "body")
+            lake.rejected_files.append_missing(unusable, WRITE_KEY)
+
+    def quarantine_values() -> None:
+        if run.rejected_values:
+            lost = entries.selectExpr(*WRITE_KEY, "entry_no", "inline(rejected)")
+            lake.rejected_values.append_missing(lost, [*WRITE_KEY, "entry_no", "field_name"])
 
     # The quarantine comes first: once the rows are in Bronze, their files are never looked at again.
-    unusable = parsed.where("verdict <> 'ok'").select(*WRITE_KEY, "verdict", "body")
-    lost_values = entries.selectExpr(*WRITE_KEY, "entry_no", "inline(rejected)")
     _, _, extra_columns = log.steps_together(
-        quarantine_files=lambda: lake.rejected_files.append_missing(unusable, WRITE_KEY),
-        quarantine_values=lambda: lake.rejected_values.append_missing(
-            lost_values, [*WRITE_KEY, "entry_no", "field_name"]
-        ),
+        quarantine_files=quarantine_files,
+        quarantine_values=quarantine_values,
         find_new_fields=lambda: _undeclared_columns(lake, entries),
     )
-
-    if run.rows or not lake.snapshots.exists():
-        with log.step("append_rows"):
-            lake.snapshots.append(
-                entries.select(
-                    *feed.PRODUCT_COLUMNS,
-                    ingestion_time.alias("ingestion_time"),
-                    "source_file",
-                    "entry_no",
-                    "modified_time",
-                    F.col("reason").alias("load_reason"),
-                    F.to_date(ingestion_time).alias("ingest_date"),
-                    *extra_columns,
-                )
+    if not run.rows and lake.snapshots.exists():
+        return
+
+    with log.step("append_rows"):
+        commit = lake.snapshots.append(
+            entries.select(
+                *feed.PRODUCT_COLUMNS,
+                *ARRIVAL_ORDER,
+                "modified_time",
+                F.col("reason").alias("load_reason"),
+                F.to_date("ingestion_time").alias("ingest_date"),
+                *extra_columns,
             )
-        with log.step("list_loaded_files"):
-            lake.loaded_files.append(_unlisted_files(lake), bookmarks={BRONZE: lake.snapshots.version()})
-    return run
+        )
+    with log.step("list_loaded_files"):
+        appended = entries.where("entry_no = 0").select(*unlisted.columns)
+        lake.loaded_files.append(appended.unionByName(unlisted), bookmarks={BRONZE: commit.version})
 
 
 def _undeclared_columns(lake: Lakehouse, entries: DataFrame) -> list[Column]:
@@ -164,21 +176,16 @@ def _undeclared_columns(lake: Lakehouse, entries: DataFrame) -> list[Column]:
     return carried
 
 
-def _loaded_files(lake: Lakehouse) -> DataFrame:
-    """``(source_file, ingestion_time, modified_time)`` of the loads in Bronze, at least each path's last."""
-    if not lake.snapshots.exists():
+def _unlisted_files(lake: Lakehouse) -> DataFrame:
+    """Each path's last load in the Bronze commits that the list of loaded files has missed; usually there are none."""
+    listed_through = lake.loaded_files.bookmark(BRONZE)
+    if listed_through == lake.snapshots.version():
         schema = "source_file string, ingestion_time timestamp_ntz, modified_time timestamp_ntz"
         return single_row(lake.spark, schema).limit(0)
-    unlisted = _unlisted_files(lake)
-    return lake.loaded_files.read(empty_like=unlisted).unionByName(unlisted)
-
-
-def _unlisted_files(lake: Lakehouse) -> DataFrame:
-    rows = lake.snapshots.read_after(lake.loaded_files.bookmark(BRONZE))
+    rows = lake.snapshots.read_after(listed_through)
     written = "modified_time" if "modified_time" in rows.columns else "ingestion_time"
-    return rows.groupBy("source_file").agg(
-        F.max("ingestion_time").alias("ingestion_time"), F.max(written).alias("modified_time")
-    )
+    times = F.max("ingestion_time").alias("ingestion_time"), F.max(written).alias("modified_time")
+    return materialize(rows.groupBy("source_file").agg(*times))
 
 
 def _next_load_time(loaded: DataFrame) -> datetime:

@@ -15,6 +15,8 @@ from stockstrata.sources.tables import SnapshotTable
 from stockstrata.sources.workspace import materialize
 
 _INVENTORY = "inventory"
+# The bookmark under which the inventory notes its last version that had one row per product.
+_KEYED = "keyed"
 
 
 @dataclass(frozen=True)
@@ -26,10 +28,15 @@ class Merge:
     outcome: DataFrame
 
 
-def upserted_inventory(inventory: DataFrame, rows: DataFrame) -> DataFrame:
+def is_keyed(table: SnapshotTable) -> bool:
+    """Whether the table is known to have one row per product."""
+    return table.bookmark(_KEYED) == table.version()
+
+
+def upserted_inventory(inventory: DataFrame, rows: DataFrame, inventory_is_keyed: bool = False) -> DataFrame:
     """The inventory after an upsert of ``rows``, with ``merge_action`` and ``previous_stock``."""
     target, source = (silver.with_status(side).select(*INVENTORY_COLUMNS) for side in (inventory, rows))
-    return upsert_latest(target, source, "product_id", INVENTORY_ORDER).select(
+    return upsert_latest(target, source, "product_id", INVENTORY_ORDER, inventory_is_keyed).select(
         *INVENTORY_COLUMNS,
         stock_status().alias("stock_status"),
         "merge_action",
@@ -39,8 +46,8 @@ def upserted_inventory(inventory: DataFrame, rows: DataFrame) -> DataFrame:
 
 def upsert_inventory(table: SnapshotTable, rows: DataFrame, bookmarks: Mapping[str, int] | None = None) -> Merge:
     """Leave one row per product, the newest of the table and ``rows``. A missing table is created."""
-    outcome = upserted_inventory(table.read(empty_like=rows), rows)
-    return commit_merge(table, outcome.drop("previous_stock"), bookmarks)
+    outcome = upserted_inventory(table.read(empty_like=rows), rows, is_keyed(table))
+    return commit_merge(table, outcome.drop("previous_stock"), bookmarks, keyed=True)
 
 
 def merge_inventory_newer(
@@ -61,8 +68,15 @@ def merge_inventory_newer(
     return commit_merge(table, outcome, bookmarks)
 
 
-def commit_merge(table: SnapshotTable, outcome: DataFrame, bookmarks: Mapping[str, int] | None = None) -> Merge:
-    """Make ``outcome`` the table's content, counting its ``merge_action`` instead of storing it."""
+def commit_merge(
+    table: SnapshotTable, outcome: DataFrame, bookmarks: Mapping[str, int] | None = None, keyed: bool = False
+) -> Merge:
+    """Make ``outcome`` the table's content, counting its ``merge_action`` instead of storing it.
+
+    ``keyed`` says that it has one row per product, which saves the next upsert work.
+    """
+    if keyed:
+        bookmarks = {**(bookmarks or {}), _KEYED: table.version() + 1}
     actions = ("inserted", "updated")
     commit = table.replace(
         outcome,

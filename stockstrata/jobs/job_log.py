@@ -4,13 +4,11 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
-
+from stockstrata.concurrency import run_together
 from stockstrata.functions.times import utc_now
 from stockstrata.sources.lakehouse import Lakehouse
 
@@ -43,19 +41,13 @@ class JobLog:
         self.write(f"Completed: {name} in {time.monotonic() - began:.2f}s")
 
     def steps_together(self, **steps: Callable[[], Any]) -> list[Any]:
-        """Run independent steps side by side, so that one's last tasks don't leave the cluster idle.
-
-        Returns their results in order. A failure is raised once all steps have ended.
-        """
+        """Run and log independent steps side by side; returns their results in order."""
 
         def run(name: str) -> Any:
             with self.step(name):
                 return steps[name]()
 
-        with ThreadPoolExecutor(len(steps)) as pool:
-            in_this_session = inheritable_thread_target(self._lake.spark)
-            running = [pool.submit(copy_context().run, in_this_session(run), name) for name in steps]
-        return [step.result() for step in running]
+        return run_together(self._lake.spark, *[partial(run, name) for name in steps])
 
     def save(self) -> None:
         """Store the entries as a new file in the lakehouse. A run doesn't fail for want of its log."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from stockstrata.concurrency import run_together
 from stockstrata.plans import scheduler_runs, text_logs
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.logs import read_run_log_files
@@ -19,5 +20,9 @@ def import_log_entries(lake: Lakehouse, lines: DataFrame) -> Commit:
     """Replace the table of log entries, and the quarantine of the lines before a file's first entry."""
     with temporary_steps(lake.spark):
         continuations = materialize(text_logs.continuation_lines(lines))
-        lake.stray_log_lines.replace(continuations.where("entry_line IS NULL").drop("entry_line"))
-        return lake.log_entries.replace(text_logs.entries_with_detail(lines, continuations))
+        _, entries = run_together(
+            lake.spark,
+            lambda: lake.stray_log_lines.replace(continuations.where("entry_line IS NULL").drop("entry_line")),
+            lambda: lake.log_entries.replace(text_logs.entries_with_detail(lines, continuations)),
+        )
+        return entries

@@ -1,30 +1,41 @@
 """The Silver job: bring products, inventory, low stock and overstock up to date with Bronze.
 
 Each table bookmarks the last Bronze commit that it reflects, so a run reads only the partitions added since.
+Those rows are shuffled once, down to each product's latest, and both products and inventory start from that.
 A Bronze table that other software keeps has no such partitions and is read in full.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions.times import utc_now
 from stockstrata.jobs.bronze import BRONZE
-from stockstrata.jobs.inventory import merge_inventory_newer, upsert_inventory
+from stockstrata.jobs.inventory import Merge, merge_inventory_newer, upsert_inventory
 from stockstrata.jobs.job_log import job_log
-from stockstrata.operators.joins import fits_broadcast
+from stockstrata.operators.joins import fits_broadcast, lookup_join
 from stockstrata.plans import history, silver
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.records import single_row
-from stockstrata.sources.tables import COMMIT_COLUMN, Commit
+from stockstrata.sources.tables import COMMIT_COLUMN, Commit, SnapshotTable
 from stockstrata.sources.workspace import materialize, materialize_and_measure, temporary_steps
 
-# For each merge rule: how Bronze rows become its source, and how that is merged.
+
+@dataclass(frozen=True)
+class MergeRule:
+    """``prepare`` makes a source with one row per product and ``grain``; ``merge`` commits it to the inventory."""
+
+    grain: tuple[str, ...]
+    prepare: Callable[[DataFrame], DataFrame]
+    merge: Callable[[SnapshotTable, DataFrame, Mapping[str, int]], Merge]
+
+
 MERGE_RULES = {
-    "latest": (silver.latest_inventory, upsert_inventory),
-    "newer": (silver.inventory_per_file, merge_inventory_newer),
+    "latest": MergeRule((), silver.latest_inventory, upsert_inventory),
+    "newer": MergeRule(("source_file",), silver.inventory_per_file, merge_inventory_newer),
 }
 
 
@@ -51,10 +62,51 @@ class _Bronze:
     def has_news(self, bookmark: int) -> bool:
         return self.version == 0 or bookmark < self.version
 
-    def after(self, bookmark: int) -> DataFrame:
-        if self.version == 0:
-            return self.rows
-        return self.rows.where(f"{COMMIT_COLUMN} > {bookmark} AND {COMMIT_COLUMN} <= {self.version}")
+    def is_after(self, bookmark: int) -> Column:
+        return F.col(COMMIT_COLUMN).between(bookmark + 1, self.version) if self.version else F.lit(True)
+
+
+class _Arrivals:
+    """The files of the Bronze commits that the inventory has yet to consider, and which of them it takes.
+
+    Seen files are listed in a table of their own. The inventory can't serve as that list, because a file
+    drops out of it once all its rows are superseded; it only stands in before the list's first entry.
+    """
+
+    def __init__(self, lake: Lakehouse, bronze: _Bronze, reload_rewritten: bool):
+        self._lake, self._bronze = lake, bronze
+        listed_through = lake.merged_files.bookmark(BRONZE)
+        # After a stop between their two commits, the inventory is ahead of the list.
+        self.merged_through = max(listed_through, lake.inventory.bookmark(BRONZE))
+        self._files, found = None, {"arrived": 0, "seen": 0}
+        if bronze.has_news(listed_through):
+            files = bronze.rows.where(bronze.is_after(listed_through)).select("source_file").distinct()
+            self._files, found = materialize_and_measure(
+                silver.with_seen_mark(files, self._seen()), arrived=F.count("*"), seen=F.count_if("is_seen")
+            )
+        self._skipped_files = 0 if reload_rewritten else found["seen"]
+        self.new_files = found["arrived"] - self._skipped_files
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_due`` to Bronze rows: whether the inventory should take them now."""
+        is_due = self._bronze.is_after(self.merged_through)
+        if self._skipped_files:
+            skipped = self._files.where("is_seen")
+            # Usually few: stored alone, they show their true size and can be broadcast.
+            skipped = skipped if fits_broadcast(skipped) else materialize(skipped)
+            rows, is_due = lookup_join(rows, skipped, ["source_file"], "left"), is_due & F.isnull("is_seen")
+        return rows.withColumn("is_due", is_due)
+
+    def record(self) -> None:
+        """Add the files to the list of seen ones; the inventory must have been committed first."""
+        if self._files is not None:
+            unlisted = self._files.where("NOT is_seen") if self._lake.merged_files.exists() else self._files
+            self._lake.merged_files.append(unlisted.select("source_file"), bookmarks={BRONZE: self._bronze.version})
+
+    def _seen(self) -> DataFrame | None:
+        if self._lake.merged_files.exists():
+            return self._lake.merged_files.read()
+        return silver.named_files(self._lake.inventory.read()) if self._lake.inventory.exists() else None
 
 
 def run_silver(
@@ -66,23 +118,30 @@ def run_silver(
     of a known path. ``merge_rule`` is ``latest``, one row per product, or ``newer``, which
     ``merge_inventory_newer`` describes.
     """
-    run_time = run_time or utc_now()
+    run_time, rule = run_time or utc_now(), MERGE_RULES[merge_rule]
     with job_log(lake, "Silver") as log, temporary_steps(lake.spark):
-        with log.step("read_bronze"):
+        with log.step("find_new_files"):
             bronze = _Bronze(lake)
+            arrivals = _Arrivals(lake, bronze, reload_rewritten)
+        with log.step("read_new_rows"):
+            reflected = min(lake.products.bookmark(BRONZE), arrivals.merged_through)
+            rows = arrivals.marked(bronze.rows.where(bronze.is_after(reflected)))
+            if bronze.has_news(reflected):
+                rows = materialize(silver.contenders(rows, "is_due", *rule.grain))
         products, merged = log.steps_together(
-            refresh_products=lambda: _refresh_products(lake, bronze),
-            merge_new_files=lambda: _merge_new_files(lake, bronze, merge_rule, reload_rewritten),
+            refresh_products=lambda: _refresh_products(lake, bronze, rows),
+            merge_new_files=lambda: _merge_new_files(lake, bronze, rows.where("is_due"), arrivals.new_files, rule),
         )
         log.write(f"The products table has {products.row_count} products")
 
         inventory = lake.inventory.read()
-        totals, low, over = log.steps_together(
+        _, totals, low, over = log.steps_together(
+            list_merged_files=arrivals.record,
             total_inventory=lambda: inventory.selectExpr("count(*)", "coalesce(try_sum(stock), 0)").first(),
             write_low_stock=lambda: write_low_stock(lake, inventory, run_time),
             write_over_stock=lambda: write_over_stock(lake, inventory, run_time),
         )
-        run = SilverRun(*merged, *totals, low.row_count, over.row_count)
+        run = SilverRun(arrivals.new_files, *merged, *totals, low.row_count, over.row_count)
         with log.step("record_counts"):
             counts = ", ".join(f"{count.name} bigint" for count in fields(run))
             schema, run_no = f"run_no int, run_time timestamp_ntz, {counts}", lake.silver_runs.version() + 1
@@ -118,49 +177,21 @@ def write_product_history(lake: Lakehouse, snapshots: DataFrame) -> Commit:
         return lake.product_history.replace(history.product_versions(snapshots))
 
 
-def _refresh_products(lake: Lakehouse, bronze: _Bronze) -> Commit:
+def _refresh_products(lake: Lakehouse, bronze: _Bronze, rows: DataFrame) -> Commit:
     bookmark = lake.products.bookmark(BRONZE)
     if not bronze.has_news(bookmark):
         lake.products.register()
         return lake.products.last_commit()
-    products = silver.products(bronze.after(bookmark), lake.products.read() if bookmark else None)
+    products = silver.products(rows, lake.products.read() if bookmark else None)
     return lake.products.replace(products, bookmarks={BRONZE: bronze.version})
 
 
 def _merge_new_files(
-    lake: Lakehouse, bronze: _Bronze, merge_rule: str, reload_rewritten: bool
-) -> tuple[int, int, int]:
-    """Merge the files not seen before; returns their number and the rows inserted and updated.
-
-    Seen files are listed in a table of their own. The inventory can't serve as that list, because a file
-    drops out of it once all its rows are superseded; it only stands in before the list's first entry.
-    """
-    prepare, merge = MERGE_RULES[merge_rule]
-    listed_through = lake.merged_files.bookmark(BRONZE)
-    if not bronze.has_news(listed_through):
+    lake: Lakehouse, bronze: _Bronze, rows: DataFrame, new_files: int, rule: MergeRule
+) -> tuple[int, int]:
+    """The numbers of rows inserted and updated. Without a new file, an existing inventory isn't written."""
+    if not new_files and lake.inventory.exists():
         lake.inventory.register()
-        return 0, 0, 0
-
-    has_list = lake.merged_files.exists()
-    inventory = lake.inventory.read() if lake.inventory.exists() else None
-    seen = lake.merged_files.read() if has_list else silver.named_files(inventory)
-    arrived = silver.with_seen_mark(bronze.after(listed_through).select("source_file").distinct(), seen)
-    files, found = materialize_and_measure(arrived, arrived=F.count("*"), seen=F.count_if("is_seen"))
-    new_files = found["arrived"] if reload_rewritten else found["arrived"] - found["seen"]
-
-    inserted = updated = 0
-    if new_files or inventory is None:
-        # After a stop between the two commits below, the inventory is ahead of the list.
-        rows = bronze.after(max(listed_through, lake.inventory.bookmark(BRONZE)))
-        if new_files < found["arrived"]:
-            # Usually few: stored alone, they show their true size and can be broadcast.
-            skipped = files.where("is_seen").select("source_file")
-            rows = silver.without_files(rows, skipped if fits_broadcast(skipped) else materialize(skipped))
-        result = merge(lake.inventory, prepare(rows), {BRONZE: bronze.version})
-        inserted, updated = result.inserted, result.updated
-    else:
-        lake.inventory.register()
-
-    unlisted = files.where("NOT is_seen") if has_list else files
-    lake.merged_files.append(unlisted.select("source_file"), bookmarks={BRONZE: bronze.version})
-    return new_files, inserted, updated
+        return 0, 0
+    merge = rule.merge(lake.inventory, rule.prepare(rows), {BRONZE: bronze.version})
+    return merge.inserted, merge.updated

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockstrata.concurrency import run_together
 from stockstrata.sources.storage import Storage
 from stockstrata.sources.workspace import materialize_and_measure
 
@@ -51,8 +52,10 @@ class Learner(ABC):
 
         model = self.fit(examples.where(is_train), counts["train"])
         predictions = self.predict(model, examples)
-        scores = {"train_rows": counts["train"], **self.evaluate(model, predictions)}
-        model.save(f"{folder}/model")
+        held_out, _ = run_together(
+            snapshots.sparkSession, lambda: self.evaluate(model, predictions), lambda: model.save(f"{folder}/model")
+        )
+        scores = {"train_rows": counts["train"], **held_out}
         Storage(snapshots.sparkSession, str(folder)).write_text(f"{folder}/scores.json", json.dumps(scores))
         logger.info("%s saved in %s with scores %s", type(self).__name__, folder, scores)
         return Training(model, predictions, scores)

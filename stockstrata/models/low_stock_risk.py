@@ -2,7 +2,6 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,9 @@ from stockstrata.plans.readings import daily_closings, days_before_last_closing,
 
 HORIZON_DAYS = 7
 
+# Risks are ranked in this many steps, so the ROC curve has no more points however many rows are tested.
+_RISK_STEPS = 2000
+
 _LOG_DAYS_LEFT = f"ln((stock - {LOW_STOCK_BELOW - 1}) / daily_rate)"
 _FEATURES = {
     "log_stock": "ln(stock)",
@@ -72,11 +74,20 @@ class LowStockRiskLearner(Learner):
         return examples.select("product_id", "stock_date", "stock", "data_split", "went_low", risk.alias("risk"))
 
     def evaluate(self, model: PipelineModel, predictions: DataFrame) -> dict[str, float | None]:
-        test = predictions.where("data_split = 'test'").selectExpr("risk", "double(went_low) AS label")
-        went_low_share = test.agg(F.avg("label")).first()[0]
-        has_both_outcomes = went_low_share not in (None, 0, 1)
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(test) if has_both_outcomes else None
-        return {"test_roc_area": area, "test_went_low_share": went_low_share}
+        steps = (
+            predictions.where("data_split = 'test'")
+            .groupBy(F.floor(F.col("risk") * _RISK_STEPS))
+            .agg(F.expr("count_if(went_low)"), F.expr("count_if(NOT went_low)"))
+            .collect()
+        )
+        went_low = stayed = ranked_right = 0
+        for _, low, others in sorted(steps):
+            ranked_right += low * (stayed + others / 2)
+            went_low, stayed = went_low + low, stayed + others
+        return {
+            "test_roc_area": ranked_right / (went_low * stayed) if went_low and stayed else None,
+            "test_went_low_share": went_low / (went_low + stayed) if steps else None,
+        }
 
 
 def _probability(model: LogisticRegressionModel) -> Column:

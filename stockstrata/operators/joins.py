@@ -1,4 +1,4 @@
-"""A many-to-one join that doesn't send a hot key's rows to one task."""
+"""Joins that don't send a hot key's rows to one task, nor a long history through a shuffle for a few new rows."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from stockstrata.operators.hot_keys import find_hot_keys
 
+# The keys of a batch are broadcast only up to this many rows, however well its files compress.
+MOST_BROADCAST_KEYS = 100_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -14,6 +17,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def is_small_beside(batch: DataFrame, table: DataFrame) -> bool:
+    """Whether ``batch`` may be broadcast although ``table`` may not. If the estimates say so, its rows are counted."""
+    return not fits_broadcast(table) and fits_broadcast(batch) and batch.count() <= MOST_BROADCAST_KEYS
+
+
+def narrowed_for(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of ``table`` whose ``keys`` occur in ``batch``.
+
+    An outer or anti join can't broadcast its left side, so a small batch would have the whole table shuffled.
+    Here its keys filter the table as it is read. For a batch too large to broadcast, all rows stay.
+    """
+    wanted = batch.select(*keys)
+    return table.join(F.broadcast(wanted), list(keys), "left_semi") if is_small_beside(wanted, table) else table
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has at most one row per key.
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
+from stockstrata.operators.hot_keys import find_hot_keys
+
 
 def greatest_row(*columns: str | Column) -> Column:
     """Aggregate to the group's greatest tuple of ``columns``, compared left to right with nulls lowest."""
@@ -18,9 +20,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Spark applies the limit on the row number in every task before the shuffle (``WindowGroupLimit``), so the
     window never holds a whole key. Unlike a maximum over structs, it lets unused columns go unread.
     """
-    newest_first = ", ".join(f"{name} DESC NULLS LAST" for name in order)
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})"
-    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
+    return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
 
 def without_copies(rows: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -28,10 +29,28 @@ def without_copies(rows: DataFrame, count_as: str | None = None) -> DataFrame:
 
     Maps and variants can't be compared; they are taken to be equal if the other columns are.
     """
-    carried = [field for field in rows.schema if isinstance(field.dataType, MapType | VariantType)]
-    compared = [name for name in rows.columns if name not in {field.name for field in carried}]
+    compared = _comparable_columns(rows)
+    carried = [field for field in rows.schema if field.name not in compared]
     copies = rows.groupBy(*compared).agg(
         F.count("*").alias(count_as or "_copies"),
         *[F.first(field.name).alias(field.name, metadata=field.metadata) for field in carried],
     )
     return copies.select(*rows.columns, *([count_as] if count_as else []))
+
+
+def sorted_without_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``without_copies``, in partitions of even size that follow one another along ``order``.
+
+    The one shuffle that sorts the rows also brings copies together. Only a set of copies that is too large for
+    a task is reduced beforehand.
+    """
+    hot = find_hot_keys(rows, order)
+    if hot:
+        copies, others = hot.split(rows)
+        rows = others.unionByName(without_copies(copies))
+    compared = list(dict.fromkeys([*order, *_comparable_columns(rows)]))
+    return latest_per_key(rows.repartitionByRange(*order), compared, order)
+
+
+def _comparable_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if not isinstance(field.dataType, MapType | VariantType)]

@@ -1,25 +1,48 @@
-"""Exact medians without gathering a group's values in one place."""
+"""Exact medians without gathering a large group's values in one place. An even count gives the lower middle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockstrata.operators.hot_keys import find_hot_keys
 from stockstrata.operators.sequences import along_sequence, sum_after, sum_before
+from stockstrata.sources.workspace import materialize
 
 
-def lower_median(
-    rows: DataFrame, keys: Sequence[str], values: Sequence[str], sample_from: DataFrame | None = None
-) -> DataFrame:
-    """One row per key with its middle ``values``; the lower of the two middles for an even count.
+def lower_median(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key with its middle ``values``.
 
     The rows are reduced to a histogram, and the median is the bar at which the counts on either side tip.
-    ``sample_from`` may name a cheaper frame with these columns in which to seek hot keys.
     """
-    histogram = rows.groupBy(*keys, *values).agg(F.count("*").alias("_equal"))
-    sides = {"_below": sum_before("_equal"), "_above": sum_after("_equal")}
+    histogram = materialize(rows.groupBy(*keys, *values).agg(F.count("*").alias("_equal")))
     return (
-        along_sequence(histogram, keys, values, sample_from=rows if sample_from is None else sample_from, **sides)
+        along_sequence(histogram, keys, values, _below=sum_before("_equal"), _above=sum_after("_equal"))
         .where("_below < _equal + _above AND _below + _equal >= _above")
         .select(*keys, *values)
     )
+
+
+def distinct_with_medians(rows: DataFrame, key: str, **values: Column) -> DataFrame:
+    """Each of ``rows`` once, with the median of the non-null ``values`` over the distinct rows of its non-null ``key``.
+
+    One shuffle serves all keys that fit a task. Hot keys get their medians from ``lower_median`` instead, and
+    that one row for each is broadcast.
+    """
+    hot = find_hot_keys(rows, [key])
+    hot_rows, short_rows = hot.split(rows) if hot else (None, rows)
+
+    short, whole_key = short_rows.repartition(key).distinct().withColumns(values), Window.partitionBy(key)
+    for name in values:
+        ascending = whole_key.orderBy(F.asc_nulls_last(name))
+        count = F.count(name).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        short = short.withColumn(name, F.when(F.row_number().over(ascending) == F.ceil(count / 2), F.col(name)))
+    short = short.withColumns({name: F.max(name).over(whole_key) for name in values})
+    if hot is None:
+        return short
+
+    long = hot_rows = materialize(hot_rows.distinct())
+    for name, value in values.items():
+        medians = lower_median(hot_rows.select(key, value.alias(name)).where(F.isnotnull(name)), [key], [name])
+        long = long.join(F.broadcast(medians), key, "left")
+    return short.unionByName(long)

@@ -79,9 +79,11 @@ def along_sequence(
 
     ``order`` must be unique within a key, unless ``latest_by`` is given: of the rows at one position, only the
     greatest in those columns then stays. Hot keys are sought in ``sample_from``, if given: a frame with the
-    same key and order columns that is cheaper to read than ``rows``.
+    same key and order columns that is cheaper to read than ``rows``, which are then computed only once.
     """
     hot = find_hot_keys(rows if sample_from is None else sample_from, keys, order)
+    if hot and sample_from is not None:
+        rows = materialize(rows)
     hot_rows, short_rows = hot.split(rows) if hot else (None, rows)
     if latest_by:
         # One shuffle by key, and one sort, then serve both the deduplication and the looks.
@@ -92,7 +94,8 @@ def along_sequence(
 
     sliced = hot.with_slices(hot_rows)
     if latest_by:
-        sliced = latest_per_key(sliced, [*keys, "_slice", *order], latest_by)
+        # The position goes first, because a sort is fastest if its first column tells the rows apart.
+        sliced = latest_per_key(sliced, [*order, *keys, "_slice"], latest_by)
     return short.unionByName(_along_slices(sliced, keys, order, looks).select(*short.columns))
 
 

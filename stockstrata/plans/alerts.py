@@ -14,6 +14,7 @@ from stockstrata.functions.stock_rules import (
     stock_status,
 )
 from stockstrata.functions.times import format_seconds
+from stockstrata.operators.joins import narrowed_for
 from stockstrata.operators.sequences import along_sequence, last_before
 from stockstrata.plans import silver
 from stockstrata.plans.readings import ARRIVAL_ORDER, DEFAULTS, keyed, with_defaults
@@ -69,7 +70,8 @@ def alert_changes(snapshots: DataFrame, open_alerts: DataFrame | None = None) ->
     levels = rows.withColumn("alert_level", F.when(is_low(), alert_level()).otherwise(CLEAR))
     if open_alerts is not None:
         # Having no time, these rows come first in their product's sequence.
-        levels = levels.unionByName(open_alerts.select("product_id", "alert_level"), allowMissingColumns=True)
+        earlier = narrowed_for(rows, open_alerts, ["product_id"]).select("product_id", "alert_level")
+        levels = levels.unionByName(earlier, allowMissingColumns=True)
     return (
         along_sequence(
             levels,

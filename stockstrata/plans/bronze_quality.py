@@ -8,7 +8,7 @@ from stockstrata.functions.numbers import is_positive
 from stockstrata.functions.stock_rules import SUSPECT_FACTOR, is_low, is_over
 from stockstrata.functions.times import hours_between, seconds_between
 from stockstrata.operators.joins import lookup_join
-from stockstrata.operators.medians import lower_median
+from stockstrata.operators.medians import distinct_with_medians
 from stockstrata.operators.sequences import along_sequence, last_before
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots
 from stockstrata.sources.workspace import materialize
@@ -24,15 +24,32 @@ _NULL_COUNTS = {
 
 
 def load_profile(snapshots: DataFrame) -> DataFrame:
-    """Size, repeats, missing values and impossible values of each load."""
-    return snapshots.groupBy("ingestion_time").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT source_file) AS files"),
-        F.expr("count(DISTINCT product_id) AS products"),
-        F.expr("count(*) - count(DISTINCT source_file, entry_no) AS repeated_rows"),
-        *[F.expr(f"count_if({column} IS NULL) AS {name}") for name, column in _NULL_COUNTS.items()],
-        F.expr("count_if(stock < 0) AS negative_stocks"),
-        F.expr("count_if(price < 0) AS negative_prices"),
+    """Size, repeats, missing values and impossible values of each load.
+
+    A file's distinct entries are counted as bits, 64 to a word, so most files put a single row into the shuffle.
+    """
+    counts = {
+        **{name: f"count_if({column} IS NULL)" for name, column in _NULL_COUNTS.items()},
+        "negative_stocks": "count_if(stock < 0)",
+        "negative_prices": "count_if(price < 0)",
+    }
+    loads = (
+        snapshots.groupBy("ingestion_time", "source_file", F.shiftright("entry_no", 6))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(entry_no & 63)))) AS entries"),
+            *[F.expr(count).alias(name) for name, count in counts.items()],
+        )
+        .groupBy("ingestion_time")
+        .agg(
+            F.expr("count(DISTINCT source_file) AS files"),
+            F.expr("sum(row_count - entries) AS repeated_rows"),
+            *[F.sum(name).alias(name) for name in ("row_count", *counts)],
+        )
+    )
+    products = snapshots.groupBy("ingestion_time").agg(F.count_distinct("product_id").alias("products"))
+    return loads.join(products, "ingestion_time").select(
+        "ingestion_time", "row_count", "files", "products", "repeated_rows", *counts
     )
 
 
@@ -128,44 +145,25 @@ def frequent_products(snapshots: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def usual_values(snapshots: DataFrame) -> DataFrame:
-    """Each product's ``usual_price`` and ``usual_stock``: the medians of its positive readings."""
-
-    def one_value_per_row(readings: DataFrame) -> DataFrame:
-        return (
-            readings.selectExpr("*", "explode(array(true, false)) AS of_price")
-            .where(F.when(F.col("of_price"), is_positive("price")).otherwise(F.expr("stock > 0")))
-            .selectExpr(
-                "product_id", "of_price", "IF(of_price, price, NULL) AS price", "IF(of_price, NULL, stock) AS stock"
-            )
-        )
+def suspect_readings(snapshots: DataFrame, factor: int = SUSPECT_FACTOR) -> DataFrame:
+    """Readings with an impossible value, a price ``factor`` times off the usual, or such a jump in stock.
 
-    # Both medians are found in one pass, over rows that each carry one of the two values.
-    rows = keyed(snapshots).select(*ARRIVAL_ORDER, "product_id", "price", "stock")
-    values = one_value_per_row(rows.distinct())
-    return (
-        lower_median(values, ["product_id", "of_price"], ["price", "stock"], sample_from=one_value_per_row(rows))
-        .groupBy("product_id")
-        .agg(F.max("price").alias("usual_price"), F.max("stock").alias("usual_stock"))
+    A product's usual price and stock are the medians of its positive readings.
+    """
+    readings = distinct_with_medians(
+        keyed(snapshots).select(*ARRIVAL_ORDER, "product_id", "price", "stock"),
+        "product_id",
+        usual_price=F.when(is_positive("price"), F.col("price")),
+        usual_stock=F.expr("IF(stock > 0, stock, NULL)"),
     )
-
-
-def suspect_readings(snapshots: DataFrame, factor: int = SUSPECT_FACTOR) -> DataFrame:
-    """Readings with an impossible value, a price ``factor`` times off the usual, or such a jump in stock."""
-    rows = keyed(snapshots).select(*ARRIVAL_ORDER, "product_id", "price", "stock")
     far_price = F.expr(f"price > usual_price * {factor} OR price < usual_price / {factor}")
-    return (
-        lookup_join(rows, materialize(usual_values(snapshots)), ["product_id"], "left")
-        .select(
-            *ARRIVAL_ORDER,
-            "product_id",
-            "price",
-            "usual_price",
-            "stock",
-            "usual_stock",
-            F.coalesce(~is_positive("price") | far_price, F.lit(False)).alias("bad_price"),
-            F.expr(f"(stock < 0 OR stock > try_multiply(usual_stock, {factor})) IS TRUE AS bad_stock"),
-        )
-        .where("bad_price OR bad_stock")
-        .distinct()
-    )
+    return readings.select(
+        *ARRIVAL_ORDER,
+        "product_id",
+        "price",
+        "usual_price",
+        "stock",
+        "usual_stock",
+        F.coalesce(~is_positive("price") | far_price, F.lit(False)).alias("bad_price"),
+        F.expr(f"(stock < 0 OR stock > try_multiply(usual_stock, {factor})) IS TRUE AS bad_stock"),
+    ).where("bad_price OR bad_stock")

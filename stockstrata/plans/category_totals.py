@@ -27,7 +27,7 @@ def state_rows(snapshots: DataFrame) -> DataFrame:
 
 def next_state(state: DataFrame, rows: DataFrame) -> DataFrame:
     """The product state after ``rows``, a result of ``state_rows``."""
-    return upsert_latest(state, rows, "product_id", ARRIVAL_ORDER).selectExpr(
+    return upsert_latest(state, rows, "product_id", ARRIVAL_ORDER, target_is_keyed=True).selectExpr(
         *rows.columns,
         "merge_action <> 'kept' AS is_changed",
         "IF(merge_action = 'updated', struct(previous.category, previous.stock, previous.price), NULL) AS displaced",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.file_names import stamped_stem
 from stockstrata.functions.numbers import has_fraction
 from stockstrata.functions.times import hour_start
-from stockstrata.operators.joins import lookup_join
+from stockstrata.operators.joins import lookup_join, narrowed_for
 from stockstrata.operators.sequences import along_sequence, sum_before
 from stockstrata.plans import feed
 from stockstrata.plans.feed import WRITE_KEY
@@ -29,7 +29,7 @@ def due_writes(files: DataFrame, loaded: DataFrame, reload_rewritten: bool = Fal
     """
     # A file stamped ahead of the clock must not look rewritten on every run.
     loaded_time = F.max(F.greatest("ingestion_time", "modified_time"))
-    last_loads = loaded.groupBy("source_file").agg(loaded_time.alias("loaded_time"))
+    last_loads = narrowed_for(files, loaded, ["source_file"]).groupBy("source_file").agg(loaded_time.alias("loaded_time"))
     is_due = "loaded_time IS NULL" + (" OR modified_time > loaded_time" if reload_rewritten else "")
     return (
         last_writes(files)

@@ -17,14 +17,15 @@ def product_groups(snapshots: DataFrame) -> DataFrame:
     """
     listings = materialize(
         keyed(snapshots)
-        .selectExpr("product_id", "lower(trim(title)) AS title", "lower(trim(brand)) AS brand")
+        .select("product_id", "title", "brand")
         .distinct()
+        .selectExpr("product_id", "lower(trim(title)) AS title", "lower(trim(brand)) AS brand")
     )
     labelled = listings.where("title <> '' AND brand <> ''")
     shared_labels = (
         labelled.groupBy("title", "brand")
-        .agg(F.min("product_id").alias("first_id"), F.count("*").alias("ids"))
-        .where("ids > 1")
+        .agg(F.min("product_id").alias("first_id"), F.max("product_id").alias("last_id"))
+        .where("first_id < last_id")
     )
     links = lookup_join(labelled, shared_labels, ["title", "brand"]).select("product_id", "first_id")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions.stock_rules import alert_level, is_low, is_over, reorder_qty, stock_status
 from stockstrata.functions.times import time_literal
-from stockstrata.operators.joins import lookup_join
+from stockstrata.operators.joins import lookup_join, narrowed_for
 from stockstrata.operators.latest import greatest_row, latest_per_key, without_copies
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots, with_defaults
 from stockstrata.sources.workspace import materialize
@@ -69,6 +69,12 @@ def products(snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFram
     return latest_snapshots(rows, "title", "category", "brand").withColumnRenamed("title", "product_name")
 
 
+def contenders(snapshots: DataFrame, *groups: str) -> DataFrame:
+    """The only rows that can reach Silver: each product's latest within ``groups``, in the columns that it keeps."""
+    columns = dict.fromkeys(["product_id", *groups, "title", "category", "brand", "stock", "price", *ARRIVAL_ORDER])
+    return latest_per_key(keyed(snapshots).select(*columns), ["product_id", *groups], ARRIVAL_ORDER)
+
+
 def with_status(rows: DataFrame) -> DataFrame:
     """The columns of the inventory table. An old table without ``source_file`` gets an empty one."""
     if "source_file" not in rows.columns:
@@ -102,7 +108,8 @@ def with_seen_mark(files: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Add ``is_seen`` to one row per file: whether the distinct ``seen`` files have it."""
     if seen is None:
         return files.withColumn("is_seen", F.lit(False))
-    return files.join(seen.withColumn("is_seen", F.lit(True)), "source_file", "left").fillna(False, ["is_seen"])
+    marks = narrowed_for(files, seen, ["source_file"]).withColumn("is_seen", F.lit(True))
+    return files.join(marks, "source_file", "left").fillna(False, ["is_seen"])
 
 
 def without_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:

@@ -135,7 +135,7 @@ def slow_steps(lines: DataFrame, factor: float = 4, least_seconds: float = 1) ->
         .drop("event", "error_code")
     )
     keys = ["logger", "step"]
-    medians = materialize(lower_median(completions, keys, ["step_seconds"]).toDF(*keys, "median_seconds"))
+    medians = lower_median(completions, keys, ["step_seconds"]).toDF(*keys, "median_seconds")
     return (
         lookup_join(completions.where(f"step_seconds >= {least_seconds}"), medians, keys)
         .where(f"step_seconds > {factor} * median_seconds")
@@ -145,12 +145,11 @@ def slow_steps(lines: DataFrame, factor: float = 4, least_seconds: float = 1) ->
 
 def runs(lines: DataFrame) -> DataFrame:
     """The runs in each log file, from one start banner to the next, with outcome, duration and last step."""
-    # Other lines are dropped only afterwards, so that long and short files are parted before they are parsed.
-    marked = split_lines(lines).selectExpr(
+    marked = entries(lines).selectExpr(
         *LINE_KEY,
         "logged_at",
         "logger",
-        "logged_at IS NOT NULL AND startswith(message, '=====') AND endswith(message, 'Started =====') AS starts_run",
+        "startswith(message, '=====') AND endswith(message, 'Started =====') AS starts_run",
         "startswith(message, '=====') AND endswith(message, 'Completed =====') AS completes_run",
         "log_level = 'ERROR' AS is_error",
         "startswith(message, 'Completed: ') AS completes_step",
@@ -159,7 +158,7 @@ def runs(lines: DataFrame) -> DataFrame:
     return (
         _along_files(marked, lines, banner_line=last_before("IF(starts_run, line_no, NULL)"))
         .selectExpr("*", "IF(starts_run, line_no, banner_line) AS start_line")
-        .where("logged_at IS NOT NULL AND start_line IS NOT NULL")
+        .where("start_line IS NOT NULL")
         .groupBy("log_file", "start_line")
         .agg(
             F.expr("min_by(logger, line_no) AS logger"),

@@ -11,6 +11,10 @@ def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_text(f'{folder}/{name}.db')}")
 
 
+def has_table(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(_identifier(name))
+
+
 def register_folder(
     spark: SparkSession,
     name: str,
@@ -30,7 +34,7 @@ def register_folder(
         # The catalog keeps a location per partition, so a partitioned table can't follow a new folder.
         layout += f" by {','.join(partition_by)} in {folder}"
 
-    known = _properties(spark, name) if spark.catalog.tableExists(table) else None
+    known = _properties(spark, name) if has_table(spark, name) else None
     if known is not None and known.get("layout") != layout:
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists already and is not an external table")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stockstrata.functions.times import utc_now
+from stockstrata.operators.joins import narrowed_for
 from stockstrata.sources import catalog, dataset
 from stockstrata.sources.storage import NEVER_TOO_OLD, Storage
 
@@ -51,6 +52,7 @@ class Table:
         self.folder = str(folder).rstrip("/")
         self.name = name
         self.data_format = data_format
+        self._registered: Commit | None = None
 
     @cached_property
     def _storage(self) -> Storage:
@@ -96,19 +98,9 @@ class Table:
 
     def register(self) -> None:
         """Show the last commit under the table's name, creating its schema if need be."""
-        commit = self.last_commit() if self.name else None
-        if commit is None:
-            return
-        if "." in self.name:
-            catalog.create_schema(self.spark, self.name.rpartition(".")[0], commit.data_folder.rsplit("/", 2)[0])
-        catalog.register_folder(
-            self.spark,
-            self.name,
-            commit.data_folder,
-            self._visible_schema(commit),
-            self._visible_partitions(commit),
-            self.data_format,
-        )
+        commit = self.last_commit()
+        if commit is not None:
+            self._register(commit)
 
     def history(self) -> DataFrame:
         """One row per commit, in the layout that ``plans.commit_history`` analyses."""
@@ -123,6 +115,24 @@ class Table:
         """The step that makes a write visible. It fails if another writer has taken the commit's number."""
         self._storage.rename_folder(draft, destination)
 
+    def _register(self, commit: Commit) -> None:
+        if self.name is None:
+            return
+        is_known = catalog.has_table(self.spark, self.name)
+        if is_known and commit == self._registered:
+            return
+        if not is_known and "." in self.name:
+            catalog.create_schema(self.spark, self.name.rpartition(".")[0], commit.data_folder.rsplit("/", 2)[0])
+        catalog.register_folder(
+            self.spark,
+            self.name,
+            commit.data_folder,
+            self._visible_schema(commit),
+            self._visible_partitions(commit),
+            self.data_format,
+        )
+        self._registered = commit
+
     def _new_draft(self) -> str:
         return f"{self.folder}/_draft-{uuid.uuid4().hex}"
 
@@ -160,8 +170,9 @@ class Table:
         if self.version() + 1 != _next_version(after):
             raise FileExistsError(f"another writer has committed to {self.folder} during this write")
         self.publish(draft, destination)
-        self.register()
-        return self.last_commit()
+        commit = self.last_commit()
+        self._register(commit)
+        return commit
 
     def _last_note(self, data_folder: str) -> str:
         return f"{data_folder}/{_NOTE}"
@@ -236,7 +247,7 @@ class AppendTable(Table):
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
         """Add those of ``rows``, unique by ``keys``, that the table lacks, so that a retry adds no row."""
         if self.exists():
-            rows = rows.join(self.read(), list(keys), "left_anti").select(*rows.columns)
+            rows = rows.join(narrowed_for(rows, self.read(), keys), list(keys), "left_anti").select(*rows.columns)
         return self.append(rows)
 
     def rewrite(
@@ -248,12 +259,16 @@ class AppendTable(Table):
         metrics: Mapping[str, Column] | None = None,
         bookmarks: Mapping[str, int] | None = None,
     ) -> Commit:
-        """Replace all commits by one. Later appends must bring the ``partition_by`` columns too."""
+        """Replace all commits by one. Later appends must bring the ``partition_by`` columns too.
+
+        The rows take the number of the last append, so a job that has read that far doesn't read them again.
+        """
         last, draft = self.last_commit(), self._new_draft()
         number = f"{_next_version(last):010d}"
+        last_append = self._last_partition(last.data_folder).rpartition("=")[2] if last else number
         self._write(
             rows,
-            f"{draft}/{COMMIT_COLUMN}={number}",
+            f"{draft}/{COMMIT_COLUMN}={last_append}",
             after=last,
             operation=operation,
             schema=rows.schema,
@@ -280,11 +295,16 @@ class AppendTable(Table):
         files = self.spark.readStream.load(
             self.folder, self.data_format, schema, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD
         )
-        later_rewrite = rf"/(?!{oldest[0].rpartition('/')[2]}/)v(\d+)/{COMMIT_COLUMN}=\1/"
-        return files.where(~F.col("_metadata.file_path").rlike(later_rewrite)).select(*schema.names)
+        # In "v<rewrite>/commit_no=<append>", rewritten rows have a number below that of their rewrite.
+        rewrite_no = f"right(substring_index(_metadata.file_path, '/{COMMIT_COLUMN}=', 1), 10)"
+        append_no = f"substring_index(_metadata.file_path, '/{COMMIT_COLUMN}=', -1)"
+        return files.where(f"{append_no} > {rewrite_no} OR {rewrite_no} = '{oldest[0][-10:]}'").select(*schema.names)
+
+    def _last_partition(self, data_folder: str) -> str:
+        return self._storage.last_match(f"{data_folder}/{COMMIT_COLUMN}=*")
 
     def _last_note(self, data_folder: str) -> str:
-        return f"{self._storage.last_match(f'{data_folder}/{COMMIT_COLUMN}=*')}/{_NOTE}"
+        return f"{self._last_partition(data_folder)}/{_NOTE}"
 
     def _visible_schema(self, commit: Commit) -> StructType:
         return StructType([*commit.schema, StructField(COMMIT_COLUMN, LongType())])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockstrata.functions.times import time_literal
+from stockstrata.operators.joins import narrowed_for
 from stockstrata.plans import bronze_quality, text_logs
 from stockstrata.plans.readings import ARRIVAL_ORDER
 from stockstrata.sources.lakehouse import Lakehouse
@@ -47,10 +48,9 @@ class DistinctCounter:
         if first is None:
             return rows
         nearby = self.counted.read().where(F.col(self.time_column).between(time_literal(first), time_literal(last)))
+        met = narrowed_for(rows, nearby, self.identity).select(*self.identity, F.lit(True).alias("_is_met"))
         # An anti join would be pushed below the deduplication and shuffle every copy of a row to one task.
-        marked = rows.dropDuplicates(list(self.identity)).join(
-            nearby.select(*self.identity, F.lit(True).alias("_is_met")), list(self.identity), "left"
-        )
+        marked = rows.dropDuplicates(list(self.identity)).join(met, list(self.identity), "left")
         return marked.where("_is_met IS NULL").select(*rows.columns)
 
 
