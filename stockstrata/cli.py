@@ -16,16 +16,17 @@ from stockstrata.jobs.gold import EXPORT_ORDER, REPORTS, layer_row_counts, run_g
 from stockstrata.jobs.intake import archive_files
 from stockstrata.jobs.inventory import repair_inventory_keys
 from stockstrata.jobs.log_import import import_log_entries, import_run_log
-from stockstrata.jobs.run_log import NoDataFoundError
+from stockstrata.jobs.run_log import NoDataFoundError, log_hourly_fetches
 from stockstrata.jobs.silver import MERGE_RULES, run_silver
-from stockstrata.offerings import ANALYSES, INVENTORY_CHECKS, MODELS, STREAMS
+from stockstrata.offerings import ANALYSES, AUDITS, HEALTH_REPORTS, IMPORTS, INVENTORY_CHECKS, MODELS, STREAMS
 from stockstrata.plans.commit_history import merge_metrics
 from stockstrata.queries.index import all_queries
 from stockstrata.session import build_session
 from stockstrata.sources.exports import export_sorted
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.landing import LandingFolder
-from stockstrata.sources.logs import read_log_files
+from stockstrata.sources.logs import read_log_files, read_log_stream
+from stockstrata.streaming.counts import start_log_error_counts
 from stockstrata.streaming.ingest import start_bronze_ingest
 
 
@@ -38,7 +39,7 @@ class Commands:
         if "lake" in options:
             self.lake = Lakehouse(spark, options.lake, options.schema_prefix, dict(options.table))
         if "landing" in options:
-            self.landing = LandingFolder(spark, options.landing)
+            self.landing = LandingFolder(spark, options.landing, within=options.within)
 
     def run(self) -> dict:
         """check that data landed, run Bronze, Silver and Gold, and write alert messages"""
@@ -96,6 +97,24 @@ class Commands:
         """keep the landed files under timestamped names"""
         return {"archived": archive_files(self.lake, self.landing.read(), self.options.folder)}
 
+    def audit(self) -> DataFrame:
+        """examine the files in the landing folder without loading them"""
+        return AUDITS[self.options.name](self.lake, self.landing.read())
+
+    def log_fetches(self) -> dict:
+        """add a run-log row for each hour's fetch, a failure if it delivered no file"""
+        return {"hours": log_hourly_fetches(self.lake, self.landing.read()).row_count}
+
+    def health(self) -> DataFrame:
+        """report on the lakehouse's own runs, logs and commits"""
+        records, report = HEALTH_REPORTS[self.options.name]
+        return report(records(self.lake))
+
+    def import_table(self) -> dict:
+        """start Bronze or the inventory from a table that other software has kept"""
+        rows = self.spark.read.load(self.options.folder, self.options.format, mergeSchema=True)
+        return {"rows": IMPORTS[self.options.name](self.lake, rows, self.options.landed_in).row_count}
+
     def import_runs(self) -> dict:
         """load a scheduler's JSON run log"""
         return {"runs": import_run_log(self.lake, self.options.folder).row_count}
@@ -110,6 +129,12 @@ class Commands:
         start_bronze_ingest(self.lake, self.landing.read_stream(), self.options.every).awaitTermination()
         return {"bronze_version": self.lake.snapshots.version()}
 
+    def watch_logs(self) -> dict:
+        """keep the hourly counts of the jobs' warnings and errors current"""
+        lines = read_log_stream(self.spark, self.lake.log_folder)
+        start_log_error_counts(self.lake, lines, self.options.every).awaitTermination()
+        return {"counts_version": self.lake.hourly_log_counts.version()}
+
     def stream(self) -> dict:
         """keep a table current from the stream of Bronze rows"""
         start = STREAMS[self.options.name]
@@ -151,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--table", action="append", default=[], type=_renaming, help="as in silver.inventory=retail.stock"
     )
     landing.add_argument("--landing", required=True, help="folder in which the stores' files land")
+    landing.add_argument("--within", metavar="GLOB", help="list only this part of the landing folder")
     reloading.add_argument("--reload-rewritten", action="store_true", help="load a path again if rewritten")
     backdating.add_argument("--backdate", action="store_true", help="time rows by their file, not by the run")
     merging.add_argument("--merge-rule", choices=MERGE_RULES, default="latest")
@@ -172,14 +198,24 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.obsolete, lake)
     add(Commands.sql, lake, saving).add_argument("statement")
     add(Commands.analyze, lake, saving).add_argument("name", choices=[*ANALYSES, *INVENTORY_CHECKS])
+    add(Commands.audit, lake, landing, saving).add_argument("name", choices=AUDITS)
+    add(Commands.health, lake, saving).add_argument("name", choices=HEALTH_REPORTS)
+    add(Commands.log_fetches, lake, landing)
     add(Commands.train, lake, modelling)
     add(Commands.score, lake, modelling, saving)
     add(Commands.archive, lake, landing).add_argument("folder")
     add(Commands.import_runs, lake).add_argument("folder")
     add(Commands.import_logs, lake).add_argument("folder", nargs="?", help="by default the jobs' own logs")
     add(Commands.watch, lake, landing, pacing)
+    add(Commands.watch_logs, lake, pacing)
     add(Commands.stream, lake, pacing).add_argument("name", choices=STREAMS)
 
+    migration = add(Commands.import_table, lake)
+    migration.add_argument("name", choices=IMPORTS)
+    migration.add_argument("folder")
+    migration.add_argument("--format", default="parquet", help="any format that the session can read")
+    migration.add_argument("--landed-in", metavar="URL", help="landing folder, as the table's source_file spells it")
+
     export = add(Commands.export, lake)
     export.add_argument("report", choices=REPORTS)
     export.add_argument("folder")

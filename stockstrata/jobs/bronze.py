@@ -66,7 +66,7 @@ def run_bronze(
             recent = files.where(F.col("modified_time") >= time_literal(found["oldest"] or utc_now()))
             ingestion_time = F.col("modified_time") if backdate else time_literal(load_time)
             with log.step("parse_files"):
-                parsed, run = _parse(feed.distinct_writes(recent.join(due, list(WRITE_KEY))))
+                parsed, run = _parse(deliveries.with_bodies(due, recent))
             _store(lake, log, parsed.withColumn("ingestion_time", ingestion_time), run, unlisted)
         else:
             run = BronzeRun()
@@ -92,6 +92,27 @@ def compact_bronze(lake: Lakehouse) -> Commit:
     return lake.snapshots.rewrite(unique, partition_by=["ingest_date"])
 
 
+def undeclared_columns(lake: Lakehouse, entries: DataFrame) -> list[Column]:
+    """A column for each undeclared field that Bronze has already, and for new ones in the map ``undeclared``."""
+    last = lake.snapshots.last_commit()
+    columns = feed.carried_fields(last.schema) if last else {}
+    room = max(MOST_CARRIED_FIELDS - len(columns), 0)
+    commonest = (
+        entries.selectExpr("explode(map_keys(undeclared)) AS field")
+        .where(~F.col("field").isin(list(columns)))
+        .groupBy("field")
+        .count()
+        .orderBy(F.desc("count"), "field")
+        .take(room + 1)
+    )
+    taken = [*feed.PRODUCT_COLUMNS, *_OWN_COLUMNS, *(last.schema.names if last else [])]
+    columns |= feed.name_columns([row.field for row in commonest[:room]], taken)
+    carried = feed.carried_columns("undeclared", columns)
+    if len(commonest) > room:
+        carried.append(F.map_filter("undeclared", lambda name, _: ~name.isin(list(columns))).alias("other_fields"))
+    return carried
+
+
 def _due_writes(lake: Lakehouse, files: DataFrame, loaded: DataFrame, reload_rewritten: bool) -> tuple[DataFrame, dict]:
     """The writes to load, with their number in ``files`` and the time of the ``oldest``."""
     due = deliveries.due_writes(files, loaded, reload_rewritten)
@@ -134,7 +155,7 @@ def _store(lake: Lakehouse, log: JobLog, parsed: DataFrame, run: BronzeRun, unli
     _, _, extra_columns = log.steps_together(
         quarantine_files=quarantine_files,
         quarantine_values=quarantine_values,
-        find_new_fields=lambda: _undeclared_columns(lake, entries),
+        find_new_fields=lambda: undeclared_columns(lake, entries),
     )
     if not run.rows and lake.snapshots.exists():
         return
@@ -155,27 +176,6 @@ def _store(lake: Lakehouse, log: JobLog, parsed: DataFrame, run: BronzeRun, unli
         lake.loaded_files.append(appended.unionByName(unlisted), bookmarks={BRONZE: commit.version})
 
 
-def _undeclared_columns(lake: Lakehouse, entries: DataFrame) -> list[Column]:
-    """A column for each undeclared field that Bronze has already, and for the new ones in ``entries``."""
-    last = lake.snapshots.last_commit()
-    columns = feed.carried_fields(last.schema) if last else {}
-    room = max(MOST_CARRIED_FIELDS - len(columns), 0)
-    commonest = (
-        entries.selectExpr("explode(map_keys(undeclared)) AS field")
-        .where(~F.col("field").isin(list(columns)))
-        .groupBy("field")
-        .count()
-        .orderBy(F.desc("count"), "field")
-        .take(room + 1)
-    )
-    taken = [*feed.PRODUCT_COLUMNS, *_OWN_COLUMNS, *(last.schema.names if last else [])]
-    columns |= feed.name_columns([row.field for row in commonest[:room]], taken)
-    carried = feed.carried_columns("undeclared", columns)
-    if len(commonest) > room:
-        carried.append(F.map_filter("undeclared", lambda name, _: ~name.isin(list(columns))).alias("other_fields"))
-    return carried
-
-
 def _unlisted_files(lake: Lakehouse) -> DataFrame:
     """Each path's last load in the Bronze commits that the list of loaded files has missed; usually there are none."""
     listed_through = lake.loaded_files.bookmark(BRONZE)

@@ -1,6 +1,7 @@
 """The Gold job: five report tables from the four Silver tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockstrata.jobs.job_log import job_log
 from stockstrata.plans import gold
@@ -31,8 +32,8 @@ def run_gold(lake: Lakehouse) -> int:
             lake.category_analysis.replace(gold.category_analysis(lake.category_stock_summary.read()))
 
         def write_stock_alerts() -> int:
-            lake.stock_alerts.replace(gold.stock_alerts(low_stock.unionByName(over_stock)))
-            return lake.stock_alerts.read().first().low_stock_count
+            counts, handed_on = gold.stock_alerts(low_stock.unionByName(over_stock)), "low_stock_count"
+            return lake.stock_alerts.replace(counts, metrics={handed_on: F.max(handed_on)}).metrics[handed_on]
 
         *_, low_stock_count = log.steps_together(
             category_reports=write_category_reports,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stockstrata.plans import deliveries, feed
+from stockstrata.plans import deliveries
 from stockstrata.plans.feed import WRITE_KEY
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.landing import store_files
@@ -36,7 +36,7 @@ def archive_files(lake: Lakehouse, files: DataFrame, archive_folder: str) -> int
     archived = lake.archived_files.read() if lake.archived_files.exists() else None
     with temporary_steps(lake.spark):
         names = materialize(deliveries.name_for_archive(files, archived))
-        stored = store_files(feed.distinct_writes(files.join(names, list(WRITE_KEY))), archive_folder, "archive_path")
+        stored = store_files(deliveries.with_bodies(names, files), archive_folder, "archive_path")
         if stored or archived is None:
             lake.archived_files.append(names)
         return stored

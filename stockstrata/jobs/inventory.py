@@ -12,11 +12,8 @@ from stockstrata.plans import inventory_checks, silver
 from stockstrata.plans.silver import INVENTORY_COLUMNS, INVENTORY_ORDER
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.tables import SnapshotTable
-from stockstrata.sources.workspace import materialize
 
 _INVENTORY = "inventory"
-# The bookmark under which the inventory notes its last version that had one row per product.
-_KEYED = "keyed"
 
 
 @dataclass(frozen=True)
@@ -28,15 +25,10 @@ class Merge:
     outcome: DataFrame
 
 
-def is_keyed(table: SnapshotTable) -> bool:
-    """Whether the table is known to have one row per product."""
-    return table.bookmark(_KEYED) == table.version()
-
-
-def upserted_inventory(inventory: DataFrame, rows: DataFrame, inventory_is_keyed: bool = False) -> DataFrame:
+def upserted_inventory(inventory: DataFrame, rows: DataFrame) -> DataFrame:
     """The inventory after an upsert of ``rows``, with ``merge_action`` and ``previous_stock``."""
     target, source = (silver.with_status(side).select(*INVENTORY_COLUMNS) for side in (inventory, rows))
-    return upsert_latest(target, source, "product_id", INVENTORY_ORDER, inventory_is_keyed).select(
+    return upsert_latest(target, source, "product_id", INVENTORY_ORDER).select(
         *INVENTORY_COLUMNS,
         stock_status().alias("stock_status"),
         "merge_action",
@@ -46,8 +38,8 @@ def upserted_inventory(inventory: DataFrame, rows: DataFrame, inventory_is_keyed
 
 def upsert_inventory(table: SnapshotTable, rows: DataFrame, bookmarks: Mapping[str, int] | None = None) -> Merge:
     """Leave one row per product, the newest of the table and ``rows``. A missing table is created."""
-    outcome = upserted_inventory(table.read(empty_like=rows), rows, is_keyed(table))
-    return commit_merge(table, outcome.drop("previous_stock"), bookmarks, keyed=True)
+    outcome = upserted_inventory(table.read(empty_like=rows), rows)
+    return commit_merge(table, outcome.drop("previous_stock"), bookmarks, unique_key="product_id")
 
 
 def merge_inventory_newer(
@@ -62,21 +54,16 @@ def merge_inventory_newer(
     ambiguous source raises ``AmbiguousMergeError`` before the table is touched.
     """
     if table.exists():
-        outcome = merge_newer(table.read(), materialize(rows), "product_id", time_column)
+        outcome = merge_newer(table.read(), rows, "product_id", time_column)
     else:
         outcome = rows.withColumn("merge_action", F.lit("inserted"))
     return commit_merge(table, outcome, bookmarks)
 
 
 def commit_merge(
-    table: SnapshotTable, outcome: DataFrame, bookmarks: Mapping[str, int] | None = None, keyed: bool = False
+    table: SnapshotTable, outcome: DataFrame, bookmarks: Mapping[str, int] | None = None, unique_key: str | None = None
 ) -> Merge:
-    """Make ``outcome`` the table's content, counting its ``merge_action`` instead of storing it.
-
-    ``keyed`` says that it has one row per product, which saves the next upsert work.
-    """
-    if keyed:
-        bookmarks = {**(bookmarks or {}), _KEYED: table.version() + 1}
+    """Make ``outcome`` the table's content, counting its ``merge_action`` instead of storing it."""
     actions = ("inserted", "updated")
     commit = table.replace(
         outcome,
@@ -84,6 +71,7 @@ def commit_merge(
         metrics={f"num_target_rows_{action}": F.expr(f"count_if(merge_action = '{action}')") for action in actions},
         bookmarks=bookmarks,
         unstored=["merge_action"],
+        unique_key=unique_key,
     )
     return Merge(*(commit.metrics[f"num_target_rows_{action}"] for action in actions), outcome)
 

@@ -50,12 +50,12 @@ class JobLog:
         return run_together(self._lake.spark, *[partial(run, name) for name in steps])
 
     def save(self) -> None:
-        """Store the entries as a new file in the lakehouse. A run doesn't fail for want of its log."""
+        """Store the entries as a new file, which appears whole. A run doesn't fail for want of its log."""
+        folder = f"{self._lake.log_folder}/{self._layer.lower()}"
         name = f"{self._name}_{utc_now():%Y_%m_%d_%H_%M_%S}_{uuid.uuid4().hex[:8]}.log"
         try:
-            self._lake.storage.write_text(
-                f"{self._lake.log_folder}/{self._layer.lower()}/{name}", "".join(self._lines)
-            )
+            self._lake.storage.write_text(f"{folder}/_{name}", "".join(self._lines))
+            self._lake.storage.rename(f"{folder}/_{name}", f"{folder}/{name}")
         except Exception:
             self._logger.exception("The log of this run could not be stored")
 

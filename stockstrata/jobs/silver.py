@@ -152,9 +152,9 @@ def run_silver(
 def rebuild_products(lake: Lakehouse, snapshots: DataFrame) -> int:
     """Replace the products table from all of Bronze; logs and returns the number of products."""
     with job_log(lake, "Silver") as log, log.step("rebuild_products"):
-        products = lake.products.replace(silver.products(snapshots), bookmarks={BRONZE: 0}).row_count
-        log.write(f"The products table has {products} products")
-        return products
+        commit = lake.products.replace(silver.products(snapshots), bookmarks={BRONZE: 0}, unique_key="product_id")
+        log.write(f"The products table has {commit.row_count} products")
+        return commit.row_count
 
 
 def write_low_stock(lake: Lakehouse, inventory: DataFrame, alert_time: datetime) -> Commit:
@@ -183,7 +183,7 @@ def _refresh_products(lake: Lakehouse, bronze: _Bronze, rows: DataFrame) -> Comm
         lake.products.register()
         return lake.products.last_commit()
     products = silver.products(rows, lake.products.read() if bookmark else None)
-    return lake.products.replace(products, bookmarks={BRONZE: bronze.version})
+    return lake.products.replace(products, bookmarks={BRONZE: bronze.version}, unique_key="product_id")
 
 
 def _merge_new_files(

@@ -18,7 +18,7 @@ def update_category_totals(
     catch_up_category_totals(lake)
     rows = category_totals.state_rows(snapshots)
     state = category_totals.next_state(lake.product_state.read(empty_like=rows), rows)
-    lake.product_state.replace(state, bookmarks=bookmarks)
+    lake.product_state.replace(state, bookmarks=bookmarks, unique_key="product_id")
     catch_up_category_totals(lake)
     return lake.category_totals.read().select(*category_totals.REPORT_COLUMNS)
 

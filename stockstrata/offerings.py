@@ -1,5 +1,7 @@
-"""The analyses, models and streams that work on a lakehouse's Bronze table, by the names the command line uses."""
+"""The analyses, audits, models and streams that work on a lakehouse, by the names the command line uses."""
 
+from stockstrata.jobs import health, intake
+from stockstrata.jobs.migration import import_bronze, import_inventory
 from stockstrata.models.category import CategoryLearner
 from stockstrata.models.depletion_forecast import DepletionForecaster
 from stockstrata.models.low_stock_risk import LowStockRiskLearner
@@ -9,13 +11,17 @@ from stockstrata.models.segments import SegmentLearner
 from stockstrata.plans import (
     bronze_quality,
     buying,
+    commit_history,
+    deliveries,
     depletion,
     gold,
     history,
     inventory_checks,
     relisting,
+    scheduler_runs,
     silver,
     sketches,
+    text_logs,
 )
 from stockstrata.streaming.alerts import start_alert_changes, start_stock_alerts
 from stockstrata.streaming.counts import start_daily_feed_counts
@@ -26,6 +32,7 @@ ANALYSES = {
     "load_quality_profile": bronze_quality.load_profile,
     "file_arrival_lag": bronze_quality.arrival_lag,
     "store_delivery_gaps": bronze_quality.delivery_gaps,
+    "daily_load_volume": bronze_quality.daily_volume,
     "label_variants": bronze_quality.label_variants,
     "suspect_readings": bronze_quality.suspect_readings,
     "frequent_products": bronze_quality.frequent_products,
@@ -36,6 +43,7 @@ ANALYSES = {
     "stale_products": inventory_checks.stale_products,
     "reorder_plan": gold.reorder_plan,
     "stock_value_rollup": gold.stock_value_rollup,
+    "store_stock_summary": gold.store_stock_summary,
     "top_overstock": gold.top_overstock,
     "product_history": history.product_versions,
     "merge_counts_by_load": history.merge_counts_by_load,
@@ -62,6 +70,28 @@ INVENTORY_CHECKS = {
     "inventory_reconciliation": inventory_checks.disagreements,
 }
 
+# These take the lakehouse and the files of its landing folder.
+AUDITS = {
+    "landing_file_audit": lambda lake, files: intake.audit_files(lake, files, lake.snapshots.read(empty_like=files)),
+    "conversion_failures": intake.audit_conversions,
+    "schema_drift_report": lambda _, files: deliveries.field_types(files),
+    "duplicate_deliveries": lambda _, files: deliveries.repeated_deliveries(files),
+}
+
+# For each report on the lakehouse's own work: the records that it reads, and its plan.
+HEALTH_REPORTS = {
+    "run_log_daily_health": (health.runs, scheduler_runs.daily_health),
+    "run_outages": (health.runs, scheduler_runs.outages),
+    "layer_runs": (health.log_lines, text_logs.runs),
+    "step_metrics": (health.log_lines, text_logs.step_metrics),
+    "failure_causes": (health.log_lines, text_logs.failure_causes),
+    "slow_steps": (health.log_lines, text_logs.slow_steps),
+    "merge_history_metrics": (health.commits, commit_history.merge_metrics),
+    "table_commit_summary": (health.commits, commit_history.commit_summary),
+}
+
+IMPORTS = {"bronze": import_bronze, "inventory": import_inventory}
+
 MODELS = {
     "category": CategoryLearner,
     "price": PriceLearner,

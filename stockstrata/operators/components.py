@@ -7,11 +7,13 @@ Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions"
 span several blocks.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.operators.joins import lookup_join
-from stockstrata.sources.workspace import materialize
+from stockstrata.sources.workspace import materialize, materialize_and_measure
 
 LINKS_PER_BLOCK = 1_000_000
 
@@ -21,24 +23,27 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
 
     ``component`` is an arbitrary member of the component.
     """
-    links = materialize(links.toDF("node", "neighbour").where("node <> neighbour"))
-    levels = []
-    while not links.isEmpty():
-        roots = materialize(_block_roots(links, len(levels), links_per_block))
+    links, levels = links.toDF("node", "neighbour").where("node <> neighbour"), []
+    while True:
+        links, counts = materialize_and_measure(links, ends=2 * F.count("*"))
+        blocks = max(ceil(counts["ends"] / links_per_block), 1)
+        roots = materialize(_block_roots(links, len(levels), blocks, links_per_block))
+        if blocks == 1:
+            break
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(chosen)
         # A node that sits in several blocks ties their roots together.
         ties = lookup_join(roots, chosen, ["node"]).where("root <> component")
-        links = materialize(ties.selectExpr("root AS node", "component AS neighbour").distinct())
+        links = ties.selectExpr("root AS node", "component AS neighbour").distinct()
 
-    components = levels.pop() if levels else links.toDF("node", "component")
+    components = roots.toDF("node", "component")
     for level in reversed(levels):
         joined = lookup_join(level, components.toDF("component", "wider"), ["component"], "left")
         components = materialize(joined.selectExpr("node", "coalesce(wider, component) AS component"))
     return components
 
 
-def _block_roots(links: DataFrame, seed: int, links_per_block: int) -> DataFrame:
+def _block_roots(links: DataFrame, seed: int, blocks: int, links_per_block: int) -> DataFrame:
     """``(node, root)`` for each block that a node appears in."""
 
     def contract(batches):
@@ -71,7 +76,7 @@ def _block_roots(links: DataFrame, seed: int, links_per_block: int) -> DataFrame
 
     return (
         links.union(links.select("neighbour", "node"))
-        .repartitionByRange("node", "neighbour")
+        .repartitionByRange(blocks, "node", "neighbour")
         .sortWithinPartitions("node", "neighbour")
         .selectExpr("*", f"xxhash64(node, {seed}) AS rank", f"xxhash64(neighbour, {seed}) AS neighbour_rank")
         .mapInArrow(contract, "node bigint, root bigint")

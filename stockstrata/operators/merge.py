@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockstrata.operators.joins import is_small_beside, lookup_join
+from stockstrata.operators.joins import fits_broadcast, lookup_join
 from stockstrata.operators.latest import latest_per_key
+from stockstrata.sources.workspace import materialize
 
 
 class AmbiguousMergeError(ValueError):
@@ -18,31 +19,20 @@ class AmbiguousMergeError(ValueError):
     code = "MERGE_AMBIGUOUS"
 
 
-def upsert_latest(
-    target: DataFrame, source: DataFrame, key: str, order: Sequence[str], target_is_keyed: bool = False
-) -> DataFrame:
+def upsert_latest(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per key of either side, where the source wins only if it is strictly greater in ``order``.
 
     Each side is first reduced to its latest row per key, so repeated keys are harmless, older data never
     wins and a replay changes nothing. The result has the source's columns, ``merge_action`` (inserted,
     updated or kept) and ``previous``, a struct of the values that the target held.
 
-    Set ``target_is_keyed`` if the target has one row per key already. The rows that a small source doesn't
-    touch then pass through without a shuffle.
+    Every step is by key, so a target that is bucketed by it isn't shuffled.
     """
     values = [name for name in source.columns if name != key]
-    target = _with_columns_of(source, target)
-    if target_is_keyed and is_small_beside(source.select(key), target):
-        offered_keys = F.broadcast(source.select(key))
-        untouched = target.join(offered_keys, key, "left_anti").select(
-            key, *values, F.lit("kept").alias("merge_action"), F.struct(*values).alias("previous")
-        )
-        return upsert_latest(target.join(offered_keys, key, "left_semi"), source, key, order).unionByName(untouched)
-
     ranking = [*order, *[name for name in values if name not in order]]
     held, offered = (
         latest_per_key(rows, [key], ranking).select(key, F.struct(*values).alias(side))
-        for side, rows in [("previous", target), ("offered", source)]
+        for side, rows in [("previous", _with_columns_of(source, target)), ("offered", source)]
     )
     offered_at, held_at = (
         f"struct({', '.join(f'{side}.{name}' for name in order)})" for side in ("offered", "previous")
@@ -72,11 +62,14 @@ def merge_newer(target: DataFrame, source: DataFrame, key: str, time_column: str
     values = [name for name in source.columns if name != key]
     target = _with_columns_of(source, target)
     oldest = target.groupBy(key).agg(F.min(time_column).alias("_oldest"))
-    compared = lookup_join(source, oldest, [key], "left")
+    if not fits_broadcast(oldest):
+        # The join then samples the source for hot keys, which shouldn't compute it again.
+        source = materialize(source)
+    compared = materialize(lookup_join(source, oldest, [key], "left"))
     has_match = F.expr(f"coalesce({time_column} > _oldest, false)")
     updates = compared.where(has_match).select(key, F.struct(*values).alias("_update"))
 
-    contested = updates.groupBy(key).count().where("count > 1").first()
+    contested = updates.groupBy(key).count().where("count > 1").orderBy(key).first()
     if contested is not None:
         raise AmbiguousMergeError(
             f"[{AmbiguousMergeError.code}] {contested['count']} source rows match one target row "

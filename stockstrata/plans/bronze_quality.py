@@ -53,6 +53,37 @@ def load_profile(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def daily_volume(snapshots: DataFrame, factor: float = 1.5, usual_days: int = 7) -> DataFrame:
+    """The files loaded on every date from the first load to the last, against the ``usual_days`` before it.
+
+    A run succeeds with a single file. A date is ``missing`` without any, ``short`` or a ``surge`` if it is more
+    than ``factor`` times off the median of those days, and else ``usual``.
+    """
+    counts = F.count_distinct("source_file").alias("files"), F.count("*").alias("row_count")
+    loaded = materialize(snapshots.groupBy(F.to_date("ingestion_time").alias("ingest_date")).agg(*counts))
+    calendar = loaded.selectExpr("min(ingest_date) AS first_date", "datediff(max(ingest_date), first_date) AS days")
+    dates = calendar.selectExpr("first_date", "explode(sequence(0, days)) AS day_no")
+    return (
+        dates.selectExpr("first_date + day_no AS ingest_date")
+        .join(loaded, "ingest_date", "left")
+        .fillna(0)
+        .selectExpr("*", f"explode(sequence(0, {usual_days})) AS days_ago")
+        .groupBy(F.expr("ingest_date + days_ago AS ingest_date"))
+        .agg(
+            *[F.expr(f"max({name}) FILTER (WHERE days_ago = 0) AS {name}") for name in ("files", "row_count")],
+            F.expr("median(files) FILTER (WHERE days_ago > 0) AS usual_files"),
+        )
+        .where("files IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"""CASE WHEN files = 0 THEN 'missing'
+                     WHEN files * {factor}D < usual_files THEN 'short'
+                     WHEN files > usual_files * {factor}D THEN 'surge'
+                     ELSE 'usual' END AS verdict""",
+        )
+    )
+
+
 def arrival_lag(snapshots: DataFrame) -> DataFrame:
     """Per store folder, the time from the export named in a file's path to the file's first load."""
     files = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.file_names import stamped_stem
 from stockstrata.functions.numbers import has_fraction
 from stockstrata.functions.times import hour_start
-from stockstrata.operators.joins import lookup_join, narrowed_for
+from stockstrata.operators.joins import fits_broadcast, lookup_join, narrowed_for
 from stockstrata.operators.sequences import along_sequence, sum_before
 from stockstrata.plans import feed
 from stockstrata.plans.feed import WRITE_KEY
@@ -28,8 +28,8 @@ def due_writes(files: DataFrame, loaded: DataFrame, reload_rewritten: bool = Fal
     written after its last load.
     """
     # A file stamped ahead of the clock must not look rewritten on every run.
-    loaded_time = F.max(F.greatest("ingestion_time", "modified_time"))
-    last_loads = narrowed_for(files, loaded, ["source_file"]).groupBy("source_file").agg(loaded_time.alias("loaded_time"))
+    loaded_time = F.max(F.greatest("ingestion_time", "modified_time")).alias("loaded_time")
+    last_loads = narrowed_for(files, loaded, ["source_file"]).groupBy("source_file").agg(loaded_time)
     is_due = "loaded_time IS NULL" + (" OR modified_time > loaded_time" if reload_rewritten else "")
     return (
         last_writes(files)
@@ -39,6 +39,14 @@ def due_writes(files: DataFrame, loaded: DataFrame, reload_rewritten: bool = Fal
     )
 
 
+def with_bodies(writes: DataFrame, files: DataFrame) -> DataFrame:
+    """The distinct ``writes``, each once with its ``body`` from ``files``. The bodies are shuffled once."""
+    if fits_broadcast(writes):
+        return feed.distinct_writes(files.join(writes, list(WRITE_KEY)))
+    # A join that shuffles would send all copies of a write to one task, so they are dropped first.
+    return feed.distinct_writes(files).join(writes, list(WRITE_KEY))
+
+
 def inspect_writes(files: DataFrame) -> DataFrame:
     """Size, verdict and entry count of each write. Only an unusable write keeps its ``body``."""
     return feed.distinct_writes(

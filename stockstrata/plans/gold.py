@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockstrata.functions.file_names import folder_of
 from stockstrata.functions.stock_rules import OVER_STOCK_ABOVE, alert_counts, is_low, is_over, reorder_qty
 from stockstrata.operators.joins import lookup_join
-from stockstrata.plans.readings import latest_snapshots
+from stockstrata.operators.latest import latest_per_key
+from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots, with_defaults
+from stockstrata.sources.workspace import materialize
 
 _LABELS = ("product_name", "category", "brand")
 
@@ -118,6 +121,28 @@ def stock_value_rollup(snapshots: DataFrame) -> DataFrame:
     return totals.selectExpr("grain", "* EXCEPT (grain)")
 
 
+def store_stock_summary(snapshots: DataFrame) -> DataFrame:
+    """Stock and alert counts per store folder, from each store's own latest row of each product.
+
+    The inventory keeps only the last store to send a product. ``hidden_low_count`` counts the products that are
+    low in this store but raise no alert, because another store has reported more of them since.
+    """
+    rows = keyed(snapshots).select(folder_of().alias("folder"), "product_id", "stock", "price", *ARRIVAL_ORDER)
+    shelves = materialize(with_defaults(latest_per_key(rows, ["product_id", "folder"], ARRIVAL_ORDER)))
+    inventory = latest_snapshots(shelves, "stock").selectExpr("product_id", "stock AS inventory_stock")
+    return (
+        lookup_join(shelves, inventory, ["product_id"])
+        .groupBy("folder")
+        .agg(
+            F.expr("count(*) AS total_products"),
+            F.expr("sum(stock) AS total_stock"),
+            F.expr("sum(stock * price) AS stock_value"),
+            *alert_counts(),
+            F.count_if(is_low() & ~is_low("inventory_stock")).alias("hidden_low_count"),
+        )
+    )
+
+
 def top_overstock(snapshots: DataFrame, places: int = 10) -> DataFrame:
     """The most overstocked products of each category.
 

@@ -1,6 +1,6 @@
 """The scheduler's run log: typing it, and what it says about the health of the jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions.numbers import to_count
@@ -9,9 +9,13 @@ from stockstrata.operators.sequences import along_sequence, first_after
 from stockstrata.sources.workspace import materialize
 
 
+def duration_seconds() -> Column:
+    """How long a run took; null if a time is missing or it ends before it starts."""
+    return F.when(F.expr("end_time >= start_time"), seconds_between("start_time", "end_time").cast("double"))
+
+
 def typed_runs(run_log: DataFrame) -> DataFrame:
     """Each run of the all-text log once, with a plain lower-case status. A bad value becomes null."""
-    duration = F.when(F.expr("end_time >= start_time"), seconds_between("start_time", "end_time"))
     runs = run_log.select(
         "run_id",
         "job_name",
@@ -20,7 +24,7 @@ def typed_runs(run_log: DataFrame) -> DataFrame:
         *[parse_iso_time(name).alias(name) for name in ("start_time", "end_time")],
         "error_message",
     ).distinct()
-    return runs.select(*runs.columns[:-1], duration.cast("double").alias("duration_seconds"), "error_message")
+    return runs.select(*runs.columns[:-1], duration_seconds().alias("duration_seconds"), "error_message")
 
 
 def daily_health(runs: DataFrame) -> DataFrame:
@@ -38,9 +42,10 @@ def outages(runs: DataFrame) -> DataFrame:
     """Streaks of failed runs per job. A streak's runs are those that wait for the same success."""
     order = ["start_time", "run_id"]
     decided = runs.where("status IN ('succeeded', 'failed') AND start_time IS NOT NULL")
+    decided = materialize(decided.select("job_name", *order, "status"))
     recovery = first_after("IF(status = 'succeeded', struct(start_time, run_id), NULL)")
     return (
-        along_sequence(materialize(decided.select("job_name", *order, "status")), ["job_name"], order, recovery=recovery)
+        along_sequence(decided, ["job_name"], order, recovery=recovery)
         .where("status = 'failed'")
         .groupBy("job_name", "recovery")
         .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("failed_runs"))

@@ -9,6 +9,7 @@ from stockstrata.functions.stock_rules import alert_level, is_low, is_over, reor
 from stockstrata.functions.times import time_literal
 from stockstrata.operators.joins import lookup_join, narrowed_for
 from stockstrata.operators.latest import greatest_row, latest_per_key, without_copies
+from stockstrata.operators.merge import upsert_latest
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots, with_defaults
 from stockstrata.sources.workspace import materialize
 
@@ -63,10 +64,10 @@ def products(snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFram
     That row's arrival columns stay. With them, the ``earlier`` table and the Bronze rows since then give the
     same result as all of Bronze.
     """
-    rows = snapshots.select("product_id", "title", "category", "brand", *ARRIVAL_ORDER)
-    if earlier is not None:
-        rows = rows.unionByName(earlier.withColumnRenamed("product_name", "title"))
-    return latest_snapshots(rows, "title", "category", "brand").withColumnRenamed("title", "product_name")
+    latest = latest_snapshots(snapshots, "title", "category", "brand").withColumnRenamed("title", "product_name")
+    if earlier is None:
+        return latest
+    return upsert_latest(earlier, latest, "product_id", ARRIVAL_ORDER).select(*latest.columns)
 
 
 def contenders(snapshots: DataFrame, *groups: str) -> DataFrame:

@@ -9,7 +9,7 @@ from stockstrata.functions.times import time_literal
 from stockstrata.jobs.bronze import compact_bronze, run_bronze
 from stockstrata.jobs.summaries import update_product_sketches
 from stockstrata.plans import bronze_quality, deliveries, feed, sketches
-from stockstrata.queries.common_sql import ELEMENTS, EXPORT_TIME, LATEST, PARSED
+from stockstrata.queries.common_sql import CALENDAR, ELEMENTS, EXPORT_TIME, LATEST, PARSED
 from stockstrata.queries.scratch import adopt_bronze
 from stockstrata.sources import dataset
 from stockstrata.sources.lakehouse import Lakehouse
@@ -96,6 +96,21 @@ def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_quality.load_profile(dataset.snapshots(spark, data_dir))
 
 
+DAILY_LOAD_VOLUME_SQL = f"""
+WITH {CALENDAR}, days AS (
+    SELECT stock_date AS ingest_date, count(DISTINCT source_file) AS files, count(source_file) AS row_count
+    FROM calendar LEFT JOIN product_snapshots ON ingestion_time::DATE = stock_date GROUP BY ALL)
+SELECT *, median(files) OVER (ORDER BY ingest_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_files,
+       CASE WHEN files = 0 THEN 'missing' WHEN files * 1.5 < usual_files THEN 'short'
+            WHEN files > usual_files * 1.5 THEN 'surge' ELSE 'usual' END AS verdict
+FROM days"""
+
+
+def daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the dates on which no files, far fewer or far more were loaded than in the week before."""
+    return bronze_quality.daily_volume(dataset.snapshots(spark, data_dir))
+
+
 FILE_ARRIVAL_LAG_SQL = f"""
 WITH loads AS (
     SELECT source_file, min(ingestion_time) AS loaded, date_diff('microsecond', {EXPORT_TIME}, loaded) / 1e6 AS lag

@@ -38,6 +38,11 @@ CLOSINGS = f"""closings AS (
           QUALIFY row_number() OVER (PARTITION BY product_id, stock_date ORDER BY {NEWEST_FIRST}) = 1)
     WINDOW days AS (PARTITION BY product_id ORDER BY stock_date))"""
 
+CALENDAR = """calendar AS (
+    SELECT unnest(generate_series(min(ingestion_time)::DATE, max(ingestion_time)::DATE, INTERVAL 1 DAY))::DATE
+           AS stock_date
+    FROM product_snapshots)"""
+
 WRITES = """writes AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS document,
            modified_time = max(modified_time) OVER (PARTITION BY source_file) AS is_latest,

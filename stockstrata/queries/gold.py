@@ -13,7 +13,7 @@ from stockstrata.jobs.job_log import job_log
 from stockstrata.jobs.notifications import notify_low_stock
 from stockstrata.jobs.summaries import update_category_totals
 from stockstrata.plans import category_totals, gold, silver
-from stockstrata.queries.common_sql import ALERT_COLUMNS, ALERT_COUNTS, LATEST, LOW_ORDER, NEWEST_FIRST, STORED
+from stockstrata.queries.common_sql import ALERT_COLUMNS, ALERT_COUNTS, FILLED, LATEST, LOW_ORDER, NEWEST_FIRST, STORED
 from stockstrata.sources import dataset
 from stockstrata.sources.exports import export_sorted
 from stockstrata.sources.lakehouse import Lakehouse
@@ -155,6 +155,21 @@ def stock_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.stock_value_rollup(dataset.snapshots(spark, data_dir))
 
 
+STORE_STOCK_SUMMARY_SQL = f"""
+WITH {FILLED}, shelves AS (
+    SELECT *, regexp_extract(source_file, '(?s).*/') AS folder,
+           first_value(stock) OVER (PARTITION BY product_id ORDER BY {NEWEST_FIRST}) AS inventory_stock
+    FROM filled QUALIFY row_number() OVER (PARTITION BY product_id, folder ORDER BY {NEWEST_FIRST}) = 1)
+SELECT folder, count(*) AS total_products, sum(stock)::BIGINT AS total_stock, sum(stock * price) AS stock_value,
+       {ALERT_COUNTS}, count(*) FILTER (stock < 10 AND inventory_stock >= 10) AS hidden_low_count
+FROM shelves GROUP BY folder"""
+
+
+def store_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report stock and alerts per store, with the shortages that another store's later reading hides."""
+    return gold.store_stock_summary(dataset.snapshots(spark, data_dir))
+
+
 TOP_OVERSTOCK_SQL = f"""
 WITH {LATEST}
 SELECT category, (row_number() OVER (PARTITION BY category ORDER BY stock DESC, product_id))::INT AS place,

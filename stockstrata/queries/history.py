@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockstrata.jobs.silver import write_product_history
 from stockstrata.plans import depletion, history, relisting
-from stockstrata.queries.common_sql import ALERT_COUNTS, CLOSINGS, FILLED, NEWEST_FIRST, STATES, STATUS
+from stockstrata.queries.common_sql import ALERT_COUNTS, CALENDAR, CLOSINGS, FILLED, NEWEST_FIRST, STATES, STATUS
 from stockstrata.sources import dataset
 from stockstrata.sources.lakehouse import Lakehouse
 
 _BY_LOAD = "loads AS (PARTITION BY product_id ORDER BY ingestion_time)"
 _BY_READING = "readings AS (PARTITION BY product_id ORDER BY ingestion_time, source_file)"
 _LAST_ENTRY = "row_number() OVER (PARTITION BY product_id, ingestion_time, source_file ORDER BY entry_no DESC) = 1"
-_CALENDAR = """calendar AS (
-    SELECT unnest(generate_series(min(ingestion_time)::DATE, max(ingestion_time)::DATE, INTERVAL 1 DAY))::DATE
-           AS stock_date
-    FROM product_snapshots)"""
 
 PRODUCT_HISTORY_SQL = f"""
 WITH {STATES}, changes AS (
@@ -49,7 +45,7 @@ def merge_counts_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTH_END_INVENTORY_SQL = f"""
-WITH {FILLED}, {_CALENDAR}
+WITH {FILLED}, {CALENDAR}
 SELECT month_end, product_id, stock, price, ingestion_time, {STATUS} AS stock_status
 FROM (SELECT DISTINCT last_day(stock_date) AS month_end FROM calendar)
 JOIN filled ON ingestion_time::DATE <= month_end
@@ -62,7 +58,7 @@ def month_end_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_CATEGORY_STOCK_SQL = f"""
-WITH {FILLED}, {_CALENDAR}, days AS (
+WITH {FILLED}, {CALENDAR}, days AS (
     SELECT stock_date, category, stock FROM calendar JOIN filled ON ingestion_time::DATE <= stock_date
     QUALIFY row_number() OVER (PARTITION BY stock_date, product_id ORDER BY {NEWEST_FIRST}) = 1)
 SELECT stock_date, category, count(*) AS total_products, sum(stock)::BIGINT AS total_stock, {ALERT_COUNTS}

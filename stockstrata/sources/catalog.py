@@ -1,11 +1,20 @@
 """Catalog names for folders of data files."""
 
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+class Buckets(NamedTuple):
+    """Files that part a table's rows by the hash of ``key``, as a shuffle into ``number`` partitions does."""
+
+    key: str
+    number: int
+
+
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     """Create the schema if it is missing. It owns only a subfolder, so dropping it spares ``folder``."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_text(f'{folder}/{name}.db')}")
@@ -15,6 +24,17 @@ def has_table(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(_identifier(name))
 
 
+def write_buckets(rows: DataFrame, name: str, folder: str, buckets: Buckets, data_format: str = "parquet") -> None:
+    """Write bucketed files for the table ``name`` to a new folder, leaving that table's catalog entry as it is.
+
+    Spark writes buckets only for a named table, so an external one stands in until the files are there.
+    """
+    stand_in = _identifier(f"{name}_draft_{uuid.uuid4().hex}")
+    writer = rows.write.bucketBy(buckets.number, buckets.key).sortBy(buckets.key)
+    writer.saveAsTable(stand_in, data_format, path=folder)
+    rows.sparkSession.sql(f"DROP TABLE {stand_in}")
+
+
 def register_folder(
     spark: SparkSession,
     name: str,
@@ -22,6 +42,7 @@ def register_folder(
     schema: StructType,
     partition_by: Sequence[str] = (),
     data_format: str = "parquet",
+    buckets: Buckets | None = None,
 ) -> None:
     """Make the external table ``name`` show ``folder``; doing so again is harmless.
 
@@ -29,7 +50,8 @@ def register_folder(
     made anew, which leaves the files of an external table alone; a managed table is refused.
     """
     table = _identifier(name)
-    layout = f"{data_format} {schema.simpleString()}"
+    bucketing = "CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1} BUCKETS".format(*buckets) if buckets else ""
+    layout = f"{data_format} {schema.simpleString()} {bucketing}"
     if partition_by:
         # The catalog keeps a location per partition, so a partitioned table can't follow a new folder.
         layout += f" by {','.join(partition_by)} in {folder}"
@@ -44,7 +66,7 @@ def register_folder(
     if known is None:
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(
-            f"""CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING {data_format} {partitioning}
+            f"""CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING {data_format} {partitioning} {bucketing}
                 LOCATION {_text(folder)} TBLPROPERTIES ('layout' = {_text(layout)})"""
         )
     elif not partition_by:

@@ -15,29 +15,33 @@ class LandingFolder:
     ``source_file`` is the path below the folder, so it stays the same when the folder moves. As everywhere in
     Spark, names that begin with ``_`` or ``.`` are hidden, and a file of zero bytes gives no row. Set
     ``escaped_names`` to read a folder that ``store_files`` has filled.
+
+    Every read lists the folder. Once that takes too long, name the part in which new files land with the glob
+    ``within``, such as ``2025/04/*``; the files keep their ``source_file``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, escaped_names: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, escaped_names: bool = False, within: str | None = None):
         limit_listing_tasks(spark)
         self.spark = spark
         self._storage = Storage(spark, str(folder))
         self.folder = self._storage.qualified(str(folder)).rstrip("/")
         self.escaped_names = escaped_names
+        self._pattern = f"{self.folder}/{within}" if within else self.folder
 
     def exists(self) -> bool:
-        return self._storage.exists(self.folder)
+        return self._storage.last_match(self._pattern) is not None
 
     def read(self) -> DataFrame:
         """The files there now. Only those that pass a filter on ``modified_time`` are opened."""
         reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._as_rows(reader.load(self.folder, recursiveFileLookup=True))
+        return self._as_rows(reader.load(self._pattern, recursiveFileLookup=True))
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Each path once, as it was when the stream first saw it."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._as_rows(reader.load(self.folder, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD))
+        return self._as_rows(reader.load(self._pattern, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD))
 
     def _as_rows(self, files: DataFrame) -> DataFrame:
         path = F.expr(f"substr(path, {len(self.folder) + 2})")

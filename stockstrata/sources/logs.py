@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockstrata.sources.dataset import SCHEMAS
+from stockstrata.sources.storage import NEVER_TOO_OLD
 
 
 def read_run_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +43,14 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
         .join(offsets, split)
         .selectExpr("log_file", "lines_before + place AS line_no", "line_text")
     )
+
+
+def read_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_log_files`` as a stream, for files that each hold one run and never change, as the jobs write them."""
+    files = spark.readStream.load(
+        str(folder), "text", wholetext=True, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD
+    )
+    return files.selectExpr(
+        "_metadata.file_path AS log_file",
+        r"posexplode(split(regexp_replace(value, r'\r?\n\z', ''), r'\r\n?|\n')) AS (position, line_text)",
+    ).selectExpr("log_file", "position + 1L AS line_no", "line_text")

@@ -63,12 +63,12 @@ class Storage:
         finally:
             stream.close()
 
-    def rename_folder(self, folder: str, new_path: str) -> None:
-        """Give a folder a new path in one step; raises ``FileExistsError`` if that path is taken."""
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a new path in one step; raises ``FileExistsError`` if that path is taken."""
         if self.exists(new_path):
             raise FileExistsError(new_path)
-        if not self._files.rename(self._path(folder), self._path(new_path)):
-            raise OSError(f"could not rename {folder} to {new_path}")
-        # If the path was taken just now, Hadoop moves the folder into it and reports success.
-        if self.exists(f"{new_path}/{folder.rsplit('/', 1)[-1]}"):
+        if not self._files.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")
+        # If a folder took the path just now, Hadoop moves this one into it and reports success.
+        if self.exists(f"{new_path}/{path.rsplit('/', 1)[-1]}"):
             raise FileExistsError(new_path)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stockstrata.functions.times import utc_now
-from stockstrata.operators.joins import narrowed_for
+from stockstrata.operators.joins import fits_broadcast, narrowed_for
 from stockstrata.sources import catalog, dataset
+from stockstrata.sources.catalog import Buckets
 from stockstrata.sources.storage import NEVER_TOO_OLD, Storage
 
 COMMIT_COLUMN = "commit_no"
@@ -34,6 +35,7 @@ class Commit:
     data_folder: str
     schema: StructType
     partition_by: tuple[str, ...]
+    buckets: Buckets | None
     metrics: dict[str, int]
     bookmarks: dict[str, int]
 
@@ -83,13 +85,7 @@ class Table:
 
         A table that was never written is an error, unless ``empty_like`` gives the columns for no rows.
         """
-        commit = self.last_commit()
-        if commit is not None:
-            reader = self.spark.read.format(self.data_format).schema(self._visible_schema(commit))
-            return reader.load(commit.data_folder)
-        if empty_like is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return empty_like.limit(0)
+        return self._read(self.last_commit(), empty_like)
 
     def read_by_name(self) -> DataFrame:
         """The table that the catalog has under this name, which other software may have put there."""
@@ -113,7 +109,15 @@ class Table:
 
     def publish(self, draft: str, destination: str) -> None:
         """The step that makes a write visible. It fails if another writer has taken the commit's number."""
-        self._storage.rename_folder(draft, destination)
+        self._storage.rename(draft, destination)
+
+    def _read(self, commit: Commit | None, empty_like: DataFrame | None) -> DataFrame:
+        if commit is not None:
+            reader = self.spark.read.format(self.data_format).schema(self._visible_schema(commit))
+            return reader.load(commit.data_folder)
+        if empty_like is None:
+            raise FileNotFoundError(f"no table has been written to {self.folder}")
+        return empty_like.limit(0)
 
     def _register(self, commit: Commit) -> None:
         if self.name is None:
@@ -130,6 +134,7 @@ class Table:
             self._visible_schema(commit),
             self._visible_partitions(commit),
             self.data_format,
+            commit.buckets,
         )
         self._registered = commit
 
@@ -145,6 +150,7 @@ class Table:
         operation: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         metrics: Mapping[str, Column] | None = None,
         bookmarks: Mapping[str, int] | None = None,
         unstored: Sequence[str] = (),
@@ -153,7 +159,11 @@ class Table:
         counted = {"num_output_rows": F.count("*"), **(metrics or {})}
         observation = Observation()
         observed = rows.observe(observation, *[metric.alias(name) for name, metric in counted.items()])
-        observed.drop(*unstored).write.format(self.data_format).partitionBy(*partition_by).save(folder)
+        stored = observed.drop(*unstored)
+        if buckets:
+            catalog.write_buckets(stored, self.name, folder, buckets, self.data_format)
+        else:
+            stored.write.format(self.data_format).partitionBy(*partition_by).save(folder)
         note = {
             "table_name": self.name or self.folder,
             "table_version": _next_version(after),
@@ -162,6 +172,7 @@ class Table:
             "operation_metrics": observation.get,
             "bookmarks": {**(after.bookmarks if after else {}), **(bookmarks or {})},
             "partition_by": list(partition_by),
+            "buckets": buckets,
             "schema": schema.jsonValue(),
         }
         self._storage.write_text(f"{folder}/{_NOTE}", json.dumps(note))
@@ -185,7 +196,18 @@ class Table:
 
 
 class SnapshotTable(Table):
-    """A table that is replaced as a whole: ``<folder>/v<n>/`` with the greatest ``n`` is its content."""
+    """A table that is replaced as a whole: ``<folder>/v<n>/`` with the greatest ``n`` is its content.
+
+    A table with a unique key is bucketed by it once it has outgrown a broadcast, with one bucket per shuffle
+    partition. Upserts, joins and aggregations on that key then read it without a shuffle.
+    """
+
+    def read(self, empty_like: DataFrame | None = None) -> DataFrame:
+        commit = self.last_commit()
+        # Only the catalog tells Spark about buckets. Any others than the session would make are better ignored.
+        if self.name and commit and commit.buckets and commit.buckets == self._buckets_by(commit.buckets.key):
+            return self.read_by_name()
+        return self._read(commit, empty_like)
 
     def replace(
         self,
@@ -195,25 +217,32 @@ class SnapshotTable(Table):
         metrics: Mapping[str, Column] | None = None,
         bookmarks: Mapping[str, int] | None = None,
         unstored: Sequence[str] = (),
+        unique_key: str | None = None,
     ) -> Commit:
         """Replace rows and schema.
 
         ``metrics`` are aggregates to record with the commit. They may use the ``unstored`` columns, which
-        are left out of the table.
+        are left out of the table. Name a ``unique_key`` for rows that come out of a window, aggregation or join
+        on it: they lie in their buckets already, so each bucket becomes one file.
         """
         last, draft = self.last_commit(), self._new_draft()
+        is_bucketed = unique_key and self.name and last and not fits_broadcast(self.read_by_name())
         self._write(
             rows,
             draft,
             after=last,
             operation=operation,
             schema=StructType([field for field in rows.schema if field.name not in unstored]),
+            buckets=self._buckets_by(unique_key) if is_bucketed else None,
             metrics=metrics,
             bookmarks=bookmarks,
             unstored=unstored,
         )
         return self._finish(draft, f"{self.folder}/v{_next_version(last):010d}", last)
 
+    def _buckets_by(self, key: str) -> Buckets:
+        return Buckets(key, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 class AppendTable(Table):
     """A table that grows by one partition, ``commit_no=<n>``, with each append."""
@@ -323,6 +352,7 @@ def _commit(note: dict, data_folder: str) -> Commit:
         data_folder=data_folder,
         schema=StructType.fromJson(note["schema"]),
         partition_by=tuple(note["partition_by"]),
+        buckets=Buckets(*note["buckets"]) if note.get("buckets") else None,
         metrics=note["operation_metrics"],
         bookmarks=note["bookmarks"],
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockstrata.functions.stock_rules import stock_status
-from stockstrata.jobs.inventory import commit_merge, is_keyed
+from stockstrata.jobs.inventory import commit_merge
 from stockstrata.jobs.summaries import catch_up_category_totals, update_category_totals
 from stockstrata.operators.merge import upsert_latest
 from stockstrata.plans import category_totals
@@ -24,9 +24,9 @@ def start_inventory_upsert(lake: Lakehouse, snapshots: DataFrame, every: str | N
         if not batch.is_new_to(lake.inventory):
             return
         inventory = lake.inventory.read(empty_like=batch.rows)
-        merged = upsert_latest(inventory, batch.rows, "product_id", ARRIVAL_ORDER, is_keyed(lake.inventory))
-        outcome = merged.drop("previous").withColumn("stock_status", stock_status())
-        commit_merge(lake.inventory, outcome, batch.bookmarks, keyed=True)
+        merged = upsert_latest(inventory, batch.rows, "product_id", ARRIVAL_ORDER).drop("previous")
+        outcome = merged.withColumn("stock_status", stock_status())
+        commit_merge(lake.inventory, outcome, batch.bookmarks, unique_key="product_id")
 
     rows = with_defaults(keyed(snapshots).select(*INVENTORY_COLUMNS, "entry_no"))
     return start_stream(lake, "inventory_upsert", rows, apply, every)

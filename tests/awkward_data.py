@@ -31,7 +31,13 @@ COLUMNS = {
         "entry_no": WHOLE,
     },
     "landed_files": {"source_file": TEXT, "modified_time": TIME, "body": TEXT},
-    "stored_inventory": {"product_id": WHOLE, "stock": WHOLE, "price": REAL, "ingestion_time": TIME, "source_file": TEXT},
+    "stored_inventory": {
+        "product_id": WHOLE,
+        "stock": WHOLE,
+        "price": REAL,
+        "ingestion_time": TIME,
+        "source_file": TEXT,
+    },
     "run_log": dict.fromkeys(RUN_FIELDS, TEXT),
     "log_lines": {"log_file": TEXT, "line_no": WHOLE, "line_text": TEXT},
     "table_history": {
@@ -87,7 +93,8 @@ MESSAGES = [
     *("Started  : read", "Started  : write_1", "Started  : two words", "Started : read", "Started  : read\n"),
     *(f"Completed: read in {seconds}s" for seconds in ("0.1", "0.25", "0.25", "0.3", "1", "1.01", "30", "2.")),
     *("Completed: write_1 in 0s", "Completed: write_1 in 2s later", "Completed: lesen_ä in 9s"),
-    *("Failed   : read → [DISK_2] full → [X]", "Failed   : read → [lower] x", "Failed   : read → ", "Failed   : read →"),
+    *("Failed   : read → [DISK_2] full → [X]", "Failed   : read → [lower] x"),
+    *("Failed   : read → ", "Failed   : read →"),
 ]
 
 
@@ -211,8 +218,8 @@ def _log_lines(chance: random.Random) -> list[tuple]:
     pick = chance.choice
     strays = ["", "\tat feed.call", "Caused by: a | b | ERROR | c", "2025-03-09 02:00:00,000 | A | INFO"]
     strays += ["2025-02-30 02:00:00,000 | A | ERROR | x", "2025-03-09 02:00:00.000 | A | INFO | x"]
-    strays += ["2025-03-09 02:00:00,000 | A | | x", "2025-03-09 02:00:00,000 | | é | INFO | x", "2025-03-09 02:00:00,000 | "]
-    strays += ["2025-02-30 02:00:00,000 | A | INFO | ===== B Started ====="]
+    strays += ["2025-03-09 02:00:00,000 | A | | x", "2025-03-09 02:00:00,000 | | é | INFO | x"]
+    strays += ["2025-03-09 02:00:00,000 | ", "2025-02-30 02:00:00,000 | A | INFO | ===== B Started ====="]
 
     def line() -> str:
         moment = f"2025-03-09 0{chance.randrange(4)}:59:59,{chance.randrange(1000):03d}"

@@ -28,8 +28,10 @@ def test_files_are_flattened_and_bad_input_is_counted_and_quarantined(spark, lak
         ("store 1/a.json", 2, 2**53 + 1, None, None, None, 1),
     ]
     assert len(set(values(rows, "ingestion_time"))) == 1
-    assert values(lake.rejected_files.read(), "source_file", "verdict") == [("cut.json", "malformed"), ("none.json", "empty")]
-    assert values(lake.rejected_values.read(), "field_name", "value") == [("minimumOrderQuantity", "[1]"), ("price", "n/a")]
+    verdicts = values(lake.rejected_files.read(), "source_file", "verdict")
+    assert verdicts == [("cut.json", "malformed"), ("none.json", "empty")]
+    lost = values(lake.rejected_values.read(), "field_name", "value")
+    assert lost == [("minimumOrderQuantity", "[1]"), ("price", "n/a")]
 
 
 def test_numeric_labels_keep_their_spelling_and_a_repeated_key_its_last_value(spark, lake):

@@ -36,7 +36,8 @@ def test_stock_is_dead_only_while_it_is_on_hand_reported_and_unsold(spark):
 
 def test_days_out_of_stock_are_valued_at_the_pace_while_in_stock(spark):
     rows = [*readings(1, [8, 4, 0, 0, 0, 50, 46], price=2.5), *readings(2, [0, 0]), *readings(3, [5, 0])]
-    assert values(buying.stockout_losses(snapshots(spark, *rows))) == [(1, 3, 4.0, 12.0, 30.0), (2, 1, None, None, None)]
+    losses = buying.stockout_losses(snapshots(spark, *rows))
+    assert values(losses) == [(1, 3, 4.0, 12.0, 30.0), (2, 1, None, None, None)]
 
 
 def test_refills_are_held_against_the_alert_before_them(spark):

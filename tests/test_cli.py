@@ -63,6 +63,47 @@ def test_streams_follow_the_landing_folder(lake, command, landing):
     assert values(lake.alert_feed.read(), "product_id", "alert_level") == [(1, "High"), (2, "Critical")]
 
 
+def test_a_landing_folder_is_audited_before_anything_is_loaded(lake, command, landing):
+    # The junk stock is made up for the test.
+    for name in ("a.json", "b.json"):
+        put(landing, f"store_2/{name}", export({**TEA, "stock": "many"}))
+    expected = {
+        "landing_file_audit": "|     ok|      2|     true|         false|",
+        "conversion_failures": "stock|      0|        2|       2|",
+        "schema_drift_report": "stock|   string|      2|",
+        "duplicate_deliveries": "|store_2/a.json|",
+    }
+    assert expected.keys() == offerings.AUDITS.keys()
+    for name, row in expected.items():
+        assert row in command("audit", name, "--landing", landing)
+    assert command("log-fetches", "--landing", landing)["hours"] >= 1 and not lake.snapshots.exists()
+
+
+def test_a_run_may_look_at_a_part_of_the_landing_folder(lake, command, landing):
+    put(landing, "store_2/first.json", export(TEA))
+    command("run", "--landing", landing, "--within", "store_3/*", status=1)
+    assert command("bronze", "--landing", landing, "--within", "*_2")["rows"] == 1
+    assert command("bronze", "--landing", landing)["files"] == 1
+
+
+def test_health_reports_read_the_lakehouses_own_records(lake, command, landing, tmp_path):
+    command("run", "--landing", tmp_path / "nothing", status=1)
+    command("run", "--landing", landing)
+    reports = {}
+    for name in offerings.HEALTH_REPORTS:
+        command("health", name, "--output", tmp_path / name)
+        reports[name] = lake.spark.read.parquet(str(tmp_path / name))
+    assert values(reports["run_outages"], "job_name", "failed_runs", "recovered_at IS NULL") == [("full_run", 1, False)]
+    assert values(reports["run_log_daily_health"], "sum(succeeded)", "sum(failed)") == [(1, 1)]
+    assert values(reports["layer_runs"], "outcome") == ["completed"] * 3
+    assert ("parse_files", 1) in values(reports["step_metrics"], "step", "completed")
+    assert (lake.inventory.name, 1) in values(reports["table_commit_summary"], "table_name", "commits")
+
+    entries = command("import-logs")["entries"]
+    assert [command("watch-logs") for _ in range(2)] == [{"counts_version": 1}] * 2
+    assert sum(values(lake.hourly_log_counts.read(), "entries")) == entries
+
+
 def test_a_model_is_trained_and_scores_a_later_load(command, landing, tmp_path):
     command("bronze", "--landing", landing)
     assert command("train", "category", tmp_path / "model")["train_rows"] == 2

@@ -1,5 +1,4 @@
 import json
-from pathlib import Path
 
 import pytest
 
@@ -8,9 +7,9 @@ from stockstrata.jobs.gold import REPORTS, category_overview, layer_row_counts,
 from stockstrata.jobs.notifications import notify_low_stock
 from stockstrata.jobs.run_log import NoDataFoundError
 from stockstrata.plans import text_logs
+from stockstrata.sources import workspace
 from stockstrata.sources.landing import LandingFolder
 from stockstrata.sources.logs import read_log_files
-from stockstrata.sources.workspace import shared_folder
 from tests.rows import day, export, frame, put, values
 from tests.stops import stopped_at
 
@@ -29,11 +28,11 @@ def reports(lake):
     return {name: values(lake.spark.table(f"{lake.schema_prefix}gold.{name}")) for name in REPORTS}
 
 
-def test_a_run_fills_all_layers_and_the_outbox(spark, lake, landing):
-    work = Path(shared_folder(spark).removeprefix("file:"))
-    earlier_steps = set(work.glob("*/step-*"))
+def test_a_run_fills_all_layers_and_the_outbox(spark, lake, landing, tmp_path, monkeypatch):
+    work = tmp_path / "shared"
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(work))
     run = run_all(lake, landing)
-    assert set(work.glob("*/step-*")) == earlier_steps
+    assert work.exists() and not list(work.glob("*/step-*"))
 
     expected = {
         "inventory_summary": [(1, 0, 2.0), (2, 160, 4.0), (3, 50, 0.0)],

@@ -13,7 +13,8 @@ def test_audits_quarantine_each_finding_once(spark, lake):
     for _ in range(2):
         intake.audit_files(lake, files, frame(spark, "product_snapshots", []))
         intake.audit_conversions(lake, files)
-    assert values(lake.rejected_files.read()) == [("a", day(1), "malformed", "<html>"), ("a", day(2), "no_products", "[]")]
+    quarantined = values(lake.rejected_files.read())
+    assert quarantined == [("a", day(1), "malformed", "<html>"), ("a", day(2), "no_products", "[]")]
     assert values(lake.rejected_values.read()) == [("c", day(1), 1, "stock", "x")]
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from stockstrata.operators.components import connected_components
 from stockstrata.operators.hot_keys import LEAST_ROWS_SETTING, find_hot_keys
 from stockstrata.operators.joins import lookup_join
-from stockstrata.operators.latest import latest_per_key, without_copies
-from stockstrata.operators.medians import lower_median
+from stockstrata.operators.latest import latest_per_key, sorted_without_copies, without_copies
+from stockstrata.operators.medians import distinct_with_medians, lower_median
 from stockstrata.operators.merge import AmbiguousMergeError, merge_newer, upsert_latest
 from stockstrata.operators.sequences import along_sequence, along_table, first_after, last_before, sum_after, sum_before
 from tests.comparison import assert_same_rows
@@ -35,11 +35,20 @@ def test_latest_reduces_a_hot_key_before_the_shuffle(spark):
 
 
 def test_deduplication_carries_columns_that_cannot_be_compared(spark):
-    rows = frame(spark, VERSIONS, [(1, 1, 5), (1, 2, 6), (1, 2, 6)]).selectExpr("*", "parse_json(string(value)) AS extra")
+    rows = frame(spark, VERSIONS, [(1, 1, 5), (1, 2, 6), (1, 2, 6)])
+    rows = rows.selectExpr("*", "parse_json(string(value)) AS extra")
     assert values(latest_per_key(rows, ["key"], ["time"]), "time", "to_json(extra)") == [(2, "6")]
     assert values(without_copies(rows, count_as="n"), "to_json(extra)", "n") == [("5", 1), ("6", 2)]
 
 
+def test_sorting_without_copies_gives_even_partitions_in_order(spark, as_at_scale, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 7, id DIV 4) AS time", "double(id % 2) AS value")
+    unique = sorted_without_copies(rows, ["time"])
+    assert [tuple(row) for row in unique.collect()] == values(rows.distinct())
+    assert max(values(unique.groupBy(F.spark_partition_id()).count(), "count")) < unique.count() / 5
+
+
 def sequences_by_loop(chance: random.Random) -> list[tuple]:
     """``(key, time, value)``, the nearest values on either side, and the sums on either side."""
     lengths = {0: 900, None: 300, **{key: chance.randint(1, 20) for key in range(1, 40)}}
@@ -77,7 +86,8 @@ def test_superseded_rows_and_copies_are_no_part_of_a_sequence(spark, as_at_scale
     expected = sequences_by_loop(random.Random(2))
     rows = [(*row[:3], 2) for row in expected]
     rows += [(key, time, 99, 1) for key, time, _, _ in rows[::3]] + [rows[-1]] * 800
-    result = along_sequence(frame(spark, f"{VERSIONS}, version bigint", rows), ["key"], ["time"], latest_by=["version"], **LOOKS)
+    versions = frame(spark, f"{VERSIONS}, version bigint", rows)
+    result = along_sequence(versions, ["key"], ["time"], latest_by=["version"], **LOOKS)
     assert_same_rows(result.drop("version").collect(), expected)
 
 
@@ -110,6 +120,22 @@ def test_lower_median_matches_the_statistics_module(spark, as_at_scale):
     assert values(lower_median(rows, ["key"], ["value"])) == expected
 
 
+@pytest.mark.parametrize("least_rows", [1, 10**6])
+def test_each_distinct_row_gets_the_medians_of_its_key(spark, settings, least_rows):
+    settings({LEAST_ROWS_SETTING: least_rows})
+    chance = random.Random(6)
+    keys = [chance.choice([0, chance.randrange(200)]) for _ in range(900)]
+    unique = [(key, time, chance.choice([None, *range(9)])) for time, key in enumerate(keys)]
+
+    def median(key: int, column: int) -> int | None:
+        known = [row[column] for row in unique if row[0] == key and row[column] is not None]
+        return statistics.median_low(known) if known else None
+
+    rows = frame(spark, VERSIONS, unique + unique[::7] + [unique[1]] * 500)
+    result = distinct_with_medians(rows, "key", middle_time=F.col("time"), middle_value=F.col("value"))
+    assert_same_rows(result.collect(), [(*row, median(row[0], 1), median(row[0], 2)) for row in unique])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, as_at_scale, how):
     chance = random.Random(4)

@@ -4,6 +4,7 @@ import pytest
 
 from stockstrata.queries.index import all_queries, statement_of
 from tests.comparison import assert_matches_sql
+from tests.plan_rules import assert_scalable, only_scalable_writes
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if statement_of(query)]
@@ -12,7 +13,10 @@ OPEN_COLUMNS = ("alert_time", "subject", "payload")
 
 def check(spark, name, data_dir):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir, OPEN_COLUMNS)
+    with only_scalable_writes():
+        result = query(spark, data_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, statement_of(query), data_dir, OPEN_COLUMNS)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

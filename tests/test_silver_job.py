@@ -119,7 +119,8 @@ def test_an_ambiguous_merge_leaves_the_table_alone(spark, lake):
 
 def test_the_merge_can_go_by_another_time_column(spark, lake):
     lake.inventory.replace(stored(spark, (1, 5, 9)).selectExpr("*", "1 AS counted"))
-    merge_inventory_newer(lake.inventory, stored(spark, (1, 7, 1)).selectExpr("*", "2 AS counted"), time_column="counted")
+    recount = stored(spark, (1, 7, 1)).selectExpr("*", "2 AS counted")
+    merge_inventory_newer(lake.inventory, recount, time_column="counted")
     assert stocks(lake.inventory) == [(1, 7)]
 
 

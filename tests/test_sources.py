@@ -32,7 +32,8 @@ def test_a_table_is_replaced_from_itself_and_earlier_readers_keep_their_rows(spa
 
     table.replace(table.read().where("id = 2"))
     assert values(spark.table(table.name)) == [(2, 4)]
-    assert values(table.history(), "table_version", "operation_metrics.num_output_rows") == [(1, "3"), (2, "2"), (3, "1")]
+    history = values(table.history(), "table_version", "operation_metrics.num_output_rows")
+    assert history == [(1, "3"), (2, "2"), (3, "1")]
 
 
 def test_a_failed_write_changes_nothing(spark, lake):

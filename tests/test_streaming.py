@@ -102,7 +102,8 @@ def test_the_category_report_withdraws_earlier_values(lake, table, after_commit)
     with stopped_at(getattr(lake, table), after_commit):
         feed(lake, start_category_report, *moved)
     feed(lake, start_category_report, *first, *moved, snapshot(3, 70, on=1, category="late"))
-    assert values(lake.category_totals.read(), *REPORT_COLUMNS) == [("cups", 3, 600, 1.0, 0, 3), ("tea", 1, 5, 0.1, 1, 0)]
+    report = values(lake.category_totals.read(), *REPORT_COLUMNS)
+    assert report == [("cups", 3, 600, 1.0, 0, 3), ("tea", 1, 5, 0.1, 1, 0)]
 
 
 @pytest.mark.parametrize(
