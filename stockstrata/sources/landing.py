@@ -1,6 +1,9 @@
 """Folders of whole files, as rows of ``(source_file, modified_time, body)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.times import instant_as_utc
@@ -8,6 +11,17 @@ from stockstrata.sources.storage import NEVER_TOO_OLD, Storage, limit_listing_ta
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Turns a URL-encoded path into one that any file system takes, and leaves an ordinary path as it was. A plus
+# is free to serve as a mark, since the encoding has replaced those of the path itself.
+_ESCAPES = (
+    (r"\+", " "),
+    (r"\*", "%2A"),
+    (r"(?<!^)(?<!%2F)(?<!\.json)%2F(?!\z)", "/"),  # a folder has a name, and not that of a file
+    (r"(^|/)([._])", "$1+$2"),  # nothing is hidden or leads out of the folder
+    (r"([^/]{200})(?=[^/])", "$1++/+"),  # a long name goes on in a subfolder
+    (r"(?<!\.json)\z", "+"),  # no file has the name of a folder
+)
+
 
 class LandingFolder:
     """A folder tree in which each file is one document, on one line or many.
@@ -46,7 +60,7 @@ class LandingFolder:
     def _as_rows(self, files: DataFrame) -> DataFrame:
         path = F.expr(f"substr(path, {len(self.folder) + 2})")
         return files.select(
-            (F.url_decode(path) if self.escaped_names else path).alias("source_file"),
+            (_unescaped(path) if self.escaped_names else path).alias("source_file"),
             instant_as_utc("_metadata.file_modification_time").alias("modified_time"),
             F.col("content").cast("string").alias("body"),
         )
@@ -56,27 +70,24 @@ def store_files(files: DataFrame, folder: str, path_column: str = "source_file")
     """Write each row's ``body``, unchanged, to its own path below ``folder``; returns the number written.
 
     The tasks write the files, because Spark's writers can't name them. A file appears only when it is
-    complete, and a repeated task writes the same content again. Parts of a path that could leave the folder,
-    or hide the file from Spark, are percent-escaped.
+    complete, and a repeated task writes the same content again. A path that could leave the folder, hide the
+    file from Spark or be refused by the file system is escaped.
     """
     storage = Storage(files.sparkSession, str(folder))
     storage.make_folder(str(folder))
-    root_uri = storage.qualified(str(folder))
+    root_uri = quote(re.sub("^s3a:", "s3:", storage.qualified(str(folder))), safe="/:@")
 
     def write(batches):
-        import re
         import uuid
-        from urllib.parse import quote
 
         import pyarrow as pa
         from pyarrow.fs import FileSystem
 
-        system, root = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root_uri), safe="/:@"))
-        unsafe = re.compile(r"(?:^|(?<=/))[/._]|/$|\.(?=_COPYING_$)")
+        system, root = FileSystem.from_uri(root_uri)
         for batch in batches:
             made = set()
             for name, body in zip(batch["path"].to_pylist(), batch["body"].to_pylist()):
-                path = f"{root}/" + unsafe.sub(lambda found: f"%{ord(found[0]):02X}", quote(name, safe="/ ()"))
+                path = f"{root}/{name}"
                 parent = path.rpartition("/")[0]
                 if parent not in made:
                     system.create_dir(parent)
@@ -87,5 +98,16 @@ def store_files(files: DataFrame, folder: str, path_column: str = "source_file")
                 system.move(partial, path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    contents = files.select(F.col(path_column).alias("path"), F.col("body").cast("binary").alias("body"))
+    contents = files.select(_escaped(F.col(path_column)).alias("path"), F.col("body").cast("binary").alias("body"))
     return contents.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def _escaped(path: Column) -> Column:
+    path = F.url_encode(path)
+    for pattern, replacement in _ESCAPES:
+        path = F.regexp_replace(path, pattern, replacement)
+    return path
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.regexp_replace(path, r"\+\+/\+|\+", ""))

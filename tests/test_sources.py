@@ -117,7 +117,8 @@ def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
 
 
 def test_any_path_and_body_survive_storing_and_stay_inside_the_folder(spark, tmp_path):
-    writes = [(path, 0, f"﻿{path}\r\n é\n") for path in [*PATHS, "../../out.json", "a/", "b._COPYING_"]]
+    clashing = ["", "a", "a/", "a/b", "c.json", "c.json/d", "x" * 200, "x" * 200 + "_" * 300, "é" * 150 + "/+"]
+    writes = [(path, 0, f"\ufeff{path}\r\n é\n") for path in [*PATHS, *clashing, "../../out.json", "b._COPYING_"]]
     folder = tmp_path / "deep" / "the folder"
     assert store_files(landed(spark, *writes), folder) == len(writes)
     read_back = LandingFolder(spark, folder, escaped_names=True).read()
