@@ -18,6 +18,7 @@ from stockstrata.jobs.inventory import repair_inventory_keys
 from stockstrata.jobs.log_import import import_log_entries, import_run_log
 from stockstrata.jobs.run_log import NoDataFoundError, log_hourly_fetches
 from stockstrata.jobs.silver import MERGE_RULES, run_silver
+from stockstrata.jobs.upkeep import merge_small_commits
 from stockstrata.offerings import ANALYSES, AUDITS, HEALTH_REPORTS, IMPORTS, INVENTORY_CHECKS, MODELS, STREAMS
 from stockstrata.plans.commit_history import merge_metrics
 from stockstrata.queries.index import all_queries
@@ -84,6 +85,10 @@ class Commands:
         """rewrite Bronze by date, without copies"""
         return {"rows": compact_bronze(self.lake).row_count}
 
+    def tidy(self) -> dict:
+        """merge the many small commits of the file lists, logs and quarantines"""
+        return {"rewritten": merge_small_commits(self.lake, self.options.least_commits)}
+
     def repair(self) -> DataFrame:
         """reduce the inventory to one row per product, and show the rows removed"""
         return repair_inventory_keys(self.lake)
@@ -196,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
     for method in (Commands.gold, Commands.verify, Commands.merges, Commands.compact, Commands.repair):
         add(method, lake)
     add(Commands.obsolete, lake)
+    add(Commands.tidy, lake).add_argument("--least-commits", type=int, default=100, help="leave tables with fewer")
     add(Commands.sql, lake, saving).add_argument("statement")
     add(Commands.analyze, lake, saving).add_argument("name", choices=[*ANALYSES, *INVENTORY_CHECKS])
     add(Commands.audit, lake, landing, saving).add_argument("name", choices=AUDITS)

@@ -23,6 +23,8 @@ from stockstrata.sources.records import single_row
 from stockstrata.sources.tables import COMMIT_COLUMN, Commit, SnapshotTable
 from stockstrata.sources.workspace import materialize, materialize_and_measure, temporary_steps
 
+_RUNS = "runs"
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -143,9 +145,7 @@ def run_silver(
         )
         run = SilverRun(arrivals.new_files, *merged, *totals, low.row_count, over.row_count)
         with log.step("record_counts"):
-            counts = ", ".join(f"{count.name} bigint" for count in fields(run))
-            schema, run_no = f"run_no int, run_time timestamp_ntz, {counts}", lake.silver_runs.version() + 1
-            lake.silver_runs.append(single_row(lake.spark, schema, run_no=run_no, run_time=run_time, **asdict(run)))
+            _record_run(lake, run, run_time)
         return run
 
 
@@ -177,6 +177,13 @@ def write_product_history(lake: Lakehouse, snapshots: DataFrame) -> Commit:
         return lake.product_history.replace(history.product_versions(snapshots))
 
 
+def _record_run(lake: Lakehouse, run: SilverRun, run_time: datetime) -> None:
+    schema = "run_no int, run_time timestamp_ntz, " + ", ".join(f"{count.name} bigint" for count in fields(run))
+    run_no = lake.silver_runs.bookmark(_RUNS) + 1
+    row = single_row(lake.spark, schema, run_no=run_no, run_time=run_time, **asdict(run))
+    lake.silver_runs.append(row, bookmarks={_RUNS: run_no})
+
+
 def _refresh_products(lake: Lakehouse, bronze: _Bronze, rows: DataFrame) -> Commit:
     bookmark = lake.products.bookmark(BRONZE)
     if not bronze.has_news(bookmark):

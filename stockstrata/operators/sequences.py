@@ -92,10 +92,11 @@ def along_sequence(
     if hot is None:
         return short
 
-    sliced = hot.with_slices(hot_rows)
     if latest_by:
         # The position goes first, because a sort is fastest if its first column tells the rows apart.
-        sliced = latest_per_key(sliced, [*order, *keys, "_slice"], latest_by)
+        sliced = materialize(hot.with_slices(latest_per_key(hot_rows, [*order, *keys], latest_by)))
+    else:
+        sliced = hot.with_slices(hot_rows)
     return short.unionByName(_along_slices(sliced, keys, order, looks).select(*short.columns))
 
 

@@ -78,7 +78,6 @@ def alert_changes(snapshots: DataFrame, open_alerts: DataFrame | None = None) ->
             ["product_id"],
             ["ingestion_time"],
             latest_by=["source_file", "entry_no"],
-            sample_from=rows,
             previous_level=last_before("alert_level"),
         )
         .fillna(CLEAR, ["previous_level"])

@@ -1,4 +1,7 @@
-"""Queries that train a model, save it with its scores in the shared work folder, and return its predictions."""
+"""Queries that train a model, save it with its scores in the shared work folder, and return its predictions.
+
+The SQL states every column but the predicted one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,31 +12,69 @@ from stockstrata.models.low_stock_risk import LowStockRiskLearner
 from stockstrata.models.price import PriceLearner
 from stockstrata.models.reorder_rules import tune_reorder_rules
 from stockstrata.models.segments import SegmentLearner
+from stockstrata.queries.common_sql import CLOSINGS, NEWEST_FIRST
 from stockstrata.sources import dataset
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.workspace import work_folder
 
+_SPLIT = "CASE WHEN known IS NULL THEN 'unlabeled' WHEN product_id % 5 = 0 THEN 'test' ELSE 'train' END AS data_split"
+_AGED = f"{CLOSINGS}, aged AS (SELECT *, max(stock_date) OVER () - stock_date AS age FROM closings)"
+
+CATEGORY_IMPUTATION_SQL = f"""
+SELECT product_id, {_SPLIT}, lower(trim(known)) AS known_category
+FROM (SELECT product_id, first(category ORDER BY {NEWEST_FIRST}) FILTER (trim(category) <> '') AS known
+      FROM product_snapshots WHERE product_id IS NOT NULL GROUP BY ALL)"""
+
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn categories from titles and brands, to suggest one where a product would stay Uncategorized."""
     return _trained(CategoryLearner(), spark, data_dir)
 
 
+PRICE_IMPUTATION_SQL = f"""
+SELECT product_id, {_SPLIT}, known AS known_price
+FROM (SELECT product_id, first(price ORDER BY {NEWEST_FIRST}) FILTER (price > 0 AND isfinite(price)) AS known
+      FROM product_snapshots WHERE product_id IS NOT NULL GROUP BY ALL)"""
+
+
 def price_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a likely price for every product, for those that never had one and would count as 0."""
     return _trained(PriceLearner(), spark, data_dir)
 
 
+LOW_STOCK_RISK_SQL = f"""
+WITH {_AGED}
+SELECT product_id, stock_date, stock,
+       CASE WHEN age >= 28 THEN 'train' WHEN age >= 21 THEN 'gap' WHEN age >= 7 THEN 'test' ELSE 'score' END
+           AS data_split,
+       if(age < 7, NULL, EXISTS (FROM closings c WHERE c.product_id = a.product_id AND c.stock < 10
+                                                   AND c.stock_date - a.stock_date BETWEEN 1 AND 7)) AS went_low
+FROM aged a WHERE stock >= 10"""
+
+
 def low_stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn, for each daily closing that isn't low, the chance of being low within a week."""
     return _trained(LowStockRiskLearner(), spark, data_dir)
 
 
+DEPLETION_FORECAST_SQL = f"""
+WITH {_AGED}
+SELECT product_id, sum(if(age < 14 AND decrease > 0, decrease, 0))::BIGINT AS actual_units
+FROM aged GROUP BY ALL HAVING max(age) >= 14"""
+
+
 def depletion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the units that each product lost in the last two weeks, from the data before them."""
     return _trained(DepletionForecaster(), spark, data_dir)
 
 
+PRODUCT_SEGMENTS_SQL = f"""
+WITH {CLOSINGS}
+SELECT product_id, avg(greatest(stock, 0)) AS mean_stock, avg((stock < 10)::INT) AS low_share,
+       avg((stock > 100)::INT) AS over_share
+FROM closings GROUP BY ALL"""
+
+
 def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the products into five segments by their usual stock and how often they are low or over."""
     return _trained(SegmentLearner(), spark, data_dir)

@@ -9,7 +9,7 @@ SETTINGS = {
     # A run has several hundred generated classes, and a stream needs the same ones again for every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of each column costs several round trips to the JVM.
+    # Recording the Python call site of each column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

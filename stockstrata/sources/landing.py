@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.times import instant_as_utc
-from stockstrata.sources.storage import NEVER_TOO_OLD, Storage, limit_listing_tasks
+from stockstrata.sources.storage import NEVER_TOO_OLD, Storage, limit_listing_tasks, tasks_per_stage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -59,11 +59,12 @@ class LandingFolder:
 
     def _as_rows(self, files: DataFrame) -> DataFrame:
         path = F.expr(f"substr(path, {len(self.folder) + 2})")
+        # Spark would start a task for every 32 files, however small they are.
         return files.select(
             (_unescaped(path) if self.escaped_names else path).alias("source_file"),
             instant_as_utc("_metadata.file_modification_time").alias("modified_time"),
             F.col("content").cast("string").alias("body"),
-        )
+        ).coalesce(tasks_per_stage(self.spark))
 
 
 def store_files(files: DataFrame, folder: str, path_column: str = "source_file") -> int:

@@ -8,14 +8,18 @@ NEVER_TOO_OLD = "36500d"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def tasks_per_stage(spark: SparkSession) -> int:
+    """As many tasks as the session shuffles in, and at least one for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def limit_listing_tasks(spark: SparkSession) -> None:
-    """Have Spark list files in as many tasks as it shuffles in, unless the deployment has chosen a number.
+    """Have Spark list files in ``tasks_per_stage``, unless the deployment has chosen a number.
 
     By default it starts a task for each path, up to 10,000, which takes longer than reading small files does.
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.conf.set(_LISTING_TASKS, max(partitions, spark.sparkContext.defaultParallelism))
+        spark.conf.set(_LISTING_TASKS, tasks_per_stage(spark))
 
 
 class Storage:

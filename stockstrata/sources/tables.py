@@ -310,6 +310,11 @@ class AppendTable(Table):
     def read(self, empty_like: DataFrame | None = None) -> DataFrame:
         return super().read(empty_like).drop(COMMIT_COLUMN)
 
+    def commits_stored(self) -> int:
+        """How many partitions a reader must list: one for the last rewrite, and one for each append since."""
+        last = self.last_commit()
+        return len(self._storage.matches(f"{last.data_folder}/{COMMIT_COLUMN}=*")) if last else 0
+
     def read_after(self, version: int) -> DataFrame:
         """The rows of the commits after ``version``; the files of earlier commits aren't opened."""
         return super().read().where(f"{COMMIT_COLUMN} > {version}").drop(COMMIT_COLUMN)

@@ -15,6 +15,8 @@ from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.tables import AppendTable, SnapshotTable
 from stockstrata.streaming.batches import Batch, start_stream
 
+_COUNTED = "counted"
+
 
 @dataclass(frozen=True)
 class DistinctCounter:
@@ -34,12 +36,15 @@ class DistinctCounter:
     def __call__(self, batch: Batch) -> None:
         if batch.is_new_to(self.counted):
             self.counted.append(self._unmet(batch.rows), bookmarks=batch.bookmarks)
-        applied, version = self.totals.bookmark("counted"), self.counted.version()
-        if applied < version:
-            added = self.count(self.counted.read_after(applied))
+        if self.is_behind():
+            added = self.count(self.counted.read_after(self.totals.bookmark(_COUNTED)))
             sums = [F.sum(name).alias(name) for name in added.columns if name not in self.groups]
             totals = self.totals.read(empty_like=added).unionByName(added).groupBy(*self.groups).agg(*sums)
-            self.totals.replace(totals, bookmarks={"counted": version})
+            self.totals.replace(totals, bookmarks={_COUNTED: self.counted.version()})
+
+    def is_behind(self) -> bool:
+        """Whether ``counted`` has commits that the totals don't reflect."""
+        return self.totals.bookmark(_COUNTED) < self.counted.version()
 
     def _unmet(self, rows: DataFrame) -> DataFrame:
         if not self.counted.exists():
@@ -54,9 +59,8 @@ class DistinctCounter:
         return marked.where("_is_met IS NULL").select(*rows.columns)
 
 
-def start_daily_feed_counts(lake: Lakehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the counts of readings per export day current. A late reading counts on its own day."""
-    counter = DistinctCounter(
+def feed_counter(lake: Lakehouse) -> DistinctCounter:
+    return DistinctCounter(
         counted=lake.counted_readings,
         totals=lake.daily_feed_counts,
         identity=ARRIVAL_ORDER,
@@ -64,12 +68,10 @@ def start_daily_feed_counts(lake: Lakehouse, snapshots: DataFrame, every: str |
         groups=["export_date"],
         count=bronze_quality.daily_feed_counts,
     )
-    return start_stream(lake, "daily_feed_counts", snapshots.select(*ARRIVAL_ORDER, "stock"), counter, every)
 
 
-def start_log_error_counts(lake: Lakehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the counts of log entries, warnings and errors per logger and hour current."""
-    counter = DistinctCounter(
+def log_counter(lake: Lakehouse) -> DistinctCounter:
+    return DistinctCounter(
         counted=lake.counted_log_entries,
         totals=lake.hourly_log_counts,
         identity=text_logs.LINE_KEY,
@@ -77,4 +79,13 @@ def start_log_error_counts(lake: Lakehouse, lines: DataFrame, every: str | None
         groups=["logger", "hour_start"],
         count=text_logs.hourly_counts,
     )
-    return start_stream(lake, "log_error_counts", text_logs.entries(lines).drop("message"), counter, every)
+
+
+def start_daily_feed_counts(lake: Lakehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the counts of readings per export day current. A late reading counts on its own day."""
+    return start_stream(lake, "daily_feed_counts", snapshots.select(*ARRIVAL_ORDER, "stock"), feed_counter(lake), every)
+
+
+def start_log_error_counts(lake: Lakehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the counts of log entries, warnings and errors per logger and hour current."""
+    return start_stream(lake, "log_error_counts", text_logs.entries(lines).drop("message"), log_counter(lake), every)

@@ -1,3 +1,5 @@
+"""The broken files and junk values in these tests are all made up."""
+
 import json
 
 import pytest
@@ -12,7 +14,6 @@ from tests.stops import stopped_at, table_files
 
 def test_files_are_flattened_and_bad_input_is_counted_and_quarantined(spark, lake, tmp_path):
     folder = tmp_path / "landing"
-    # The junk values and the cut-off file are made up for the test.
     first = {"id": " 7 ", "title": " Tea ", "price": "n/a", "stock": -2.9, "minimumOrderQuantity": [1]}
     put(folder, "store 1/a.json", export(first, None, {"id": 2**53 + 1, "weight": "1.9"}))
     put(folder, "cut.json", export({"id": 1})[:-3])

@@ -45,6 +45,12 @@ def test_two_runs_and_the_care_of_their_tables(spark, lake, command, landing, tm
     (report,) = (tmp_path / "report").glob("*.csv")
     assert [row["category"] for row in csv.DictReader(report.read_text().splitlines())] == ["drinks", "cups"]
 
+    assert command("tidy") == {"rewritten": []}
+    tidied = [table.name for table in (lake.loaded_files, lake.merged_files, lake.silver_runs)]
+    assert command("tidy", "--least-commits", 2) == {"rewritten": tidied}
+    assert command("bronze", "--landing", landing)["files"] == command("silver")["new_files"] == 0
+    assert values(lake.silver_runs.read(), "run_no") == [1, 2, 3]
+
     assert command("compact") == {"rows": 3}
     assert [len(command("obsolete")[table]) for table in ("bronze.snapshots", "silver.inventory")] == [1, 1]
     assert command("archive", "--landing", landing, tmp_path / "archive") == {"archived": 2}

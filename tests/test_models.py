@@ -12,57 +12,26 @@ from stockstrata.models.low_stock_risk import LowStockRiskLearner
 from stockstrata.models.price import PriceLearner
 from stockstrata.models.reorder_rules import tune_reorder_rules
 from stockstrata.models.segments import SegmentLearner
-from stockstrata.queries.common_sql import CLOSINGS, NEWEST_FIRST
+from stockstrata.queries import learning
 from stockstrata.sources import dataset
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import snapshot, snapshots, values
 
-SPLIT = "CASE WHEN known IS NULL THEN 'unlabeled' WHEN product_id % 5 = 0 THEN 'test' ELSE 'train' END AS data_split"
-
 # For each learner: its predicted column, what must hold for it, and SQL for the other columns.
 EXPECTED = {
-    CategoryLearner: (
-        "predicted_category",
-        "predicted_category <> ''",
-        f"""SELECT product_id, {SPLIT}, lower(trim(known)) AS known_category
-            FROM (SELECT product_id, first(category ORDER BY {NEWEST_FIRST}) FILTER (trim(category) <> '') AS known
-                  FROM product_snapshots WHERE product_id IS NOT NULL GROUP BY ALL)""",
-    ),
+    CategoryLearner: ("predicted_category", "predicted_category <> ''", learning.CATEGORY_IMPUTATION_SQL),
     PriceLearner: (
         "predicted_price",
         "predicted_price > 0 AND predicted_price < double('Infinity')",
-        f"""SELECT product_id, {SPLIT}, known AS known_price
-            FROM (SELECT product_id, first(price ORDER BY {NEWEST_FIRST}) FILTER (price > 0 AND isfinite(price))
-                         AS known
-                  FROM product_snapshots WHERE product_id IS NOT NULL GROUP BY ALL)""",
-    ),
-    LowStockRiskLearner: (
-        "risk",
-        "risk BETWEEN 0 AND 1",
-        f"""WITH {CLOSINGS}, aged AS (SELECT *, max(stock_date) OVER () - stock_date AS age FROM closings)
-            SELECT product_id, stock_date, stock,
-                   CASE WHEN age >= 28 THEN 'train' WHEN age >= 21 THEN 'gap' WHEN age >= 7 THEN 'test'
-                        ELSE 'score' END AS data_split,
-                   if(age < 7, NULL, EXISTS (
-                       FROM closings c WHERE c.product_id = a.product_id AND c.stock < 10
-                                         AND c.stock_date - a.stock_date BETWEEN 1 AND 7)) AS went_low
-            FROM aged a WHERE stock >= 10""",
+        learning.PRICE_IMPUTATION_SQL,
     ),
+    LowStockRiskLearner: ("risk", "risk BETWEEN 0 AND 1", learning.LOW_STOCK_RISK_SQL),
     DepletionForecaster: (
         "forecast_units",
         "forecast_units >= 0 AND forecast_units < double('Infinity')",
-        f"""WITH {CLOSINGS}, aged AS (SELECT *, max(stock_date) OVER () - stock_date AS age FROM closings)
-            SELECT product_id, sum(if(age < 14 AND decrease > 0, decrease, 0))::BIGINT AS actual_units
-            FROM aged GROUP BY ALL HAVING max(age) >= 14""",
-    ),
-    SegmentLearner: (
-        "segment",
-        "segment BETWEEN 0 AND 4",
-        f"""WITH {CLOSINGS}
-            SELECT product_id, avg(greatest(stock, 0)) AS mean_stock, avg((stock < 10)::INT) AS low_share,
-                   avg((stock > 100)::INT) AS over_share
-            FROM closings GROUP BY ALL""",
+        learning.DEPLETION_FORECAST_SQL,
     ),
+    SegmentLearner: ("segment", "segment BETWEEN 0 AND 4", learning.PRODUCT_SEGMENTS_SQL),
 }
 
 

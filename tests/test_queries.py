@@ -8,7 +8,8 @@ from tests.plan_rules import assert_scalable, only_scalable_writes
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if statement_of(query)]
-OPEN_COLUMNS = ("alert_time", "subject", "payload")
+PREDICTIONS = ("predicted_category", "predicted_price", "risk", "forecast_units", "segment")
+OPEN_COLUMNS = ("alert_time", "subject", "payload", *PREDICTIONS)
 
 
 def check(spark, name, data_dir):

@@ -3,6 +3,7 @@
 import pytest
 
 from stockstrata.jobs.bronze import compact_bronze
+from stockstrata.jobs.upkeep import merge_small_commits
 from stockstrata.plans.category_totals import REPORT_COLUMNS
 from stockstrata.sources.landing import LandingFolder
 from stockstrata.sources.tables import AppendTable
@@ -28,6 +29,7 @@ def test_each_path_is_ingested_once(spark, lake, tmp_path):
         start_bronze_ingest(lake, LandingFolder(spark, folder).read_stream()).awaitTermination()
 
     put(folder, "a.json", export({"id": 1}))
+    # The cut-off file is made up for the test.
     put(folder, "broken.json", "{")
     with stopped_at(lake.snapshots, after_commit=True):
         catch_up()
@@ -119,6 +121,18 @@ def test_a_reading_counts_once_on_its_export_day(lake, table, after_commit):
     assert values(lake.daily_feed_counts.read()) == [(day(0).date(), 2, 1, 1, 1)]
 
 
+def test_merging_small_commits_counts_no_reading_again(lake):
+    first, second, third = (snapshot(product, 50, on=1) for product in (1, 2, 3))
+    feed(lake, start_daily_feed_counts, first)
+    with stopped_at(lake.daily_feed_counts):
+        feed(lake, start_daily_feed_counts, second)
+    assert merge_small_commits(lake, least_commits=2) == []
+    feed(lake, start_daily_feed_counts)
+    assert merge_small_commits(lake, least_commits=2) == [lake.counted_readings.name]
+    feed(lake, start_daily_feed_counts, first, third)
+    assert values(lake.daily_feed_counts.read(), "readings") == [3]
+
+
 def test_a_log_line_counts_once_in_its_hour(spark, lake, tmp_path):
     lines = AppendTable(spark, tmp_path / "lines")
     error = "2025-01-01 00:59:59,999 | Job | ERROR | lost"
