@@ -55,7 +55,7 @@ def run_bronze(
     """
     with job_log(lake, "Bronze") as log, temporary_steps(lake.spark):
         with log.step("read_loaded_files"):
-            unlisted = _unlisted_files(lake)
+            read_at, unlisted = lake.snapshots.version(), _unlisted_files(lake)
             loaded = lake.loaded_files.read(empty_like=unlisted).unionByName(unlisted)
         (due, found), load_time = log.steps_together(
             find_new_files=lambda: _due_writes(lake, files, loaded, reload_rewritten),
@@ -67,7 +67,7 @@ def run_bronze(
             ingestion_time = F.col("modified_time") if backdate else time_literal(load_time)
             with log.step("parse_files"):
                 parsed, run = _parse(deliveries.with_bodies(due, recent))
-            _store(lake, log, parsed.withColumn("ingestion_time", ingestion_time), run, unlisted)
+            _store(lake, log, parsed.withColumn("ingestion_time", ingestion_time), run, unlisted, read_at)
         else:
             run = BronzeRun()
             with log.step("register_table"):
@@ -87,28 +87,32 @@ def compact_bronze(lake: Lakehouse) -> Commit:
     The rows are sorted by arrival, so a filter on time or path skips most of a file. Readers have the old files
     until the new ones are complete. Later loads keep to the new layout.
     """
+    version = lake.snapshots.version()
     rows = lake.snapshots.read_by_name().drop(COMMIT_COLUMN).withColumn("ingest_date", F.to_date("ingestion_time"))
     unique = sorted_without_copies(rows, ["ingest_date", *ARRIVAL_ORDER])
-    return lake.snapshots.rewrite(unique, partition_by=["ingest_date"])
+    return lake.snapshots.rewrite(unique, partition_by=["ingest_date"], read_at=version)
 
 
 def undeclared_columns(lake: Lakehouse, entries: DataFrame) -> list[Column]:
-    """A column for each undeclared field that Bronze has already, and for new ones in the map ``undeclared``."""
+    """A column for each field in the map ``undeclared``: the one that Bronze has for it, or a new one.
+
+    Columns that these entries don't fill aren't written, so a wide table doesn't slow the loads down.
+    """
     last = lake.snapshots.last_commit()
-    columns = feed.carried_fields(last.schema) if last else {}
-    room = max(MOST_CARRIED_FIELDS - len(columns), 0)
+    known = feed.carried_fields(last.schema) if last else {}
     commonest = (
         entries.selectExpr("explode(map_keys(undeclared)) AS field")
-        .where(~F.col("field").isin(list(columns)))
         .groupBy("field")
         .count()
-        .orderBy(F.desc("count"), "field")
-        .take(room + 1)
+        .orderBy(F.col("field").isin(list(known)).desc(), F.desc("count"), "field")
+        .take(MOST_CARRIED_FIELDS + 1)
     )
+    new, room = [row.field for row in commonest if row.field not in known], max(MOST_CARRIED_FIELDS - len(known), 0)
     taken = [*feed.PRODUCT_COLUMNS, *_OWN_COLUMNS, *(last.schema.names if last else [])]
-    columns |= feed.name_columns([row.field for row in commonest[:room]], taken)
+    columns = {row.field: known[row.field] for row in commonest if row.field in known}
+    columns |= feed.name_columns(new[:room], taken)
     carried = feed.carried_columns("undeclared", columns)
-    if len(commonest) > room:
+    if len(new) > room:
         carried.append(F.map_filter("undeclared", lambda name, _: ~name.isin(list(columns))).alias("other_fields"))
     return carried
 
@@ -138,7 +142,8 @@ def _parse(files: DataFrame) -> tuple[DataFrame, BronzeRun]:
     return parsed.withColumn("entry_no", F.expr("bigint(entry_no)")), BronzeRun(**counts)
 
 
-def _store(lake: Lakehouse, log: JobLog, parsed: DataFrame, run: BronzeRun, unlisted: DataFrame) -> None:
+def _store(lake: Lakehouse, log: JobLog, parsed: DataFrame, run: BronzeRun, unlisted: DataFrame, read_at: int) -> None:
+    """Commit the quarantines, then the rows, then the list of loaded files."""
     entries = parsed.where("entry_no IS NOT NULL")
 
     def quarantine_files() -> None:
@@ -169,7 +174,8 @@ def _store(lake: Lakehouse, log: JobLog, parsed: DataFrame, run: BronzeRun, unli
                 F.col("reason").alias("load_reason"),
                 F.to_date("ingestion_time").alias("ingest_date"),
                 *extra_columns,
-            )
+            ),
+            read_at=read_at,
         )
     with log.step("list_loaded_files"):
         appended = entries.where("entry_no = 0").select(*unlisted.columns)

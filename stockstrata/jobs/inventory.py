@@ -38,8 +38,9 @@ def upserted_inventory(inventory: DataFrame, rows: DataFrame) -> DataFrame:
 
 def upsert_inventory(table: SnapshotTable, rows: DataFrame, bookmarks: Mapping[str, int] | None = None) -> Merge:
     """Leave one row per product, the newest of the table and ``rows``. A missing table is created."""
+    version = table.version()
     outcome = upserted_inventory(table.read(empty_like=rows), rows)
-    return commit_merge(table, outcome.drop("previous_stock"), bookmarks, unique_key="product_id")
+    return commit_merge(table, outcome.drop("previous_stock"), version, bookmarks, unique_key="product_id")
 
 
 def merge_inventory_newer(
@@ -53,25 +54,30 @@ def merge_inventory_newer(
     This rule doesn't keep products unique: a first load is written as it is, and stale rows are added. An
     ambiguous source raises ``AmbiguousMergeError`` before the table is touched.
     """
-    if table.exists():
+    if version := table.version():
         outcome = merge_newer(table.read(), rows, "product_id", time_column)
     else:
         outcome = rows.withColumn("merge_action", F.lit("inserted"))
-    return commit_merge(table, outcome, bookmarks)
+    return commit_merge(table, outcome, version, bookmarks)
 
 
 def commit_merge(
-    table: SnapshotTable, outcome: DataFrame, bookmarks: Mapping[str, int] | None = None, unique_key: str | None = None
+    table: SnapshotTable,
+    outcome: DataFrame,
+    read_at: int,
+    bookmarks: Mapping[str, int] | None = None,
+    unique_key: str | None = None,
 ) -> Merge:
-    """Make ``outcome`` the table's content, counting its ``merge_action`` instead of storing it."""
+    """Replace the table's version ``read_at`` by ``outcome``, counting its ``merge_action`` instead of storing it."""
     actions = ("inserted", "updated")
     commit = table.replace(
         outcome,
-        operation="MERGE" if table.exists() else "WRITE",
+        operation="MERGE" if read_at else "WRITE",
         metrics={f"num_target_rows_{action}": F.expr(f"count_if(merge_action = '{action}')") for action in actions},
         bookmarks=bookmarks,
         unstored=["merge_action"],
         unique_key=unique_key,
+        read_at=read_at,
     )
     return Merge(*(commit.metrics[f"num_target_rows_{action}"] for action in actions), outcome)
 
@@ -86,5 +92,6 @@ def repair_inventory_keys(lake: Lakehouse) -> DataFrame:
         surplus = inventory_checks.surplus_rows(inventory).selectExpr("*", f"{version}L AS inventory_version")
         lake.removed_inventory.append(surplus, bookmarks={_INVENTORY: version})
     if lake.removed_inventory.last_commit().row_count:
-        lake.inventory.replace(silver.with_status(silver.current_inventory(inventory)))
+        repaired = silver.with_status(silver.current_inventory(inventory))
+        lake.inventory.replace(repaired, unique_key="product_id", read_at=version)
     return lake.removed_inventory.read().where(f"inventory_version = {version}")

@@ -16,9 +16,9 @@ def update_category_totals(
 ) -> DataFrame:
     """Apply Bronze rows, in any order and any number of times, to the category report; returns the report."""
     catch_up_category_totals(lake)
-    rows = category_totals.state_rows(snapshots)
+    version, rows = lake.product_state.version(), category_totals.state_rows(snapshots)
     state = category_totals.next_state(lake.product_state.read(empty_like=rows), rows)
-    lake.product_state.replace(state, bookmarks=bookmarks, unique_key="product_id")
+    lake.product_state.replace(state, bookmarks=bookmarks, unique_key="product_id", read_at=version)
     catch_up_category_totals(lake)
     return lake.category_totals.read().select(*category_totals.REPORT_COLUMNS)
 
@@ -39,11 +39,11 @@ def catch_up_category_totals(lake: Lakehouse) -> None:
 def update_product_sketches(lake: Lakehouse, snapshots: DataFrame) -> DataFrame:
     """Fold Bronze rows into the stored daily sketches, which it returns. A repeated row changes nothing."""
     daily = sketches.daily_product_sketches(snapshots)
-    if lake.product_sketches.exists():
+    if version := lake.product_sketches.version():
         daily = (
             daily.unionByName(lake.product_sketches.read())
             .groupBy("category", "ingest_date")
             .agg(F.hll_union_agg("sketch").alias("sketch"))
         )
-    lake.product_sketches.replace(daily)
+    lake.product_sketches.replace(daily, read_at=version)
     return lake.product_sketches.read()

@@ -27,5 +27,6 @@ def merge_small_commits(lake: Lakehouse, least_commits: int = 100) -> list[str]:
 
     crowded = [table for table in orders if table.commits_stored() >= max(least_commits, 2)]
     for table in crowded:
-        table.rewrite(table.read().orderBy(*orders[table]))
+        version = table.version()
+        table.rewrite(table.read().orderBy(*orders[table]), read_at=version)
     return [table.name for table in crowded]

@@ -3,7 +3,10 @@
 Spark writes into a hidden draft folder, and one rename publishes it as the next numbered folder. Nothing is
 overwritten or deleted, so a job may read the table it replaces, and a failed job leaves no visible trace.
 A small note travels with each folder: the schema, the write's counts, and bookmarks that say how far the
-job had read its input. The file system must rename folders atomically, and a table has one writer at a time.
+job had read its input. The file system must rename folders atomically.
+
+A table has one writer at a time. A write raises ``ConcurrentWriteError`` if another has committed since it
+began or, where the rows depend on the table's own content, since the version named in ``read_at``.
 """
 
 import json
@@ -27,6 +30,12 @@ COMMIT_COLUMN = "commit_no"
 _NOTE = "_commit/note.json"
 
 
+class ConcurrentWriteError(FileExistsError):
+    """Another writer came first. Nothing was changed, and the job can simply be run again."""
+
+    code = "CONCURRENT_WRITE"
+
+
 @dataclass(frozen=True)
 class Commit:
     """One published write. ``data_folder`` holds the whole table, for readers that go by path."""
@@ -54,7 +63,6 @@ class Table:
         self.folder = str(folder).rstrip("/")
         self.name = name
         self.data_format = data_format
-        self._registered: Commit | None = None
 
     @cached_property
     def _storage(self) -> Storage:
@@ -122,10 +130,7 @@ class Table:
     def _register(self, commit: Commit) -> None:
         if self.name is None:
             return
-        is_known = catalog.has_table(self.spark, self.name)
-        if is_known and commit == self._registered:
-            return
-        if not is_known and "." in self.name:
+        if "." in self.name:
             catalog.create_schema(self.spark, self.name.rpartition(".")[0], commit.data_folder.rsplit("/", 2)[0])
         catalog.register_folder(
             self.spark,
@@ -136,10 +141,17 @@ class Table:
             self.data_format,
             commit.buckets,
         )
-        self._registered = commit
 
-    def _new_draft(self) -> str:
-        return f"{self.folder}/_draft-{uuid.uuid4().hex}"
+    def _begin(self, read_at: int | None) -> tuple[Commit | None, str]:
+        """The commit that a write follows, and the folder for its draft."""
+        last = self.last_commit()
+        if read_at is not None:
+            self._require_version(read_at)
+        return last, f"{self.folder}/_draft-{uuid.uuid4().hex}"
+
+    def _require_version(self, version: int) -> None:
+        if self.version() != version:
+            raise ConcurrentWriteError(f"[{ConcurrentWriteError.code}] {self.folder} is past version {version}")
 
     def _write(
         self,
@@ -178,8 +190,7 @@ class Table:
         self._storage.write_text(f"{folder}/{_NOTE}", json.dumps(note))
 
     def _finish(self, draft: str, destination: str, after: Commit | None) -> Commit:
-        if self.version() + 1 != _next_version(after):
-            raise FileExistsError(f"another writer has committed to {self.folder} during this write")
+        self._require_version(after.version if after else 0)
         self.publish(draft, destination)
         commit = self.last_commit()
         self._register(commit)
@@ -218,6 +229,7 @@ class SnapshotTable(Table):
         bookmarks: Mapping[str, int] | None = None,
         unstored: Sequence[str] = (),
         unique_key: str | None = None,
+        read_at: int | None = None,
     ) -> Commit:
         """Replace rows and schema.
 
@@ -225,8 +237,11 @@ class SnapshotTable(Table):
         are left out of the table. Name a ``unique_key`` for rows that come out of a window, aggregation or join
         on it: they lie in their buckets already, so each bucket becomes one file.
         """
-        last, draft = self.last_commit(), self._new_draft()
-        is_bucketed = unique_key and self.name and last and not fits_broadcast(self.read_by_name())
+        last, draft = self._begin(read_at)
+        is_bucketed = unique_key and self.name and last and not fits_broadcast(self._read(last, None))
+        if is_bucketed:
+            # Buckets are written through the catalog, which must have the table's schema by then.
+            self._register(last)
         self._write(
             rows,
             draft,
@@ -255,12 +270,12 @@ class AppendTable(Table):
         *,
         metrics: Mapping[str, Column] | None = None,
         bookmarks: Mapping[str, int] | None = None,
+        read_at: int | None = None,
     ) -> Commit:
         """Add ``rows``. New columns widen the table and read as null in the rows that it has already."""
-        last = self.last_commit()
+        last, draft = self._begin(read_at)
         if last is None:
-            return self.rewrite(rows, operation="WRITE", metrics=metrics, bookmarks=bookmarks)
-        draft = self._new_draft()
+            return self.rewrite(rows, operation="WRITE", metrics=metrics, bookmarks=bookmarks, read_at=0)
         self._write(
             rows,
             draft,
@@ -275,9 +290,9 @@ class AppendTable(Table):
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
         """Add those of ``rows``, unique by ``keys``, that the table lacks, so that a retry adds no row."""
-        if self.exists():
+        if version := self.version():
             rows = rows.join(narrowed_for(rows, self.read(), keys), list(keys), "left_anti").select(*rows.columns)
-        return self.append(rows)
+        return self.append(rows, read_at=version)
 
     def rewrite(
         self,
@@ -287,12 +302,13 @@ class AppendTable(Table):
         operation: str = "OPTIMIZE",
         metrics: Mapping[str, Column] | None = None,
         bookmarks: Mapping[str, int] | None = None,
+        read_at: int | None = None,
     ) -> Commit:
         """Replace all commits by one. Later appends must bring the ``partition_by`` columns too.
 
         The rows take the number of the last append, so a job that has read that far doesn't read them again.
         """
-        last, draft = self.last_commit(), self._new_draft()
+        last, draft = self._begin(read_at)
         number = f"{_next_version(last):010d}"
         last_append = self._last_partition(last.data_folder).rpartition("=")[2] if last else number
         self._write(
