@@ -25,10 +25,10 @@ class Merge:
     outcome: DataFrame
 
 
-def upserted_inventory(inventory: DataFrame, rows: DataFrame) -> DataFrame:
+def upserted_inventory(inventory: DataFrame, rows: DataFrame, is_keyed: bool = False) -> DataFrame:
     """The inventory after an upsert of ``rows``, with ``merge_action`` and ``previous_stock``."""
     target, source = (silver.with_status(side).select(*INVENTORY_COLUMNS) for side in (inventory, rows))
-    return upsert_latest(target, source, "product_id", INVENTORY_ORDER).select(
+    return upsert_latest(target, source, "product_id", INVENTORY_ORDER, is_keyed).select(
         *INVENTORY_COLUMNS,
         stock_status().alias("stock_status"),
         "merge_action",
@@ -39,7 +39,7 @@ def upserted_inventory(inventory: DataFrame, rows: DataFrame) -> DataFrame:
 def upsert_inventory(table: SnapshotTable, rows: DataFrame, bookmarks: Mapping[str, int] | None = None) -> Merge:
     """Leave one row per product, the newest of the table and ``rows``. A missing table is created."""
     version = table.version()
-    outcome = upserted_inventory(table.read(empty_like=rows), rows)
+    outcome = upserted_inventory(table.read(empty_like=rows), rows, table.is_keyed())
     return commit_merge(table, outcome.drop("previous_stock"), version, bookmarks, unique_key="product_id")
 
 

@@ -1,7 +1,6 @@
 """The Silver job: bring products, inventory, low stock and overstock up to date with Bronze.
 
 Each table bookmarks the last Bronze commit that it reflects, so a run reads only the partitions added since.
-Those rows are shuffled once, down to each product's latest, and both products and inventory start from that.
 A Bronze table that other software keeps has no such partitions and is read in full.
 """
 
@@ -25,6 +24,9 @@ from stockstrata.sources.workspace import materialize, materialize_and_measure,
 
 _RUNS = "runs"
 
+# This many loads repeat their products so often that it pays to reduce them once, for products and inventory alike.
+_BACKLOG_LOADS = 4
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -80,12 +82,17 @@ class _Arrivals:
         listed_through = lake.merged_files.bookmark(BRONZE)
         # After a stop between their two commits, the inventory is ahead of the list.
         self.merged_through = max(listed_through, lake.inventory.bookmark(BRONZE))
-        self._files, found = None, {"arrived": 0, "seen": 0}
+        self._files, found = None, {"arrived": 0, "seen": 0, "loads": 0}
         if bronze.has_news(listed_through):
-            files = bronze.rows.where(bronze.is_after(listed_through)).select("source_file").distinct()
+            rows = bronze.rows.where(bronze.is_after(listed_through))
+            files = rows.groupBy("source_file").agg(F.max("ingestion_time").alias("loaded"))
             self._files, found = materialize_and_measure(
-                silver.with_seen_mark(files, self._seen()), arrived=F.count("*"), seen=F.count_if("is_seen")
+                silver.with_seen_mark(files, self._seen()),
+                arrived=F.count("*"),
+                seen=F.count_if("is_seen"),
+                loads=F.approx_count_distinct("loaded"),
             )
+        self.is_backlog = found["loads"] >= _BACKLOG_LOADS
         self._skipped_files = 0 if reload_rewritten else found["seen"]
         self.new_files = found["arrived"] - self._skipped_files
 
@@ -93,7 +100,7 @@ class _Arrivals:
         """Add ``is_due`` to Bronze rows: whether the inventory should take them now."""
         is_due = self._bronze.is_after(self.merged_through)
         if self._skipped_files:
-            skipped = self._files.where("is_seen")
+            skipped = self._files.where("is_seen").drop("loaded")
             # Usually few: stored alone, they show their true size and can be broadcast.
             skipped = skipped if fits_broadcast(skipped) else materialize(skipped)
             rows, is_due = lookup_join(rows, skipped, ["source_file"], "left"), is_due & F.isnull("is_seen")
@@ -128,7 +135,7 @@ def run_silver(
         with log.step("read_new_rows"):
             reflected = min(lake.products.bookmark(BRONZE), arrivals.merged_through)
             rows = arrivals.marked(bronze.rows.where(bronze.is_after(reflected)))
-            if bronze.has_news(reflected):
+            if arrivals.is_backlog:
                 rows = materialize(silver.contenders(rows, "is_due", *rule.grain))
         products, merged = log.steps_together(
             refresh_products=lambda: _refresh_products(lake, bronze, rows),

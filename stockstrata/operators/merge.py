@@ -19,21 +19,25 @@ class AmbiguousMergeError(ValueError):
     code = "MERGE_AMBIGUOUS"
 
 
-def upsert_latest(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def upsert_latest(
+    target: DataFrame, source: DataFrame, key: str, order: Sequence[str], target_is_keyed: bool = False
+) -> DataFrame:
     """One row per key of either side, where the source wins only if it is strictly greater in ``order``.
 
     Each side is first reduced to its latest row per key, so repeated keys are harmless, older data never
     wins and a replay changes nothing. The result has the source's columns, ``merge_action`` (inserted,
     updated or kept) and ``previous``, a struct of the values that the target held.
 
-    Every step is by key, so a target that is bucketed by it isn't shuffled.
+    Every step is by key, so a target that is bucketed by it isn't shuffled. Set ``target_is_keyed`` if it has one
+    row per key already, which saves ranking its rows.
     """
     values = [name for name in source.columns if name != key]
     ranking = [*order, *[name for name in values if name not in order]]
-    held, offered = (
-        latest_per_key(rows, [key], ranking).select(key, F.struct(*values).alias(side))
-        for side, rows in [("previous", _with_columns_of(source, target)), ("offered", source)]
-    )
+    target = _with_columns_of(source, target)
+    if not target_is_keyed:
+        target = latest_per_key(target, [key], ranking)
+    held = target.select(key, F.struct(*values).alias("previous"))
+    offered = latest_per_key(source, [key], ranking).select(key, F.struct(*values).alias("offered"))
     offered_at, held_at = (
         f"struct({', '.join(f'{side}.{name}' for name in order)})" for side in ("offered", "previous")
     )

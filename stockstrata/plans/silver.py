@@ -44,15 +44,13 @@ def rejected_rows(snapshots: DataFrame) -> DataFrame:
         )
         .where("_entries > 1")
     )
-    rivals = lookup_join(keyed(snapshots), contested, keys).selectExpr(
-        "* EXCEPT (_kept, _entries)",
-        """CASE WHEN ingestion_time = _kept.ingestion_time AND entry_no = _kept.entry_no THEN 'repeat'
-                WHEN stock <=> _kept.stock AND price <=> _kept.price THEN 'superseded'
-                ELSE 'conflict' END AS reason""",
-    )
-    nameless = snapshots.where("product_id IS NULL").withColumn("reason", F.lit("null_id"))
+    doubtful = lookup_join(snapshots, contested, keys, "left").where("product_id IS NULL OR _entries IS NOT NULL")
+    reason = """CASE WHEN product_id IS NULL THEN 'null_id'
+                     WHEN ingestion_time = _kept.ingestion_time AND entry_no = _kept.entry_no THEN 'repeat'
+                     WHEN stock <=> _kept.stock AND price <=> _kept.price THEN 'superseded'
+                     ELSE 'conflict' END AS reason"""
     return (
-        without_copies(nameless.unionByName(rivals), count_as="dropped_copies")
+        without_copies(doubtful.select(*snapshots.columns, F.expr(reason)), count_as="dropped_copies")
         .withColumn("dropped_copies", F.expr("dropped_copies - IF(reason = 'repeat', 1, 0)"))
         .where("dropped_copies > 0")
     )
@@ -67,7 +65,7 @@ def products(snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFram
     latest = latest_snapshots(snapshots, "title", "category", "brand").withColumnRenamed("title", "product_name")
     if earlier is None:
         return latest
-    return upsert_latest(earlier, latest, "product_id", ARRIVAL_ORDER).select(*latest.columns)
+    return upsert_latest(earlier, latest, "product_id", ARRIVAL_ORDER, target_is_keyed=True).select(*latest.columns)
 
 
 def contenders(snapshots: DataFrame, *groups: str) -> DataFrame:

@@ -220,6 +220,11 @@ class SnapshotTable(Table):
             return self.read_by_name()
         return self._read(commit, empty_like)
 
+    def is_keyed(self) -> bool:
+        """Whether the table is bucketed, and so known to have one row per key."""
+        commit = self.last_commit()
+        return bool(commit and commit.buckets)
+
     def replace(
         self,
         rows: DataFrame,

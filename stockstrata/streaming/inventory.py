@@ -24,8 +24,8 @@ def start_inventory_upsert(lake: Lakehouse, snapshots: DataFrame, every: str | N
         if not batch.is_new_to(lake.inventory):
             return
         version, inventory = lake.inventory.version(), lake.inventory.read(empty_like=batch.rows)
-        merged = upsert_latest(inventory, batch.rows, "product_id", ARRIVAL_ORDER).drop("previous")
-        outcome = merged.withColumn("stock_status", stock_status())
+        merged = upsert_latest(inventory, batch.rows, "product_id", ARRIVAL_ORDER, lake.inventory.is_keyed())
+        outcome = merged.drop("previous").withColumn("stock_status", stock_status())
         commit_merge(lake.inventory, outcome, version, batch.bookmarks, unique_key="product_id")
 
     rows = with_defaults(keyed(snapshots).select(*INVENTORY_COLUMNS, "entry_no"))

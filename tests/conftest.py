@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stockstrata.operators.hot_keys import LEAST_ROWS_SETTING
+from stockstrata.session import SETTINGS
 from stockstrata.sources.lakehouse import Lakehouse
 from tests import awkward_data
 
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

@@ -1,10 +1,13 @@
 import pytest
 
+from stockstrata.jobs import silver as silver_job
 from stockstrata.jobs.bronze import compact_bronze
 from stockstrata.jobs.inventory import merge_inventory_newer, repair_inventory_keys, upsert_inventory
 from stockstrata.jobs.silver import SilverRun, rebuild_products, run_silver
 from stockstrata.operators.merge import AmbiguousMergeError
 from stockstrata.plans import commit_history, inventory_checks, silver
+from stockstrata.sources.lakehouse import Lakehouse
+from tests.comparison import assert_same_rows
 from tests.rows import day, frame, snapshot, snapshots, values
 from tests.stops import stopped_at
 
@@ -70,6 +73,18 @@ def test_a_stop_at_any_commit_is_made_good_by_the_next_run(spark, lake, table, m
     assert values(lake.products.read(), "product_name") == ["Tea", "Unknown"]
 
 
+@pytest.mark.parametrize("merge_rule", ["latest", "newer"])
+def test_a_backlog_gives_the_same_tables_reduced_first_or_not(spark, awkward_dir, monkeypatch, merge_rule):
+    bronze, tables = spark.read.parquet(f"{awkward_dir}/product_snapshots.parquet"), []
+    for backlog_loads in (1, 1000):
+        monkeypatch.setattr(silver_job, "_BACKLOG_LOADS", backlog_loads)
+        lake = Lakehouse.scratch(spark)
+        lake.snapshots.append(bronze)
+        run_silver(lake, merge_rule=merge_rule)
+        tables.append(lake.inventory.read().collect() + lake.products.read().collect())
+    assert_same_rows(*tables)
+
+
 def test_superseded_files_stay_merged_after_a_compaction(spark, lake):
     for on in (1, 2):
         lake.snapshots.append(snapshots(spark, snapshot(1, on, on=on)))
