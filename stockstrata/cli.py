@@ -20,6 +20,7 @@ from stockstrata.jobs.run_log import NoDataFoundError, log_hourly_fetches
 from stockstrata.jobs.silver import MERGE_RULES, run_silver
 from stockstrata.jobs.upkeep import merge_small_commits
 from stockstrata.offerings import ANALYSES, AUDITS, HEALTH_REPORTS, IMPORTS, INVENTORY_CHECKS, MODELS, STREAMS
+from stockstrata.operators.merge import AmbiguousMergeError
 from stockstrata.plans.commit_history import merge_metrics
 from stockstrata.queries.index import all_queries
 from stockstrata.session import build_session
@@ -27,9 +28,13 @@ from stockstrata.sources.exports import export_sorted
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.landing import LandingFolder
 from stockstrata.sources.logs import read_log_files, read_log_stream
+from stockstrata.sources.tables import ConcurrentWriteError
 from stockstrata.streaming.counts import start_log_error_counts
 from stockstrata.streaming.ingest import start_bronze_ingest
 
+# Failures whose message says all there is to know, so that they need no stack trace.
+_PLAIN_FAILURES = (NoDataFoundError, FileNotFoundError, ConcurrentWriteError, AmbiguousMergeError)
+
 
 class Commands:
     """One method per command. It returns counts, which are printed as JSON, or rows, which are shown."""
@@ -244,7 +249,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("stockstrata").setLevel(logging.INFO)
     try:
         result = options.method(Commands(spark or build_session(), options))
-    except NoDataFoundError as error:
+    except _PLAIN_FAILURES as error:
         print(error, file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):

@@ -92,6 +92,14 @@ def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark, lake, monkeypat
     assert [(common, json.loads(others)) for common, others in found] == [(1, {"rare": [2]}), (3, {})]
 
 
+def test_a_load_writes_only_the_carried_columns_that_it_fills(spark, lake):
+    run_bronze(lake, landed(spark, ("a", 1, export({"id": 1, "sku": "x", "colour": "red"}))))
+    run_bronze(lake, landed(spark, ("b", 2, export({"id": 2, "sku": "y"}))))
+    written = spark.read.parquet(f"{lake.snapshots.last_commit().data_folder}/*2").columns
+    assert "sku" in written and "colour" not in written
+    assert values(spark.table(lake.snapshots.name), "string(sku)", "string(colour)") == [("x", "red"), ("y", None)]
+
+
 @pytest.mark.parametrize("table", ["rejected_values", "snapshots", "loaded_files"])
 def test_a_stop_at_any_commit_loses_and_doubles_nothing(spark, lake, table):
     writes = [("a", 1, export({"id": 1, "stock": "many"})), ("broken", 1, "{")]

@@ -63,6 +63,20 @@ def test_a_run_without_data_ends_with_an_error_status(command, tmp_path):
     command("run", "--landing", tmp_path / "nothing", status=1)
 
 
+def test_a_missing_table_and_an_ambiguous_merge_end_with_an_error_status(lake, command, landing):
+    command("analyze", "dead_stock", status=1)
+    command("run", "--landing", landing, "--merge-rule", "newer")
+    for name in ("second.json", "third.json"):
+        put(landing, name, export(TEA))
+    command("run", "--landing", landing, "--merge-rule", "newer", status=1)
+    assert values(lake.run_log.read(), "status", "error_code") == [("Failed", "MERGE_AMBIGUOUS"), ("Succeeded", None)]
+
+    # The default rule takes the files that the other refused.
+    assert command("silver")["new_files"] == 2
+    command("repair")
+    assert values(lake.inventory.read(), "product_id", "source_file") == [(1, "third.json"), (2, "store_1/first.json")]
+
+
 def test_streams_follow_the_landing_folder(lake, command, landing):
     assert command("watch", "--landing", landing) == {"bronze_version": 1}
     command("stream", "stock-alerts")
