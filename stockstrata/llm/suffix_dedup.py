@@ -121,10 +121,11 @@ class _Suffixes:
             owner = np.searchsorted(texts.offsets, starts, "right") - 1
             doc_ids = block["doc_id"].to_numpy()[owner]
             runs = np.rec.fromarrays([anchors - starts, counts, starts - texts.offsets[owner]], _RUN).view(np.int64)
-            # One run is enough to tell other blocks of a frequent lead. The rest meet each other under a salted hash.
+            # Two runs tell other blocks of a frequent lead. Two or more further ones meet under a salted hash.
             order = np.argsort(hashes)
             is_later = ~opens_run(hashes[order])
-            salted = order[is_later & (np.roll(is_later, 1) | np.roll(is_later, -1))]
+            is_further = is_later & np.roll(is_later, 1)
+            salted = order[is_further & (np.roll(is_further, 1) | np.roll(is_further, -1))]
             hashes[salted] = mix(hashes[salted] + doc_ids[:1].view(np.uint64))
             group = ((hashes >> 32) % groups).astype(np.min_scalar_type(groups))
             order = np.argsort(group, kind="stable")
