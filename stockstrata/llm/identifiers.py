@@ -46,17 +46,16 @@ class Mention(NamedTuple):
 
 
 def mentions_in(text: str) -> list[Mention]:
-    """The proven and refuted identifiers of ``text``, and the candidates that these don't cover."""
+    """The proven identifiers of ``text``, then the refuted ones and the candidates that add a letter or digit."""
     known = [*_emails(text), *_numbers(text)]
-    covered = bytearray(len(text))
-    for start, end, _, _ in known:
-        covered[start:end] = b"\1" * (end - start)
-    candidates = (Mention(*found.span(), found.lastgroup, None) for found in _CANDIDATE.finditer(text))
-    return known + [
-        mention
-        for mention in candidates
-        if any(text[at].isalnum() and not covered[at] for at in range(mention.start, mention.end))
-    ]
+    candidates = [Mention(*found.span(), found.lastgroup, None) for found in _CANDIDATE.finditer(text)]
+    mentions, covered = [], bytearray(len(text))
+    for mention in sorted(known, key=lambda mention: mention.kind == REFUTED) + candidates:
+        start, end = mention.start, mention.end
+        if mention.kind in KINDS or any(text[at].isalnum() and not covered[at] for at in range(start, end)):
+            mentions.append(mention)
+            covered[start:end] = b"\1" * (end - start)
+    return mentions
 
 
 def patterns_of(text: str, mention: Mention) -> list[str]:
