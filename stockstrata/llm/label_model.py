@@ -17,7 +17,10 @@ _MOST_ITERATIONS = 200
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[label, parent's vote, voter]`` is the chance of a vote. A voter whose parent is -1 has none."""
+    """``rates[label, parent's vote, voter]`` is the chance of a vote; a voter whose parent is -1 has none.
+
+    ``precisions`` are the estimated shares of label 1 among each voter's votes.
+    """
 
     prevalence: float
     parents: np.ndarray
@@ -40,7 +43,7 @@ class LabelModel:
         """The chance of label 1 for each row of ``votes``."""
         rates = self.rates[:, _parent_votes(votes, self.parents).astype(int), np.arange(votes.shape[1])]
         for_0, for_1 = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(for_1 - for_0 + np.log(self.prevalence / (1 - self.prevalence)))
+        return sigmoid(for_1 - for_0 + logit(self.prevalence))
 
     @classmethod
     def _most_likely(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
@@ -59,6 +62,10 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+def logit(chances: np.ndarray) -> np.ndarray:
+    return np.log(chances / (1 - chances))
+
+
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] & (parents >= 0)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stockstrata.llm.arrays import Lists, in_blocks, lists_of, mix, offsets_of, opens_run, owners_of, rows_as_lists
 from stockstrata.llm.corpus import stored, stored_and_measured, texts_of
 from stockstrata.llm.hyperminhash import shingle_sets
-from stockstrata.llm.label_model import LabelModel, sigmoid
+from stockstrata.llm.label_model import LabelModel, logit, sigmoid
 from stockstrata.llm.voters import LEXICONS, PATTERNS, Panel, Terms
 
 SAMPLE_SIZE = 50_000
@@ -44,9 +44,11 @@ class Features:
     panel: Panel
     vocabulary: np.ndarray
 
-    @property
-    def size(self) -> int:
-        return 3 + len(self.panel.names) + len(self.vocabulary)
+    def weights_implied_by(self, label_model: LabelModel) -> np.ndarray:
+        """The weights to hold until examples say otherwise: a voter counts by its precision, and a term not at all."""
+        usual = logit(label_model.prevalence)
+        voters = logit(label_model.precisions[: len(self.panel.names)]) - usual
+        return np.concatenate([[usual, 0, 0], voters, np.zeros(len(self.vocabulary))])
 
     def of(self, texts: pa.Array) -> Lists:
         """The numbers of the features that each text has."""
@@ -112,7 +114,7 @@ def train_toxicity(
 
     taught = _examples(texts, _sample(ballots, sample_size).mapInArrow(with_posteriors, "doc_id bigint, toxic double"))
     features = Features(given, _telling_terms(taught))
-    return ToxicityModel(features, _fit_classifier(taught, features), label_model, panel.names)
+    return ToxicityModel(features, _fit_classifier(taught, features, label_model), label_model, panel.names)
 
 
 def _score(features: Features, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +196,7 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
     return np.sort(telling.toArrow()["term"].to_numpy())
 
 
-def _fit_classifier(examples: DataFrame, features: Features) -> np.ndarray:
+def _fit_classifier(examples: DataFrame, features: Features, label_model: LabelModel) -> np.ndarray:
     """Ridge logistic regression on soft labels, by AdaGrad. Examples with equal features are merged first."""
 
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,13 +210,11 @@ def _fit_classifier(examples: DataFrame, features: Features) -> np.ndarray:
         .toArrow()
     )
     rows, toxic, weight = lists_of(merged["features"]), merged["toxic"].to_numpy(), merged["weight"].to_numpy()
-    # Without evidence, a text is taken to be as rarely toxic as the examples are.
-    prior = np.zeros(features.size)
-    prior[0] = math.log((toxic.sum() + 0.1) / (weight.sum() - toxic.sum() + 1))
-    weights, squares = prior.copy(), np.ones(features.size)
+    prior = features.weights_implied_by(label_model)
+    weights, squares = prior.copy(), np.ones(len(prior))
     for _ in range(_TRAINING_STEPS):
         error = np.repeat(weight * _predict(rows, weights) - toxic, rows.lengths)
-        gradient = np.bincount(rows.values, error, features.size) + _RIDGE * (weights - prior)
+        gradient = np.bincount(rows.values, error, len(prior)) + _RIDGE * (weights - prior)
         squares += gradient**2
         weights -= gradient / np.sqrt(squares)
     return weights.round(6)
