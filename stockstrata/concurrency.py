@@ -14,7 +14,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Each runs in the caller's job group and context, so cancelling the caller's jobs cancels theirs too.
     """
-    in_this_session = inheritable_thread_target(spark)
+    # Every call of the wrapper copies Spark's local properties once, and threads must not share a copy.
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, in_this_session(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
