@@ -10,6 +10,9 @@ from stockstrata.operators.hot_keys import find_hot_keys
 # The keys of a batch are broadcast only up to this many rows, however well its files compress.
 MOST_BROADCAST_KEYS = 100_000
 
+# A sieve has at most this many words of 64 bits.
+_SIEVE_WORDS = 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -32,6 +35,18 @@ def narrowed_for(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return table.join(F.broadcast(wanted), list(keys), "left_semi") if is_small_beside(wanted, table) else table
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``, and a few others, so that a later join shuffles no more.
+
+    The keys' hashes are broadcast as a bitmap, whose size has a bound however many they are. It passes under 2
+    percent of the other rows for a million keys, and gets less selective with more.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word, bit = f"(shiftright({hashed}, 6) & {_SIEVE_WORDS - 1})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0"), "left_semi")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has at most one row per key.
 

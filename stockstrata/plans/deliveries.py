@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.file_names import stamped_stem
 from stockstrata.functions.numbers import has_fraction
 from stockstrata.functions.times import hour_start
-from stockstrata.operators.joins import fits_broadcast, lookup_join, narrowed_for
+from stockstrata.operators.joins import fits_broadcast, lookup_join, narrowed_for, sieved
 from stockstrata.operators.sequences import along_sequence, sum_before
 from stockstrata.plans import feed
 from stockstrata.plans.feed import WRITE_KEY
@@ -40,11 +40,11 @@ def due_writes(files: DataFrame, loaded: DataFrame, reload_rewritten: bool = Fal
 
 
 def with_bodies(writes: DataFrame, files: DataFrame) -> DataFrame:
-    """The distinct ``writes``, each once with its ``body`` from ``files``. The bodies are shuffled once."""
+    """The distinct ``writes``, each once with its ``body`` from ``files``. Only their bodies are shuffled, once."""
     if fits_broadcast(writes):
         return feed.distinct_writes(files.join(writes, list(WRITE_KEY)))
     # A join that shuffles would send all copies of a write to one task, so they are dropped first.
-    return feed.distinct_writes(files).join(writes, list(WRITE_KEY))
+    return feed.distinct_writes(sieved(files, writes, WRITE_KEY)).join(writes, list(WRITE_KEY))
 
 
 def inspect_writes(files: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def bronze_schema_evolution(
     """Load older files, then newer ones that bring new fields, and read those fields back from Bronze."""
     lake, files = Lakehouse.scratch(spark), dataset.landed_files(spark, data_dir)
     older = deliveries.last_writes(files).where(F.col("modified_time") < time_literal(second_batch_from))
-    run_bronze(lake, files.join(older, list(feed.WRITE_KEY), "left_semi"))
+    run_bronze(lake, deliveries.with_bodies(older, files))
     run_bronze(lake, files)
     bronze = lake.snapshots.read_by_name()
     batch_no = F.col(COMMIT_COLUMN).cast("int").alias("batch_no")

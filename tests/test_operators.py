@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.operators.components import connected_components
 from stockstrata.operators.hot_keys import LEAST_ROWS_SETTING, find_hot_keys
-from stockstrata.operators.joins import lookup_join
+from stockstrata.operators.joins import lookup_join, sieved
 from stockstrata.operators.latest import latest_per_key, sorted_without_copies, without_copies
 from stockstrata.operators.medians import distinct_with_medians, lower_median
 from stockstrata.operators.merge import AmbiguousMergeError, merge_newer, upsert_latest
@@ -112,6 +112,11 @@ def test_a_group_of_copies_is_hot_but_small_or_even_keys_are_not(spark, settings
     assert values(find_hot_keys(copies, ["key"], ["time"]).split(copies)[0].distinct()) == [(0, 0)]
 
 
+def test_a_sieve_passes_all_wanted_rows_and_few_others(spark):
+    passed = values(sieved(spark.range(200_000), spark.range(0, 400_000, 4), ["id"]), "id")
+    assert set(range(0, 200_000, 4)) <= set(passed) and len(passed) < 51_000
+
+
 def test_lower_median_matches_the_statistics_module(spark, as_at_scale):
     chance = random.Random(3)
     groups = {key: [chance.randrange(3 + key * 9) for _ in range(1 + key**2)] for key in range(25)}
