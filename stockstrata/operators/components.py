@@ -4,14 +4,14 @@ Each pass sorts the links by node, cuts them into blocks and replaces every grou
 within a block by its member of least random rank. A node's neighbours are in its block, so a pass removes a
 constant share of the nodes in expectation, and long chains need only logarithmically many passes (Łącki,
 Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). A hub's links simply
-span several blocks.
+span several blocks. Once the contracted links fit one block, a last pass finishes them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.operators.joins import lookup_join
-from stockstrata.sources.workspace import materialize
+from stockstrata.sources.workspace import materialize, materialize_and_measure
 
 LINKS_PER_BLOCK = 1_000_000
 
@@ -21,15 +21,21 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
 
     ``component`` is an arbitrary member of the component.
     """
-    links = materialize(links.toDF("node", "neighbour").where("node <> neighbour"))
+    links = links.toDF("node", "neighbour").where("node <> neighbour")
+    links, left = materialize_and_measure(links, links=F.count("*"))
     levels = []
-    while not links.isEmpty():
-        roots = materialize(_block_roots(links, len(levels), links_per_block))
+    while left["links"]:
+        if levels and left["links"] < links_per_block:
+            levels.append(materialize(_block_roots(links.coalesce(1), len(levels), links_per_block)))
+            break
+        by_node = links.union(links.select("neighbour", "node")).orderBy("node", "neighbour")
+        roots = materialize(_block_roots(by_node, len(levels), links_per_block))
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(chosen)
         # A node that sits in several blocks ties their roots together.
         ties = lookup_join(roots, chosen, ["node"]).where("root <> component")
-        links = materialize(ties.selectExpr("root AS node", "component AS neighbour").distinct())
+        links = ties.selectExpr("root AS node", "component AS neighbour").distinct()
+        links, left = materialize_and_measure(links, links=F.count("*"))
 
     components = levels.pop() if levels else links.toDF("node", "component")
     for level in reversed(levels):
@@ -69,10 +75,5 @@ def _block_roots(links: DataFrame, seed: int, links_per_block: int) -> DataFrame
         if size:
             yield roots_of(block)
 
-    return (
-        links.union(links.select("neighbour", "node"))
-        .repartitionByRange("node", "neighbour")
-        .sortWithinPartitions("node", "neighbour")
-        .selectExpr("*", f"xxhash64(node, {seed}) AS rank", f"xxhash64(neighbour, {seed}) AS neighbour_rank")
-        .mapInArrow(contract, "node bigint, root bigint")
-    )
+    ranks = f"xxhash64(node, {seed}) AS rank", f"xxhash64(neighbour, {seed}) AS neighbour_rank"
+    return links.selectExpr("*", *ranks).mapInArrow(contract, "node bigint, root bigint")
