@@ -23,26 +23,31 @@ _SAMPLES_PER_SLICE = 4
 
 @dataclass(frozen=True)
 class HotKeys:
-    """``table`` has one row per hot key, with ``_cuts``, ascending positions that part its rows evenly."""
+    """``table`` has one row per hot key, with ``_cuts``, ascending positions that part its rows evenly.
+
+    ``has_hot_position`` tells that some cuts coincide, so that the rows of one position are too many for a slice.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     table: DataFrame
     most_cuts: int
+    has_hot_position: bool
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the hot keys, and all the others. Null counts as a key like any other."""
         hot = F.broadcast(self.table.drop("_cuts"))
         return rows.join(hot, self._same_key(), "left_semi"), rows.join(hot, self._same_key(), "left_anti")
 
-    def with_slices(self, hot_rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of its key's cuts at or before each row."""
-        sliced = hot_rows.join(F.broadcast(self.table), self._same_key()).withColumn("_slice", F.lit(0))
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of its key's cuts at or before each row; null if the key isn't hot."""
+        sliced = rows.join(F.broadcast(self.table), self._same_key(), "left")
+        sliced = sliced.withColumn("_slice", F.expr("IF(_cuts IS NULL, NULL, 0)"))
         # A binary search with one projection per step, which keeps it inside the join's generated code.
         for step in (2**bit for bit in reversed(range(self.most_cuts.bit_length()))):
             is_past_cut = f"get(_cuts, _slice + {step - 1}) <= {_position(self.order)}"
             sliced = sliced.withColumn("_slice", F.expr(f"IF({is_past_cut}, _slice + {step}, _slice)"))
-        return sliced.select(*hot_rows.columns, "_slice")
+        return sliced.select(*rows.columns, "_slice")
 
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in self.keys))
@@ -51,29 +56,29 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
     """The hot ``keys`` of ``rows``, with cuts along ``order``; None if there are none.
 
-    This counts and samples ``rows`` at once, reading only the named columns, so pass rows that are stored.
+    This samples ``rows`` at once, in one scan of only the named columns, so pass rows that are stored.
     """
     spark = rows.sparkSession
     shares = min(_SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_SHARES)
-    total = rows.count()
-    share_rows = max(total / shares, int(spark.conf.get(LEAST_ROWS_SETTING, str(DEFAULT_LEAST_ROWS))))
-    if total <= share_rows:
-        return None
-
+    least_rows = int(spark.conf.get(LEAST_ROWS_SETTING, str(DEFAULT_LEAST_ROWS)))
     cuts = f"filter(sort_array(collect_list({_position(order)})), (_, at) -> (at + 1) % {_SAMPLES_PER_SLICE} = 0)"
+    # The rate suits shares of ``least_rows``. For a larger table, the limit thins the sample to larger shares.
     found = (
         rows.select(*keys, *order)
-        .sample(min(_SAMPLES_PER_SHARE / share_rows, 1.0), seed=1)
+        .sample(min(_SAMPLES_PER_SHARE / least_rows, 1.0), seed=1)
+        .orderBy(F.rand(seed=2**32))
+        .limit(shares * _SAMPLES_PER_SHARE)
         .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
         .agg(F.count("*").alias("_samples"), F.expr(cuts).alias("_cuts"))
         .where(f"_samples >= {_SAMPLES_PER_SHARE}")
-        .drop("_samples")
+        .selectExpr("* EXCEPT (_samples)", "size(array_distinct(_cuts)) < size(_cuts) AS _is_tied")
     )
     # Collected once, so that every use sees the same keys, whichever tasks have to run again.
     table = found.toArrow()
     if not table.num_rows:
         return None
-    return HotKeys(keys, order, spark.createDataFrame(table, found.schema), max(map(len, table["_cuts"])))
+    hot = spark.createDataFrame(table, found.schema).drop("_is_tied")
+    return HotKeys(keys, order, hot, max(map(len, table["_cuts"])), any(table["_is_tied"].to_pylist()))
 
 
 def _position(order: Sequence[str]) -> str:

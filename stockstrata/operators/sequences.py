@@ -1,8 +1,8 @@
 """Lag, lead, fill and running sums over sequences of any length.
 
-A window partitioned by key sorts all of a key's rows in one task. That is kept for the keys that are short
-enough. A hot key's sequence is cut into ordered slices: the window runs per slice, and one summary row per
-slice carries values across the cuts.
+A window partitioned by key sorts all of a key's rows in one task. So a hot key's sequence is cut into ordered
+slices, while any other key is one slice. One scan and one window serve all slices, and one summary row per slice
+of a hot key then carries values across the cuts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,7 +43,7 @@ class Look:
         return F.expr(f"{'min_by' if self.ahead else 'max_by'}({self.value}, {position})")
 
     def combine(self, within_slice: str, carried: str) -> Column:
-        return F.expr(f"{within_slice} + {carried}" if self.summed else f"coalesce({within_slice}, {carried})")
+        return F.expr(f"{within_slice} + coalesce({carried}, 0)") if self.summed else F.coalesce(within_slice, carried)
 
 
 def last_before(value: str) -> Look:
@@ -82,22 +82,17 @@ def along_sequence(
     same key and order columns that is cheaper to read than ``rows``, which are then computed only once.
     """
     hot = find_hot_keys(rows if sample_from is None else sample_from, keys, order)
-    if hot and sample_from is not None:
-        rows = materialize(rows)
-    hot_rows, short_rows = hot.split(rows) if hot else (None, rows)
+    groups = [*keys, "_slice"] if hot else keys
+    if hot and latest_by and hot.has_hot_position:
+        # No cut parts a position, so its rows are reduced in each task first. Positions sort faster than keys.
+        rows, latest_by = latest_per_key(rows, [*order, *keys], latest_by), ()
+    if hot:
+        rows = hot.with_slices(rows)
     if latest_by:
-        # One shuffle by key, and one sort, then serve both the deduplication and the looks.
-        short_rows = latest_per_key(short_rows.repartition(*keys), [*keys, *order], latest_by)
-    short = short_rows.withColumns({name: look.over(look.value, keys, order) for name, look in looks.items()})
-    if hot is None:
-        return short
-
-    if latest_by:
-        # The position goes first, because a sort is fastest if its first column tells the rows apart.
-        sliced = materialize(hot.with_slices(latest_per_key(hot_rows, [*order, *keys], latest_by)))
-    else:
-        sliced = hot.with_slices(hot_rows)
-    return short.unionByName(_along_slices(sliced, keys, order, looks).select(*short.columns))
+        # One shuffle and one sort then serve both the deduplication and the looks.
+        rows = latest_per_key(rows.repartition(*groups), [*groups, *order], latest_by)
+    rows = rows.withColumns({name: look.over(look.value, groups, order) for name, look in looks.items()})
+    return _across_slices(materialize(rows), keys, order, looks) if hot else rows
 
 
 def along_table(rows: DataFrame, order: Sequence[str], **looks: Look) -> DataFrame:
@@ -106,19 +101,22 @@ def along_table(rows: DataFrame, order: Sequence[str], **looks: Look) -> DataFra
     return along_sequence(whole, ["_whole"], order, **looks).drop("_whole")
 
 
-def _along_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+def _across_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+    """Complete ``looks`` that were taken within each slice."""
     slice_keys = [*keys, "_slice"]
     # One row per slice, so no more than there are hot keys and cuts.
     carried = (
-        sliced.groupBy(*slice_keys)
+        rows.where("_slice IS NOT NULL")
+        .groupBy(*slice_keys)
         .agg(*[look.summary(order).alias(name) for name, look in looks.items()])
         .select(
             *[F.col(key).alias(f"_of_{key}") for key in slice_keys],
             *[look.over(name, keys, ["_slice"]).alias(f"_carried_{name}") for name, look in looks.items()],
         )
     )
+    same_slice = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in slice_keys))
     return (
-        sliced.withColumns({name: look.over(look.value, slice_keys, order) for name, look in looks.items()})
-        .join(F.broadcast(carried), F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in slice_keys)))
+        rows.join(F.broadcast(carried), same_slice, "left")
         .withColumns({name: look.combine(name, f"_carried_{name}") for name, look in looks.items()})
+        .drop("_slice", *carried.columns)
     )
