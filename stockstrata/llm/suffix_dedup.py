@@ -48,6 +48,9 @@ _BLOCK_BYTES = 2**23
 # A run of suffixes within its document, packed into one bigint.
 _RUN = np.dtype([("lead_at", "<u2"), ("suffixes", "<u2"), ("start", "<u4")])
 
+# Runs on their way to a group, many to a row, with a part of their leads' hashes as keys.
+_DEALT_RUNS = "group bigint, keys array<int>, doc_ids array<bigint>, runs array<bigint>"
+
 # Bytes of a document. With a snippet, which holds them, they are still in question; without, they are removed.
 _STRETCH = "doc_id bigint, start int, end int, snippet binary, lead_at int"
 
@@ -65,7 +68,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, bucket_snippe
         raise ValueError("min_bytes must be from 8 to 32767")
     suffixes = _Suffixes(min_bytes, max(min_bytes // 16 * 8, 8), bucket_snippets)
     texts = texts_of(docs)
-    snippets = stored(texts.join(_runs_with_shared_leads(texts, suffixes), "doc_id").mapInArrow(suffixes.cut, _STRETCH))
+    # Near copies mostly have the same least key. Side by side, they settle most of their snippets among themselves.
+    snippets = stored(
+        texts.join(_runs_with_shared_leads(texts, suffixes), "doc_id")
+        .hint("rebalance", "least_key")
+        .sortWithinPartitions("least_key")
+        .mapInArrow(suffixes.cut, _STRETCH)
+    )
     judged = stored(
         snippets.where("snippet IS NOT NULL")
         .withColumn("lead", F.expr(f"substring(snippet, lead_at + 1, {suffixes.lead})"))
@@ -89,17 +98,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, bucket_snippe
 
 
 def _runs_with_shared_leads(texts: DataFrame, suffixes: "_Suffixes") -> DataFrame:
-    """``(doc_id, runs)`` with at least every run whose lead occurs in another run."""
+    """``(doc_id, runs, least_key)`` with at least every run whose lead occurs in another run."""
     groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_GROUP + 1
     return stored(
-        texts.mapInArrow(
-            lambda batches: suffixes.deal_leads(batches, groups),
-            "group bigint, keys array<int>, doc_ids array<bigint>, runs array<bigint>",
-        )
+        texts.mapInArrow(lambda batches: suffixes.deal_leads(batches, groups), _DEALT_RUNS)
         .groupBy("group")
-        .applyInArrow(_with_repeated_keys, "doc_id bigint, runs array<bigint>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("runs")).alias("runs"))
+        .applyInArrow(lambda of_leads: _deal_repeated(of_leads, groups), _DEALT_RUNS)
+        .groupBy("group")
+        .applyInArrow(_by_document, "doc_id bigint, runs array<bigint>, least_key int")
     )
 
 
@@ -127,12 +133,7 @@ class _Suffixes:
             is_further = is_later & np.roll(is_later, 1)
             salted = order[is_further & (np.roll(is_further, 1) | np.roll(is_further, -1))]
             hashes[salted] = mix(hashes[salted] + doc_ids[:1].view(np.uint64))
-            group = ((hashes >> 32) % groups).astype(np.min_scalar_type(groups))
-            order = np.argsort(group, kind="stable")
-            offsets = np.append(np.flatnonzero(opens_run(group[order])), len(order))
-            columns = {"keys": hashes.astype(np.int32), "doc_ids": doc_ids, "runs": runs}
-            lists = {name: Lists(values[order], offsets).to_arrow() for name, values in columns.items()}
-            yield pa.record_batch({"group": group[order[offsets[:-1]]].astype(np.int64), **lists})
+            yield _dealt(hashes, groups, keys=hashes.astype(np.int32), doc_ids=doc_ids, runs=runs)
 
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The snippets of the documents' runs. Copies within a block are settled before the shuffle."""
@@ -166,15 +167,34 @@ class _Suffixes:
         yield _stretches(doc_ids[open_], starts[open_], starts[open_] + self.span, strings)
 
 
-def _with_repeated_keys(group: pa.Table) -> pa.Table:
-    keys, doc_ids, runs = (lists_of(group[name]).values for name in ("keys", "doc_ids", "runs"))
-    order = np.argsort(keys)
-    is_later = ~opens_run(keys[order])
-    repeated = order[is_later | np.roll(is_later, -1)]
-    repeated = repeated[np.argsort(doc_ids[repeated])]
-    firsts = np.flatnonzero(opens_run(doc_ids[repeated]))
-    by_document = Lists(runs[repeated], np.append(firsts, len(repeated)))
-    return pa.table({"doc_id": doc_ids[repeated[firsts]], "runs": by_document.to_arrow()})
+def _dealt(hashes: np.ndarray, groups: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row of lists for each group that the elements' ``hashes`` pick."""
+    group = ((hashes >> 32) % groups).astype(np.min_scalar_type(groups))
+    order = np.argsort(group, kind="stable")
+    offsets = np.append(np.flatnonzero(opens_run(group[order])), len(order))
+    lists = {name: Lists(values[order], offsets).to_arrow() for name, values in columns.items()}
+    return pa.record_batch({"group": group[order[offsets[:-1]]].astype(np.int64), **lists})
+
+
+def _sorted_runs(group: pa.Table, by: str) -> tuple[np.ndarray, ...]:
+    columns = {name: lists_of(group[name]).values for name in ("keys", "doc_ids", "runs")}
+    order = np.argsort(columns[by])
+    return tuple(values[order] for values in columns.values())
+
+
+def _deal_repeated(group: pa.Table, groups: int) -> pa.Table:
+    """The runs whose keys are repeated in a group of leads, dealt to groups of documents."""
+    keys, doc_ids, runs = _sorted_runs(group, by="keys")
+    is_later = ~opens_run(keys)
+    keys, doc_ids, runs = (values[is_later | np.roll(is_later, -1)] for values in (keys, doc_ids, runs))
+    return pa.table(_dealt(mix(doc_ids.view(np.uint64)), groups, keys=keys, doc_ids=doc_ids, runs=runs))
+
+
+def _by_document(group: pa.Table) -> pa.Table:
+    keys, doc_ids, runs = _sorted_runs(group, by="doc_ids")
+    firsts = np.flatnonzero(opens_run(doc_ids))
+    runs = Lists(runs, np.append(firsts, len(runs))).to_arrow()
+    return pa.table({"doc_id": doc_ids[firsts], "runs": runs, "least_key": np.minimum.reduceat(keys, firsts)})
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
