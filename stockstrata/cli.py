@@ -43,7 +43,7 @@ class Commands:
         self.spark = spark
         self.options = options
         if "lake" in options:
-            self.lake = Lakehouse(spark, options.lake, options.schema_prefix, dict(options.table))
+            self.lake = Lakehouse(spark, options.lake, options.schema_prefix, dict(options.table), options.buckets)
         if "landing" in options:
             self.landing = LandingFolder(spark, options.landing, within=options.within)
 
@@ -91,7 +91,7 @@ class Commands:
         return {"rows": compact_bronze(self.lake).row_count}
 
     def tidy(self) -> dict:
-        """merge the many small commits of the file lists, logs and quarantines"""
+        """merge the many small commits of the keyed tables, file lists, logs and quarantines"""
         return {"rewritten": merge_small_commits(self.lake, self.options.least_commits)}
 
     def repair(self) -> DataFrame:
@@ -181,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
         argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     lake.add_argument("--lake", required=True, help="root folder of the tables")
+    lake.add_argument("--buckets", type=int, help="of the tables that are merged into, when they are made or tidied")
     lake.add_argument("--schema-prefix", default="", help="put before the schema names")
     lake.add_argument(
         "--table", action="append", default=[], type=_renaming, help="as in silver.inventory=retail.stock"

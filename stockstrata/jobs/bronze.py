@@ -85,11 +85,11 @@ def compact_bronze(lake: Lakehouse) -> Commit:
     """Rewrite Bronze in few large files per ``ingest_date``, keeping one of each set of copies.
 
     The rows are sorted by arrival, so a filter on time or path skips most of a file. Readers have the old files
-    until the new ones are complete. Later loads keep to the new layout.
+    until the new ones are complete. Each row keeps the number of its commit, and later loads keep to the new layout.
     """
     version = lake.snapshots.version()
-    rows = lake.snapshots.read_by_name().drop(COMMIT_COLUMN).withColumn("ingest_date", F.to_date("ingestion_time"))
-    unique = sorted_without_copies(rows, ["ingest_date", *ARRIVAL_ORDER])
+    rows = lake.snapshots.read_by_name().withColumn("ingest_date", F.to_date("ingestion_time"))
+    unique = sorted_without_copies(rows, ["ingest_date", *ARRIVAL_ORDER], COMMIT_COLUMN if version else None)
     return lake.snapshots.rewrite(unique, partition_by=["ingest_date"], read_at=version)
 
 

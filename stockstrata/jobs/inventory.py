@@ -11,7 +11,7 @@ from stockstrata.operators.merge import merge_newer, upsert_latest
 from stockstrata.plans import inventory_checks, silver
 from stockstrata.plans.silver import INVENTORY_COLUMNS, INVENTORY_ORDER
 from stockstrata.sources.lakehouse import Lakehouse
-from stockstrata.sources.tables import SnapshotTable
+from stockstrata.sources.tables import Commit, KeyedTable
 
 _INVENTORY = "inventory"
 
@@ -24,6 +24,10 @@ class Merge:
     updated: int
     outcome: DataFrame
 
+    @classmethod
+    def of(cls, commit: Commit, outcome: DataFrame) -> "Merge":
+        return cls(commit.metrics["num_target_rows_inserted"], commit.metrics["num_target_rows_updated"], outcome)
+
 
 def upserted_inventory(inventory: DataFrame, rows: DataFrame, is_keyed: bool = False) -> DataFrame:
     """The inventory after an upsert of ``rows``, with ``merge_action`` and ``previous_stock``."""
@@ -36,15 +40,15 @@ def upserted_inventory(inventory: DataFrame, rows: DataFrame, is_keyed: bool = F
     )
 
 
-def upsert_inventory(table: SnapshotTable, rows: DataFrame, bookmarks: Mapping[str, int] | None = None) -> Merge:
+def upsert_inventory(table: KeyedTable, rows: DataFrame, bookmarks: Mapping[str, int] | None = None) -> Merge:
     """Leave one row per product, the newest of the table and ``rows``. A missing table is created."""
     version = table.version()
-    outcome = upserted_inventory(table.read(empty_like=rows), rows, table.is_keyed())
-    return commit_merge(table, outcome.drop("previous_stock"), version, bookmarks, unique_key="product_id")
+    outcome = upserted_inventory(table.read(empty_like=rows), rows, table.is_keyed()).drop("previous_stock")
+    return Merge.of(table.merge(outcome, version, bookmarks), outcome)
 
 
 def merge_inventory_newer(
-    table: SnapshotTable,
+    table: KeyedTable,
     rows: DataFrame,
     bookmarks: Mapping[str, int] | None = None,
     time_column: str = "ingestion_time",
@@ -58,28 +62,7 @@ def merge_inventory_newer(
         outcome = merge_newer(table.read(), rows, "product_id", time_column)
     else:
         outcome = rows.withColumn("merge_action", F.lit("inserted"))
-    return commit_merge(table, outcome, version, bookmarks)
-
-
-def commit_merge(
-    table: SnapshotTable,
-    outcome: DataFrame,
-    read_at: int,
-    bookmarks: Mapping[str, int] | None = None,
-    unique_key: str | None = None,
-) -> Merge:
-    """Replace the table's version ``read_at`` by ``outcome``, counting its ``merge_action`` instead of storing it."""
-    actions = ("inserted", "updated")
-    commit = table.replace(
-        outcome,
-        operation="MERGE" if read_at else "WRITE",
-        metrics={f"num_target_rows_{action}": F.expr(f"count_if(merge_action = '{action}')") for action in actions},
-        bookmarks=bookmarks,
-        unstored=["merge_action"],
-        unique_key=unique_key,
-        read_at=read_at,
-    )
-    return Merge(*(commit.metrics[f"num_target_rows_{action}"] for action in actions), outcome)
+    return Merge.of(table.merge(outcome, version, bookmarks, is_keyed=False), outcome)
 
 
 def repair_inventory_keys(lake: Lakehouse) -> DataFrame:
@@ -93,5 +76,5 @@ def repair_inventory_keys(lake: Lakehouse) -> DataFrame:
         lake.removed_inventory.append(surplus, bookmarks={_INVENTORY: version})
     if lake.removed_inventory.last_commit().row_count:
         repaired = silver.with_status(silver.current_inventory(inventory))
-        lake.inventory.replace(repaired, unique_key="product_id", read_at=version)
+        lake.inventory.replace(repaired, is_keyed=True, read_at=version)
     return lake.removed_inventory.read().where(f"inventory_version = {version}")

@@ -19,7 +19,7 @@ from stockstrata.operators.joins import fits_broadcast, lookup_join
 from stockstrata.plans import history, silver
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.records import single_row
-from stockstrata.sources.tables import COMMIT_COLUMN, Commit, SnapshotTable
+from stockstrata.sources.tables import COMMIT_COLUMN, Commit, KeyedTable
 from stockstrata.sources.workspace import materialize, materialize_and_measure, temporary_steps
 
 _RUNS = "runs"
@@ -34,7 +34,7 @@ class MergeRule:
 
     grain: tuple[str, ...]
     prepare: Callable[[DataFrame], DataFrame]
-    merge: Callable[[SnapshotTable, DataFrame, Mapping[str, int]], Merge]
+    merge: Callable[[KeyedTable, DataFrame, Mapping[str, int]], Merge]
 
 
 MERGE_RULES = {
@@ -45,23 +45,27 @@ MERGE_RULES = {
 
 @dataclass(frozen=True)
 class SilverRun:
-    """What a run merged, and the inventory after it."""
+    """What a run merged, and the inventory after it. ``total_stock`` is None if it doesn't fit a bigint."""
 
     new_files: int
     inserted: int
     updated: int
     products: int
-    total_stock: int
+    total_stock: int | None
     low_stock_count: int
     over_stock_count: int
 
 
 class _Bronze:
-    """The Bronze table, read by its name and held at the commit that it had when the run began."""
+    """The Bronze table, held at the commit that it had when the run began. Without commits it is read by name."""
 
     def __init__(self, lake: Lakehouse):
         self.version = lake.snapshots.version()
-        self.rows = lake.snapshots.read_by_name()
+        self._table = lake.snapshots
+
+    def rows_after(self, bookmark: int) -> DataFrame:
+        rows = self._table.read_numbered(bookmark) if self.version else self._table.read_by_name()
+        return rows.where(self.is_after(bookmark))
 
     def has_news(self, bookmark: int) -> bool:
         return self.version == 0 or bookmark < self.version
@@ -84,7 +88,7 @@ class _Arrivals:
         self.merged_through = max(listed_through, lake.inventory.bookmark(BRONZE))
         self._files, found = None, {"arrived": 0, "seen": 0, "loads": 0}
         if bronze.has_news(listed_through):
-            rows = bronze.rows.where(bronze.is_after(listed_through))
+            rows = bronze.rows_after(listed_through)
             files = rows.groupBy("source_file").agg(F.max("ingestion_time").alias("loaded"))
             self._files, found = materialize_and_measure(
                 silver.with_seen_mark(files, self._seen()),
@@ -134,19 +138,19 @@ def run_silver(
             arrivals = _Arrivals(lake, bronze, reload_rewritten)
         with log.step("read_new_rows"):
             reflected = min(lake.products.bookmark(BRONZE), arrivals.merged_through)
-            rows = arrivals.marked(bronze.rows.where(bronze.is_after(reflected)))
+            rows = arrivals.marked(bronze.rows_after(reflected))
             if arrivals.is_backlog:
                 rows = materialize(silver.contenders(rows, "is_due", *rule.grain))
         products, merged = log.steps_together(
             refresh_products=lambda: _refresh_products(lake, bronze, rows),
             merge_new_files=lambda: _merge_new_files(lake, bronze, rows.where("is_due"), arrivals.new_files, rule),
         )
-        log.write(f"The products table has {products.row_count} products")
+        log.write(f"The products table has {products} products")
 
         inventory = lake.inventory.read()
         _, totals, low, over = log.steps_together(
             list_merged_files=arrivals.record,
-            total_inventory=lambda: inventory.selectExpr("count(*)", "coalesce(try_sum(stock), 0)").first(),
+            total_inventory=lambda: inventory.selectExpr("count(*)", "IF(count(*) = 0, 0, try_sum(stock))").first(),
             write_low_stock=lambda: write_low_stock(lake, inventory, run_time),
             write_over_stock=lambda: write_over_stock(lake, inventory, run_time),
         )
@@ -159,7 +163,7 @@ def run_silver(
 def rebuild_products(lake: Lakehouse, snapshots: DataFrame) -> int:
     """Replace the products table from all of Bronze; logs and returns the number of products."""
     with job_log(lake, "Silver") as log, log.step("rebuild_products"):
-        commit = lake.products.replace(silver.products(snapshots), bookmarks={BRONZE: 0}, unique_key="product_id")
+        commit = lake.products.replace(silver.products(snapshots), is_keyed=True, bookmarks={BRONZE: 0})
         log.write(f"The products table has {commit.row_count} products")
         return commit.row_count
 
@@ -191,13 +195,15 @@ def _record_run(lake: Lakehouse, run: SilverRun, run_time: datetime) -> None:
     lake.silver_runs.append(row, bookmarks={_RUNS: run_no})
 
 
-def _refresh_products(lake: Lakehouse, bronze: _Bronze, rows: DataFrame) -> Commit:
-    bookmark = lake.products.bookmark(BRONZE)
+def _refresh_products(lake: Lakehouse, bronze: _Bronze, rows: DataFrame) -> int:
+    """The number of products afterwards."""
+    table, bookmarks = lake.products, {BRONZE: bronze.version}
+    version, bookmark = table.version(), table.bookmark(BRONZE)
     if not bronze.has_news(bookmark):
-        lake.products.register()
-        return lake.products.last_commit()
-    products = silver.products(rows, lake.products.read() if bookmark else None)
-    return lake.products.replace(products, bookmarks={BRONZE: bronze.version}, unique_key="product_id")
+        return table.read_by_name().count()
+    if not bookmark:
+        return table.replace(silver.products(rows), is_keyed=True, bookmarks=bookmarks).row_count
+    return table.merge(silver.merged_products(table.read(), rows), version, bookmarks).metrics["num_table_rows"]
 
 
 def _merge_new_files(

@@ -15,24 +15,20 @@ def update_category_totals(
     lake: Lakehouse, snapshots: DataFrame, bookmarks: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Apply Bronze rows, in any order and any number of times, to the category report; returns the report."""
-    catch_up_category_totals(lake)
     version, rows = lake.product_state.version(), category_totals.state_rows(snapshots)
     state = category_totals.next_state(lake.product_state.read(empty_like=rows), rows)
-    lake.product_state.replace(state, bookmarks=bookmarks, unique_key="product_id", read_at=version)
+    lake.product_state.merge(state, version, bookmarks)
     catch_up_category_totals(lake)
     return lake.category_totals.read().select(*category_totals.REPORT_COLUMNS)
 
 
 def catch_up_category_totals(lake: Lakehouse) -> None:
-    """Apply the changes marked in the product state, unless the totals have them.
-
-    Only the state's last changes are marked, so this must also run before it is replaced.
-    """
-    version = lake.product_state.version()
-    if lake.category_totals.bookmark(_STATE) < version:
+    """Apply the changes of the product state that the totals lack. This must run before the state is folded."""
+    state, applied = lake.product_state, lake.category_totals.bookmark(_STATE)
+    if applied < (version := state.version()):
         totals = lake.category_totals.read() if lake.category_totals.exists() else None
         lake.category_totals.replace(
-            category_totals.next_totals(totals, lake.product_state.read()), bookmarks={_STATE: version}
+            category_totals.next_totals(totals, state.read_after(applied), state.read()), bookmarks={_STATE: version}
         )
 
 

@@ -1,14 +1,15 @@
 """Care of the tables that gain a small commit with every run or batch, and get slower to list as they do."""
 
+from stockstrata.jobs.summaries import catch_up_category_totals
 from stockstrata.sources.lakehouse import Lakehouse
-from stockstrata.streaming.counts import feed_counter, log_counter
+from stockstrata.sources.tables import KeyedTable
 
 
 def merge_small_commits(lake: Lakehouse, least_commits: int = 100) -> list[str]:
-    """Rewrite each list, log and quarantine that has ``least_commits`` or more as one; returns their names.
+    """Rewrite each list, log, quarantine and keyed table that has ``least_commits`` or more; returns their names.
 
-    No row or bookmark changes. The rows are sorted by what they are searched by, so searches still skip most
-    files. Outboxes stay as they are, because their readers go by commit.
+    No visible row or bookmark changes. A keyed table sheds its superseded rows. The others are sorted by what they
+    are searched by, so searches still skip most files. Outboxes stay as they are, because their readers go by commit.
     """
     orders = {
         lake.loaded_files: ["ingestion_time", "source_file"],
@@ -20,13 +21,13 @@ def merge_small_commits(lake: Lakehouse, least_commits: int = 100) -> list[str]:
         lake.scheduler_runs: ["start_time", "run_id"],
         lake.silver_runs: ["run_no"],
     }
-    for counter in (feed_counter(lake), log_counter(lake)):
-        # Totals that are behind would take all of the rewritten rows for new ones.
-        if not counter.is_behind():
-            orders[counter.counted] = [counter.time_column, *counter.identity]
-
-    crowded = [table for table in orders if table.commits_stored() >= max(least_commits, 2)]
+    keyed = [table for table in lake.tables.values() if isinstance(table, KeyedTable)]
+    crowded = [table for table in [*orders, *keyed] if table.commits_stored() >= max(least_commits, 2)]
+    catch_up_category_totals(lake)
     for table in crowded:
-        version = table.version()
-        table.rewrite(table.read().orderBy(*orders[table]), read_at=version)
+        if table in keyed:
+            table.fold()
+        else:
+            version = table.version()
+            table.rewrite(table.read_numbered().orderBy(*orders[table]), read_at=version)
     return [table.name for table in crowded]

@@ -38,18 +38,19 @@ def without_copies(rows: DataFrame, count_as: str | None = None) -> DataFrame:
     return copies.select(*rows.columns, *([count_as] if count_as else []))
 
 
-def sorted_without_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def sorted_without_copies(rows: DataFrame, order: Sequence[str], earliest_by: str | None = None) -> DataFrame:
     """``without_copies``, in partitions of even size that follow one another along ``order``.
 
-    The one shuffle that sorts the rows also brings copies together. Only a set of copies that is too large for
-    a task is reduced beforehand.
+    Copies may differ in the numeric column ``earliest_by``, and the least stays. The one shuffle that sorts the
+    rows also brings copies together. Only a set of copies that is too large for a task is reduced beforehand.
     """
     hot = find_hot_keys(rows, order)
     if hot:
         copies, others = hot.split(rows)
         rows = others.unionByName(without_copies(copies))
-    compared = list(dict.fromkeys([*order, *_comparable_columns(rows)]))
-    return latest_per_key(rows.repartitionByRange(*order), compared, order)
+    compared = [name for name in dict.fromkeys([*order, *_comparable_columns(rows)]) if name != earliest_by]
+    ranked = rows.repartitionByRange(*order).withColumn("_rank", -F.col(earliest_by) if earliest_by else F.lit(0))
+    return latest_per_key(ranked, compared, ["_rank"]).drop("_rank")
 
 
 def _comparable_columns(rows: DataFrame) -> list[str]:

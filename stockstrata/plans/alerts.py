@@ -61,16 +61,16 @@ def reading_alerts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def alert_changes(snapshots: DataFrame, open_alerts: DataFrame | None = None) -> DataFrame:
+def alert_changes(snapshots: DataFrame, alert_levels: DataFrame | None = None) -> DataFrame:
     """The loads at which a product's low-stock alert opens, changes level or clears.
 
-    ``open_alerts`` has the ``alert_level`` of the products that weren't clear before these rows.
+    ``alert_levels`` has the products' ``alert_level`` before these rows; one that it lacks was clear.
     """
     rows = with_defaults(keyed(snapshots).select("product_id", "stock", *ARRIVAL_ORDER))
     levels = rows.withColumn("alert_level", F.when(is_low(), alert_level()).otherwise(CLEAR))
-    if open_alerts is not None:
+    if alert_levels is not None:
         # Having no time, these rows come first in their product's sequence.
-        earlier = narrowed_for(rows, open_alerts, ["product_id"]).select("product_id", "alert_level")
+        earlier = narrowed_for(rows, alert_levels, ["product_id"]).select("product_id", "alert_level")
         levels = levels.unionByName(earlier, allowMissingColumns=True)
     return (
         along_sequence(

@@ -1,7 +1,7 @@
 """A category report that follows changes of products instead of being rebuilt.
 
-The product state holds each product's latest row and, for the products that the last update changed, the
-values that it displaced. The totals then gain the new values and lose the displaced ones.
+The product state holds each product's latest row and the values that this row displaced. For the rows that an
+update has changed, the totals gain the new values and lose the displaced ones.
 """
 
 from pyspark.sql import DataFrame
@@ -26,20 +26,20 @@ def state_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def next_state(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """The product state after ``rows``, a result of ``state_rows``."""
+    """The product state after ``rows``, a result of ``state_rows``, with ``merge_action``."""
     return upsert_latest(state, rows, "product_id", ARRIVAL_ORDER, target_is_keyed=True).selectExpr(
         *rows.columns,
-        "merge_action <> 'kept' AS is_changed",
+        "merge_action",
         "IF(merge_action = 'updated', struct(previous.category, previous.stock, previous.price), NULL) AS displaced",
         f"IF({_FITS_DECIMAL}, NULL, price) AS outsize_price",
     )
 
 
-def next_totals(totals: DataFrame | None, state: DataFrame) -> DataFrame:
-    """The totals after the changes marked in ``state``, given those of the state before it."""
+def next_totals(totals: DataFrame | None, changes: DataFrame, state: DataFrame) -> DataFrame:
+    """The totals of ``state``, given the ``totals`` before it and the rows, ``changes``, that it has taken since."""
     parts = (
-        _contributions(state.where("is_changed"), sign=1)
-        .unionByName(_contributions(state.where("displaced IS NOT NULL").select("displaced.*"), sign=-1))
+        _contributions(changes, sign=1)
+        .unionByName(_contributions(changes.where("displaced IS NOT NULL").select("displaced.*"), sign=-1))
         .unionByName(
             state.where("outsize_price IS NOT NULL").select("category", "outsize_price"), allowMissingColumns=True
         )

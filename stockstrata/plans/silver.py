@@ -56,16 +56,15 @@ def rejected_rows(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def products(snapshots: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The products table: name, category and brand from each product's latest row.
+def products(snapshots: DataFrame) -> DataFrame:
+    """The products table: name, category and brand from each product's latest row, with that row's arrival columns."""
+    return latest_snapshots(snapshots, "title", "category", "brand").withColumnRenamed("title", "product_name")
 
-    That row's arrival columns stay. With them, the ``earlier`` table and the Bronze rows since then give the
-    same result as all of Bronze.
-    """
-    latest = latest_snapshots(snapshots, "title", "category", "brand").withColumnRenamed("title", "product_name")
-    if earlier is None:
-        return latest
-    return upsert_latest(earlier, latest, "product_id", ARRIVAL_ORDER, target_is_keyed=True).select(*latest.columns)
+
+def merged_products(earlier: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The products of all of Bronze, with ``merge_action``, from the ``earlier`` table and the rows since then."""
+    merged = upsert_latest(earlier, products(snapshots), "product_id", ARRIVAL_ORDER, target_is_keyed=True)
+    return merged.drop("previous")
 
 
 def contenders(snapshots: DataFrame, *groups: str) -> DataFrame:

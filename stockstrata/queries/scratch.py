@@ -11,8 +11,8 @@ from stockstrata.sources.lakehouse import Lakehouse
 def adopt_bronze(lake: Lakehouse, data_dir: str) -> None:
     """Register the dataset's snapshots, where they lie, under the name of the Bronze table."""
     lake.create_schemas()
-    schema = StructType.fromDDL(dataset.SCHEMAS["product_snapshots"])
-    catalog.register_folder(lake.spark, lake.snapshots.name, dataset.table_path(data_dir, "product_snapshots"), schema)
+    layout = catalog.Layout(StructType.fromDDL(dataset.SCHEMAS["product_snapshots"]))
+    catalog.register_folder(lake.spark, lake.snapshots.name, dataset.table_path(data_dir, "product_snapshots"), layout)
 
 
 def lakehouse_with_inventory(spark: SparkSession, data_dir: str) -> Lakehouse:

@@ -23,6 +23,7 @@ from stockstrata.queries.common_sql import (
 from stockstrata.queries.scratch import adopt_bronze, lakehouse_with_inventory
 from stockstrata.sources import dataset
 from stockstrata.sources.lakehouse import Lakehouse
+from stockstrata.sources.tables import SnapshotTable
 
 SILVER_REFRESH_SQL = f"""
 WITH {LATEST}, incoming AS (
@@ -175,7 +176,8 @@ FROM (SELECT {STATUS} AS stock_status, count(*) AS row_count, sum(stock)::BIGINT
 
 def table_publish_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a table, replace it by a wider version of itself, and query it in SQL by name and by path."""
-    table = Lakehouse.scratch(spark).inventory
+    lake = Lakehouse.scratch(spark)
+    table = SnapshotTable(spark, lake.inventory.folder, lake.inventory.name)
     table.replace(dataset.stored_inventory(spark, data_dir))
     replaced = table.replace(silver.with_status(table.read_by_name()))
     by_name, by_path = (

@@ -1,8 +1,14 @@
-"""Catalog names for folders of data files."""
+"""Catalog names for folders of data files.
 
+A name is a view of an external table. Spark can't change a table's columns or partitioning in one step, but it can
+point a view at another table, so a reader always finds the whole of either the old or the new rows.
+"""
+
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,19 +21,33 @@ class Buckets(NamedTuple):
     number: int
 
 
+class Layout(NamedTuple):
+    """How a folder's files hold their rows."""
+
+    schema: StructType
+    data_format: str = "parquet"
+    partition_by: Sequence[str] = ()
+    buckets: Buckets | None = None
+
+    def ddl(self) -> str:
+        partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        bucketing = "CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1} BUCKETS".format(*self.buckets) if self.buckets else ""
+        return f"({self.schema.toNullable().toDDL()}) USING {self.data_format} {partitioning} {bucketing}"
+
+
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     """Create the schema if it is missing. It owns only a subfolder, so dropping it spares ``folder``."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_text(f'{folder}/{name}.db')}")
 
 
 def write_buckets(rows: DataFrame, name: str, folder: str, buckets: Buckets, data_format: str = "parquet") -> None:
-    """Write bucketed files for the table ``name`` to a new folder, leaving that table's catalog entry as it is.
+    """Write one file per bucket for the table ``name`` to a new folder, leaving its catalog entry as it is.
 
     Spark writes buckets only for a named table, so an external one stands in until the files are there.
     """
     stand_in = _identifier(f"{name}_draft_{uuid.uuid4().hex}")
-    writer = rows.write.bucketBy(buckets.number, buckets.key).sortBy(buckets.key)
-    writer.saveAsTable(stand_in, data_format, path=folder)
+    writer = rows.repartition(buckets.number, buckets.key).write.bucketBy(buckets.number, buckets.key)
+    writer.sortBy(buckets.key).saveAsTable(stand_in, data_format, path=folder)
     rows.sparkSession.sql(f"DROP TABLE {stand_in}")
 
 
@@ -35,44 +55,65 @@ def register_folder(
     spark: SparkSession,
     name: str,
     folder: str,
-    schema: StructType,
-    partition_by: Sequence[str] = (),
-    data_format: str = "parquet",
-    buckets: Buckets | None = None,
+    layout: Layout,
+    query: str = "SELECT * FROM {files}",
+    version: int = 0,
+    partitions_after: Callable[[int], Sequence[str]] = lambda version: (),
 ) -> None:
-    """Make the external table ``name`` show ``folder``; doing so again is harmless.
+    """Make ``name`` show ``query`` of the files in ``folder``; doing so again for the same ``version`` does nothing.
 
-    A table with the same columns is pointed at the folder in one step. Otherwise its catalog entry is
-    made anew, which leaves the files of an external table alone; a managed table is refused.
+    ``partitions_after`` gives the partition folders added since a version, so that no others have to be listed.
+    An external table that has the name gives way, which leaves its files alone; anything else is refused.
     """
-    table = _identifier(name)
-    bucketing = "CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1} BUCKETS".format(*buckets) if buckets else ""
-    layout = f"{data_format} {schema.simpleString()} {bucketing}"
-    if partition_by:
-        # The catalog keeps a location per partition, so a partitioned table can't follow a new folder.
-        layout += f" by {','.join(partition_by)} in {folder}"
-
-    known = _properties(spark, name) if spark.catalog.tableExists(table) else None
-    if known is not None and known.get("layout") != layout:
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists already and is not an external table")
-        spark.sql(f"DROP TABLE {table}")
-        known = None
-
-    if known is None:
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(
-            f"""CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING {data_format} {partitioning} {bucketing}
-                LOCATION {_text(folder)} TBLPROPERTIES ('layout' = {_text(layout)})"""
-        )
-    elif not partition_by:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
-
-
-def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
+    view, ddl = _identifier(name), layout.ddl()
+    known = _known_properties(spark, name)
+    if (known.get("folder"), known.get("version")) == (folder, str(version)):
+        return
+
+    # The catalog keeps a location per partition, so a partitioned table can't follow a new folder.
+    fixed_parts = ddl + folder if layout.partition_by else ddl
+    files = _identifier(f"{name}_files_{hashlib.sha256(fixed_parts.encode()).hexdigest()[:12]}")
+    is_new = files != known.get("files")
+    if is_new:
+        spark.sql(f"DROP TABLE IF EXISTS {files}")
+        spark.sql(f"CREATE TABLE {files} {ddl} LOCATION {_text(folder)}")
+    elif not layout.partition_by:
+        spark.sql(f"ALTER TABLE {files} SET LOCATION {_text(folder)}")
+    if added := partitions_after(0 if is_new else int(known["version"])):
+        partitions = " ".join(_partition(path, len(layout.partition_by)) for path in added)
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+
+    # The table before this one stays for the readers that have just looked it up.
+    previous = known.get("files" if is_new else "previous_files", "")
+    properties = {"folder": folder, "version": str(version), "files": files, "previous_files": previous}
+    properties = f"TBLPROPERTIES ({', '.join(f'{key} = {_text(value)}' for key, value in properties.items())})"
+    if not known:
+        spark.sql(f"CREATE VIEW {view} {properties} AS {query.format(files=files)}")
+        return
+    spark.sql(f"ALTER VIEW {view} AS {query.format(files=files)}")
+    spark.sql(f"ALTER VIEW {view} SET {properties}")
+    if known["previous_files"] not in ("", previous, files):
+        spark.sql(f"DROP TABLE IF EXISTS {known['previous_files']}")
+
+
+def _known_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the last registration of ``name`` has noted; nothing if the name is free now."""
+    entry = _identifier(name)
+    if not spark.catalog.tableExists(entry):
+        return {}
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
+    if "previous_files" in properties:
+        return properties
+    if spark.catalog.getTable(entry).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists already and is not an external table")
+    spark.sql(f"DROP TABLE {entry}")
+    return {}
+
+
+def _partition(folder: str, depth: int) -> str:
+    values = (part.split("=", 1) for part in folder.split("/")[-depth:])
+    specification = ", ".join(f"{column} = {_text(unquote(value))}" for column, value in values)
+    return f"PARTITION ({specification}) LOCATION {_text(folder)}"
 
 
 def _identifier(name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from stockstrata.sources import catalog
 from stockstrata.sources.storage import Storage, limit_listing_tasks
-from stockstrata.sources.tables import AppendTable, SnapshotTable, Table
+from stockstrata.sources.tables import AppendTable, KeyedTable, ReportTable, SnapshotTable, Table
 from stockstrata.sources.workspace import work_folder
 
 LAYERS = ("bronze", "silver", "gold", "ops")
@@ -20,11 +20,17 @@ class Lakehouse:
     """Tables stored in ``<root>/<layer>/<table>`` and registered as ``<schema_prefix><layer>.<table>``.
 
     ``names`` gives single tables another catalog name, as in ``{"silver.inventory": "retail.stock"}``.
+    ``buckets`` is the number of buckets of the tables that are merged into; see ``KeyedTable``.
     A table comes into being with its first write.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema_prefix: str = "", names: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema_prefix: str = "",
+        names: Mapping[str, str] | None = None,
+        buckets: int | None = None,
     ):
         limit_listing_tasks(spark)
         self.spark = spark
@@ -40,24 +46,23 @@ class Lakehouse:
         self.rejected_values = self._add(AppendTable, "bronze.rejected_values")
         self.archived_files = self._add(AppendTable, "bronze.archived_files")
 
-        self.products = self._add(SnapshotTable, "silver.products")
-        self.inventory = self._add(SnapshotTable, "silver.inventory")
+        self.products = self._add(KeyedTable, "silver.products", "product_id", buckets)
+        self.inventory = self._add(KeyedTable, "silver.inventory", "product_id", buckets)
         self.low_stock = self._add(SnapshotTable, "silver.low_stock")
         self.over_stock = self._add(SnapshotTable, "silver.over_stock")
         self.merged_files = self._add(AppendTable, "silver.merged_files")
         self.product_history = self._add(SnapshotTable, "silver.product_history")
-        self.product_state = self._add(SnapshotTable, "silver.product_state")
+        self.product_state = self._add(KeyedTable, "silver.product_state", "product_id", buckets)
         self.rejected_rows = self._add(SnapshotTable, "silver.rejected_rows")
         self.removed_inventory = self._add(AppendTable, "silver.removed_inventory")
         self.alert_feed = self._add(AppendTable, "silver.alert_feed")
-        self.open_alerts = self._add(SnapshotTable, "silver.open_alerts")
-        self.counted_readings = self._add(AppendTable, "silver.counted_readings")
-
-        self.inventory_summary = self._add(SnapshotTable, "gold.inventory_summary")
-        self.category_analysis = self._add(SnapshotTable, "gold.category_analysis")
-        self.stock_alerts = self._add(SnapshotTable, "gold.stock_alerts")
-        self.low_stock_detail = self._add(SnapshotTable, "gold.low_stock_detail")
-        self.category_stock_summary = self._add(SnapshotTable, "gold.category_stock_summary")
+        self.alert_levels = self._add(KeyedTable, "silver.alert_levels", "product_id", buckets)
+
+        self.inventory_summary = self._add(ReportTable, "gold.inventory_summary")
+        self.category_analysis = self._add(ReportTable, "gold.category_analysis")
+        self.stock_alerts = self._add(ReportTable, "gold.stock_alerts")
+        self.low_stock_detail = self._add(ReportTable, "gold.low_stock_detail")
+        self.category_stock_summary = self._add(ReportTable, "gold.category_stock_summary")
         self.category_totals = self._add(SnapshotTable, "gold.category_totals")
         self.daily_feed_counts = self._add(SnapshotTable, "gold.daily_feed_counts")
         self.product_sketches = self._add(SnapshotTable, "gold.product_sketches")
@@ -70,7 +75,6 @@ class Lakehouse:
         self.change_outbox = self._add(AppendTable, "ops.change_outbox")
         self.log_entries = self._add(SnapshotTable, "ops.log_entries")
         self.stray_log_lines = self._add(SnapshotTable, "ops.stray_log_lines")
-        self.counted_log_entries = self._add(AppendTable, "ops.counted_log_entries")
         self.hourly_log_counts = self._add(SnapshotTable, "ops.hourly_log_counts")
 
         if unknown := sorted(self.names.keys() - self.tables.keys()):
@@ -98,8 +102,8 @@ class Lakehouse:
         for table in self.tables.values():
             table.register()
 
-    def _add(self, kind: type[_Table], key: str, data_format: str = "parquet") -> _Table:
+    def _add(self, kind: type[_Table], key: str, *options: object) -> _Table:
         name = self.names.get(key, self.schema_prefix + key)
-        table = kind(self.spark, f"{self.root}/{key.replace('.', '/')}", name, data_format)
+        table = kind(self.spark, f"{self.root}/{key.replace('.', '/')}", name, *options)
         self.tables[key] = table
         return table

@@ -11,8 +11,8 @@ began or, where the rows depend on the table's own content, since the version na
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stockstrata.functions.times import utc_now
-from stockstrata.operators.joins import fits_broadcast, narrowed_for
+from stockstrata.operators.joins import narrowed_for
 from stockstrata.sources import catalog, dataset
-from stockstrata.sources.catalog import Buckets
+from stockstrata.sources.catalog import Buckets, Layout
 from stockstrata.sources.storage import NEVER_TOO_OLD, Storage
 
 COMMIT_COLUMN = "commit_no"
 
+# In rewritten files, the number of the commit that had appended the row.
+_APPENDED_IN = "_appended_in"
+
 _NOTE = "_commit/note.json"
 
 
@@ -53,6 +56,10 @@ class Commit:
         return self.metrics["num_output_rows"]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Table:
     """A table in ``folder``; with a ``name``, every write also brings the catalog up to date."""
 
@@ -93,7 +100,11 @@ class Table:
 
         A table that was never written is an error, unless ``empty_like`` gives the columns for no rows.
         """
-        return self._read(self.last_commit(), empty_like)
+        if commit := self.last_commit():
+            return self._read(commit)
+        if empty_like is None:
+            raise FileNotFoundError(f"no table has been written to {self.folder}")
+        return empty_like.limit(0)
 
     def read_by_name(self) -> DataFrame:
         """The table that the catalog has under this name, which other software may have put there."""
@@ -119,28 +130,22 @@ class Table:
         """The step that makes a write visible. It fails if another writer has taken the commit's number."""
         self._storage.rename(draft, destination)
 
-    def _read(self, commit: Commit | None, empty_like: DataFrame | None) -> DataFrame:
-        if commit is not None:
-            reader = self.spark.read.format(self.data_format).schema(self._visible_schema(commit))
-            return reader.load(commit.data_folder)
-        if empty_like is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return empty_like.limit(0)
+    def _read(self, commit: Commit) -> DataFrame:
+        return self.spark.read.load(commit.data_folder, self.data_format, commit.schema)
 
     def _register(self, commit: Commit) -> None:
-        if self.name is None:
-            return
+        if self.name is not None:
+            self._create_schema()
+            self._register_files(commit)
+
+    def _register_files(self, commit: Commit) -> None:
+        layout = Layout(commit.schema, self.data_format)
+        catalog.register_folder(self.spark, self.name, commit.data_folder, layout, version=commit.version)
+
+    def _create_schema(self) -> None:
         if "." in self.name:
-            catalog.create_schema(self.spark, self.name.rpartition(".")[0], commit.data_folder.rsplit("/", 2)[0])
-        catalog.register_folder(
-            self.spark,
-            self.name,
-            commit.data_folder,
-            self._visible_schema(commit),
-            self._visible_partitions(commit),
-            self.data_format,
-            commit.buckets,
-        )
+            beside = self._storage.qualified(self.folder).rpartition("/")[0]
+            catalog.create_schema(self.spark, self.name.rpartition(".")[0], beside)
 
     def _begin(self, read_at: int | None) -> tuple[Commit | None, str]:
         """The commit that a write follows, and the folder for its draft."""
@@ -159,23 +164,26 @@ class Table:
         folder: str,
         *,
         after: Commit | None,
-        operation: str,
         schema: StructType,
+        operation: str = "WRITE",
         partition_by: Sequence[str] = (),
         buckets: Buckets | None = None,
         metrics: Mapping[str, Column] | None = None,
         bookmarks: Mapping[str, int] | None = None,
-        unstored: Sequence[str] = (),
+        store: Callable[[DataFrame], DataFrame] = _unchanged,
     ) -> None:
-        """Write the files and the note of the commit that follows ``after``, counting on the way."""
+        """Write the files and the note of the commit that follows ``after``, counting on the way.
+
+        ``metrics`` are aggregates of ``rows``, of which only the part ``store(rows)`` is written.
+        """
         counted = {"num_output_rows": F.count("*"), **(metrics or {})}
         observation = Observation()
-        observed = rows.observe(observation, *[metric.alias(name) for name, metric in counted.items()])
-        stored = observed.drop(*unstored)
+        stored = store(rows.observe(observation, *[metric.alias(name) for name, metric in counted.items()]))
         if buckets:
+            self._create_schema()
             catalog.write_buckets(stored, self.name, folder, buckets, self.data_format)
         else:
-            stored.write.format(self.data_format).partitionBy(*partition_by).save(folder)
+            stored.write.format(self.data_format).partitionBy(*partition_by).save(self._rows_in(folder))
         note = {
             "table_name": self.name or self.folder,
             "table_version": _next_version(after),
@@ -199,69 +207,72 @@ class Table:
     def _last_note(self, data_folder: str) -> str:
         return f"{data_folder}/{_NOTE}"
 
-    def _visible_schema(self, commit: Commit) -> StructType:
-        return commit.schema
-
-    def _visible_partitions(self, commit: Commit) -> Sequence[str]:
-        return commit.partition_by
+    def _rows_in(self, folder: str) -> str:
+        return folder
 
 
 class SnapshotTable(Table):
-    """A table that is replaced as a whole: ``<folder>/v<n>/`` with the greatest ``n`` is its content.
-
-    A table with a unique key is bucketed by it once it has outgrown a broadcast, with one bucket per shuffle
-    partition. Upserts, joins and aggregations on that key then read it without a shuffle.
-    """
-
-    def read(self, empty_like: DataFrame | None = None) -> DataFrame:
-        commit = self.last_commit()
-        # Only the catalog tells Spark about buckets. Any others than the session would make are better ignored.
-        if self.name and commit and commit.buckets and commit.buckets == self._buckets_by(commit.buckets.key):
-            return self.read_by_name()
-        return self._read(commit, empty_like)
-
-    def is_keyed(self) -> bool:
-        """Whether the table is bucketed, and so known to have one row per key."""
-        commit = self.last_commit()
-        return bool(commit and commit.buckets)
+    """A table that is replaced as a whole: ``<folder>/v<n>/`` with the greatest ``n`` is its content."""
 
     def replace(
         self,
         rows: DataFrame,
         *,
-        operation: str = "WRITE",
         metrics: Mapping[str, Column] | None = None,
         bookmarks: Mapping[str, int] | None = None,
-        unstored: Sequence[str] = (),
-        unique_key: str | None = None,
         read_at: int | None = None,
     ) -> Commit:
-        """Replace rows and schema.
-
-        ``metrics`` are aggregates to record with the commit. They may use the ``unstored`` columns, which
-        are left out of the table. Name a ``unique_key`` for rows that come out of a window, aggregation or join
-        on it: they lie in their buckets already, so each bucket becomes one file.
-        """
+        """Replace rows and schema. ``metrics`` are aggregates to record with the commit."""
         last, draft = self._begin(read_at)
-        is_bucketed = unique_key and self.name and last and not fits_broadcast(self._read(last, None))
-        if is_bucketed:
-            # Buckets are written through the catalog, which must have the table's schema by then.
-            self._register(last)
-        self._write(
-            rows,
-            draft,
-            after=last,
-            operation=operation,
-            schema=StructType([field for field in rows.schema if field.name not in unstored]),
-            buckets=self._buckets_by(unique_key) if is_bucketed else None,
-            metrics=metrics,
-            bookmarks=bookmarks,
-            unstored=unstored,
-        )
+        self._write(rows, draft, after=last, schema=rows.schema, metrics=metrics, bookmarks=bookmarks)
         return self._finish(draft, f"{self.folder}/v{_next_version(last):010d}", last)
 
-    def _buckets_by(self, key: str) -> Buckets:
-        return Buckets(key, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+class ReportTable(SnapshotTable):
+    """A snapshot table whose current rows always lie directly in ``path``, for readers that know only a path.
+
+    Versions are committed in a hidden folder beside it, and the newest one's rows are then moved into place. That
+    takes two renames, between which ``path`` is missing, and a read that is under way fails rather than mix two
+    versions. If the process stops in between, the next write or registration completes the move.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, data_format: str = "parquet"):
+        self.path = str(path).rstrip("/")
+        super().__init__(spark, "{}{}_{}_versions".format(*self.path.rpartition("/")), name, data_format)
+
+    def last_commit(self) -> Commit | None:
+        commit = super().last_commit()
+        return commit and replace(commit, data_folder=self._waiting_rows() or self.path)
+
+    def register(self) -> None:
+        self._move_into_place()
+        super().register()
+
+    def publish(self, draft: str, destination: str) -> None:
+        super().publish(draft, destination)
+        self._move_into_place()
+
+    def obsolete_folders(self) -> list[str]:
+        return super().obsolete_folders() + self._storage.matches(f"{self.folder}/replaced-*")
+
+    def _rows_in(self, folder: str) -> str:
+        return f"{folder}/rows"
+
+    def _waiting_rows(self) -> str | None:
+        newest = self._storage.last_match(f"{self.folder}/v[0-9]*")
+        return newest and self._storage.last_match(self._rows_in(newest))
+
+    def _move_into_place(self) -> None:
+        if not (waiting := self._waiting_rows()):
+            return
+        replaced = f"{self.folder}/replaced-{uuid.uuid4().hex}"
+        if self._storage.exists(self.path):
+            self._storage.rename(self.path, replaced)
+        try:
+            self._storage.rename(waiting, self.path)
+        finally:
+            if not self._storage.exists(self.path) and self._storage.exists(replaced):
+                self._storage.rename(replaced, self.path)
 
 
 class AppendTable(Table):
@@ -270,28 +281,10 @@ class AppendTable(Table):
     _note_pattern = f"v*/{COMMIT_COLUMN}=*/{_NOTE}"
 
     def append(
-        self,
-        rows: DataFrame,
-        *,
-        metrics: Mapping[str, Column] | None = None,
-        bookmarks: Mapping[str, int] | None = None,
-        read_at: int | None = None,
+        self, rows: DataFrame, *, bookmarks: Mapping[str, int] | None = None, read_at: int | None = None
     ) -> Commit:
         """Add ``rows``. New columns widen the table and read as null in the rows that it has already."""
-        last, draft = self._begin(read_at)
-        if last is None:
-            return self.rewrite(rows, operation="WRITE", metrics=metrics, bookmarks=bookmarks, read_at=0)
-        self._write(
-            rows,
-            draft,
-            after=last,
-            operation="WRITE",
-            schema=_widened(last.schema, rows.schema),
-            partition_by=last.partition_by,
-            metrics=metrics,
-            bookmarks=bookmarks,
-        )
-        return self._finish(draft, f"{last.data_folder}/{COMMIT_COLUMN}={_next_version(last):010d}", last)
+        return self._add_commit(rows, read_at, bookmarks=bookmarks)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> Commit:
         """Add those of ``rows``, unique by ``keys``, that the table lacks, so that a retry adds no row."""
@@ -299,46 +292,27 @@ class AppendTable(Table):
             rows = rows.join(narrowed_for(rows, self.read(), keys), list(keys), "left_anti").select(*rows.columns)
         return self.append(rows, read_at=version)
 
-    def rewrite(
-        self,
-        rows: DataFrame,
-        *,
-        partition_by: Sequence[str] = (),
-        operation: str = "OPTIMIZE",
-        metrics: Mapping[str, Column] | None = None,
-        bookmarks: Mapping[str, int] | None = None,
-        read_at: int | None = None,
-    ) -> Commit:
-        """Replace all commits by one. Later appends must bring the ``partition_by`` columns too.
+    def rewrite(self, rows: DataFrame, *, partition_by: Sequence[str] = (), read_at: int | None = None) -> Commit:
+        """Replace all commits by one partition. Later appends must bring the ``partition_by`` columns too.
 
-        The rows take the number of the last append, so a job that has read that far doesn't read them again.
+        It takes the number of the last append, so a job that has read that far doesn't open it. Rows that bring
+        their ``commit_no``, as those of ``read_numbered`` do, keep it, so a job that is behind gets only its due.
         """
-        last, draft = self._begin(read_at)
-        number = f"{_next_version(last):010d}"
-        last_append = self._last_partition(last.data_folder).rpartition("=")[2] if last else number
-        self._write(
-            rows,
-            f"{draft}/{COMMIT_COLUMN}={last_append}",
-            after=last,
-            operation=operation,
-            schema=rows.schema,
-            partition_by=partition_by,
-            metrics=metrics,
-            bookmarks=bookmarks,
-        )
-        return self._finish(draft, f"{self.folder}/v{number}", last)
-
-    def read(self, empty_like: DataFrame | None = None) -> DataFrame:
-        return super().read(empty_like).drop(COMMIT_COLUMN)
+        rows = rows.withColumnRenamed(COMMIT_COLUMN, _APPENDED_IN)
+        return self._start_over(rows, read_at, operation="OPTIMIZE", partition_by=partition_by)
 
     def commits_stored(self) -> int:
         """How many partitions a reader must list: one for the last rewrite, and one for each append since."""
         last = self.last_commit()
-        return len(self._storage.matches(f"{last.data_folder}/{COMMIT_COLUMN}=*")) if last else 0
+        return last.version - _number_of(last.data_folder) + 1 if last else 0
 
     def read_after(self, version: int) -> DataFrame:
-        """The rows of the commits after ``version``; the files of earlier commits aren't opened."""
-        return super().read().where(f"{COMMIT_COLUMN} > {version}").drop(COMMIT_COLUMN)
+        """The rows of the commits after ``version``; the files of earlier commits aren't even listed."""
+        return self.read_numbered(version).drop(COMMIT_COLUMN)
+
+    def read_numbered(self, after: int = 0) -> DataFrame:
+        """``read_after``, with each row's ``commit_no``."""
+        return self._read_numbered(self.last_commit(), after) if self.exists() else self.read()
 
     def read_stream(self) -> DataFrame:
         """The table's rows and all later appends as a stream, which a rewrite doesn't make repeat itself."""
@@ -355,17 +329,138 @@ class AppendTable(Table):
         append_no = f"substring_index(_metadata.file_path, '/{COMMIT_COLUMN}=', -1)"
         return files.where(f"{append_no} > {rewrite_no} OR {rewrite_no} = '{oldest[0][-10:]}'").select(*schema.names)
 
+    def _add_commit(
+        self, rows: DataFrame, read_at: int | None, store: Callable[[DataFrame], DataFrame] = _unchanged, **details
+    ) -> Commit:
+        last, draft = self._begin(read_at)
+        if last is None:
+            return self._start_over(rows, 0, store, **details)
+        layout = {"partition_by": last.partition_by, "buckets": last.buckets}
+        schema = _widened(last.schema, store(rows).schema)
+        self._write(rows, draft, after=last, schema=schema, store=store, **layout, **details)
+        return self._finish(draft, f"{last.data_folder}/{COMMIT_COLUMN}={_next_version(last):010d}", last)
+
+    def _start_over(
+        self, rows: DataFrame, read_at: int | None, store: Callable[[DataFrame], DataFrame] = _unchanged, **details
+    ) -> Commit:
+        last, draft = self._begin(read_at)
+        partition = f"{draft}/{COMMIT_COLUMN}={_number_of(self._last_partition(last.data_folder)) if last else 1:010d}"
+        self._write(rows, partition, after=last, schema=store(rows).drop(_APPENDED_IN).schema, store=store, **details)
+        return self._finish(draft, f"{self.folder}/v{_next_version(last):010d}", last)
+
+    def _read(self, commit: Commit) -> DataFrame:
+        return self._read_numbered(commit, 0).drop(COMMIT_COLUMN)
+
+    def _read_numbered(self, commit: Commit, after: int) -> DataFrame:
+        folders = self._partitions_after(commit, after) if after else [commit.data_folder]
+        rows = self.spark.read.load(folders, self.data_format, self._layout(commit).schema, basePath=commit.data_folder)
+        numbered = rows.withColumn(COMMIT_COLUMN, F.coalesce(_APPENDED_IN, COMMIT_COLUMN)).drop(_APPENDED_IN)
+        return numbered.where(F.col(COMMIT_COLUMN) > after) if after else numbered
+
+    def _register_files(self, commit: Commit) -> None:
+        def folders_after(version: int) -> list[str]:
+            folders = self._partitions_after(commit, version)
+            for column in commit.partition_by:
+                folders = [inner for folder in folders for inner in self._storage.matches(f"{folder}/{column}=*")]
+            return folders
+
+        layout, query = self._layout(commit), self._query(commit)
+        catalog.register_folder(self.spark, self.name, commit.data_folder, layout, query, commit.version, folders_after)
+
+    def _layout(self, commit: Commit) -> Layout:
+        numbers = [StructField(name, LongType()) for name in (_APPENDED_IN, COMMIT_COLUMN)]
+        partition_by = (COMMIT_COLUMN, *commit.partition_by)
+        return Layout(StructType([*commit.schema, *numbers]), self.data_format, partition_by, commit.buckets)
+
+    def _query(self, commit: Commit) -> str:
+        """SQL for what the table's name shows of its ``{files}``."""
+        return f"""SELECT * EXCEPT ({_APPENDED_IN}, {COMMIT_COLUMN}),
+                coalesce({_APPENDED_IN}, {COMMIT_COLUMN}) AS {COMMIT_COLUMN}
+            FROM {{files}} WHERE {COMMIT_COLUMN} <= {commit.version}"""
+
+    def _partitions_after(self, commit: Commit, version: int) -> list[str]:
+        prefix = f"{commit.data_folder}/{COMMIT_COLUMN}="
+        if version >= _number_of(commit.data_folder):
+            return [f"{prefix}{number:010d}" for number in range(version + 1, commit.version + 1)]
+        return [folder for folder in self._storage.matches(f"{prefix}*") if _number_of(folder) > version]
+
     def _last_partition(self, data_folder: str) -> str:
         return self._storage.last_match(f"{data_folder}/{COMMIT_COLUMN}=*")
 
     def _last_note(self, data_folder: str) -> str:
         return f"{self._last_partition(data_folder)}/{_NOTE}"
 
-    def _visible_schema(self, commit: Commit) -> StructType:
-        return StructType([*commit.schema, StructField(COMMIT_COLUMN, LongType())])
 
-    def _visible_partitions(self, commit: Commit) -> Sequence[str]:
-        return (COMMIT_COLUMN, *commit.partition_by)
+class KeyedTable(AppendTable):
+    """A named table of one row per ``key``, in ``buckets`` buckets, to which a merge appends only what it changes.
+
+    A key's last appended row counts. The buckets bring its rows together, so neither reading the table nor merging
+    into it shuffles the stored rows. ``fold`` drops the superseded ones. Without a declared number of buckets, the
+    table keeps the session's number of shuffle partitions at its first write.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, key: str, buckets: int | None = None):
+        super().__init__(spark, folder, name)
+        self.key = key
+        self.buckets = buckets
+
+    def is_keyed(self) -> bool:
+        """Whether the table is known to have one row per key. It isn't after ``replace`` with repeated keys."""
+        commit = self.last_commit()
+        return bool(commit and commit.buckets)
+
+    def replace(self, rows: DataFrame, *, is_keyed: bool = False, read_at: int | None = None, **details) -> Commit:
+        """Replace rows and schema. Unless ``is_keyed`` is set, keys may be repeated, and all their rows count."""
+        last = self.last_commit()
+        usual = last.buckets.number if self.is_keyed() else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = Buckets(self.key, self.buckets or usual) if is_keyed else None
+        return self._start_over(rows, read_at, buckets=buckets, **details)
+
+    def merge(
+        self, outcome: DataFrame, read_at: int, bookmarks: Mapping[str, int] | None = None, is_keyed: bool = True
+    ) -> Commit:
+        """Make ``outcome`` the successor of version ``read_at``, counting its ``merge_action`` instead of storing it.
+
+        Its ``kept`` rows aren't written again, unless it or the table may have repeated keys.
+        """
+        is_appended = is_keyed and self.is_keyed()
+        is_written = F.expr("merge_action <> 'kept'") if is_appended else F.lit(True)
+        details = {
+            "operation": "MERGE" if read_at else "WRITE",
+            "bookmarks": bookmarks,
+            "store": lambda rows: rows.where(is_written).drop("merge_action"),
+            "metrics": {
+                "num_table_rows": F.count("*"),
+                "num_output_rows": F.count_if(is_written),
+                "num_target_rows_inserted": F.expr("count_if(merge_action = 'inserted')"),
+                "num_target_rows_updated": F.expr("count_if(merge_action = 'updated')"),
+            },
+        }
+        if is_appended:
+            return self._add_commit(outcome, read_at, **details)
+        return self.replace(outcome, is_keyed=is_keyed, read_at=read_at, **details)
+
+    def fold(self) -> Commit:
+        """Rewrite the table without its superseded rows, in the number of buckets now declared."""
+        version = self.version()
+        return self.replace(self.read(), is_keyed=self.is_keyed(), read_at=version, operation="OPTIMIZE")
+
+    def _read(self, commit: Commit) -> DataFrame:
+        # Only the catalog tells Spark about buckets.
+        return self.read_by_name() if commit.buckets else super()._read(commit)
+
+    def _query(self, commit: Commit) -> str:
+        rows = f"{{files}} WHERE {COMMIT_COLUMN} <= {commit.version}"
+        if commit.version == _number_of(commit.data_folder):
+            return f"SELECT * EXCEPT ({_APPENDED_IN}, {COMMIT_COLUMN}) FROM {rows}"
+        place = f"row_number() OVER (PARTITION BY {self.key} ORDER BY {COMMIT_COLUMN} DESC)"
+        return f"""SELECT * EXCEPT ({_APPENDED_IN}, {COMMIT_COLUMN}, _place)
+            FROM (SELECT *, {place} AS _place FROM {rows}) WHERE _place = 1"""
+
+
+def _number_of(folder: str) -> int:
+    """The number that the name of a version's or a commit's folder ends in."""
+    return int(folder[-10:])
 
 
 def _next_version(last: Commit | None) -> int:

@@ -3,6 +3,6 @@
 Each ``start_`` function returns a running query. By default it handles what has arrived and then stops;
 with ``every``, such as ``"1 minute"``, it keeps running. Starting it again resumes from its checkpoint.
 
-No row is ever too late here, so no watermark could bound a state store. State is kept in tables instead,
-where batches are pre-aggregated and joined like any other data.
+No row is ever too late here, so there are no watermarks. The rows that a count has met are kept in Spark's state
+store. State per product is kept in the tables that others read, to which a batch appends only what it changes.
 """

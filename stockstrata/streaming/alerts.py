@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockstrata.operators.latest import latest_per_key
+from stockstrata.operators.merge import upsert_latest
 from stockstrata.plans import alerts
 from stockstrata.plans.readings import ARRIVAL_ORDER
 from stockstrata.sources.lakehouse import Lakehouse
@@ -25,23 +25,23 @@ def start_stock_alerts(lake: Lakehouse, snapshots: DataFrame, every: str | None
 def start_alert_changes(lake: Lakehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append to the outbox only when a product's low-stock alert opens, changes level or clears.
 
-    Loads must arrive whole and in order. The open alerts are derived from the outbox, so the two agree again
-    after a stop between their commits.
+    Loads must arrive whole and in order. Each product's last level is derived from the outbox, so the two agree
+    again after a stop between their commits.
     """
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(lake.change_outbox):
-            open_alerts = lake.open_alerts.read() if lake.open_alerts.exists() else None
-            lake.change_outbox.append(alerts.alert_changes(batch.rows, open_alerts), bookmarks=batch.bookmarks)
-        _catch_up_open_alerts(lake)
+            alert_levels = lake.alert_levels.read() if lake.alert_levels.exists() else None
+            lake.change_outbox.append(alerts.alert_changes(batch.rows, alert_levels), bookmarks=batch.bookmarks)
+        _catch_up_alert_levels(lake)
 
     return start_stream(lake, "alert_changes", snapshots.select("product_id", "stock", *ARRIVAL_ORDER), apply, every)
 
 
-def _catch_up_open_alerts(lake: Lakehouse) -> None:
-    applied, version = lake.open_alerts.bookmark(_OUTBOX), lake.change_outbox.version()
+def _catch_up_alert_levels(lake: Lakehouse) -> None:
+    applied, version = lake.alert_levels.bookmark(_OUTBOX), lake.change_outbox.version()
     if applied < version:
         changes = lake.change_outbox.read_after(applied).select("product_id", "ingestion_time", "alert_level")
-        known = lake.open_alerts.read(empty_like=changes).unionByName(changes)
-        levels = latest_per_key(known, ["product_id"], ["ingestion_time"])
-        lake.open_alerts.replace(levels.where(f"alert_level <> '{alerts.CLEAR}'"), bookmarks={_OUTBOX: version})
+        read_at, known = lake.alert_levels.version(), lake.alert_levels.read(empty_like=changes)
+        levels = upsert_latest(known, changes, "product_id", ["ingestion_time"], target_is_keyed=True)
+        lake.alert_levels.merge(levels.drop("previous"), read_at, {_OUTBOX: version})

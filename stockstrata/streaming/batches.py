@@ -10,6 +10,14 @@ from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.tables import Table
 from stockstrata.sources.workspace import temporary_steps
 
+# Unless the deployment has chosen otherwise: state lives on disk, and a batch saves only its changes to it.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -39,5 +47,9 @@ def start_stream(
         with temporary_steps(lake.spark):
             apply(Batch(rows, stream_id, number))
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", lake.checkpoint_folder(name))
+    for setting, value in _STREAM_SETTINGS.items():
+        if lake.spark.conf.get(setting, None) is None:
+            lake.spark.conf.set(setting, value)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = writer.option("checkpointLocation", lake.checkpoint_folder(name))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

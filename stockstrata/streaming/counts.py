@@ -1,91 +1,55 @@
 """Running counts over streams that may repeat rows, within a batch or across batches."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockstrata.functions.times import time_literal
-from stockstrata.operators.joins import narrowed_for
 from stockstrata.plans import bronze_quality, text_logs
 from stockstrata.plans.readings import ARRIVAL_ORDER
 from stockstrata.sources.lakehouse import Lakehouse
-from stockstrata.sources.tables import AppendTable, SnapshotTable
+from stockstrata.sources.tables import SnapshotTable
 from stockstrata.streaming.batches import Batch, start_stream
 
-_COUNTED = "counted"
 
+def start_daily_feed_counts(lake: Lakehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the counts of readings per export day current. A late reading counts on its own day."""
+    add = _adding_to(lake.daily_feed_counts, ["export_date"], bronze_quality.daily_feed_counts)
+    return start_stream(lake, "daily_feed_counts", _first_met(snapshots.select(*ARRIVAL_ORDER, "stock")), add, every)
 
-@dataclass(frozen=True)
-class DistinctCounter:
-    """Adds ``count`` of the rows that it hasn't met before to the table ``totals``, per ``groups``.
-
-    New rows are first appended to ``counted``, and the totals then follow that table. A copy has the same
-    ``time_column`` as its original, so only the batch's own time range of ``counted`` is searched.
-    """
-
-    counted: AppendTable
-    totals: SnapshotTable
-    identity: Sequence[str]
-    time_column: str
-    groups: Sequence[str]
-    count: Callable[[DataFrame], DataFrame]
-
-    def __call__(self, batch: Batch) -> None:
-        if batch.is_new_to(self.counted):
-            self.counted.append(self._unmet(batch.rows), bookmarks=batch.bookmarks)
-        if self.is_behind():
-            added = self.count(self.counted.read_after(self.totals.bookmark(_COUNTED)))
-            sums = [F.sum(name).alias(name) for name in added.columns if name not in self.groups]
-            totals = self.totals.read(empty_like=added).unionByName(added).groupBy(*self.groups).agg(*sums)
-            self.totals.replace(totals, bookmarks={_COUNTED: self.counted.version()})
-
-    def is_behind(self) -> bool:
-        """Whether ``counted`` has commits that the totals don't reflect."""
-        return self.totals.bookmark(_COUNTED) < self.counted.version()
-
-    def _unmet(self, rows: DataFrame) -> DataFrame:
-        if not self.counted.exists():
-            return rows.distinct()
-        first, last = rows.agg(F.min(self.time_column), F.max(self.time_column)).first()
-        if first is None:
-            return rows
-        nearby = self.counted.read().where(F.col(self.time_column).between(time_literal(first), time_literal(last)))
-        met = narrowed_for(rows, nearby, self.identity).select(*self.identity, F.lit(True).alias("_is_met"))
-        # An anti join would be pushed below the deduplication and shuffle every copy of a row to one task.
-        marked = rows.dropDuplicates(list(self.identity)).join(met, list(self.identity), "left")
-        return marked.where("_is_met IS NULL").select(*rows.columns)
 
+def start_log_error_counts(lake: Lakehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the counts of log entries, warnings and errors per logger and hour current."""
+    add = _adding_to(lake.hourly_log_counts, ["logger", "hour_start"], text_logs.hourly_counts)
+    return start_stream(lake, "log_error_counts", _first_met(text_logs.entries(lines).drop("message")), add, every)
 
-def feed_counter(lake: Lakehouse) -> DistinctCounter:
-    return DistinctCounter(
-        counted=lake.counted_readings,
-        totals=lake.daily_feed_counts,
-        identity=ARRIVAL_ORDER,
-        time_column="ingestion_time",
-        groups=["export_date"],
-        count=bronze_quality.daily_feed_counts,
-    )
 
+def _first_met(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first has it. The state store remembers the rows met.
 
-def log_counter(lake: Lakehouse) -> DistinctCounter:
-    return DistinctCounter(
-        counted=lake.counted_log_entries,
-        totals=lake.hourly_log_counts,
-        identity=text_logs.LINE_KEY,
-        time_column="logged_at",
-        groups=["logger", "hour_start"],
-        count=text_logs.hourly_counts,
+    Unlike ``dropDuplicates`` on a stream, an aggregation merges the copies of a row before it shuffles them.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
 
 
-def start_daily_feed_counts(lake: Lakehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the counts of readings per export day current. A late reading counts on its own day."""
-    return start_stream(lake, "daily_feed_counts", snapshots.select(*ARRIVAL_ORDER, "stock"), feed_counter(lake), every)
-
-
-def start_log_error_counts(lake: Lakehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the counts of log entries, warnings and errors per logger and hour current."""
-    return start_stream(lake, "log_error_counts", text_logs.entries(lines).drop("message"), log_counter(lake), every)
+def _adding_to(
+    totals: SnapshotTable, groups: Sequence[str], count: Callable[[DataFrame], DataFrame]
+) -> Callable[[Batch], None]:
+    def add(batch: Batch) -> None:
+        if not batch.is_new_to(totals):
+            # The state store takes a batch only when it is computed.
+            batch.rows.write.save(format="noop", mode="overwrite")
+            return
+        added = count(batch.rows)
+        sums = [F.sum(name).alias(name) for name in added.columns if name not in groups]
+        summed = added.unionByName(totals.read()).groupBy(*groups).agg(*sums) if totals.exists() else added
+        totals.replace(summed, bookmarks=batch.bookmarks)
+
+    return add

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockstrata.functions.stock_rules import stock_status
-from stockstrata.jobs.inventory import commit_merge
 from stockstrata.jobs.summaries import catch_up_category_totals, update_category_totals
 from stockstrata.operators.merge import upsert_latest
 from stockstrata.plans import category_totals
@@ -26,7 +25,7 @@ def start_inventory_upsert(lake: Lakehouse, snapshots: DataFrame, every: str | N
         version, inventory = lake.inventory.version(), lake.inventory.read(empty_like=batch.rows)
         merged = upsert_latest(inventory, batch.rows, "product_id", ARRIVAL_ORDER, lake.inventory.is_keyed())
         outcome = merged.drop("previous").withColumn("stock_status", stock_status())
-        commit_merge(lake.inventory, outcome, version, batch.bookmarks, unique_key="product_id")
+        lake.inventory.merge(outcome, version, batch.bookmarks)
 
     rows = with_defaults(keyed(snapshots).select(*INVENTORY_COLUMNS, "entry_no"))
     return start_stream(lake, "inventory_upsert", rows, apply, every)

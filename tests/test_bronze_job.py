@@ -46,7 +46,7 @@ def test_a_run_without_new_files_writes_nothing(spark, lake):
     writes = [("a", 1, export({"id": 1})), ("broken", 1, "{")]
     run_bronze(lake, landed(spark, *writes))
     before = table_files(lake, "bronze")
-    spark.sql(f"DROP TABLE {lake.snapshots.name}")
+    spark.sql(f"DROP VIEW {lake.snapshots.name}")
 
     assert run_bronze(lake, landed(spark, *writes, ("a", 9000, export({"id": 2})))) == BronzeRun()
     assert table_files(lake, "bronze") == before

@@ -46,8 +46,8 @@ def test_two_runs_and_the_care_of_their_tables(spark, lake, command, landing, tm
     assert [row["category"] for row in csv.DictReader(report.read_text().splitlines())] == ["drinks", "cups"]
 
     assert command("tidy") == {"rewritten": []}
-    tidied = [table.name for table in (lake.loaded_files, lake.merged_files, lake.silver_runs)]
-    assert command("tidy", "--least-commits", 2) == {"rewritten": tidied}
+    tidied = lake.loaded_files, lake.merged_files, lake.silver_runs, lake.products, lake.inventory
+    assert command("tidy", "--least-commits", 2) == {"rewritten": [table.name for table in tidied]}
     assert command("bronze", "--landing", landing)["files"] == command("silver")["new_files"] == 0
     assert values(lake.silver_runs.read(), "run_no") == [1, 2, 3]
 

@@ -28,7 +28,7 @@ def shuffles_by_product(rows) -> int:
     return plan_of(rows).count("Exchange hashpartitioning(product_id")
 
 
-def test_large_silver_tables_are_merged_into_and_joined_without_a_shuffle(spark, lake, as_at_scale):
+def test_silver_tables_are_merged_into_and_joined_without_a_shuffle(spark, lake, as_at_scale):
     load(lake, 1, range(200))
     load(lake, 2, range(100, 300))
     inventory, products = lake.inventory.read(), lake.products.read()
@@ -40,29 +40,54 @@ def test_large_silver_tables_are_merged_into_and_joined_without_a_shuffle(spark,
 
     assert load(lake, 3, range(250, 350)).updated == 50 and run_gold(lake) == 350
     assert values(lake.category_stock_summary.read()) == [("Uncategorized", 350, 100 + 2 * 150 + 3 * 100, 1.0)]
-    assert len(lake.inventory.read().inputFiles()) == len(lake.products.read().inputFiles()) == 8
+    assert len(lake.inventory.read().inputFiles()) == len(lake.products.read().inputFiles()) == 3 * 8
     assert inventory.count() == 300
     assert not any("draft" in table.name for table in spark.catalog.listTables(f"{lake.schema_prefix}silver"))
 
 
+@pytest.mark.parametrize("products", [200, 2000])
+def test_a_run_writes_only_the_products_that_it_changes(lake, products):
+    load(lake, 1, range(products))
+    assert load(lake, 2, range(-5, 15)).products == products + 5
+    for table in (lake.inventory, lake.products):
+        assert table.last_commit().row_count == table.read_after(1).count() == 20
+        before = values(table.read())
+        table.fold()
+        assert values(table.read_by_name()) == values(table.read_after(0)) == before
+
+
 @pytest.mark.parametrize("partitions", [3, 11])
-def test_a_new_session_with_other_partitions_leaves_one_file_per_bucket(spark, lake, as_at_scale, settings, partitions):
+def test_the_number_of_buckets_is_the_tables_own_until_another_is_declared(spark, lake, settings, partitions):
     load(lake, 1, range(200))
-    load(lake, 2, range(100))
-    settings({"spark.sql.shuffle.partitions": partitions})
+    settings({"spark.sql.shuffle.partitions": partitions, BROADCAST_LIMIT: -1})
     later = Lakehouse(spark, lake.root, f"later_{lake.schema_prefix}")
-    load(later, 3, range(50))
-    assert len(later.inventory.read().inputFiles()) == partitions
-    assert values(later.inventory.read().groupBy("stock").count()) == [(1, 100), (2, 50), (3, 50)]
+    load(later, 2, range(50))
+    incoming = silver.latest_inventory(snapshots(spark, snapshot(1, 5, on=3)))
+    assert "SelectedBucketsCount: 8" in plan_of(upserted_inventory(later.inventory.read(), incoming, is_keyed=True))
+    assert later.inventory.fold().buckets.number == 8
+
+    declared = Lakehouse(spark, lake.root, later.schema_prefix, buckets=5).inventory
+    declared.fold()
+    assert len(declared.read().inputFiles()) == 5
+    assert values(declared.read().groupBy("stock").count()) == [(1, 150), (2, 50)]
 
 
-def test_small_tables_and_those_with_repeated_products_have_no_buckets(spark, lake, settings):
-    for on in (1, 2):
-        load(lake, on, range(20))
-    assert lake.inventory.last_commit().buckets is None
-    settings({BROADCAST_LIMIT: -1})
+def test_even_a_first_small_load_has_buckets_but_repeated_products_have_none(spark, lake):
+    load(lake, 1, range(2))
+    assert lake.inventory.is_keyed() and lake.products.is_keyed()
     merge_inventory_newer(lake.inventory, silver.inventory_per_file(snapshots(spark, snapshot(1, 5, on=1))))
-    assert lake.inventory.last_commit().buckets is None
+    assert not lake.inventory.is_keyed() and values(lake.inventory.read_by_name(), "product_id") == [0, 1, 1]
+
+
+def test_an_append_lists_no_earlier_data_file(spark, lake):
+    discovered = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    for _ in range(5):
+        lake.snapshots.append(spark.range(8))
+    before = discovered.getCount()
+    commit = lake.snapshots.append(spark.range(1, numPartitions=1))
+    assert lake.snapshots.read_after(commit.version - 1).count() == 1
+    assert discovered.getCount() - before == 1
+    assert spark.table(lake.snapshots.name).count() == 41
 
 
 def test_jobs_that_were_up_to_date_do_not_open_compacted_files(spark, lake):

@@ -49,7 +49,7 @@ def test_a_compaction_does_not_drop_a_load_that_came_after_it_began(spark, lake,
 def test_a_merge_does_not_undo_another(spark, lake, rival, merge):
     first, second, third = (silver.latest_inventory(snapshots(spark, snapshot(key, 5, on=1))) for key in (1, 2, 3))
     merge(lake.inventory, first)
-    with overtaken(lake.inventory, "replace", lambda: merge(rival.inventory, second)):
+    with overtaken(lake.inventory, "merge", lambda: merge(rival.inventory, second)):
         merge(lake.inventory, third)
     merge(lake.inventory, third)
     assert values(lake.inventory.read(), "product_id") == [1, 2, 3]

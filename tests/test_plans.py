@@ -47,6 +47,8 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward_dir):
     ]
 
 
-def test_earlier_commits_are_pruned_as_partitions(spark, lake):
-    lake.snapshots.append(snapshots(spark, snapshot(1, 5, on=1)))
-    assert re.search(r"PartitionFilters: \[[^]]*commit_no#\w+ > 1", plan_of(lake.snapshots.read_after(1)))
+def test_earlier_commits_are_not_listed(spark, lake):
+    for on in (1, 2, 3):
+        lake.snapshots.append(snapshots(spark, snapshot(1, 5, on=on)))
+    listed = [{file.split("=")[-1][:10] for file in lake.snapshots.read_after(after).inputFiles()} for after in (2, 3)]
+    assert listed == [{"0000000003"}, set()]

@@ -94,6 +94,25 @@ def test_superseded_files_stay_merged_after_a_compaction(spark, lake):
     assert stocks(lake.inventory) == [(1, 2)]
 
 
+@pytest.mark.parametrize("merge_rule", ["latest", "newer"])
+def test_compacting_while_silver_is_behind_merges_no_row_again(spark, lake, merge_rule):
+    first, second = snapshot(1, 5, on=1), snapshot(2, 6, on=2)
+    lake.snapshots.append(snapshots(spark, first))
+    run_silver(lake, merge_rule=merge_rule, reload_rewritten=True)
+    lake.snapshots.append(snapshots(spark, second))
+    for _ in range(2):
+        compact_bronze(lake)
+    assert run_silver(lake, merge_rule=merge_rule, reload_rewritten=True) == SilverRun(1, 1, 0, 2, 11, 2, 0)
+    assert values(spark.table(lake.snapshots.name), "product_id", "commit_no") == [(1, 1), (2, 2)]
+
+
+def test_total_stock_is_zero_only_for_an_empty_inventory_and_unknown_if_it_overflows(spark, lake):
+    for rows in ([snapshot(None, 1, on=1)], [snapshot(product, 2**62, on=2) for product in (1, 2, 3)]):
+        lake.snapshots.append(snapshots(spark, *rows))
+        run_silver(lake)
+    assert values(lake.silver_runs.read(), "run_no", "total_stock") == [(1, 0), (2, None)]
+
+
 @pytest.mark.parametrize("merge_rule", ["latest", "newer"])
 def test_an_inventory_that_names_no_files_takes_all(spark, lake, merge_rule):
     bronze, inventory = snapshots(spark, snapshot(1, 6, on=2)), stored(spark, (1, 5, 1)).drop("source_file")

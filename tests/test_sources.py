@@ -13,6 +13,7 @@ from stockstrata.sources.exports import export_sorted
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.landing import LandingFolder, store_files
 from stockstrata.sources.logs import read_log_files
+from stockstrata.sources.storage import Storage
 from stockstrata.sources.tables import SnapshotTable
 from stockstrata.sources.workspace import materialize, shared_folder, temporary_steps
 from tests.awkward_data import PATHS
@@ -20,7 +21,7 @@ from tests.rows import day, frame, landed, put, values
 
 
 def test_a_table_is_replaced_from_itself_and_earlier_readers_keep_their_rows(spark, lake):
-    table = lake.inventory
+    table = lake.low_stock
     table.replace(spark.range(3))
     earlier = table.read()
     commit = table.replace(table.read_by_name().where("id > 0").selectExpr("id", "id * 2 AS doubled"))
@@ -49,12 +50,12 @@ def test_a_failed_write_changes_nothing(spark, lake):
 def test_of_two_overlapping_writers_the_later_fails(spark, lake):
     class Overtaken(SnapshotTable):
         def publish(self, draft, destination):
-            lake.inventory.replace(spark.range(1))
+            lake.low_stock.replace(spark.range(1))
             super().publish(draft, destination)
 
     with pytest.raises(FileExistsError):
-        Overtaken(spark, lake.inventory.folder).replace(spark.range(5))
-    assert values(lake.inventory.read(), "id") == [0]
+        Overtaken(spark, lake.low_stock.folder).replace(spark.range(5))
+    assert values(lake.low_stock.read(), "id") == [0]
 
 
 def test_an_append_widens_the_table_without_touching_earlier_files(spark, lake):
@@ -88,10 +89,51 @@ def test_registering_never_drops_a_managed_table(spark, lake):
     lake.create_schemas()
     spark.range(2).write.saveAsTable(lake.products.name)
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.register_folder(spark, lake.products.name, lake.products.folder, spark.range(1).schema)
+        catalog.register_folder(spark, lake.products.name, lake.products.folder, catalog.Layout(spark.range(1).schema))
     assert spark.table(lake.products.name).count() == 2
 
 
+def test_a_name_shows_all_rows_after_every_statement_of_a_change_of_layout(spark, lake, monkeypatch):
+    table, run_sql, seen = lake.snapshots, spark.sql, []
+    table.append(spark.range(3))
+
+    def run_and_look(statement):
+        result = run_sql(statement)
+        seen.append(spark.table(table.name).count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    table.append(spark.range(2).selectExpr("id", "'new' AS note"))
+    for _ in range(2):
+        table.rewrite(table.read().withColumn("part", F.expr("id % 2")), partition_by=["part"])
+    assert seen == sorted(seen) and set(seen) == {3, 5}
+    assert len(spark.catalog.listTables(f"{lake.schema_prefix}bronze", "snapshots*")) == 3
+
+
+def test_a_report_stays_at_its_path_through_failed_writes(spark, lake, monkeypatch):
+    report, rename = lake.stock_alerts, Storage.rename
+
+    def by_path():
+        return values(spark.sql(f"SELECT * FROM parquet.`{lake.root}/gold/stock_alerts`"))
+
+    def refuse_new_rows(storage, path, new_path):
+        if path.endswith("/rows"):
+            raise OSError("refused")
+        rename(storage, path, new_path)
+
+    for rows in (spark.range(3), spark.range(7, 8)):
+        report.replace(rows)
+        assert by_path() == values(spark.table(report.name)) == values(rows)
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        report.replace(spark.range(1).selectExpr("IF(id = 0, raise_error('lost'), id) AS id"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="refused"):
+        patch.setattr(Storage, "rename", refuse_new_rows)
+        report.replace(spark.range(1).selectExpr("id", "'wider' AS note"))
+    assert by_path() == [(7,)]
+    report.register()
+    assert by_path() == values(spark.table(report.name)) == [(0, "wider")]
+
+
 def test_tables_outlive_their_catalog(spark, lake):
     lake.snapshots.append(spark.range(2))
     spark.sql(f"DROP SCHEMA {lake.schema_prefix}bronze CASCADE")

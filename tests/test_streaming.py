@@ -78,7 +78,7 @@ def test_a_stream_can_keep_running(spark, lake):
 
 
 @pytest.mark.parametrize(
-    ("table", "after_commit"), [("change_outbox", False), ("open_alerts", False), ("open_alerts", True)]
+    ("table", "after_commit"), [("change_outbox", False), ("alert_levels", False), ("alert_levels", True)]
 )
 def test_only_changes_of_level_reach_the_outbox(lake, table, after_commit):
     feed(lake, start_alert_changes, snapshot(1, 50, on=1), snapshot(1, 8, on=2), snapshot(2, 0, on=2))
@@ -108,29 +108,24 @@ def test_the_category_report_withdraws_earlier_values(lake, table, after_commit)
     assert report == [("cups", 3, 600, 1.0, 0, 3), ("tea", 1, 5, 0.1, 1, 0)]
 
 
-@pytest.mark.parametrize(
-    ("table", "after_commit"), [("counted_readings", False), ("daily_feed_counts", False), ("daily_feed_counts", True)]
-)
-def test_a_reading_counts_once_on_its_export_day(lake, table, after_commit):
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_reading_counts_once_on_its_export_day(lake, after_commit):
     file = "inventory_2025_01_01_00_00_00.json"
     on_time, late = snapshot(1, None, on=1, file=file), snapshot(None, 101, on=12, file=file)
     feed(lake, start_daily_feed_counts, on_time, on_time)
-    with stopped_at(getattr(lake, table), after_commit):
+    with stopped_at(lake.daily_feed_counts, after_commit):
         feed(lake, start_daily_feed_counts, on_time, late)
     feed(lake, start_daily_feed_counts, late)
     assert values(lake.daily_feed_counts.read()) == [(day(0).date(), 2, 1, 1, 1)]
 
 
-def test_merging_small_commits_counts_no_reading_again(lake):
-    first, second, third = (snapshot(product, 50, on=1) for product in (1, 2, 3))
-    feed(lake, start_daily_feed_counts, first)
-    with stopped_at(lake.daily_feed_counts):
-        feed(lake, start_daily_feed_counts, second)
-    assert merge_small_commits(lake, least_commits=2) == []
-    feed(lake, start_daily_feed_counts)
-    assert merge_small_commits(lake, least_commits=2) == [lake.counted_readings.name]
-    feed(lake, start_daily_feed_counts, first, third)
-    assert values(lake.daily_feed_counts.read(), "readings") == [3]
+def test_folding_the_product_state_loses_no_change_that_the_report_lacks(lake):
+    feed(lake, start_category_report, snapshot(1, 5, on=1, category="tea"), snapshot(2, 20, on=1, category="tea"))
+    with stopped_at(lake.category_totals):
+        feed(lake, start_category_report, snapshot(1, 50, on=2, category="cups"))
+    assert merge_small_commits(lake, least_commits=2) == [lake.product_state.name]
+    feed(lake, start_category_report, snapshot(2, 30, on=3, category="tea"))
+    assert values(lake.category_totals.read(), *REPORT_COLUMNS[:3]) == [("cups", 1, 50), ("tea", 1, 30)]
 
 
 def test_a_log_line_counts_once_in_its_hour(spark, lake, tmp_path):
