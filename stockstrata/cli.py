@@ -49,14 +49,12 @@ class Commands:
 
     def run(self) -> dict:
         """check that data landed, run Bronze, Silver and Gold, and write alert messages"""
-        options = LoadOptions(self.options.reload_rewritten, self.options.backdate, self.options.merge_rule)
-        run = run_all(self.lake, self.landing, options)
+        run = run_all(self.lake, self.landing, LoadOptions(merge_rule=self.options.merge_rule, **self._loading()))
         return {**asdict(run), "send_alert": run.send_alert}
 
     def bronze(self) -> dict:
         """append the landed files that weren't loaded before"""
-        choices = {"reload_rewritten": self.options.reload_rewritten, "backdate": self.options.backdate}
-        return asdict(run_bronze(self.lake, self.landing.read(), **choices))
+        return asdict(run_bronze(self.lake, self.landing.read(), **self._loading()))
 
     def silver(self) -> dict:
         """refresh products, inventory, low stock and overstock"""
@@ -170,6 +168,10 @@ class Commands:
         """run a named query on a dataset folder"""
         return all_queries()[self.options.name](self.spark, self.options.data)
 
+    def _loading(self) -> dict:
+        choices = {"reload_rewritten": self.options.reload_rewritten, "backdate": self.options.backdate}
+        return choices | {"typed_fields": dict(self.options.field)}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockstrata", description="Stock analytics for retail feeds.")
@@ -177,19 +179,18 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="list the named queries")
 
-    lake, landing, reloading, backdating, merging, pacing, saving, modelling = (
+    lake, landing, reloading, loading, merging, pacing, saving, modelling = (
         argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     lake.add_argument("--lake", required=True, help="root folder of the tables")
     lake.add_argument("--buckets", type=int, help="of the tables that are merged into, when they are made or tidied")
     lake.add_argument("--schema-prefix", default="", help="put before the schema names")
-    lake.add_argument(
-        "--table", action="append", default=[], type=_renaming, help="as in silver.inventory=retail.stock"
-    )
+    lake.add_argument("--table", action="append", default=[], type=_pair, help="as in silver.inventory=retail.stock")
     landing.add_argument("--landing", required=True, help="folder in which the stores' files land")
     landing.add_argument("--within", metavar="GLOB", help="list only this part of the landing folder")
     reloading.add_argument("--reload-rewritten", action="store_true", help="load a path again if rewritten")
-    backdating.add_argument("--backdate", action="store_true", help="time rows by their file, not by the run")
+    loading.add_argument("--backdate", action="store_true", help="time rows by their file, not by the run")
+    loading.add_argument("--field", action="append", default=[], type=_pair, help="a type, as in tags=array<string>")
     merging.add_argument("--merge-rule", choices=MERGE_RULES, default="latest")
     pacing.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     saving.add_argument("--output", help="write the whole result to this new folder, as Parquet")
@@ -201,8 +202,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method)
         return command
 
-    add(Commands.run, lake, landing, reloading, backdating, merging)
-    add(Commands.bronze, lake, landing, reloading, backdating)
+    add(Commands.run, lake, landing, reloading, loading, merging)
+    add(Commands.bronze, lake, landing, reloading, loading)
     add(Commands.silver, lake, reloading, merging)
     for method in (Commands.gold, Commands.verify, Commands.merges, Commands.compact, Commands.repair):
         add(method, lake)
@@ -262,8 +263,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _renaming(text: str) -> tuple[str, str]:
-    table, _, name = text.partition("=")
-    if not name:
-        raise argparse.ArgumentTypeError("expected <layer>.<table>=<catalog name>")
-    return table, name
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError("expected <name>=<value>")
+    return name, value

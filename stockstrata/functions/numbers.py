@@ -23,20 +23,28 @@ def is_positive(number: str) -> Column:
 
 def to_double(text: str) -> Column:
     """Decimal text, with optional outer spaces, sign, point and exponent, as a finite double."""
+    return F.expr(double_sql(text))
+
+
+def double_sql(text: str) -> str:
+    """``to_double`` as SQL, for use inside a lambda."""
     value = f"try_cast({text} AS double)"
-    return F.expr(f"IF({text} RLIKE {_DECIMAL} AND abs({value}) < double('Infinity'), {value}, NULL)")
+    return f"IF({text} RLIKE {_DECIMAL} AND abs({value}) < double('Infinity'), {value}, NULL)"
 
 
 def to_bigint(text: str) -> Column:
     """Decimal text as a bigint, truncated toward zero and exact over the whole 64-bit range."""
+    return F.expr(bigint_sql(text))
+
+
+def bigint_sql(text: str) -> str:
+    """``to_bigint`` as SQL, for use inside a lambda."""
     digits, whole_digits = _significant_digits(text)
     sign = f"IF(startswith(ltrim({text}), '-'), '-', '')"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE {_WITHOUT_EXPONENT}
-                 THEN try_cast(substring_index({text}, '.', 1) AS bigint)
-                 WHEN {text} RLIKE {_DECIMAL}
-                 THEN try_cast({sign} || '0' || rpad({digits}, {whole_digits}, '0') AS bigint) END"""
-    )
+    return f"""CASE WHEN {text} RLIKE {_WITHOUT_EXPONENT}
+                    THEN try_cast(substring_index({text}, '.', 1) AS bigint)
+                    WHEN {text} RLIKE {_DECIMAL}
+                    THEN try_cast({sign} || '0' || rpad({digits}, {whole_digits}, '0') AS bigint) END"""
 
 
 def has_fraction(text: str) -> Column:

@@ -5,16 +5,18 @@ loaded files only saves reading Bronze: whatever it has missed is looked up in t
 """
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockstrata.functions.times import time_literal, utc_now
 from stockstrata.jobs.job_log import JobLog, job_log
 from stockstrata.operators.latest import sorted_without_copies
-from stockstrata.plans import deliveries, feed
+from stockstrata.plans import carried_fields, deliveries, feed
 from stockstrata.plans.feed import WRITE_KEY
 from stockstrata.plans.readings import ARRIVAL_ORDER
 from stockstrata.sources.lakehouse import Lakehouse
@@ -25,9 +27,6 @@ from stockstrata.sources.workspace import materialize, materialize_and_measure,
 # The bookmark under which tables note the last Bronze commit that they reflect.
 BRONZE = "bronze"
 
-# Undeclared fields beyond this many don't get columns, but are kept in the map ``other_fields``.
-MOST_CARRIED_FIELDS = 500
-
 _OWN_COLUMNS = (*ARRIVAL_ORDER, "modified_time", "load_reason", "ingest_date", "other_fields", COMMIT_COLUMN)
 
 
@@ -43,7 +42,12 @@ class BronzeRun:
 
 
 def run_bronze(
-    lake: Lakehouse, files: DataFrame, *, reload_rewritten: bool = False, backdate: bool = False
+    lake: Lakehouse,
+    files: DataFrame,
+    *,
+    reload_rewritten: bool = False,
+    backdate: bool = False,
+    typed_fields: Mapping[str, str] | None = None,
 ) -> BronzeRun:
     """Load the new ones among ``files``, rows of ``(source_file, modified_time, body)``.
 
@@ -52,6 +56,9 @@ def run_bronze(
 
     The new rows share the run's time as ``ingestion_time``. With ``backdate`` they take their file's
     modification time instead, which keeps a backlog in order.
+
+    Any further product field becomes a column. ``typed_fields`` gives SQL types to some, as in
+    ``{"tags": "array<string>"}``; later runs keep them. See ``plans.carried_fields``.
     """
     with job_log(lake, "Bronze") as log, temporary_steps(lake.spark):
         with log.step("read_loaded_files"):
@@ -67,11 +74,11 @@ def run_bronze(
             ingestion_time = F.col("modified_time") if backdate else time_literal(load_time)
             with log.step("parse_files"):
                 parsed, run = _parse(deliveries.with_bodies(due, recent))
-            _store(lake, log, parsed.withColumn("ingestion_time", ingestion_time), run, unlisted, read_at)
+            _store(lake, log, parsed.withColumn("ingestion_time", ingestion_time), run, unlisted, read_at, typed_fields)
         else:
             run = BronzeRun()
-            with log.step("register_table"):
-                lake.snapshots.register()
+        with log.step("register_table"):
+            lake.snapshots.register()
 
         log.write(
             f"{run.files} new files gave {run.rows} rows; {run.broken_files} files were broken, "
@@ -93,28 +100,16 @@ def compact_bronze(lake: Lakehouse) -> Commit:
     return lake.snapshots.rewrite(unique, partition_by=["ingest_date"], read_at=version)
 
 
-def undeclared_columns(lake: Lakehouse, entries: DataFrame) -> list[Column]:
-    """A column for each field in the map ``undeclared``: the one that Bronze has for it, or a new one.
+def carried_columns(
+    lake: Lakehouse, fields: Iterable[str], typed_fields: Mapping[str, str] | None = None
+) -> list[Column]:
+    """The map ``other_fields``, and for each of its ``fields`` the column that Bronze has for it or a new one.
 
-    Columns that these entries don't fill aren't written, so a wide table doesn't slow the loads down.
+    Columns that a load doesn't fill aren't written, so a wide table doesn't slow the loads down.
     """
     last = lake.snapshots.last_commit()
-    known = feed.carried_fields(last.schema) if last else {}
-    commonest = (
-        entries.selectExpr("explode(map_keys(undeclared)) AS field")
-        .groupBy("field")
-        .count()
-        .orderBy(F.col("field").isin(list(known)).desc(), F.desc("count"), "field")
-        .take(MOST_CARRIED_FIELDS + 1)
-    )
-    new, room = [row.field for row in commonest if row.field not in known], max(MOST_CARRIED_FIELDS - len(known), 0)
-    taken = [*feed.PRODUCT_COLUMNS, *_OWN_COLUMNS, *(last.schema.names if last else [])]
-    columns = {row.field: known[row.field] for row in commonest if row.field in known}
-    columns |= feed.name_columns(new[:room], taken)
-    carried = feed.carried_columns("undeclared", columns)
-    if len(new) > room:
-        carried.append(F.map_filter("undeclared", lambda name, _: ~name.isin(list(columns))).alias("other_fields"))
-    return carried
+    stored, reserved = last.schema if last else StructType(), [*feed.PRODUCT_COLUMNS, *_OWN_COLUMNS]
+    return [F.col("other_fields"), *carried_fields.columns_for(fields, typed_fields or {}, stored, reserved)]
 
 
 def _due_writes(lake: Lakehouse, files: DataFrame, loaded: DataFrame, reload_rewritten: bool) -> tuple[DataFrame, dict]:
@@ -126,12 +121,10 @@ def _due_writes(lake: Lakehouse, files: DataFrame, loaded: DataFrame, reload_rew
 
 
 def _parse(files: DataFrame) -> tuple[DataFrame, BronzeRun]:
-    """One typed row per entry, and one without ``entry_no`` for each file that has none. Each file is parsed once."""
-    documents = feed.parse_documents(files, feed.with_labels_quoted())
-    documents = documents.withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
+    """One typed row per entry, and one without ``entry_no`` for each file that has none."""
     parsed, counts = materialize_and_measure(
-        feed.conform(feed.flatten_entries(documents, keep_files_without_entries=True))
-        .withColumns({"rejected": feed.rejected_fields(), "undeclared": feed.undeclared_fields()})
+        feed.product_rows(files)
+        .withColumns({"rejected": feed.rejected_fields(), "other_fields": feed.other_fields()})
         .drop("entry", "sent"),
         files=F.expr("count_if(coalesce(entry_no, 0) = 0)"),
         broken_files=F.expr("count_if(verdict IN ('malformed', 'no_products'))"),
@@ -142,7 +135,15 @@ def _parse(files: DataFrame) -> tuple[DataFrame, BronzeRun]:
     return parsed.withColumn("entry_no", F.expr("bigint(entry_no)")), BronzeRun(**counts)
 
 
-def _store(lake: Lakehouse, log: JobLog, parsed: DataFrame, run: BronzeRun, unlisted: DataFrame, read_at: int) -> None:
+def _store(
+    lake: Lakehouse,
+    log: JobLog,
+    parsed: DataFrame,
+    run: BronzeRun,
+    unlisted: DataFrame,
+    read_at: int,
+    typed_fields: Mapping[str, str] | None,
+) -> None:
     """Commit the quarantines, then the rows, then the list of loaded files."""
     entries = parsed.where("entry_no IS NOT NULL")
 
@@ -156,11 +157,15 @@ def _store(lake: Lakehouse, log: JobLog, parsed: DataFrame, run: BronzeRun, unli
             lost = entries.selectExpr(*WRITE_KEY, "entry_no", "inline(rejected)")
             lake.rejected_values.append_missing(lost, [*WRITE_KEY, "entry_no", "field_name"])
 
+    def find_new_fields() -> list[Column]:
+        sent = entries.selectExpr("explode(map_keys(other_fields)) AS field").distinct().collect()
+        return carried_columns(lake, sorted(row.field for row in sent), typed_fields)
+
     # The quarantine comes first: once the rows are in Bronze, their files are never looked at again.
     _, _, extra_columns = log.steps_together(
         quarantine_files=quarantine_files,
         quarantine_values=quarantine_values,
-        find_new_fields=lambda: undeclared_columns(lake, entries),
+        find_new_fields=find_new_fields,
     )
     if not run.rows and lake.snapshots.exists():
         return

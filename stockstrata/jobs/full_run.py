@@ -1,5 +1,6 @@
 """The scheduled entry points. A failed layer stops the later ones, and every run ends in the run log."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ class LoadOptions:
     reload_rewritten: bool = False
     backdate: bool = False
     merge_rule: str = "latest"
+    typed_fields: Mapping[str, str] | None = None
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,7 @@ def run_all(
     """
     with logged_run(lake, job_name) as record:
         files = landing.read() if landing.exists() else None
-        # Files of zero bytes give no rows, but they have landed.
-        if files is None or (files.isEmpty() and not files.inputFiles()):
+        if files is None or files.isEmpty():
             raise NoDataFoundError()
         lake.create_schemas()
         bronze, silver = _load(lake, files, options, record)
@@ -65,7 +66,8 @@ def run_load(
 
 def _load(lake: Lakehouse, files: DataFrame, options: LoadOptions, record: RunRecord) -> tuple[BronzeRun, SilverRun]:
     """The run log gets the product entries read and the inventory rows changed."""
-    bronze = run_bronze(lake, files, reload_rewritten=options.reload_rewritten, backdate=options.backdate)
+    choices = {"backdate": options.backdate, "typed_fields": options.typed_fields}
+    bronze = run_bronze(lake, files, reload_rewritten=options.reload_rewritten, **choices)
     record.rows_read = bronze.rows
     silver = run_silver(
         lake, run_time=record.start_time, merge_rule=options.merge_rule, reload_rewritten=options.reload_rewritten

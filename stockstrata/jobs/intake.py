@@ -36,7 +36,7 @@ def archive_files(lake: Lakehouse, files: DataFrame, archive_folder: str) -> int
     archived = lake.archived_files.read() if lake.archived_files.exists() else None
     with temporary_steps(lake.spark):
         names = materialize(deliveries.name_for_archive(files, archived))
-        stored = store_files(deliveries.with_bodies(names, files), archive_folder, "archive_path")
+        stored = store_files(deliveries.with_bodies(names, files), archive_folder, "archive_path", verbatim=True)
         if stored or archived is None:
             lake.archived_files.append(names)
         return stored

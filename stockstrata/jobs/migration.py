@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from stockstrata.functions.times import instant_as_utc
-from stockstrata.jobs.bronze import undeclared_columns
+from stockstrata.jobs.bronze import carried_columns
 from stockstrata.plans import feed, silver
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, with_defaults
 from stockstrata.sources.lakehouse import Lakehouse
@@ -27,16 +27,16 @@ def import_bronze(lake: Lakehouse, rows: DataFrame, landed_in: str | None = None
     if "entry_no" not in rows.columns:
         rows = rows.withColumn("entry_no", F.monotonically_increasing_id())
     known = {*ARRIVAL_ORDER, *feed.PRODUCT_COLUMNS, *(field for field, _, _ in feed.FIELDS)}
-    others = F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name not in known])
+    fields = [name for name in rows.columns if name not in known]
+    others = F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in fields])
     entries = rows.select(
         *_product_columns(rows),
         "ingestion_time",
         "source_file",
         F.col("entry_no").cast("bigint"),
-        F.to_variant_object(others).cast("map<string, variant>").alias("undeclared"),
+        F.to_variant_object(others).cast("map<string, variant>").alias("other_fields"),
     )
-    # All rows of a table have the same fields, so the first shows which columns to carry.
-    carried = undeclared_columns(lake, entries.limit(1))
+    carried = carried_columns(lake, fields) if fields else []
     return lake.snapshots.append(entries.select(*feed.PRODUCT_COLUMNS, *ARRIVAL_ORDER, *carried))
 
 

@@ -1,16 +1,11 @@
 """From the text of landed files to typed product rows.
 
-A store's export is one JSON object with a ``products`` array. It is parsed as a variant, so that no value,
-however odd, can spoil its neighbours, and so that fields nobody declared stay available.
+A store's export is one JSON object with a ``products`` array. Each element is parsed as a variant, so that no
+value, however odd, can spoil its neighbours, and so that fields nobody declared stay available.
 """
 
-import re
-from collections.abc import Iterable, Mapping
-from urllib.parse import quote, unquote
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockstrata.functions.numbers import to_bigint, to_double
 from stockstrata.operators.projections import computed_once
@@ -29,6 +24,7 @@ FIELDS = (
     ("minimumOrderQuantity", "minimum_order_quantity", "bigint"),
 )
 NUMERIC_FIELDS = tuple(field for field in FIELDS if field[2] != "string")
+LABEL_FIELDS = tuple(field for field, _, kind in FIELDS if kind == "string")
 PRODUCT_COLUMNS = tuple(column for _, column, _ in FIELDS)
 
 # Every field is first read as text, because the feed sends numbers quoted as well as bare.
@@ -37,7 +33,7 @@ PRODUCT_SCHEMA = f"struct<{', '.join(f'{field}: string' for field, _, _ in FIELD
 # Identifies one write of a file. Rows that are equal in these columns are copies.
 WRITE_KEY = ("source_file", "modified_time")
 
-_CARRIED_COMMENT = "feed field "
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # Looking at the first letter before trying the three names halves the time that this takes.
 _NUMERIC_LABEL = rf'("(?=[tcb])(?:title|category|brand)"\s*+:\s*+)({_JSON_NUMBER})(?=\s*[,}}])'
@@ -55,34 +51,48 @@ def parse_documents(files: DataFrame, text: Column | str = "body") -> DataFrame:
     """
     # A repeated key is valid JSON, and its last value counts; the parser offers this only as a setting.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows a complete value. So the text goes into an array, followed by its
-    # own hash: only after exactly one value does that hash come out as the second and last element.
-    sealed = """try_cast(try_parse_json('[' || _text || ',{"seal":' || xxhash64(_text) || '}]')
-                         AS array<struct<products: array<variant>, seal: bigint>>)"""
-    is_json = "size(_sealed) = 2 AND get(_sealed, 1).seal = xxhash64(_text)"
-    return (
-        computed_once(files.withColumn("_text", F.col(text) if isinstance(text, str) else text), _sealed=sealed)
-        .selectExpr(*files.columns, f"{is_json} AS _is_json", "get(_sealed, 0).products AS _products")
-        .selectExpr(
-            *files.columns,
-            """CASE WHEN _is_json IS NOT TRUE THEN 'malformed'
-                    WHEN _products IS NULL THEN 'no_products'
-                    WHEN size(_products) = 0 THEN 'empty'
-                    ELSE 'ok' END AS verdict""",
-            "IF(_is_json, _products, NULL) AS entries",
-        )
+    # The parser ignores whatever follows a complete value. So the text goes into an object, followed by its own
+    # hash, which comes out only if all before it is valid. As an array it must then have one element.
+    sealed = """'{"text":' || _text || ',"seal":' || xxhash64(_text) || '}'"""
+    is_json = f"""from_json({sealed}, 'seal bigint', {_STRICT_JSON}).seal = xxhash64(_text)
+                  AND json_array_length('[' || _text || ']') = 1"""
+    checked = computed_once(files.withColumn("_text", F.col(text) if isinstance(text, str) else text), _is_json=is_json)
+    return computed_once(checked, entries=f"IF(_is_json, {_products('_text')}, NULL)").selectExpr(
+        *files.columns,
+        """CASE WHEN _is_json IS NOT TRUE THEN 'malformed'
+                WHEN entries IS NULL THEN 'no_products'
+                WHEN size(entries) = 0 THEN 'empty'
+                ELSE 'ok' END AS verdict""",
+        "entries",
     )
 
 
-def with_labels_quoted(body: str = "body") -> Column:
-    """The body with bare numbers in label fields quoted, so that a brand ``7.50`` keeps its spelling."""
-    return F.regexp_replace(body, _NUMERIC_LABEL, '$1"$2"')
+def _products(text: str) -> str:
+    """SQL for a variant of each element. One of the whole text would be subject to the size limit of variants."""
+    return f"from_json({text}, 'products array<variant>', {_STRICT_JSON}).products"
 
 
-def flatten_entries(documents: DataFrame, keep_files_without_entries: bool = False) -> DataFrame:
+def flatten_entries(documents: DataFrame) -> DataFrame:
     """Replace ``entries`` by one row per element, null ones too: ``entry_no``, from 0, and ``entry``."""
-    explode = "posexplode_outer" if keep_files_without_entries else "posexplode"
-    return documents.selectExpr("* EXCEPT (entries)", f"{explode}(entries) AS (entry_no, entry)")
+    return documents.selectExpr("* EXCEPT (entries)", "posexplode(entries) AS (entry_no, entry)")
+
+
+def product_rows(files: DataFrame) -> DataFrame:
+    """The conformed entries of ``files``. A file without any gives one row, with its ``body`` but no ``entry_no``.
+
+    A label that is a bare number, such as the brand ``7.50``, keeps its spelling, which a variant would lose. A file
+    that has one is therefore parsed again with such numbers quoted, for its labels only.
+    """
+    documents = parse_documents(files).withColumn("_quoted", F.regexp_replace("body", _NUMERIC_LABEL, '$1"$2"'))
+    quoted = f"IF(_quoted = body, array(), {_products('_quoted')})"
+    pairs = documents.selectExpr(
+        "* EXCEPT (body, entries, _quoted)",
+        "IF(verdict = 'ok', NULL, body) AS body",
+        f"posexplode_outer(arrays_zip(entries, coalesce({quoted}, array()))) AS (entry_no, _pair)",
+    )
+    rows = conform(pairs.selectExpr("* EXCEPT (_pair)", "_pair.entries AS entry", "_pair.`1` AS _quoted"))
+    labels = {name: F.coalesce(F.try_variant_get("_quoted", f"$.{name}", "string"), name) for name in LABEL_FIELDS}
+    return rows.withColumns(labels).drop("_quoted")
 
 
 def conform(entries: DataFrame) -> DataFrame:
@@ -106,66 +116,7 @@ def rejected_fields() -> Column:
     return F.expr(f"array_except(array({checks}), array(NULL))")
 
 
-def undeclared_fields() -> Column:
+def other_fields() -> Column:
     """For a flattened row, the map from the names of its other fields to their variant values."""
     declared = ", ".join(f"'{field}'" for field, _, _ in FIELDS)
     return F.expr(f"map_filter(try_cast(entry AS map<string, variant>), (name, _) -> name NOT IN ({declared}))")
-
-
-def carried_fields(schema: StructType) -> dict[str, str]:
-    """Which undeclared feed field lives in which column of a table with this schema."""
-    comments = {column.name: column.metadata.get("comment", "") for column in schema}
-    return {
-        unquote(comment.removeprefix(_CARRIED_COMMENT)): column
-        for column, comment in comments.items()
-        if comment.startswith(_CARRIED_COMMENT)
-    }
-
-
-def name_columns(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
-    """A snake-case column name for each field, numbered from 2 where the name is taken."""
-    used = {name.lower() for name in taken}
-    columns = {}
-    for field in sorted(fields, key=lambda field: (_snake_case(field) != field, field)):
-        name, number = _snake_case(field), 1
-        while name in used:
-            number += 1
-            name = f"{_snake_case(field)}_{number}"
-        used.add(name)
-        columns[field] = name
-    return columns
-
-
-def carried_columns(fields: str, columns: Mapping[str, str]) -> list[Column]:
-    """One variant column per entry of ``columns``, taken from the map ``fields``.
-
-    A variant holds plain and nested values alike, so a field may change its type from file to file without
-    loss. Each column names its field in its comment.
-    """
-    values = {field: F.try_element_at(fields, F.lit(field)) for field in columns}
-    return [
-        F.when(~F.is_variant_null(value), value).alias(
-            columns[field], metadata={"comment": _CARRIED_COMMENT + quote(field)}
-        )
-        for field, value in values.items()
-    ]
-
-
-def product_details(schema: StructType) -> list[Column]:
-    """``sku``, ``description``, ``tag_count`` and ``width``; null where a row or all of Bronze lacks them."""
-    carried = carried_fields(schema)
-    sku, description, tags, dimensions = (
-        f"`{carried[field]}`" if field in carried else "CAST(NULL AS variant)"
-        for field in ("sku", "description", "tags", "dimensions")
-    )
-    return [
-        F.expr(f"try_cast({sku} AS string) AS sku"),
-        F.expr(f"try_cast({description} AS string) AS description"),
-        F.expr(f"array_size(try_cast({tags} AS array<variant>)) AS tag_count"),
-        to_double(f"to_json(try_variant_get({dimensions}, '$.width'))").alias("width"),
-    ]
-
-
-def _snake_case(field: str) -> str:
-    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", field)
-    return re.sub(r"\W+", "_", words).strip("_").lower() or "field"

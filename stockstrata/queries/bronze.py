@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.times import time_literal
 from stockstrata.jobs.bronze import compact_bronze, run_bronze
 from stockstrata.jobs.summaries import update_product_sketches
-from stockstrata.plans import bronze_quality, deliveries, feed, sketches
+from stockstrata.plans import bronze_quality, carried_fields, deliveries, sketches
 from stockstrata.queries.common_sql import CALENDAR, ELEMENTS, EXPORT_TIME, LATEST, PARSED
 from stockstrata.queries.scratch import adopt_bronze
 from stockstrata.sources import dataset
@@ -35,7 +35,7 @@ def bronze_schema_evolution(
     run_bronze(lake, files)
     bronze = lake.snapshots.read_by_name()
     batch_no = F.col(COMMIT_COLUMN).cast("int").alias("batch_no")
-    return bronze.select("source_file", "entry_no", batch_no, *feed.product_details(bronze.schema))
+    return bronze.select("source_file", "entry_no", batch_no, *carried_fields.product_details())
 
 
 RELOAD_REWRITTEN_FILES_SQL = f"""

@@ -3,11 +3,12 @@
 import re
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.times import instant_as_utc
-from stockstrata.sources.storage import NEVER_TOO_OLD, Storage, limit_listing_tasks, tasks_per_stage
+from stockstrata.sources.storage import NEVER_TOO_OLD, Storage, limit_listing_tasks, listed_urls, tasks_per_stage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -22,13 +23,19 @@ _ESCAPES = (
     (r"(?<!\.json)\z", "+"),  # no file has the name of a folder
 )
 
+ESCAPED_FOLDER = "~escaped"
+
+# A name that is empty or leads elsewhere, a null character, or a folder that could clash with a file or the above.
+_UNFIT = rf"(^|/)\.{{0,2}}/|\x00|\.json/|^{ESCAPED_FOLDER}/|(?<!\.json)\z"
+_MOST_NAME_BYTES = 255
+
 
 class LandingFolder:
     """A folder tree in which each file is one document, on one line or many.
 
     ``source_file`` is the path below the folder, so it stays the same when the folder moves. As everywhere in
-    Spark, names that begin with ``_`` or ``.`` are hidden, and a file of zero bytes gives no row. Set
-    ``escaped_names`` to read a folder that ``store_files`` has filled.
+    Spark, names that begin with ``_`` or ``.`` are hidden. Set ``escaped_names`` to read a folder that
+    ``store_files`` has filled.
 
     Every read lists the folder. Once that takes too long, name the part in which new files land with the glob
     ``within``, such as ``2025/04/*``; the files keep their ``source_file``.
@@ -48,31 +55,54 @@ class LandingFolder:
     def read(self) -> DataFrame:
         """The files there now. Only those that pass a filter on ``modified_time`` are opened."""
         reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._as_rows(reader.load(self._pattern, recursiveFileLookup=True))
+        files = reader.load(self._pattern, recursiveFileLookup=True)
+        empty = self._empty_files(files)
+        return self._as_rows(files) if empty is None else self._as_rows(files).union(empty)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Each path once, as it was when the stream first saw it."""
+        """Each path once, as it was when the stream first saw it. Spark's file stream skips a file of zero bytes."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._as_rows(reader.load(self._pattern, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD))
 
     def _as_rows(self, files: DataFrame) -> DataFrame:
-        path = F.expr(f"substr(path, {len(self.folder) + 2})")
         # Spark would start a task for every 32 files, however small they are.
         return files.select(
-            (_unescaped(path) if self.escaped_names else path).alias("source_file"),
+            self._source_file(),
             instant_as_utc("_metadata.file_modification_time").alias("modified_time"),
             F.col("content").cast("string").alias("body"),
         ).coalesce(tasks_per_stage(self.spark))
 
+    def _empty_files(self, files: DataFrame) -> DataFrame | None:
+        """Rows for the files of zero bytes, which Spark lists but leaves out of the scan."""
+        scanned = files.selectExpr("_metadata.file_path AS url").coalesce(tasks_per_stage(self.spark))
+        same_spelling = "replace(url, ':///', ':/') AS url"
+        listed, scanned = listed_urls(files).selectExpr(same_spelling), scanned.selectExpr(same_spelling)
+        found = [self._storage.status(row.url) for row in listed.join(scanned, "url", "left_anti").collect()]
+        if not found:
+            return None
+        paths, times = zip(*found)
+        return (
+            self.spark.createDataFrame(pa.table({"path": paths, "millis": times}))
+            .withColumn("modified_time", instant_as_utc("timestamp_millis(millis)"))
+            .select(self._source_file(), "modified_time", F.lit("").alias("body"))
+        )
+
+    def _source_file(self) -> Column:
+        path = F.expr(f"substr(path, {len(self.folder) + 2})")
+        return (_unescaped(path) if self.escaped_names else path).alias("source_file")
+
 
-def store_files(files: DataFrame, folder: str, path_column: str = "source_file") -> int:
+def store_files(files: DataFrame, folder: str, path_column: str = "source_file", verbatim: bool = False) -> int:
     """Write each row's ``body``, unchanged, to its own path below ``folder``; returns the number written.
 
     The tasks write the files, because Spark's writers can't name them. A file appears only when it is
     complete, and a repeated task writes the same content again. A path that could leave the folder, hide the
-    file from Spark or be refused by the file system is escaped.
+    file from Spark or be refused by some file system is escaped, in a way that ``LandingFolder`` can undo.
+
+    With ``verbatim``, a path ending in ``.json`` is used as it is, unless it would leave the folder or no file can
+    have it. Only then is it escaped, below ``ESCAPED_FOLDER``.
     """
     storage = Storage(files.sparkSession, str(folder))
     storage.make_folder(str(folder))
@@ -81,7 +111,6 @@ def store_files(files: DataFrame, folder: str, path_column: str = "source_file")
     def write(batches):
         import uuid
 
-        import pyarrow as pa
         from pyarrow.fs import FileSystem
 
         system, root = FileSystem.from_uri(root_uri)
@@ -99,10 +128,17 @@ def store_files(files: DataFrame, folder: str, path_column: str = "source_file")
                 system.move(partial, path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    contents = files.select(_escaped(F.col(path_column)).alias("path"), F.col("body").cast("binary").alias("body"))
+    path = (_escaped_if_unfit if verbatim else _escaped)(F.col(path_column))
+    contents = files.select(path.alias("path"), F.col("body").cast("binary").alias("body"))
     return contents.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
+def _escaped_if_unfit(path: Column) -> Column:
+    is_too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MOST_NAME_BYTES)
+    escaped = F.concat(F.lit(f"{ESCAPED_FOLDER}/"), _escaped(path))
+    return F.when(path.rlike(_UNFIT) | is_too_long, escaped).otherwise(path)
+
+
 def _escaped(path: Column) -> Column:
     path = F.url_encode(path)
     for pattern, replacement in _ESCAPES:

@@ -1,6 +1,6 @@
 """Folder and small-file operations on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A file stream forgets, and ignores, files that are this much older than the newest one.
 NEVER_TOO_OLD = "36500d"
@@ -22,11 +22,20 @@ def limit_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, tasks_per_stage(spark))
 
 
+def listed_urls(files: DataFrame) -> DataFrame:
+    """``inputFiles`` as a column ``url``, without fetching each into Python."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    urls = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, encoder), spark).toDF("url")
+
+
 class Storage:
     """The Hadoop file system that holds ``location``. Table data never passes through it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._uri = getattr(spark._jvm, "java.net.URI")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(location).getFileSystem(settings)
 
@@ -37,6 +46,11 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def status(self, url: str) -> tuple[str, int]:
+        """The path of the file at ``url``, and its modification time in milliseconds."""
+        found = self._files.getFileStatus(self._path(self._uri(url)))
+        return found.getPath().toString(), found.getModificationTime()
+
     def make_folder(self, path: str) -> None:
         if not self.exists(path):
             self._files.mkdirs(self._path(path))

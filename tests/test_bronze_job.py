@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from stockstrata.jobs import bronze
 from stockstrata.jobs.bronze import BronzeRun, compact_bronze, run_bronze
 from stockstrata.plans import silver
+from stockstrata.plans.carried_fields import product_details
 from stockstrata.sources.landing import LandingFolder
 from tests.rows import day, export, landed, put, snapshot, snapshots, values
 from tests.stops import stopped_at, table_files
@@ -85,11 +85,45 @@ def test_undeclared_fields_keep_their_columns_through_type_changes_and_compactio
     assert found == [("a", "upper", None, "own", None), ("b", "5", "lower", None, "2.5")]
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark, lake, monkeypatch):
-    monkeypatch.setattr(bronze, "MOST_CARRIED_FIELDS", 1)
-    run_bronze(lake, landed(spark, ("a", 1, export({"common": 1, "rare": [2]}, {"common": 3}))))
-    found = values(lake.snapshots.read(), "int(common)", "to_json(other_fields)")
-    assert [(common, json.loads(others)) for common, others in found] == [(1, {"rare": [2]}), (3, {})]
+def test_every_field_gets_a_column_however_many_came_before_it(spark, lake):
+    run_bronze(lake, landed(spark, ("a", 1, export({f"junk{number}": number for number in range(600)}))))
+    run_bronze(lake, landed(spark, ("b", 2, export({"sku": "x", "tags": [1, 2], "dimensions": {"width": 2}}))))
+    rows = spark.table(lake.snapshots.name)
+    assert values(rows, "string(sku)", "int(junk599)", "size(other_fields)") == [(None, 599, 600), ("x", None, 3)]
+    assert values(rows.select(*product_details())) == [(None,) * 4, ("x", None, 2, 2.0)]
+
+
+def test_carried_values_stay_as_they_were_sent(spark, lake):
+    run_bronze(lake, landed(spark, ("a", 1, export({"brand": 7, "supplier": {"category": 7}, "it's ${x}\\": 1}))))
+    ((brand, supplier, odd),) = values(lake.snapshots.read(), "brand", "to_json(supplier)", "int(it_s_x)")
+    assert (brand, json.loads(supplier), odd) == ("7", {"category": 7}, 1)
+
+
+def test_declared_types_convert_part_by_part_and_outlast_the_run(spark, lake):
+    typed = {"tags": "array<string>", "size": "struct<width: double, boxes: array<int>>", "unsent": "date"}
+    first = {"tags": ["a", 7, None], "size": {"width": " 2.5 ", "boxes": [1.9, "x", 2**40]}, "note": [1]}
+    run_bronze(lake, landed(spark, ("a", 1, export(first, {"tags": "a", "size": 3}))), typed_fields=typed)
+    run_bronze(lake, landed(spark, ("b", 2, export({"tags": [], "size": {"width": True}}))))
+    run_bronze(lake, landed(spark, ("c", 3, export({"note": "5"}))), typed_fields={**typed, "note": "int"})
+    assert values(spark.table(lake.snapshots.name), "source_file", "tags", "size", "string(note)", "note_2") == [
+        ("a", None, None, None, None),
+        ("a", ["a", "7", None], (2.5, [1, None, None]), "[1]", None),
+        ("b", [], (None, None), None, None),
+        ("c", None, None, None, 5),
+    ]
+    assert ("unsent", "date") in lake.snapshots.read().dtypes and "size_2" not in lake.snapshots.read().columns
+
+
+def test_a_run_of_only_broken_files_counts_those_without_bytes_and_registers_the_table(spark, lake, tmp_path):
+    lake.snapshots.append(snapshots(spark, snapshot(1, 5, on=1)))
+    spark.sql(f"DROP VIEW {lake.snapshots.name}")
+    for name, text in {"cut.json": "{", "laden ü/100% no+bytes.json": ""}.items():
+        put(tmp_path / "landing", name, text)
+    runs = [run_bronze(lake, LandingFolder(spark, tmp_path / "landing").read()) for _ in range(2)]
+    assert runs == [BronzeRun(files=2, broken_files=2), BronzeRun()]
+    quarantined = values(lake.rejected_files.read(), "source_file", "verdict", "body")
+    assert quarantined == [("cut.json", "malformed", "{"), ("laden ü/100% no+bytes.json", "malformed", "")]
+    assert spark.table(lake.snapshots.name).count() == 1
 
 
 def test_a_load_writes_only_the_carried_columns_that_it_fills(spark, lake):

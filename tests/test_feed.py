@@ -64,7 +64,12 @@ def test_verdicts_and_values_agree_with_a_strict_parser(spark):
     lenient = ['{"products": [1,]}', '{"products": [NaN]}', '{"products": [1]} // note', '{"products": ["a\nb"]}']
     bodies = [EXPORT, *lenient, *{damaged(chance) for _ in range(6000)}]
     files = landed(spark, *[(body, 0, body) for body in bodies])
-    entries = feed.flatten_entries(feed.parse_documents(files, feed.with_labels_quoted()), True)
     columns = "source_file", "verdict", "entry_no", "product_id", "title", "brand", "stock", "price"
     expected = [(body, *row) for body in bodies for row in rows_by_loop(body)]
-    assert_same_rows(feed.conform(entries).select(*columns).collect(), expected)
+    assert_same_rows(feed.product_rows(files).select(*columns).collect(), expected)
+
+
+def test_a_valid_export_beyond_the_size_limit_of_a_variant_is_read(spark):
+    entry = """'{"id": 1, "description": "' || repeat('x', 1000000) || '"},'"""
+    files = spark.range(140, 141).selectExpr(f"""'{{"products": [' || repeat({entry}, id) || '7]}}' AS body""")
+    assert tuple(feed.parse_documents(files).selectExpr("verdict", "size(entries)").first()) == ("ok", 141)

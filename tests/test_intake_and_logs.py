@@ -3,6 +3,7 @@ import json
 from stockstrata.jobs import intake
 from stockstrata.jobs.log_import import import_log_entries, import_run_log
 from stockstrata.jobs.run_log import log_hourly_fetches
+from stockstrata.sources.landing import ESCAPED_FOLDER
 from tests.rows import day, export, frame, landed, put, values
 from tests.stops import stopped_at
 
@@ -36,6 +37,15 @@ def test_the_archive_keeps_every_body_and_never_reuses_a_name(spark, lake, tmp_p
     assert (lake.archived_files.version(), lake.archived_files.read().count()) == (2, 4)
 
 
+def test_a_body_lies_at_its_archive_path_unless_that_would_leave_the_archive(spark, lake, tmp_path):
+    folders = ["münchen", "store=1", "a+b (c) [d] {e}", "100%", "_hidden/.dot", "x:y*?"]
+    writes = [(f"{folder}/a.json", 1, folder) for folder in [*folders, "../out", "/rooted", "x" * 300]]
+    intake.archive_files(lake, landed(spark, *writes), tmp_path / "archive")
+    paths = dict(values(lake.archived_files.read(), "source_file", "archive_path"))
+    assert [(tmp_path / "archive" / paths[f"{folder}/a.json"]).read_text() for folder in folders] == folders
+    assert len(list((tmp_path / "archive" / ESCAPED_FOLDER).rglob("*.json"))) == 3 and not (tmp_path / "out").exists()
+
+
 def test_an_hour_is_logged_only_once(spark, lake):
     writes = [("a", 0, ""), ("a", 2.5 / 24, "")]
     log_hourly_fetches(lake, landed(spark, *writes))
