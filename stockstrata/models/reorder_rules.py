@@ -3,7 +3,8 @@
 The threshold is the stock that a product needs to get through the lead time: its expected loss plus a safety
 margin. The history has no orders, so the lead time is the typical wait from running low to the refill. The
 margin is calibrated on the whole catalogue by walking forward: at every past closing, the loss expected from
-the data up to then is compared with the loss that followed.
+the data up to then is compared with the loss that followed. The last weeks take no part in that, and measure the
+rule instead. Closings that ``checked_closings`` takes for errors count as no loss.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions.stock_rules import LOW_STOCK_BELOW, is_low
 from stockstrata.plans.depletion import with_running_rate
-from stockstrata.plans.readings import daily_closings, last_known, product_days
+from stockstrata.plans.readings import checked_closings, days_before_last_closing, last_known, product_days
 from stockstrata.sources.workspace import materialize
 
 # Used where the history is too short to tell.
@@ -19,26 +20,31 @@ DEFAULT_LEAD_DAYS = 7
 DEFAULT_SAFETY_FACTOR = 1.0
 
 
-def tune_reorder_rules(snapshots: DataFrame, service_level: float = 0.95, order_days: int = 21) -> DataFrame:
+def tune_reorder_rules(
+    snapshots: DataFrame, service_level: float = 0.95, order_days: int = 21, held_out_days: int = 28
+) -> DataFrame:
     """One rule per product with a closing: order ``reorder_qty`` when stock is below ``reorder_threshold``.
 
     ``service_level`` is the share of lead times that the threshold should get through. An order covers
     ``order_days`` and respects the product's minimum. ``tuned_service`` and ``fixed_service`` are the shares
-    of its ``past_lead_times`` that the rule, as of then, and the fixed threshold would have got through.
+    of its ``held_out_lead_times``, those within the last ``held_out_days``, that the rule, as of their start, and
+    the fixed threshold would have got through.
     """
-    closings = materialize(with_running_rate(daily_closings(snapshots)))
-    lead_days = typical_lead_days(closings)
+    closings = with_running_rate(checked_closings(snapshots))
+    closings = materialize(closings.withColumn("days_back", days_before_last_closing(snapshots)))
+    lead_days = typical_lead_days(closings.where(f"days_back >= {held_out_days} AND NOT is_error"))
     trials = _lead_time_trials(closings, lead_days)
-    scaled_error = F.expr("(lost - expected) / error_scale")
-    factor = trials.agg(F.percentile_approx(scaled_error, service_level)).first()[0]
+    ended_before = trials.where(f"days_back >= {held_out_days + lead_days}")
+    factor = ended_before.agg(F.percentile_approx(F.expr("(lost - expected) / error_scale"), service_level)).first()[0]
     factor = DEFAULT_SAFETY_FACTOR if factor is None else max(factor, 0.0)
 
     return (
         trials.withColumn("threshold", F.expr(f"floor(expected + {factor}D * error_scale + 1)"))
+        .withColumn("lost", F.expr(f"IF(days_back < {held_out_days}, lost, NULL)"))
         .groupBy("product_id")
         .agg(
             *[F.max_by(name, "stock_date").alias(name) for name in ("stock", "daily_rate", "threshold")],
-            F.expr("count(lost) AS past_lead_times"),
+            F.expr("count(lost) AS held_out_lead_times"),
             F.expr("avg(int(lost < threshold)) AS tuned_service"),
             F.expr(f"avg(int(lost < {LOW_STOCK_BELOW})) AS fixed_service"),
         )
@@ -51,7 +57,7 @@ def tune_reorder_rules(snapshots: DataFrame, service_level: float = 0.95, order_
             "stock < threshold AS order_now",
             "daily_rate AS daily_depletion",
             f"{lead_days} AS lead_days",
-            "past_lead_times",
+            "held_out_lead_times",
             "tuned_service",
             "fixed_service",
         )
@@ -78,6 +84,6 @@ def _lead_time_trials(closings: DataFrame, lead_days: int) -> DataFrame:
             "expected": F.col("daily_rate") * lead_days,
             # Errors grow with the expected loss, and are larger while the rate rests on few days.
             "error_scale": F.expr(f"pow(daily_rate * {lead_days} + 1, 0.75) * sqrt(1 + {lead_days} / rate_days)"),
-            "lost": F.when(F.datediff(last_date, "stock_date") >= lead_days, lost),
+            "lost": F.when((F.datediff(last_date, "stock_date") >= lead_days) & ~F.col("is_error"), lost),
         }
     )

@@ -1,33 +1,36 @@
 """Where the buyers' attention pays: what sells, what doesn't, what running out costs, and how alerts are met.
 
-The feed has no sales, so a fall in a product's daily closing stock stands for the units sold.
+The feed has no sales, so a fall in a product's daily closing stock stands for the units sold. Closings that
+``checked_closings`` takes for errors make no sale and no refill, and each result counts them in ``ignored_closings``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions.numbers import is_positive
-from stockstrata.functions.stock_rules import SUSPECT_FACTOR, alert_level, is_low, is_over, reorder_qty, stock_status
+from stockstrata.functions.stock_rules import alert_level, is_low, is_over, reorder_qty, stock_status
 from stockstrata.operators.sequences import along_table, sum_before
-from stockstrata.plans.readings import daily_states, with_steps
+from stockstrata.plans.readings import checked_closings, product_days
 from stockstrata.sources.workspace import materialize
 
 
-def plausible_closings(snapshots: DataFrame) -> DataFrame:
-    """Daily closings without negative stocks and wild spikes, whose end would read as an enormous sale.
+def _per_product(snapshots: DataFrame, *measures: str) -> DataFrame:
+    """SQL aggregates of each product's closings, with its last ``stock`` as reported and its ``ignored_closings``.
 
-    ``usual_price`` is the median of the product's closing prices above 0, null if it has none. A product has
-    one row per day here, so the medians are over few values.
+    ``usual_price`` is the median of its closing prices above 0, null if it has none. A product has one closing
+    per day, so the median is over few values.
     """
-    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY {}) OVER (PARTITION BY product_id)"
-    closings = (
-        daily_states(snapshots.where("stock >= 0"), "stock", "price")
+    return (
+        checked_closings(snapshots, "price")
         .withColumn("price", F.when(is_positive("price"), F.col("price")))
-        .withColumns(
-            {"usual_stock": F.expr(median.format("nullif(stock, 0)")), "usual_price": F.expr(median.format("price"))}
+        .groupBy("product_id")
+        .agg(
+            F.expr("max_by(stock, stock_date) AS stock"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price) AS usual_price"),
+            F.expr("count_if(is_error) AS ignored_closings"),
+            *map(F.expr, measures),
         )
     )
-    return with_steps(closings.where(f"stock = 0 OR stock <= {SUSPECT_FACTOR} * usual_stock"))
 
 
 def abc_classes(snapshots: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
@@ -36,12 +39,8 @@ def abc_classes(snapshots: DataFrame, a_share: float = 0.8, b_share: float = 0.9
     Class A holds the best sellers that make up ``a_share`` of all sales, B those up to ``b_share``, and C the
     rest. ``share_before`` is the share of the products ranked higher; a product without a price sells for 0.
     """
-    sales = materialize(
-        plausible_closings(snapshots)
-        .groupBy("product_id", "usual_price")
-        .agg(F.expr("max_by(stock, stock_date) AS stock"), F.expr("sum(greatest(decrease, 0)) AS sold_units"))
-        .withColumn("sold_value", F.expr("sold_units * coalesce(usual_price, 0)"))
-    )
+    sales = _per_product(snapshots, "sum(greatest(decrease, 0)) AS sold_units")
+    sales = materialize(sales.withColumn("sold_value", F.expr("sold_units * coalesce(usual_price, 0)")))
     ranked = along_table(
         sales.selectExpr("*", "-sold_value AS best_first"),
         ["best_first", "product_id"],
@@ -57,6 +56,7 @@ def abc_classes(snapshots: DataFrame, a_share: float = 0.8, b_share: float = 0.9
         "share_before",
         F.expr(f"IF(share_before < {a_share}, 'A', IF(share_before < {b_share}, 'B', 'C')) AS abc_class"),
         stock_status().alias("stock_status"),
+        "ignored_closings",
     )
 
 
@@ -66,13 +66,11 @@ def dead_stock(snapshots: DataFrame, least_idle_days: int = 21) -> DataFrame:
     The fixed overstock band misses these, since a few dozen units may last for ever.
     """
     return (
-        plausible_closings(snapshots)
-        .groupBy("product_id", "usual_price")
-        .agg(
-            F.expr("max_by(stock, stock_date) AS stock"),
-            F.expr("min(stock_date) AS first_date"),
-            F.expr("max(stock_date) AS last_date"),
-            F.expr("max(IF(decrease > 0, stock_date, NULL)) AS last_sale_date"),
+        _per_product(
+            snapshots,
+            "min(stock_date) AS first_date",
+            "max(stock_date) AS last_date",
+            "max(IF(decrease > 0, stock_date, NULL)) AS last_sale_date",
         )
         .select(
             "product_id",
@@ -81,6 +79,7 @@ def dead_stock(snapshots: DataFrame, least_idle_days: int = 21) -> DataFrame:
             "last_sale_date",
             F.expr("datediff(last_date, coalesce(last_sale_date, first_date)) AS idle_days"),
             F.expr("stock * usual_price AS stock_value"),
+            "ignored_closings",
         )
         .where(f"stock > 0 AND idle_days >= {least_idle_days}")
     )
@@ -94,11 +93,10 @@ def stockout_losses(snapshots: DataFrame) -> DataFrame:
     """
     is_selling = "stock + decrease > 0 AND decrease >= 0"
     return (
-        plausible_closings(snapshots)
-        .groupBy("product_id", "usual_price")
-        .agg(
-            F.expr("sum(IF(stock + decrease = 0, gap_days, 0)) AS days_out"),
-            F.expr(f"sum(IF({is_selling}, decrease, NULL)) / sum(IF({is_selling}, gap_days, NULL)) AS daily_sales"),
+        _per_product(
+            snapshots,
+            "sum(IF(stock + decrease = 0, gap_days, 0)) AS days_out",
+            f"sum(IF({is_selling}, decrease, NULL)) / sum(IF({is_selling}, gap_days, NULL)) AS daily_sales",
         )
         .where("days_out > 0")
         .selectExpr(
@@ -107,6 +105,7 @@ def stockout_losses(snapshots: DataFrame) -> DataFrame:
             "daily_sales",
             "days_out * daily_sales AS lost_units",
             "days_out * daily_sales * usual_price AS lost_value",
+            "ignored_closings",
         )
     )
 
@@ -115,19 +114,22 @@ def reorder_follow_up(snapshots: DataFrame) -> DataFrame:
     """Per alert level, how the refills of low products compare with the quantity that the alert suggests.
 
     A refill is a rise from one closing to the next. Many that end ``still_low`` or ``overstocked`` show a
-    quantity that doesn't suit.
+    quantity that doesn't suit. An ignored closing counts for the alert that was open before it.
     """
+    alerted_stock = F.expr("lag(IF(is_error, NULL, stock)) IGNORE NULLS").over(product_days())
+    is_refill = F.col("units").isNotNull()
     return (
-        plausible_closings(snapshots)
-        .selectExpr("stock", "stock + decrease AS alerted_stock", "-decrease AS units")
-        .where(is_low("alerted_stock") & F.expr("units > 0"))
+        checked_closings(snapshots)
+        .withColumns({"alerted_stock": alerted_stock, "units": -F.col("decrease")})
+        .where(is_low("alerted_stock") & F.expr("units > 0 OR is_error"))
         .withColumns({"alert_level": alert_level("alerted_stock"), "reorder_qty": reorder_qty("alerted_stock")})
         .groupBy("alert_level", "reorder_qty")
         .agg(
-            F.expr("count(*) AS refills"),
+            F.expr("count(units) AS refills"),
             F.expr("avg(units) AS avg_units"),
             F.expr("count_if(units < reorder_qty) AS below_suggestion"),
-            F.count_if(is_low()).alias("still_low"),
-            F.count_if(is_over()).alias("overstocked"),
+            F.count_if(is_refill & is_low()).alias("still_low"),
+            F.count_if(is_refill & is_over()).alias("overstocked"),
+            F.expr("count_if(is_error) AS ignored_closings"),
         )
     )

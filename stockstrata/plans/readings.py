@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockstrata.functions.stock_rules import LOW_STOCK_BELOW, SUSPECT_FACTOR
 from stockstrata.operators.latest import latest_per_key
 from stockstrata.operators.sequences import Look, along_sequence
 
@@ -79,17 +80,30 @@ def daily_closings(snapshots: DataFrame) -> DataFrame:
     return with_steps(daily_states(snapshots.where("stock IS NOT NULL"), "stock"))
 
 
-def with_steps(closings: DataFrame) -> DataFrame:
-    """Compare each of ``daily_states`` with its product's closing before.
+def checked_closings(snapshots: DataFrame, *columns: str) -> DataFrame:
+    """``daily_closings`` with ``columns``, whose steps pass over the closings marked ``is_error``.
 
-    ``gap_days`` and ``decrease``, which is negative after a refill, are null for a product's first closing.
+    An error is a negative stock, or a lone spike far above the closings on both sides, whose end would read as an
+    enormous sale. A first closing is held against the next alone, and a last one is never a spike. A refill isn't
+    either, since the stock stays up after it.
     """
-    by_day = product_days()
+    before, after = (
+        F.expr(f"{look}(IF(stock >= 0, stock, NULL)) IGNORE NULLS").over(product_days()) for look in ("lag", "lead")
+    )
+    is_spike = after.isNotNull() & (F.col("stock") / SUSPECT_FACTOR > F.greatest(before, after, F.lit(LOW_STOCK_BELOW)))
+    closings = daily_states(snapshots.where("stock IS NOT NULL"), "stock", *columns)
+    return with_steps(closings.withColumn("is_error", (F.col("stock") < 0) | is_spike), skip="is_error")
+
+
+def with_steps(closings: DataFrame, skip: str = "false") -> DataFrame:
+    """Compare each of ``daily_states`` with its product's closing before, leaving out those where ``skip`` holds.
+
+    ``gap_days`` and ``decrease``, which is negative after a refill, are null for those and for a product's first.
+    """
+    date, stock = (f"IF({skip}, NULL, {name})" for name in ("stock_date", "stock"))
+    date_before, stock_before = (F.expr(f"lag({value}) IGNORE NULLS").over(product_days()) for value in (date, stock))
     return closings.withColumns(
-        {
-            "gap_days": F.datediff("stock_date", F.lag("stock_date").over(by_day)),
-            "decrease": F.lag("stock").over(by_day) - F.col("stock"),
-        }
+        {"gap_days": F.datediff(F.expr(date), date_before), "decrease": stock_before - F.expr(stock)}
     )
 
 

@@ -6,31 +6,33 @@ from stockstrata.plans import buying
 from stockstrata.queries.common_sql import LOW_LEVEL, LOW_ORDER, NEWEST_FIRST, STATUS
 from stockstrata.sources import dataset
 
-_PLAUSIBLE = f"""closings AS (
+_CHECKED = f"""closings AS (
     SELECT product_id, ingestion_time::DATE AS stock_date, stock, price
-    FROM product_snapshots WHERE product_id IS NOT NULL AND stock >= 0
+    FROM product_snapshots WHERE product_id IS NOT NULL AND stock IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY product_id, stock_date ORDER BY {NEWEST_FIRST}) = 1),
-usual AS (
-    SELECT product_id, list(stock ORDER BY stock) FILTER (stock > 0) AS stocks,
-           list(price ORDER BY price) FILTER (price > 0 AND isfinite(price)) AS prices
-    FROM closings GROUP BY ALL),
-plausible AS (
-    SELECT product_id, stock_date, stock, prices[(len(prices) + 1) // 2] AS price,
-           lag(stock) OVER days - stock AS decrease, lead(stock) OVER days AS next_stock,
+sound AS (
+    SELECT product_id, stock_date, stock FROM closings WHERE stock >= 0
+    WINDOW days AS (PARTITION BY product_id ORDER BY stock_date)
+    QUALIFY lead(stock) OVER days IS NULL OR stock <= 16 * greatest(lag(stock) OVER days, lead(stock) OVER days, 10)),
+steps AS (
+    SELECT *, lag(stock) OVER days - stock AS decrease, lead(stock) OVER days AS next_stock,
            lead(stock_date) OVER days - stock_date AS days_to_next
-    FROM closings JOIN usual USING (product_id) WHERE stock <= 16 * coalesce(stocks[(len(stocks) + 1) // 2], 0)
-    WINDOW days AS (PARTITION BY product_id ORDER BY stock_date))"""
+    FROM sound WINDOW days AS (PARTITION BY product_id ORDER BY stock_date)),
+products AS (
+    SELECT product_id, arg_max(closings.stock, stock_date) AS stock,
+           quantile_disc(price, 0.5) FILTER (price > 0 AND isfinite(price)) AS price,
+           count(*) - count(steps.stock) AS ignored_closings,
+           coalesce(sum(decrease) FILTER (decrease > 0), 0)::BIGINT AS sold_units,
+           max(stock_date) FILTER (decrease > 0) AS last_sale_date,
+           (max(stock_date) - coalesce(last_sale_date, min(stock_date)))::INT AS idle_days
+    FROM closings LEFT JOIN steps USING (product_id, stock_date) GROUP BY product_id)"""
 
 ABC_CLASSES_SQL = f"""
-WITH {_PLAUSIBLE}, sales AS (
-    SELECT product_id, arg_max(stock, stock_date) AS stock,
-           coalesce(sum(decrease) FILTER (decrease > 0), 0)::BIGINT AS sold_units,
-           sold_units * coalesce(any_value(price), 0) AS sold_value
-    FROM plausible GROUP BY product_id)
+WITH {_CHECKED}, sales AS (SELECT *, sold_units * coalesce(price, 0) AS sold_value FROM products)
 SELECT product_id, row_number() OVER best AS place, sold_units, sold_value,
        coalesce(sum(sold_value) OVER best, 0) / nullif(sum(sold_value) OVER (), 0) AS share_before,
        CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc_class,
-       {STATUS} AS stock_status
+       {STATUS} AS stock_status, ignored_closings
 FROM sales WINDOW best AS (ORDER BY sold_value DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
@@ -40,12 +42,10 @@ def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEAD_STOCK_SQL = f"""
-WITH {_PLAUSIBLE}, sales AS (
-    SELECT *, max(stock_date) FILTER (decrease > 0) OVER product AS last_sale_date,
-           (stock_date - coalesce(last_sale_date, min(stock_date) OVER product))::INT AS idle_days
-    FROM plausible WINDOW product AS (PARTITION BY product_id) QUALIFY stock_date = max(stock_date) OVER product)
-SELECT product_id, stock, {STATUS} AS stock_status, last_sale_date, idle_days, stock * price AS stock_value
-FROM sales WHERE stock > 0 AND idle_days >= 21"""
+WITH {_CHECKED}
+SELECT product_id, stock, {STATUS} AS stock_status, last_sale_date, idle_days, stock * price AS stock_value,
+       ignored_closings
+FROM products WHERE stock > 0 AND idle_days >= 21"""
 
 
 def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,14 @@ def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STOCKOUT_LOSSES_SQL = f"""
-WITH {_PLAUSIBLE}
+WITH {_CHECKED}
 SELECT product_id, (sum(days_to_next) FILTER (stock = 0))::BIGINT AS days_out,
        sum(stock - next_stock) FILTER (stock > 0 AND next_stock <= stock)
            / sum(days_to_next) FILTER (stock > 0 AND next_stock <= stock) AS daily_sales,
-       days_out * daily_sales AS lost_units, lost_units * any_value(price) AS lost_value
-FROM plausible GROUP BY product_id HAVING days_out > 0"""
+       days_out * daily_sales AS lost_units, lost_units * any_value(price) AS lost_value,
+       any_value(ignored_closings) AS ignored_closings
+FROM steps JOIN (SELECT product_id, price, ignored_closings FROM products) USING (product_id)
+GROUP BY product_id HAVING days_out > 0"""
 
 
 def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +70,16 @@ def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REORDER_FOLLOW_UP_SQL = f"""
-WITH {_PLAUSIBLE}
-SELECT {LOW_LEVEL} AS alert_level, {LOW_ORDER} AS reorder_qty, count(*) AS refills,
+WITH {_CHECKED}, events AS (
+    SELECT stock, next_stock FROM steps WHERE next_stock > stock
+    UNION ALL
+    SELECT sound.stock, NULL FROM (FROM closings ANTI JOIN sound USING (product_id, stock_date))
+    ASOF JOIN sound USING (product_id, stock_date))
+SELECT {LOW_LEVEL} AS alert_level, {LOW_ORDER} AS reorder_qty, count(next_stock) AS refills,
        avg(next_stock - stock) AS avg_units, count(*) FILTER (next_stock - stock < {LOW_ORDER}) AS below_suggestion,
-       count(*) FILTER (next_stock < 10) AS still_low, count(*) FILTER (next_stock > 100) AS overstocked
-FROM plausible WHERE stock < 10 AND next_stock > stock GROUP BY ALL"""
+       count(*) FILTER (next_stock < 10) AS still_low, count(*) FILTER (next_stock > 100) AS overstocked,
+       count(*) - count(next_stock) AS ignored_closings
+FROM events WHERE stock < 10 GROUP BY ALL"""
 
 
 def reorder_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:

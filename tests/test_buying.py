@@ -22,6 +22,15 @@ def test_a_spike_or_a_wild_price_makes_no_best_seller(spark):
         (2, 2, 15, 150.0, "B", "Normal"),
         (3, 3, 10, 0.0, "C", "Normal"),
     ]
+    assert values(classes, "product_id", "ignored_closings") == [(1, 0), (2, 2), (3, 0)]
+
+
+def test_the_refill_of_a_product_that_is_nearly_always_low_counts_everywhere(spark):
+    rows = snapshots(spark, *readings(1, [0, *[2] * 25, 77, 65, 52, 40]), *readings(2, [*[2] * 25, 5000]))
+    assert values(buying.abc_classes(rows), "product_id", "sold_units") == [(1, 37), (2, 0)]
+    assert values(buying.dead_stock(rows), "product_id", "stock") == [(2, 5000)]
+    assert values(buying.stockout_losses(rows), "days_out", "daily_sales") == [(1, 37 / 27)]
+    assert ("High", 2, (75 + 4998) / 2) in values(buying.reorder_follow_up(rows), "alert_level", "refills", "avg_units")
 
 
 def test_stock_is_dead_only_while_it_is_on_hand_reported_and_unsold(spark):
@@ -31,21 +40,21 @@ def test_stock_is_dead_only_while_it_is_on_hand_reported_and_unsold(spark):
         *readings(3, [20] * 5),
         *readings(4, [*[20] * 25, 19]),
     ]
-    assert values(buying.dead_stock(snapshots(spark, *rows))) == [(1, 60, "Normal", day(1).date(), 21, 120.0)]
+    assert values(buying.dead_stock(snapshots(spark, *rows))) == [(1, 60, "Normal", day(1).date(), 21, 120.0, 0)]
 
 
 def test_days_out_of_stock_are_valued_at_the_pace_while_in_stock(spark):
     rows = [*readings(1, [8, 4, 0, 0, 0, 50, 46], price=2.5), *readings(2, [0, 0]), *readings(3, [5, 0])]
     losses = buying.stockout_losses(snapshots(spark, *rows))
-    assert values(losses) == [(1, 3, 4.0, 12.0, 30.0), (2, 1, None, None, None)]
+    assert values(losses) == [(1, 3, 4.0, 12.0, 30.0, 0), (2, 1, None, None, None, 0)]
 
 
 def test_refills_are_held_against_the_alert_before_them(spark):
-    rows = readings(1, [0, 120, 2, 8, 58, 90])
+    rows = readings(1, [0, 120, 2, 9999, 8, 58, 90])
     assert values(buying.reorder_follow_up(snapshots(spark, *rows))) == [
-        ("Critical", 100, 1, 120.0, 0, 0, 1),
-        ("High", 75, 1, 6.0, 1, 1, 0),
-        ("Medium", 50, 1, 50.0, 0, 0, 0),
+        ("Critical", 100, 1, 120.0, 0, 0, 1, 0),
+        ("High", 75, 1, 6.0, 1, 1, 0, 1),
+        ("Medium", 50, 1, 50.0, 0, 0, 0, 0),
     ]
 
 
