@@ -1,11 +1,9 @@
 """The units that each product will lose in the next two weeks."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockstrata.models.learner import Learner
@@ -13,7 +11,6 @@ from stockstrata.plans.readings import daily_closings, days_before_last_closing
 
 HORIZON_DAYS = 14
 
-_TRAIN_PERIODS = 2
 _REWEIGHTINGS = 2
 # The exponential of this is beyond any stock, and still finite.
 _LOG_UNITS_LIMIT = 50
@@ -34,12 +31,12 @@ _FEATURES = {
 class DepletionForecaster(Learner):
     """Median regression of ``ln(1 + units)``, learned by replaying earlier cut-offs.
 
-    The last two weeks are the test. The two periods before them supply the train outcomes, so nothing after
+    The last two weeks are the test. Every complete period before them supplies train outcomes, so nothing after
     the test's cut-off is used. With too short a history, a product's own run rate is the forecast.
     """
 
     def examples(self, snapshots: DataFrame) -> DataFrame:
-        return _examples_at(snapshots, range(1, _TRAIN_PERIODS + 2))
+        return _examples(snapshots).where("data_split <> 'score'")
 
     def fit(self, train: DataFrame, train_rows: int) -> PipelineModel:
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
@@ -73,33 +70,48 @@ class DepletionForecaster(Learner):
     def score(self, snapshots: DataFrame, folder: str) -> DataFrame:
         """Forecast the two weeks after the last closing."""
         model = PipelineModel.load(f"{folder}/model")
-        return self.predict(model, _examples_at(snapshots, [0])).drop("actual_units")
-
+        return self.predict(model, _examples(snapshots).where("data_split = 'score'")).drop("actual_units")
 
-def _examples_at(snapshots: DataFrame, periods_back: Sequence[int]) -> DataFrame:
-    """One row per product and cut-off, ``periods_back`` horizons before the last closing of all."""
 
-    def units_lost(periods_ago: int) -> str:
-        return f"sum(IF(floor(age / {HORIZON_DAYS}) = {periods_ago}, greatest(decrease, 0), 0))"
-
-    history = (
+def _examples(snapshots: DataFrame) -> DataFrame:
+    """One row per product and cut-off since its first closing. Cut-offs lie whole horizons before the last of all."""
+    periods = (
         daily_closings(snapshots)
         .withColumn("days_back", days_before_last_closing(snapshots))
-        .withColumn("periods_back", F.explode(F.lit(list(periods_back))))
-        .withColumn("age", F.expr(f"days_back - periods_back * {HORIZON_DAYS}"))
-        .groupBy("product_id", "periods_back")
+        .withColumn("pace", F.expr("IF(decrease >= 0, log1p(decrease / gap_days), NULL)"))
+        .groupBy("product_id", F.expr(f"days_back DIV {HORIZON_DAYS} AS period"))
         .agg(
-            F.expr(f"{units_lost(-1)} AS actual_units"),
-            F.expr("count_if(age >= 0) AS closings"),
-            F.expr("max(age) AS days_listed"),
-            F.expr("min(age) FILTER (WHERE age >= 0) AS days_silent"),
-            F.expr("min_by(stock, age) FILTER (WHERE age >= 0) AS stock"),
-            F.expr("sum(IF(age >= 0, greatest(decrease, 0), 0)) AS past_units"),
-            F.expr(f"{units_lost(0)} AS last_period_units"),
-            F.expr(f"{units_lost(1)} AS period_before_units"),
-            F.expr("avg(log1p(decrease / gap_days)) FILTER (WHERE age >= 0 AND decrease >= 0) AS log_pace"),
+            F.expr("sum(greatest(decrease, 0)) AS units"),
+            F.expr("count(*) AS closings"),
+            F.expr("max(days_back) AS first_day"),
+            F.expr("min(days_back) AS last_day"),
+            F.expr("min_by(stock, days_back) AS stock"),
+            F.expr("sum(pace) AS pace"),
+            F.expr("count(pace) AS paces"),
+        )
+    )
+    so_far, outcome = Window.partitionBy("product_id").orderBy(F.desc("period")), F.struct("period", "units")
+    known = {
+        "earlier": F.lag(outcome).over(so_far),
+        "later": F.lead(outcome).over(so_far),
+        "closings": F.sum("closings").over(so_far),
+        "first_day": F.max("first_day").over(so_far),
+        "past_units": F.sum("units").over(so_far),
+        "log_pace": F.try_divide(F.sum("pace").over(so_far), F.sum("paces").over(so_far)),
+    }
+    # What is known at the end of a period also holds at the cut-offs of the silent periods after it.
+    history = (
+        periods.withColumns(known)
+        .withColumn("periods_back", F.expr("explode(sequence(coalesce(later.period + 1, 0), period))"))
+        .selectExpr(
+            "*",
+            "IF(later.period = periods_back - 1, later.units, 0) AS actual_units",
+            "IF(period = periods_back, units, 0) AS last_period_units",
+            """CASE periods_back + 1 WHEN period THEN units WHEN earlier.period THEN earlier.units ELSE 0 END
+               AS period_before_units""",
+            f"first_day - periods_back * {HORIZON_DAYS} AS days_listed",
+            f"last_day - periods_back * {HORIZON_DAYS} AS days_silent",
         )
-        .where("closings > 0")
     )
     missed_reports = "days_silent * closings / (days_listed - days_silent + 4)"
     return history.selectExpr(
@@ -108,7 +120,7 @@ def _examples_at(snapshots: DataFrame, periods_back: Sequence[int]) -> DataFrame
         f"1 / (1 + exp({missed_reports} - 4)) AS still_listed",
     ).selectExpr(
         "product_id",
-        "IF(periods_back > 1, 'train', 'test') AS data_split",
+        "CASE periods_back WHEN 0 THEN 'score' WHEN 1 THEN 'test' ELSE 'train' END AS data_split",
         "actual_units",
         "run_rate_units",
         *[f"still_listed * {value} AS {name}" for name, value in _FEATURES.items()],

@@ -1,7 +1,7 @@
 """A likely price for products that never had one, in place of the default 0."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from stockstrata.models.learner import Learner
 from stockstrata.models.product_facts import data_split, terms
 from stockstrata.plans.readings import last_known
 
-_ROWS_PER_TERM = 8
+# A term weighs as if this many further products had shown it to make no difference.
+_RIDGE_ROWS = 3
 # The exponential of anything within this is finite and above 0.
 _LOG_PRICE_LIMIT = 700
 
@@ -19,11 +20,11 @@ _LOG_PRICE_LIMIT = 700
 class PriceLearner(Learner):
     """Ridge regression of the log price on title words, category, brand, and bands of weight and rating.
 
-    It uses the ``most_terms`` commonest terms, and fewer on little data, so it is solved in one pass.
+    All terms are hashed to ``hash_size`` weights, however many products there are.
     """
 
-    def __init__(self, most_terms: int = 2000):
-        self.most_terms = most_terms
+    def __init__(self, hash_size: int = 2**18):
+        self.hash_size = hash_size
 
     def examples(self, snapshots: DataFrame) -> DataFrame:
         products = last_known(
@@ -39,10 +40,9 @@ class PriceLearner(Learner):
         )
 
     def fit(self, train: DataFrame, train_rows: int) -> PipelineModel:
-        term_count = min(self.most_terms, train_rows // _ROWS_PER_TERM + 1)
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=term_count),
-            LinearRegression(regParam=0.02),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=self.hash_size),
+            LinearRegression(regParam=_RIDGE_ROWS / train_rows, standardization=False, solver="l-bfgs", tol=1e-4),
         ]
         return Pipeline(stages=stages).fit(train.withColumn("label", F.log("known_price")))
 

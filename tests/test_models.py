@@ -145,4 +145,33 @@ def test_a_faster_seller_gets_a_higher_rule_and_minimum_orders_hold(spark):
     fast, slow, new = rules.orderBy("product_id").collect()
     assert fast.reorder_threshold > 7 * 19 and fast.reorder_qty > 21 * 18
     assert 7 < slow.reorder_threshold < 20 and slow.reorder_qty == 144
-    assert new.order_now and (new.past_lead_times, new.tuned_service) == (0, None)
+    assert new.order_now and (new.held_out_lead_times, new.tuned_service) == (0, None)
+
+
+def test_one_wild_reading_barely_moves_a_rule_but_sales_after_a_refill_count(spark):
+    steady = [200 - 3 * on for on in range(60)]
+    stocks = {1: steady, 2: [*steady[:20], 9999, *steady[21:]], 3: [2] * 60, 4: [*[2] * 56, 77, 65, 52, 40]}
+    rows = [snapshot(product, stock, on=on) for product in stocks for on, stock in enumerate(stocks[product])]
+    plain, spiked, idle, refilled = tune_reorder_rules(snapshots(spark, *rows)).orderBy("product_id").collect()
+    assert (spiked.reorder_threshold, spiked.reorder_qty) == (plain.reorder_threshold, plain.reorder_qty)
+    assert refilled.daily_depletion == pytest.approx(39 / 60) and idle.daily_depletion == pytest.approx(2 / 61)
+
+
+def test_service_is_measured_on_weeks_that_had_no_say_in_the_margin(spark):
+    rows = [snapshot(1, 9000 - 2 * on - 200 * max(on - 61, 0), on=on) for on in range(90)]
+    (rule,) = tune_reorder_rules(snapshots(spark, *rows)).collect()
+    assert (rule.held_out_lead_times, rule.tuned_service) == (21, 0.0)
+
+
+def test_a_brand_of_few_products_has_its_own_price(spark, tmp_path):
+    rows = [snapshot(product, 5, on=1, brand=f"b{product // 10}", price=2.0) for product in range(600)]
+    rows += [snapshot(product, 5, on=1, brand="zz", price=500.0) for product in range(601, 610)]
+    rows = snapshots(spark, *rows, snapshot(999, 5, on=1, brand="zz", price=None))
+    assert values(PriceLearner().train(rows, tmp_path).predictions.where("product_id = 999"), "predicted_price")[0] > 20
+
+
+def test_forecasts_learn_from_every_period_also_silent_ones(spark):
+    rows = snapshots(spark, *[snapshot(1, stock, on=on) for on, stock in [(0, 90), (14, 80), (42, 60), (84, 55)]])
+    examples = values(DepletionForecaster().examples(rows), "data_split", "actual_units", "run_rate_units")
+    train = [(0, 10.0), (0, 10.0), (0, 10.0), (10, 0.0), (20, 10.0)]
+    assert examples == [("test", 5, 10.0), *[("train", *example) for example in train]]
