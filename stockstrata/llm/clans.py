@@ -2,12 +2,16 @@
 
 A group of near copies fills a bucket in every hash table, and its pairs are far too many. So each item first
 picks a central *leader* and is compared with it alone. The items that are close to the same leader form a *clan*,
-within which nothing is left to compare; that leader's other followers form a second, loose clan. What remains,
-comparing different clans and the members of a loose one, is cut into tiles of bounded size that are spread over
-tasks. Clans decide only how the work is arranged: no pair that shares a bucket is left out.
+within which nothing is left to compare; that leader's other followers form a second, loose clan.
+
+What remains is arranged by clan. Its members are *hosts* to the *guests* from all lesser clans that it shares a
+bucket with, so a large clan is moved once and not for each neighbour. The members of a loose clan are also *peers*,
+to be compared with each other. That work is cut into tiles of bounded size and spread over tasks. Clans decide only
+how the work is arranged: no pair that shares a bucket is left out.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,45 +33,51 @@ def shared_buckets(memberships: DataFrame) -> DataFrame:
 
 
 def elect_leaders(shared: DataFrame) -> DataFrame:
-    """``(id, leader)``: each bucket puts up its most central member, and an item follows whom it meets most."""
-    candidates = shared.groupBy("bucket").agg(F.expr("min(struct(-centrality AS rank, id)) AS candidate"))
-    return stored(
+    """``(id, leader, rank)``, where a more central leader has a lower rank.
+
+    Each bucket puts up its most central member, and an item votes for whom it meets most often. It then follows
+    the one that its choice has voted for, which draws the outskirts of a group to its centre.
+    """
+    candidates = shared.groupBy("bucket").agg(F.expr("min(struct(-centrality AS rank, id AS leader)) AS candidate"))
+    votes = stored(
         lookup_join(shared, candidates, ["bucket"])
         .repartition("id")
         .groupBy("id", "candidate")
         .count()
         .groupBy("id")
-        .agg(F.expr("min(struct(-count AS rank, candidate)).candidate.id AS leader"))
+        .agg(F.expr("min(struct(-count AS fewer, candidate)).candidate AS choice"))
     )
+    voters = votes.selectExpr("id", "choice.leader AS chosen")
+    return stored(lookup_join(voters, votes.toDF("chosen", "choice"), ["chosen"]).select("id", "choice.*"))
 
 
 def compare_in_tiles(
-    visits: DataFrame,
+    hosts: DataFrame,
+    guests: DataFrame,
+    peers: DataFrame,
     items: DataFrame,
     side_weight: int,
     compare: Callable[[pa.Table, int], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Bring together, in exactly one tile, each two items that visit each other's clans.
+    """Bring each of a clan's hosts and guests, and each two of its peers, together in exactly one tile.
 
-    ``visits (id, clan, other)`` says that an item must be compared with the clan ``other``, which may be its own.
-    ``items`` has ``id``, ``weight`` and what ``compare`` needs. Both sides of a meeting are cut at random into parts
-    of about ``side_weight``, and each two parts make a tile.
+    All three have rows of ``(id, clan)``. ``items`` has ``id``, ``weight`` and what ``compare`` needs. Each side is
+    cut at random into parts of about ``side_weight``, and each two parts make a tile.
 
     ``compare(rows, split)`` gets a tile's rows of ``items``. It must compare those before ``split`` with those from
-    there on; if ``split`` is 0, the tile is one part of a clan that visits itself, and all rows are compared.
+    there on; if ``split`` is 0, the tile is one part of the peers, and all its rows are compared.
     """
-    parts = (
-        visits.join(items.select("id", "weight"), "id")
-        .groupBy("clan", "other")
-        .agg(F.least(F.ceil(F.sum("weight") / side_weight), F.count("*")).alias("parts"))
-    )
-    meetings = stored(parts.join(parts.toDF("other", "clan", "other_parts"), ["clan", "other"]))
+    sides = {1: hosts, -1: guests, 0: peers}
+    places = reduce(DataFrame.union, [rows.selectExpr("id", "clan", f"{side} AS side") for side, rows in sides.items()])
+    places = stored(places.repartition("id").distinct().join(items.select("id", "weight"), "id"))
+    parts = places.groupBy("clan", "side").agg(F.expr(f"least(ceil(sum(weight) / {side_weight}), count(*)) AS parts"))
+    opposed = parts.join(parts.selectExpr("clan", "-side AS side", "parts AS other_parts"), ["clan", "side"])
     seats = (
-        lookup_join(visits, meetings, ["clan", "other"])
+        lookup_join(places, opposed, ["clan", "side"])
         .selectExpr("*", "pmod(xxhash64(id), parts) AS part", "explode(sequence(0, other_parts - 1)) AS other_part")
-        .selectExpr("id", "struct(clan, part) AS own", "struct(other AS clan, other_part AS part) AS opposite")
-        .selectExpr("id", "string(array_sort(array(own, opposite))) AS tile", "own < opposite AS is_first")
+        .selectExpr("id", "clan", "struct(side, part) AS own", "struct(-side AS side, other_part AS part) AS opposite")
+        .selectExpr("id", "string((clan, sort_array(array(own, opposite)))) AS tile", "own < opposite AS is_first")
     )
 
     def compare_sides(rows: pa.Table) -> pa.Table:

@@ -63,13 +63,15 @@ def group_near_vectors(
     members = stored(_clan_members(hashed, angle))
     clans = stored(members.groupBy("clan", "signs").agg(F.count("*").alias("size"), F.max("angle").alias("radius")))
     members = lookup_join(members.select("id", "clan"), clans, ["clan"])
-    visits = members.join(stored(_meetings(members, clans, hashed, angle)), "clan").select("id", "clan", "other")
+    meetings = stored(_meetings(members, hashed, angle))
     in_tiles = compare_in_tiles(
-        stored(visits),
-        hashed.selectExpr("id", "1 AS weight", "unit"),
-        tile_vectors,
-        partial(_compare_tile, min_cosine),
-        "id bigint, root bigint, n_links bigint",
+        hosts=members.join(meetings.selectExpr("host AS clan"), "clan", "left_semi"),
+        guests=members.join(meetings.selectExpr("guest AS clan", "host"), "clan").selectExpr("id", "host AS clan"),
+        peers=members.where("NOT clan.is_tight AND size > 1"),
+        items=hashed.selectExpr("id", "1 AS weight", "unit"),
+        side_weight=tile_vectors,
+        compare=partial(_compare_tile, min_cosine),
+        schema="id bigint, root bigint, n_links bigint",
     )
     in_clans = members.where("clan.is_tight").selectExpr("id", "clan.leader AS root", "size - 1 AS n_links")
     links = stored(in_tiles.union(in_clans))
@@ -106,11 +108,11 @@ def _clan_members(hashed: DataFrame, angle: float) -> DataFrame:
     )
 
 
-def _meetings(members: DataFrame, clans: DataFrame, hashed: DataFrame, angle: float) -> DataFrame:
-    """``(clan, other)``, both ways round, for the clans whose vectors have to be compared."""
+def _meetings(members: DataFrame, hashed: DataFrame, angle: float) -> DataFrame:
+    """``(host, guest)`` for each two clans whose vectors have to be compared. The host is the larger."""
     words = range(_SIGN_WORDS)
     placed = members.join(hashed.select("id", "homes", "probed"), "id")
-    ball = ["clan", "radius", *[f"signs[{word}] AS signs_{word}" for word in words]]
+    ball = ["struct(size, clan) AS sized", "radius", *[f"signs[{word}] AS signs_{word}" for word in words]]
     seekers = placed.selectExpr("explode(concat(homes, probed)) AS cell", *ball).distinct()
     residents = placed.selectExpr("explode(homes) AS cell", f"struct({', '.join(ball)}) AS resident").distinct()
     # A sign differs with a chance of angle / pi, and the leaders of two linked vectors are at most this far apart.
@@ -120,10 +122,9 @@ def _meetings(members: DataFrame, clans: DataFrame, hashed: DataFrame, angle: fl
     most_differing = f"{expected} + {_SIGN_DEVIATIONS} * sqrt({expected} * (1 - {chance})) + 1"
     return (
         seekers.join(residents, "cell")
-        .where(f"clan <> resident.clan AND {differing} <= {most_differing}")
-        .selectExpr("stack(2, clan, resident.clan, resident.clan, clan) AS (clan, other)")
+        .where(f"sized <> resident.sized AND {differing} <= {most_differing}")
+        .selectExpr("greatest(sized, resident.sized).clan AS host", "least(sized, resident.sized).clan AS guest")
         .distinct()
-        .union(clans.where("NOT clan.is_tight AND size > 1").select("clan", "clan"))
     )
 
 

@@ -1,13 +1,13 @@
 """Groups of near-duplicate documents by HyperMinHash.
 
-1. One scan sketches every text. Documents with equal shingle sets are linked, and one stands for them all.
-2. Bands of the compressed registers put these into buckets. Only those that share a bucket go on.
+1. One scan sketches every text.
+2. Bands of the compressed registers put the documents into buckets. Only those that share one go on, and only
+   their texts are shuffled.
 3. Pairs in a bucket are judged by the collision-corrected estimate and then confirmed on their full sets: first
    each document with its leader, then the rest in tiles, as described in ``clans``.
 4. The links, at most one per document and tile, give the connected components.
 """
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -29,7 +29,7 @@ from stockstrata.llm.hyperminhash import (
     registers_per_band,
     shingle_sets,
 )
-from stockstrata.operators.joins import lookup_join
+from stockstrata.operators.joins import lookup_join, sieved
 
 # Each side of a tile has about this many shingles and registers.
 TILE_SHINGLES = 2**19
@@ -61,15 +61,9 @@ def group_near_duplicates(
     )
     texts = texts_of(docs).withColumnRenamed("doc_id", "id")
     sketches = stored(
-        texts.mapInArrow(
-            matcher.sketch, "id bigint, n_shingles bigint, digest binary, registers binary, bands array<bigint>"
-        )
+        texts.mapInArrow(matcher.sketch, "id bigint, n_shingles bigint, registers binary, bands array<bigint>")
     )
-    digests = sketches.where("n_shingles > 0").select("id", "digest")
-    firsts = stored(digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    equal = lookup_join(digests, firsts.where("copies > 1"), ["digest"]).select("id", "first")
-    distinct = sketches.join(firsts.selectExpr("first AS id"), "id").drop("digest")
-    components = smallest_reachable(equal.union(_similar(texts, distinct, matcher, tile_shingles)))
+    components = smallest_reachable(_similar(texts, sketches, matcher, tile_shingles))
     return sketches.join(components, "id", "left").selectExpr(
         "id AS doc_id",
         "n_shingles",
@@ -81,23 +75,28 @@ def group_near_duplicates(
 def _similar(texts: DataFrame, sketches: DataFrame, matcher: "_Matcher", tile_shingles: int) -> DataFrame:
     """Links that connect the same documents as all pairs that reach the similarity do."""
     shared = shared_buckets(sketches.selectExpr("id", "explode(bands) AS bucket"))
-    candidates = stored(elect_leaders(shared).join(sketches, "id").join(texts, "id"))
+    elected = elect_leaders(shared)
+    sketches, texts = (sieved(rows, elected, ["id"]) for rows in (sketches, texts))
+    candidates = stored(elected.join(sketches, "id").join(texts, "id"))
     leaders = candidates.selectExpr("id AS leader", "registers AS leader_registers", "text AS leader_text")
     followers = stored(
-        lookup_join(candidates.where("id <> leader").drop("bands"), leaders, ["leader"]).mapInArrow(
-            matcher.compare_with_leaders, "id bigint, leader bigint, is_linked boolean"
+        lookup_join(candidates.drop("bands"), sieved(leaders, elected, ["leader"]), ["leader"]).mapInArrow(
+            matcher.compare_with_leaders, "id bigint, rank bigint, leader bigint, is_linked boolean"
         )
     )
-    clans = followers.union(candidates.where("id = leader").selectExpr("id", "leader", "true"))
-    members = stored(shared.join(clans, "id").selectExpr("id", "bucket", "struct(leader, is_linked) AS clan"))
-    visits = stored(
-        members.join(members.selectExpr("bucket", "clan AS other").distinct(), "bucket")
-        .where("clan <> other OR NOT clan.is_linked")
-        .select("id", "clan", "other")
-        .distinct()
+    members = followers.selectExpr("id", "struct(rank, leader, NOT is_linked AS is_loose) AS clan")
+    placed = stored(shared.select("id", "bucket").join(members, "id"))
+    present = stored(placed.selectExpr("bucket", "clan AS other").distinct())
+    last_present = present.groupBy("bucket").agg(F.max("other").alias("other"))
+    in_tiles = compare_in_tiles(
+        hosts=lookup_join(placed, last_present, ["bucket"]).where("clan < other"),
+        guests=placed.join(present, "bucket").where("other < clan").selectExpr("id", "other AS clan"),
+        peers=members.where("clan.is_loose"),
+        items=candidates.selectExpr("id", f"n_shingles + {BUCKETS} AS weight", "registers", "bands", "text"),
+        side_weight=tile_shingles,
+        compare=matcher.compare_tile,
+        schema="id bigint, root bigint",
     )
-    items = candidates.selectExpr("id", f"n_shingles + {BUCKETS} AS weight", "registers", "bands", "text")
-    in_tiles = compare_in_tiles(visits, items, tile_shingles, matcher.compare_tile, "id bigint, root bigint")
     return followers.where("is_linked").select("id", "leader").union(in_tiles)
 
 
@@ -119,7 +118,6 @@ class _Matcher:
                 {
                     "id": block["id"],
                     "n_shingles": sets.lengths,
-                    "digest": [hashlib.sha256(sets.at(row)).digest()[:16] for row in range(len(block))],
                     "registers": binary_column(registers, np.full(len(block), 2 * BUCKETS)),
                     "bands": Lists(bands.ravel(), offsets_of(is_filled * bands.shape[1])).to_arrow(),
                 }
@@ -138,7 +136,7 @@ class _Matcher:
             for row in np.flatnonzero(estimates >= self.least_estimate):
                 common[row] = np.intersect1d(sets.at(row), leader_sets.at(leader_of[row]), assume_unique=True).size
             is_linked = self._is_similar(common, sizes + leader_sizes)
-            yield block.select(["id", "leader"]).append_column("is_linked", pa.array(is_linked))
+            yield block.select(["id", "rank", "leader"]).append_column("is_linked", pa.array(is_linked))
 
     def compare_tile(self, rows: pa.Table, split: int) -> pa.Table:
         """A spanning forest of the tile's links. Documents that are connected already aren't compared."""
