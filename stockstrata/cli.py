@@ -16,6 +16,8 @@ from stockstrata.jobs.gold import EXPORT_ORDER, REPORTS, layer_row_counts, run_g
 from stockstrata.jobs.intake import archive_files
 from stockstrata.jobs.inventory import repair_inventory_keys
 from stockstrata.jobs.log_import import import_log_entries, import_run_log
+from stockstrata.jobs.migration import import_orders
+from stockstrata.jobs.ordering import raise_orders
 from stockstrata.jobs.run_log import NoDataFoundError, log_hourly_fetches
 from stockstrata.jobs.silver import MERGE_RULES, run_silver
 from stockstrata.jobs.upkeep import merge_small_commits
@@ -31,6 +33,7 @@ from stockstrata.sources.logs import read_log_files, read_log_stream
 from stockstrata.sources.tables import ConcurrentWriteError
 from stockstrata.streaming.counts import start_log_error_counts
 from stockstrata.streaming.ingest import start_bronze_ingest
+from stockstrata.streaming.log_status import start_log_status
 
 # Failures whose message says all there is to know, so that they need no stack trace.
 _PLAIN_FAILURES = (NoDataFoundError, FileNotFoundError, ConcurrentWriteError, AmbiguousMergeError)
@@ -65,6 +68,10 @@ class Commands:
         """replace the five reports"""
         return {"low_stock_count": run_gold(self.lake)}
 
+    def order(self) -> DataFrame:
+        """raise purchase orders for each store's low stock, net of the goods already coming"""
+        return raise_orders(self.lake, self.lake.snapshots.read())
+
     def verify(self) -> DataFrame:
         """count the rows of Bronze and Silver"""
         return layer_row_counts(self.lake)
@@ -123,6 +130,10 @@ class Commands:
         rows = self.spark.read.load(self.options.folder, self.options.format, mergeSchema=True)
         return {"rows": IMPORTS[self.options.name](self.lake, rows, self.options.landed_in).row_count}
 
+    def import_orders(self) -> dict:
+        """start the order table from a Parquet folder of purchase orders"""
+        return {"rows": import_orders(self.lake, self.spark.read.parquet(self.options.folder)).row_count}
+
     def import_runs(self) -> dict:
         """load a scheduler's JSON run log"""
         return {"runs": import_run_log(self.lake, self.options.folder).row_count}
@@ -143,6 +154,12 @@ class Commands:
         start_log_error_counts(self.lake, lines, self.options.every).awaitTermination()
         return {"counts_version": self.lake.hourly_log_counts.version()}
 
+    def follow_logs(self) -> DataFrame:
+        """keep the status of each log file's last run current while runs append to the files"""
+        lines = read_log_stream(self.spark, self.options.folder or self.lake.log_folder)
+        start_log_status(self.lake, lines, self.options.every).awaitTermination()
+        return self.lake.log_status.read()
+
     def stream(self) -> dict:
         """keep a table current from the stream of Bronze rows"""
         start = STREAMS[self.options.name]
@@ -219,6 +236,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.archive, lake, landing).add_argument("folder")
     add(Commands.import_runs, lake).add_argument("folder")
     add(Commands.import_logs, lake).add_argument("folder", nargs="?", help="by default the jobs' own logs")
+    add(Commands.import_orders, lake).add_argument("folder")
+    add(Commands.order, lake, saving)
+    add(Commands.follow_logs, lake, pacing).add_argument("folder", nargs="?", help="by default the jobs' own logs")
     add(Commands.watch, lake, landing, pacing)
     add(Commands.watch_logs, lake, pacing)
     add(Commands.stream, lake, pacing).add_argument("name", choices=STREAMS)

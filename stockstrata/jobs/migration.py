@@ -1,16 +1,17 @@
-"""Starting a lakehouse from the Bronze and inventory tables that other software has kept so far.
+"""Starting a lakehouse from the Bronze, inventory and order tables that other software has kept so far.
 
 The old tables are only read. Later runs then go on where that software stopped, without loading a file again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from stockstrata.functions.times import instant_as_utc
 from stockstrata.jobs.bronze import carried_columns
 from stockstrata.plans import feed, silver
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, with_defaults
+from stockstrata.sources.dataset import SCHEMAS
 from stockstrata.sources.lakehouse import Lakehouse
 from stockstrata.sources.tables import Commit, Table
 
@@ -48,6 +49,12 @@ def import_inventory(lake: Lakehouse, rows: DataFrame, landed_in: str | None = N
     return lake.inventory.replace(silver.with_status(with_defaults(keyed(typed))))
 
 
+def import_orders(lake: Lakehouse, rows: DataFrame) -> Commit:
+    """Make ``rows``, in the columns of ``purchase_orders``, the start of the order table."""
+    _require_empty(lake.purchase_orders)
+    return lake.purchase_orders.append(rows.to(StructType.fromDDL(SCHEMAS["purchase_orders"])))
+
+
 def _require_empty(table: Table) -> None:
     if table.exists():
         raise ValueError(f"{table.name} has been written already, and an import can only start it")

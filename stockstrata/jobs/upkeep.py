@@ -20,6 +20,7 @@ def merge_small_commits(lake: Lakehouse, least_commits: int = 100) -> list[str]:
         lake.run_log: ["start_time", "run_id"],
         lake.scheduler_runs: ["start_time", "run_id"],
         lake.silver_runs: ["run_no"],
+        lake.purchase_orders: ["order_id"],
     }
     keyed = [table for table in lake.tables.values() if isinstance(table, KeyedTable)]
     crowded = [table for table in [*orders, *keyed] if table.commits_stored() >= max(least_commits, 2)]

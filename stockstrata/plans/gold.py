@@ -164,3 +164,25 @@ def top_overstock(snapshots: DataFrame, places: int = 10) -> DataFrame:
             f"(stock - {OVER_STOCK_ABOVE}) * price AS excess_value",
         )
     )
+
+
+# The types that ``stock_by_tag`` needs Bronze to be loaded with.
+TAG_REPORT_FIELDS = {"tags": "array<string>", "dimensions": "struct<width: double, height: double, depth: double>"}
+
+
+def stock_by_tag(snapshots: DataFrame) -> DataFrame:
+    """Current stock, and the room that it takes, under each distinct tag of a product; under null if it has none."""
+    is_measured = "dimensions.width > 0 AND dimensions.height > 0 AND dimensions.depth > 0"
+    volume = "dimensions.width * dimensions.height * dimensions.depth * stock"
+    return (
+        latest_snapshots(snapshots, "stock", *TAG_REPORT_FIELDS)
+        .withColumn("tag", F.expr("explode_outer(array_except(tags, array(NULL)))"))
+        .groupBy("tag")
+        .agg(
+            F.expr("count(*) AS products"),
+            F.expr("sum(stock) AS total_stock"),
+            F.count_if(is_low()).alias("low_stock_count"),
+            F.expr(f"count_if({is_measured}) AS measured_products"),
+            F.expr(f"sum(IF({is_measured} AND stock > 0, {volume}, 0)) AS stock_volume"),
+        )
+    )

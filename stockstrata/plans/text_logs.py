@@ -20,6 +20,10 @@ LINE_KEY = ("log_file", "line_no")
 # The start of an entry: 23 characters of time and the first separator.
 _STAMP = rf"^{DATE_PATTERN} {CLOCK_PATTERN},\d{{3}} \| \z"
 
+# Whether an entry is the banner at the start, or at the end, of a run.
+STARTS_RUN = "startswith(message, '=====') AND endswith(message, 'Started =====')"
+COMPLETES_RUN = "startswith(message, '=====') AND endswith(message, 'Completed =====')"
+
 # The three messages about a step. Each has the step's name after 11 characters.
 _STEP_EVENTS = {
     "started": ("Started  : ", r"^\w+\z"),
@@ -149,8 +153,8 @@ def runs(lines: DataFrame) -> DataFrame:
         *LINE_KEY,
         "logged_at",
         "logger",
-        "startswith(message, '=====') AND endswith(message, 'Started =====') AS starts_run",
-        "startswith(message, '=====') AND endswith(message, 'Completed =====') AS completes_run",
+        f"{STARTS_RUN} AS starts_run",
+        f"{COMPLETES_RUN} AS completes_run",
         "log_level = 'ERROR' AS is_error",
         "startswith(message, 'Completed: ') AS completes_step",
         "IF(startswith(message, 'Started  : '), substr(message, 12), NULL) AS started_step",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stockstrata.functions.times import time_literal
 from stockstrata.jobs.bronze import compact_bronze, run_bronze
 from stockstrata.jobs.summaries import update_product_sketches
-from stockstrata.plans import bronze_quality, carried_fields, deliveries, sketches
-from stockstrata.queries.common_sql import CALENDAR, ELEMENTS, EXPORT_TIME, LATEST, PARSED
+from stockstrata.plans import bronze_quality, carried_fields, deliveries, gold, sketches
+from stockstrata.queries.common_sql import CALENDAR, ELEMENTS, EXPORT_TIME, LATEST, PARSED, as_bigint, as_double
 from stockstrata.queries.scratch import adopt_bronze
 from stockstrata.sources import dataset
 from stockstrata.sources.lakehouse import Lakehouse
@@ -38,6 +38,30 @@ def bronze_schema_evolution(
     return bronze.select("source_file", "entry_no", batch_no, *carried_fields.product_details())
 
 
+BRONZE_TYPED_FIELDS_SQL = f"""
+WITH {ELEMENTS}, products AS (
+    SELECT {as_bigint("element ->> '$.id'")} AS product_id, coalesce({as_bigint("element ->> '$.stock'")}, 0) AS stock,
+           list_distinct(element ->> '$.tags[*]') AS tags,
+           {as_double("element ->> '$.dimensions.width'")} AS width,
+           {as_double("element ->> '$.dimensions.height'")} AS height,
+           {as_double("element ->> '$.dimensions.depth'")} AS depth,
+           width > 0 AND height > 0 AND depth > 0 AS is_measured
+    FROM elements WHERE is_latest AND product_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY modified_time DESC, source_file DESC, entry_no DESC) = 1)
+SELECT tag, count(*) AS products, sum(stock)::BIGINT AS total_stock, count(*) FILTER (stock < 10) AS low_stock_count,
+       count(*) FILTER (is_measured) AS measured_products,
+       sum(if(is_measured AND stock > 0, width * height * depth * stock, 0)) AS stock_volume
+FROM (SELECT *, unnest(if(len(tags) > 0, tags, [NULL])) AS tag FROM products) GROUP BY tag"""
+
+
+def bronze_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Bronze with tags and dimensions as typed columns, and report stock and shelf volume per tag."""
+    lake = Lakehouse.scratch(spark)
+    run_bronze(lake, dataset.landed_files(spark, data_dir), backdate=True, typed_fields=gold.TAG_REPORT_FIELDS)
+    return gold.stock_by_tag(lake.snapshots.read_by_name())
+
+
 RELOAD_REWRITTEN_FILES_SQL = f"""
 WITH {PARSED}, loads AS (SELECT source_file, max(ingestion_time) AS loaded FROM product_snapshots GROUP BY ALL)
 SELECT source_file, entry_no, modified_time, if(loaded IS NULL, 'new', 'rewritten') AS reason,

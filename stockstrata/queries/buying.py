@@ -1,10 +1,13 @@
-"""Queries that tell the buyers which products and alerts deserve attention."""
+"""Queries that tell the buyers which products and alerts deserve attention, and what to order."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockstrata.plans import buying
-from stockstrata.queries.common_sql import LOW_LEVEL, LOW_ORDER, NEWEST_FIRST, STATUS
+from stockstrata.jobs.migration import import_orders
+from stockstrata.jobs.ordering import raise_orders
+from stockstrata.plans import buying, orders
+from stockstrata.queries.common_sql import EXPORT_TIME, FILLED, LOW_LEVEL, LOW_ORDER, NEWEST_FIRST, STATUS
 from stockstrata.sources import dataset
+from stockstrata.sources.lakehouse import Lakehouse
 
 _CHECKED = f"""closings AS (
     SELECT product_id, ingestion_time::DATE AS stock_date, stock, price
@@ -85,3 +88,72 @@ FROM events WHERE stock < 10 GROUP BY ALL"""
 def reorder_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the refills that followed low-stock alerts with the quantities that the alerts suggest."""
     return buying.reorder_follow_up(dataset.snapshots(spark, data_dir))
+
+
+_STORE = "regexp_extract(source_file, '(?s).*/') AS store"
+
+REPLENISHMENT_ORDERS_SQL = f"""
+WITH {FILLED}, readings AS (
+    SELECT {_STORE}, product_id, stock, ingestion_time,
+           (SELECT max(ingestion_time) FROM product_snapshots) - INTERVAL 720 HOUR AS lapse
+    FROM filled QUALIFY row_number() OVER (PARTITION BY store, product_id ORDER BY {NEWEST_FIRST}) = 1)
+SELECT store, product_id, stock, {LOW_ORDER} AS reorder_qty,
+       sum(if(received_time > ingestion_time, units, 0))::BIGINT AS received_units,
+       sum(if(received_time IS NULL AND ordered_time >= lapse, units, 0))::BIGINT AS open_units,
+       sum(if(received_time IS NULL AND ordered_time < lapse, units, 0))::BIGINT AS lapsed_units,
+       greatest(reorder_qty - received_units - open_units, 0) AS order_units
+FROM readings LEFT JOIN (SELECT DISTINCT * FROM purchase_orders WHERE units > 0) USING (store, product_id)
+WHERE stock < 10 GROUP BY store, product_id, stock"""
+
+
+def replenishment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise purchase orders for each store's low stock, net of the goods that have come since or are coming."""
+    lake = Lakehouse.scratch(spark)
+    import_orders(lake, dataset.purchase_orders(spark, data_dir))
+    return raise_orders(lake, dataset.snapshots(spark, data_dir))
+
+
+SUPPLIER_LEAD_TIMES_SQL = """
+WITH orders AS (
+    SELECT coalesce(supplier, 'Unknown') AS supplier, date_diff('microsecond', ordered_time, received_time) AS took,
+           date_diff('microsecond', ordered_time, max(greatest(ordered_time, received_time)) OVER ()) AS age
+    FROM (SELECT DISTINCT * FROM purchase_orders)),
+leads AS (SELECT supplier, list(took ORDER BY took) AS times FROM orders WHERE took > 0 GROUP BY ALL),
+limits AS (SELECT supplier, times[(len(times) + 1) // 2] AS p50, times[(9 * len(times) + 9) // 10] AS p90 FROM leads)
+SELECT supplier, count(*) FILTER (took > 0) AS delivered_orders, count(*) FILTER (took IS NULL) AS open_orders,
+       count(*) FILTER (took <= 0) AS invalid_orders, avg(took) FILTER (took > 0) / 864e8 AS avg_lead_days,
+       any_value(p50) / 864e8 AS median_lead_days, any_value(p90) / 864e8 AS p90_lead_days,
+       count(*) FILTER (took IS NULL AND age > p90) AS overdue_orders
+FROM orders LEFT JOIN limits USING (supplier) GROUP BY supplier"""
+
+
+def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each supplier takes to deliver, and how many of its open orders are overdue."""
+    return orders.supplier_lead_times(dataset.purchase_orders(spark, data_dir))
+
+
+STOCK_SHRINKAGE_SQL = f"""
+WITH readings AS (
+    SELECT {_STORE}, product_id, {EXPORT_TIME} AS exported, exported::DATE AS stock_date, stock
+    FROM product_snapshots WHERE product_id IS NOT NULL AND stock IS NOT NULL AND exported IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY store, product_id, stock_date ORDER BY exported DESC, {NEWEST_FIRST}) = 1),
+stretches AS (
+    SELECT *, lag(exported) OVER shelf AS since, lag(stock) OVER shelf AS previous_stock FROM readings
+    WINDOW shelf AS (PARTITION BY store, product_id ORDER BY stock_date) QUALIFY since IS NOT NULL),
+events AS (
+    SELECT DISTINCT * FROM daily_sales WHERE units > 0
+    UNION ALL BY NAME SELECT DISTINCT * FROM purchase_orders WHERE units > 0),
+sums AS (
+    SELECT store, product_id, stock_date, previous_stock, stock,
+           sum(if(received_time > since AND received_time <= exported, units, 0))::BIGINT AS received_units,
+           sum(if(sale_date > since::DATE AND sale_date < stock_date, units, 0))::BIGINT AS sold_units,
+           sum(if(sale_date IN (since::DATE, stock_date), units, 0))::BIGINT AS edge_units
+    FROM stretches LEFT JOIN events USING (store, product_id) GROUP BY ALL)
+SELECT * EXCLUDE (gap), if(gap > 0, gap, least(0, gap + edge_units)) AS unexplained_units
+FROM (SELECT *, stock - previous_stock - received_units + sold_units AS gap FROM sums)"""
+
+
+def stock_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance each store's stock readings against its sales and deliveries, to find units without a record."""
+    sales, receipts = dataset.daily_sales(spark, data_dir), dataset.purchase_orders(spark, data_dir)
+    return orders.stock_balance(dataset.snapshots(spark, data_dir), sales, receipts)

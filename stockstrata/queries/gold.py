@@ -17,7 +17,7 @@ from stockstrata.queries.common_sql import ALERT_COLUMNS, ALERT_COUNTS, FILLED,
 from stockstrata.sources import dataset
 from stockstrata.sources.exports import export_sorted
 from stockstrata.sources.lakehouse import Lakehouse
-from stockstrata.sources.workspace import work_folder
+from stockstrata.sources.workspace import materialize, work_folder
 
 _MATCHED = f"""{LATEST}, matched AS (
     SELECT * FROM stored_inventory
@@ -202,6 +202,45 @@ def category_summary_incremental(
     return category_totals.compare_totals(old, update_category_totals(lake, snapshots.where(~is_earlier)))
 
 
+GOLD_REPORT_FOLDERS_SQL = f"""
+WITH {LATEST}, runs AS (SELECT unnest([1, 2]) AS run_no), inventory AS (
+    SELECT 1 AS run_no, product_id, stock, category
+    FROM stored_inventory LEFT JOIN (SELECT product_id, category FROM latest) USING (product_id)
+    UNION ALL SELECT 2, product_id, stock, category FROM latest),
+rows AS (SELECT *, category IS NOT NULL AS is_matched FROM runs LEFT JOIN inventory USING (run_no))
+SELECT run_no, 'inventory_summary' AS report, count(DISTINCT product_id) AS row_count,
+       coalesce(sum(stock), 0)::BIGINT AS total_stock, NULL::BIGINT AS low_stock_count, NULL::BIGINT AS over_stock_count
+FROM rows GROUP BY run_no
+UNION ALL SELECT run_no, unnest(['category_analysis', 'category_stock_summary']), count(DISTINCT category),
+                 sum(if(is_matched, stock, 0))::BIGINT, NULL, NULL FROM rows GROUP BY run_no
+UNION ALL SELECT run_no, 'low_stock_detail', count(*) FILTER (is_matched AND stock < 10),
+                 sum(if(is_matched AND stock < 10, stock, 0))::BIGINT, NULL, NULL FROM rows GROUP BY run_no
+UNION ALL SELECT run_no, 'stock_alerts', 1, NULL, {ALERT_COUNTS} FROM rows GROUP BY run_no"""
+
+
+def gold_report_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run Gold on the stored inventory and then on the latest, and read the reports by their paths after each run."""
+    lake, reads = Lakehouse.scratch(spark), []
+    snapshots, stored = dataset.snapshots(spark, data_dir), dataset.stored_inventory(spark, data_dir)
+    lake.products.replace(silver.products(snapshots))
+    for run_no, inventory in enumerate([stored, silver.latest_inventory(snapshots)], 1):
+        lake.inventory.replace(silver.with_status(inventory))
+        for write_alerts in (silver_job.write_low_stock, silver_job.write_over_stock):
+            write_alerts(lake, lake.inventory.read(), utc_now())
+        run_gold(lake)
+        reads.append(materialize(spark.sql(" UNION ALL ".join(_by_path(lake, run_no, report) for report in REPORTS))))
+    return reduce(DataFrame.union, reads)
+
+
+def _by_path(lake: Lakehouse, run_no: int, report: str) -> str:
+    """What a dashboard would ask of a report's folder."""
+    stock, low, over = f"coalesce(sum({'stock' if report == 'low_stock_detail' else 'total_stock'}), 0)", "NULL", "NULL"
+    if report == "stock_alerts":
+        stock, low, over = "NULL", "sum(low_stock_count)", "sum(over_stock_count)"
+    return f"""SELECT {run_no} AS run_no, '{report}' AS report, count(*) AS row_count, {stock} AS total_stock,
+        {low} AS low_stock_count, {over} AS over_stock_count FROM parquet.`{lake.root}/gold/{report}`"""
+
+
 def _products_and_inventory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return silver.products(dataset.snapshots(spark, data_dir)), dataset.stored_inventory(spark, data_dir)
 

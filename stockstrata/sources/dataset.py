@@ -17,6 +17,9 @@ SCHEMAS = {
     "table_history": """table_name string, table_version bigint, commit_time timestamp_ntz, operation string,
         operation_metrics struct<num_source_rows: string, num_target_rows_inserted: string,
             num_target_rows_updated: string, num_output_rows: string, num_files: string>""",
+    "daily_sales": "sale_id bigint, store string, product_id bigint, sale_date date, units bigint",
+    "purchase_orders": """order_id bigint, store string, product_id bigint, supplier string,
+        ordered_time timestamp_ntz, received_time timestamp_ntz, units bigint""",
 }
 
 
@@ -60,3 +63,13 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per commit of a table, with its metrics as text."""
     return read_table(spark, data_dir, "table_history")
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tills' totals per store, product and day. A store is named by its landing folder."""
+    return read_table(spark, data_dir, "daily_sales")
+
+
+def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores' orders to their suppliers; an open one has no ``received_time``."""
+    return read_table(spark, data_dir, "purchase_orders")

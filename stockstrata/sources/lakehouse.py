@@ -75,6 +75,8 @@ class Lakehouse:
         self.change_outbox = self._add(AppendTable, "ops.change_outbox")
         self.log_entries = self._add(SnapshotTable, "ops.log_entries")
         self.stray_log_lines = self._add(SnapshotTable, "ops.stray_log_lines")
+        self.purchase_orders = self._add(AppendTable, "ops.purchase_orders")
+        self.log_status = self._add(KeyedTable, "ops.log_status", "log_file", buckets)
         self.hourly_log_counts = self._add(SnapshotTable, "ops.hourly_log_counts")
 
         if unknown := sorted(self.names.keys() - self.tables.keys()):

@@ -1,8 +1,5 @@
 """Folders of whole files, as rows of ``(source_file, modified_time, body)``."""
 
-import re
-from urllib.parse import quote
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +103,7 @@ def store_files(files: DataFrame, folder: str, path_column: str = "source_file",
     """
     storage = Storage(files.sparkSession, str(folder))
     storage.make_folder(str(folder))
-    root_uri = quote(re.sub("^s3a:", "s3:", storage.qualified(str(folder))), safe="/:@")
+    root_uri = storage.arrow_uri(str(folder))
 
     def write(batches):
         import uuid

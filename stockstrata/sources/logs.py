@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockstrata.sources.dataset import SCHEMAS
-from stockstrata.sources.storage import NEVER_TOO_OLD
+from stockstrata.sources.growing_files import GrowingFiles
+from stockstrata.sources.storage import Storage, tasks_per_stage
 
 
 def read_run_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +46,15 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_log_files`` as a stream, for files that each hold one run and never change, as the jobs write them."""
-    files = spark.readStream.load(
-        str(folder), "text", wholetext=True, recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD
+def read_log_stream(spark: SparkSession, folder: str, split_bytes: int = 2**24) -> DataFrame:
+    """Each finished line of the files below ``folder`` once, also when it is appended to a file read before.
+
+    ``log_file`` is the path below the folder. ``line_no`` orders a file's lines: it is the place of the line's first
+    byte, counted from 1.
+    """
+    spark.dataSource.register(GrowingFiles)
+    uri = Storage(spark, str(folder)).arrow_uri(str(folder))
+    lines = spark.readStream.load(format=GrowingFiles.name(), uri=uri, split_bytes=split_bytes)
+    return lines.coalesce(tasks_per_stage(spark)).selectExpr(
+        "path AS log_file", "position + 1 AS line_no", r"trim(TRAILING '\r\n' FROM string(line)) AS line_text"
     )
-    return files.selectExpr(
-        "_metadata.file_path AS log_file",
-        r"posexplode(split(regexp_replace(value, r'\r?\n\z', ''), r'\r\n?|\n')) AS (position, line_text)",
-    ).selectExpr("log_file", "position + 1L AS line_no", "line_text")

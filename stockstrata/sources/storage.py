@@ -1,5 +1,8 @@
 """Folder and small-file operations on any file system that Spark can reach."""
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 # A file stream forgets, and ignores, files that are this much older than the newest one.
@@ -43,6 +46,10 @@ class Storage:
         """The absolute path with its scheme, as Spark reports it."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The URI by which ``pyarrow.fs`` finds the path in a task."""
+        return quote(re.sub("^s3a:", "s3:", self.qualified(path)), safe="/:@")
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 

@@ -16,6 +16,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, a Python source that replays a batch would stop there instead of catching up.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 

@@ -47,6 +47,16 @@ COLUMNS = {
         "operation": TEXT,
         "operation_metrics": pa.struct(dict.fromkeys(METRICS, TEXT)),
     },
+    "daily_sales": {"sale_id": WHOLE, "store": TEXT, "product_id": WHOLE, "sale_date": pa.date32(), "units": WHOLE},
+    "purchase_orders": {
+        "order_id": WHOLE,
+        "store": TEXT,
+        "product_id": WHOLE,
+        "supplier": TEXT,
+        "ordered_time": TIME,
+        "received_time": TIME,
+        "units": WHOLE,
+    },
 }
 
 IN_CLOCK_GAP = datetime(2025, 3, 9, 2, 30, 0, 250001)
@@ -108,6 +118,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "run_log": _run_log(chance),
         "log_lines": _log_lines(chance),
         "table_history": _table_history(chance),
+        **_sales_and_orders(random.Random(seed)),
     }
     for rows in made.values():
         rows += chance.choices(rows, k=len(rows) // 8) + [chance.choice(rows)] * (len(rows) // 4)
@@ -232,6 +243,23 @@ def _log_lines(chance: random.Random) -> list[tuple]:
     return [*lines, ("short.log", 1, "cut off"), ("no entries.log", 1, "")]
 
 
+def _sales_and_orders(chance: random.Random) -> dict[str, list[tuple]]:
+    pick = chance.choice
+    units = [None, -2, 0, 1, 7, 30, 75, 2**40]
+    moments = [*LOADS, datetime(2025, 1, 28), IN_CLOCK_GAP.replace(microsecond=0), datetime(2025, 4, 2)]
+
+    def shelf() -> tuple:
+        return pick(["landing/a/", "landing/a/", "landing/c/", "once/", ""]), pick([None, 1, 1, *range(60)])
+
+    return {
+        "daily_sales": [(number, *shelf(), pick(moments).date(), pick(units)) for number in range(900)],
+        "purchase_orders": [
+            (number, *shelf(), pick(LABELS), pick(moments), pick([None, pick(moments), pick(moments)]), pick(units))
+            for number in range(900)
+        ],
+    }
+
+
 def _table_history(chance: random.Random) -> list[tuple]:
     pick = chance.choice
     counts = [*["0"] * 8, "3", "007", "9" * 16, "1" * 19, "", " 1", "1\n", "-1", None]

@@ -6,11 +6,13 @@ from stockstrata.jobs.bronze import compact_bronze
 from stockstrata.jobs.upkeep import merge_small_commits
 from stockstrata.plans.category_totals import REPORT_COLUMNS
 from stockstrata.sources.landing import LandingFolder
+from stockstrata.sources.logs import read_log_stream
 from stockstrata.sources.tables import AppendTable
 from stockstrata.streaming.alerts import start_alert_changes, start_stock_alerts
 from stockstrata.streaming.counts import start_daily_feed_counts, start_log_error_counts
 from stockstrata.streaming.ingest import start_bronze_ingest
 from stockstrata.streaming.inventory import start_category_report, start_inventory_upsert
+from stockstrata.streaming.log_status import start_log_status
 from tests.rows import day, export, frame, put, snapshot, snapshots, values
 from tests.stops import stopped_at, table_files
 
@@ -135,3 +137,28 @@ def test_a_log_line_counts_once_in_its_hour(spark, lake, tmp_path):
         lines.append(frame(spark, "log_lines", batch))
         start_log_error_counts(lake, lines.read_stream()).awaitTermination()
     assert values(lake.hourly_log_counts.read()) == [("Job", day(0), 2, 0, 2)]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_growing_logs_are_followed_across_stops_and_half_written_lines(spark, lake, tmp_path, after_commit):
+    def entry(on: int, level: str, message: str) -> str:
+        return f"{day(on)},000 | Job | {level} | {message}\r\n"
+
+    def follow(**appended: str) -> list[tuple]:
+        for name, text in appended.items():
+            with (tmp_path / "logs" / name).open("a", newline="") as file:
+                file.write(text)
+        start_log_status(lake, read_log_stream(spark, tmp_path / "logs", split_bytes=50)).awaitTermination()
+        return values(lake.log_status.read())
+
+    started, completed = "===== Job Started =====", entry(2, "INFO", "===== Job Completed =====")
+    put(tmp_path / "logs", "b", entry(9, "ERROR", "before any run"))
+    assert follow(a=entry(1, "INFO", started) + "\n\n" + completed[:-9]) == [
+        ("a", 3, 1, 1, day(1), "unfinished"),
+        ("b", 1, 1, 0, day(9), None),
+    ]
+    with stopped_at(lake.log_status, after_commit):
+        follow(a=completed[-9:], b=entry(3, "INFO", started) + entry(3, "ERROR", "é" * 90))
+    expected = [("a", 4, 2, 1, day(2), "completed"), ("b", 4, 4, 1, day(2), "failed")]
+    assert follow(b=completed) == expected
+    assert (lake.log_status.version(), follow(), lake.log_status.version()) == (3, expected, 3)
