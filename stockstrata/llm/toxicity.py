@@ -44,6 +44,11 @@ class Features:
     panel: Panel
     vocabulary: np.ndarray
 
+    @property
+    def votes(self) -> list[int]:
+        """The numbers of the features that are votes."""
+        return list(range(3, 3 + len(self.panel.names)))
+
     def weights_implied_by(self, label_model: LabelModel) -> np.ndarray:
         """The weights to hold until examples say otherwise: a voter counts by its precision, and a term not at all."""
         usual = logit(label_model.prevalence)
@@ -197,7 +202,10 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
 
 
 def _fit_classifier(examples: DataFrame, features: Features, label_model: LabelModel) -> np.ndarray:
-    """Ridge logistic regression on soft labels, by AdaGrad. Examples with equal features are merged first."""
+    """Ridge logistic regression on soft labels, by AdaGrad. Examples with equal features are merged first.
+
+    Each example is also shown without its votes, or the classifier would only learn to repeat the voters.
+    """
 
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
@@ -205,6 +213,7 @@ def _fit_classifier(examples: DataFrame, features: Features, label_model: LabelM
 
     merged = (
         examples.mapInArrow(featurize, "toxic double, weight double, features array<bigint>")
+        .withColumn("features", F.explode(F.array("features", F.array_except("features", F.lit(features.votes)))))
         .groupBy("features")
         .agg(F.expr("sum(toxic * weight) AS toxic"), F.sum("weight").alias("weight"))
         .toArrow()
