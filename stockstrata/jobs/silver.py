@@ -141,11 +141,11 @@ def run_silver(
             rows = arrivals.marked(bronze.rows_after(reflected))
             if arrivals.is_backlog:
                 rows = materialize(silver.contenders(rows, "is_due", *rule.grain))
-        products, merged = log.steps_together(
+        _, merged = log.steps_together(
             refresh_products=lambda: _refresh_products(lake, bronze, rows),
             merge_new_files=lambda: _merge_new_files(lake, bronze, rows.where("is_due"), arrivals.new_files, rule),
         )
-        log.write(f"The products table has {products} products")
+        log.write(f"The products table has {lake.products.row_count()} products")
 
         inventory = lake.inventory.read()
         _, totals, low, over = log.steps_together(
@@ -195,15 +195,15 @@ def _record_run(lake: Lakehouse, run: SilverRun, run_time: datetime) -> None:
     lake.silver_runs.append(row, bookmarks={_RUNS: run_no})
 
 
-def _refresh_products(lake: Lakehouse, bronze: _Bronze, rows: DataFrame) -> int:
-    """The number of products afterwards."""
+def _refresh_products(lake: Lakehouse, bronze: _Bronze, rows: DataFrame) -> None:
     table, bookmarks = lake.products, {BRONZE: bronze.version}
     version, bookmark = table.version(), table.bookmark(BRONZE)
     if not bronze.has_news(bookmark):
-        return table.read_by_name().count()
-    if not bookmark:
-        return table.replace(silver.products(rows), is_keyed=True, bookmarks=bookmarks).row_count
-    return table.merge(silver.merged_products(table.read(), rows), version, bookmarks).metrics["num_table_rows"]
+        table.register()
+    elif bookmark:
+        table.merge(silver.merged_products(table.read(), rows), version, bookmarks)
+    else:
+        table.replace(silver.products(rows), is_keyed=True, bookmarks=bookmarks)
 
 
 def _merge_new_files(

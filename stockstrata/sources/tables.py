@@ -11,7 +11,7 @@ began or, where the rows depend on the table's own content, since the version na
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -56,10 +56,6 @@ class Commit:
         return self.metrics["num_output_rows"]
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 class Table:
     """A table in ``folder``; with a ``name``, every write also brings the catalog up to date."""
 
@@ -170,15 +166,17 @@ class Table:
         buckets: Buckets | None = None,
         metrics: Mapping[str, Column] | None = None,
         bookmarks: Mapping[str, int] | None = None,
-        store: Callable[[DataFrame], DataFrame] = _unchanged,
+        unstored: Sequence[str] = (),
     ) -> None:
         """Write the files and the note of the commit that follows ``after``, counting on the way.
 
-        ``metrics`` are aggregates of ``rows``, of which only the part ``store(rows)`` is written.
+        ``metrics`` are aggregates of ``rows``. They may use the ``unstored`` columns, which are left out of the table.
         """
+        if buckets:
+            rows = rows.repartition(buckets.number, buckets.key)
         counted = {"num_output_rows": F.count("*"), **(metrics or {})}
         observation = Observation()
-        stored = store(rows.observe(observation, *[metric.alias(name) for name, metric in counted.items()]))
+        stored = rows.observe(observation, *[metric.alias(name) for name, metric in counted.items()]).drop(*unstored)
         if buckets:
             self._create_schema()
             catalog.write_buckets(stored, self.name, folder, buckets, self.data_format)
@@ -329,23 +327,20 @@ class AppendTable(Table):
         append_no = f"substring_index(_metadata.file_path, '/{COMMIT_COLUMN}=', -1)"
         return files.where(f"{append_no} > {rewrite_no} OR {rewrite_no} = '{oldest[0][-10:]}'").select(*schema.names)
 
-    def _add_commit(
-        self, rows: DataFrame, read_at: int | None, store: Callable[[DataFrame], DataFrame] = _unchanged, **details
-    ) -> Commit:
+    def _add_commit(self, rows: DataFrame, read_at: int | None, unstored: Sequence[str] = (), **details) -> Commit:
         last, draft = self._begin(read_at)
         if last is None:
-            return self._start_over(rows, 0, store, **details)
+            return self._start_over(rows, 0, unstored, **details)
         layout = {"partition_by": last.partition_by, "buckets": last.buckets}
-        schema = _widened(last.schema, store(rows).schema)
-        self._write(rows, draft, after=last, schema=schema, store=store, **layout, **details)
+        schema = _widened(last.schema, rows.drop(*unstored).schema)
+        self._write(rows, draft, after=last, schema=schema, unstored=unstored, **layout, **details)
         return self._finish(draft, f"{last.data_folder}/{COMMIT_COLUMN}={_next_version(last):010d}", last)
 
-    def _start_over(
-        self, rows: DataFrame, read_at: int | None, store: Callable[[DataFrame], DataFrame] = _unchanged, **details
-    ) -> Commit:
+    def _start_over(self, rows: DataFrame, read_at: int | None, unstored: Sequence[str] = (), **details) -> Commit:
         last, draft = self._begin(read_at)
         partition = f"{draft}/{COMMIT_COLUMN}={_number_of(self._last_partition(last.data_folder)) if last else 1:010d}"
-        self._write(rows, partition, after=last, schema=store(rows).drop(_APPENDED_IN).schema, store=store, **details)
+        schema = rows.drop(_APPENDED_IN, *unstored).schema
+        self._write(rows, partition, after=last, schema=schema, unstored=unstored, **details)
         return self._finish(draft, f"{self.folder}/v{_next_version(last):010d}", last)
 
     def _read(self, commit: Commit) -> DataFrame:
@@ -423,22 +418,19 @@ class KeyedTable(AppendTable):
 
         Its ``kept`` rows aren't written again, unless it or the table may have repeated keys.
         """
-        is_appended = is_keyed and self.is_keyed()
-        is_written = F.expr("merge_action <> 'kept'") if is_appended else F.lit(True)
-        details = {
-            "operation": "MERGE" if read_at else "WRITE",
-            "bookmarks": bookmarks,
-            "store": lambda rows: rows.where(is_written).drop("merge_action"),
-            "metrics": {
-                "num_table_rows": F.count("*"),
-                "num_output_rows": F.count_if(is_written),
-                "num_target_rows_inserted": F.expr("count_if(merge_action = 'inserted')"),
-                "num_target_rows_updated": F.expr("count_if(merge_action = 'updated')"),
-            },
+        metrics = {
+            f"num_target_rows_{action}": F.expr(f"count_if(merge_action = '{action}')")
+            for action in ("inserted", "updated")
         }
-        if is_appended:
-            return self._add_commit(outcome, read_at, **details)
-        return self.replace(outcome, is_keyed=is_keyed, read_at=read_at, **details)
+        details = {"operation": "MERGE" if read_at else "WRITE", "bookmarks": bookmarks, "unstored": ["merge_action"]}
+        if not (is_keyed and self.is_keyed()):
+            return self.replace(outcome, is_keyed=is_keyed, read_at=read_at, metrics=metrics, **details)
+        metrics["num_table_rows"] = metrics["num_target_rows_inserted"] + self.row_count()
+        return self._add_commit(outcome.where("merge_action <> 'kept'"), read_at, metrics=metrics, **details)
+
+    def row_count(self) -> int:
+        commit = self.last_commit()
+        return commit.metrics.get("num_table_rows", commit.row_count) if commit else 0
 
     def fold(self) -> Commit:
         """Rewrite the table without its superseded rows, in the number of buckets now declared."""
