@@ -1,11 +1,11 @@
 """Personal data by bootstrapped contextual extraction.
 
-Identifiers that their form proves are the seeds. The words around any identifier give lexical patterns, such as
-``call me on <number>``, and patterns and distinct identifiers, the *instances*, form a graph. Scoring alternates
-between its two sides, as in Agichtein and Gravano, "Snowball: Extracting Relations from Large Plain-Text
-Collections", 2000: a pattern is as confident as its instances agree on a kind, and an unknown instance takes its
-kind from the confident patterns that it fits. So a phone number without a country code is found, and then the
-further patterns that it occurs in.
+The seeds are the identifiers that their form proves, and any examples given. The words around an identifier give
+lexical patterns, such as ``call me on <number>``, and patterns and distinct identifiers, the *instances*, form a
+graph. Scoring alternates between its two sides, as in Agichtein and Gravano, "Snowball: Extracting Relations from
+Large Plain-Text Collections", 2000: a pattern is as confident as its instances agree on a kind, and an unknown
+instance takes its kind from the confident patterns that it fits. So a phone number without a country code is found,
+and then the further patterns that it occurs in.
 
 Texts are scanned once and never shuffled, and the graph stays on the cluster.
 """
@@ -42,19 +42,23 @@ class Bootstrap:
     unknown_weight: float = 0.5
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), examples: DataFrame | None = None
+) -> DataFrame:
     """``(doc_id, spans)`` for each of ``docs (doc_id, text)``.
 
     A span has ``start`` and ``end`` in code points, end exclusive, its ``kind``, a ``confidence``, and ``is_seed``
     if its form proves it. Spans are ordered by start, then as in ``KINDS``, and may overlap. A discovered identifier
     is marked wherever it occurs. What fails its own check, like a card number with a wrong check digit, counts
     against its patterns and is never discovered. A null or empty text has no spans.
+
+    ``examples (instance, kind)`` are further seeds of any kind, such as some known customer numbers.
     """
     scanned = stored(texts_of(docs).mapInArrow(_scan, f"doc_id bigint, mentions {_MENTIONS}"))
     mentions = scanned.selectExpr("doc_id", "inline(mentions)")
     seeds = mentions.where(F.col("kind").isin(*KINDS)).withColumns({"confidence": F.lit(1.0), "is_seed": F.lit(True)})
-    unknown = mentions.where("kind IS NULL").drop("kind")
-    found = lookup_join(unknown, score_instances(mentions, bootstrap).where(F.col("kind") != REFUTED), ["instance"])
+    unknown, scored = mentions.where("kind IS NULL").drop("kind"), score_instances(mentions, bootstrap, examples)
+    found = lookup_join(unknown, scored.where(F.col("kind") != REFUTED), ["instance"])
     span = F.struct("start", "end", "kind", "confidence", "is_seed").alias("span")
     place = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     spans = (
@@ -65,11 +69,14 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return scanned.join(spans, "doc_id", "left").selectExpr("doc_id", "coalesce(spans, array()) AS spans")
 
 
-def score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """``(instance, kind, confidence)`` for the seeds among ``mentions`` and for all that they lead to."""
+def score_instances(mentions: DataFrame, bootstrap: Bootstrap, examples: DataFrame | None = None) -> DataFrame:
+    """``(instance, kind, confidence)`` for the seeds, and for all instances of ``mentions`` that they lead to."""
     edges = stored(mentions.selectExpr("instance", "explode(patterns) AS pattern").distinct())
-    proven = mentions.where("kind IS NOT NULL").groupBy("instance").agg(F.max("kind").alias("kind"))
-    seeds, size = stored_and_measured(proven.withColumn("confidence", F.lit(1.0)), instances=F.count("*"))
+    seeds = mentions.select("instance", "kind")
+    if examples is not None:
+        seeds = seeds.union(examples.select(F.lower("instance"), "kind"))
+    seeds = seeds.dropna().groupBy("instance").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
+    seeds, size = stored_and_measured(seeds, instances=F.count("*"))
     scored = seeds
     for _ in range(bootstrap.iterations):
         # A mention's patterns share their words, so the best one counts rather than all as independent witnesses.
@@ -95,13 +102,14 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
 def _confident_patterns(edges: DataFrame, scored: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return stored(
         lookup_join(edges, scored, ["instance"], "left")
+        .groupBy("pattern", "kind")
+        # Decimal sums don't depend on their order, so a pattern right at a threshold fares alike in every run.
+        .agg(F.expr("sum(cast(confidence AS decimal(9, 8))) AS support"), F.count("*").alias("instances"))
         .groupBy("pattern")
         .agg(
-            # Decimal sums don't depend on their order, so a pattern right at a threshold fares alike in every run.
-            *[F.expr(f"sum(cast(IF(kind = '{kind}', confidence, 0) AS decimal(9, 8))) AS {kind}") for kind in KINDS],
-            F.expr(f"count(kind) + {bootstrap.unknown_weight}D * count_if(kind IS NULL) + 1 AS evidence"),
+            F.expr("max(struct(support, kind)) AS best"),
+            F.expr(f"sum(instances * nvl2(kind, 1, {bootstrap.unknown_weight}D)) + 1 AS evidence"),
         )
-        .withColumn("best", F.greatest(*[F.expr(f"struct({kind} AS support, '{kind}' AS kind)") for kind in KINDS]))
         .where(F.col("best.support") >= bootstrap.min_support)
         .selectExpr("pattern", "best.kind", "best.support / evidence AS confidence")
         .where(F.col("confidence") >= bootstrap.min_confidence)

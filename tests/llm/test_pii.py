@@ -80,6 +80,13 @@ def test_patterns_discover_identifiers_and_those_lead_to_further_patterns(spark)
     assert found_in(spark, texts, Bootstrap(iterations=1))[-2:] == [[("phone", local[0])], []]
 
 
+def test_a_few_examples_teach_a_new_kind(spark):
+    docs = documents(spark, [*[(at, f"Staff badge E-{7000 + at} left") for at in range(10)], (10, "Model X-9000")])
+    examples = [*[(f"E-{7000 + at}", "badge") for at in range(7)], (None, "badge"), ("X-9000", None)]
+    found = by_id(find_personal_data(docs, examples=spark.createDataFrame(examples, "instance string, kind string")))
+    assert [[span[:3] for span in found[at]] for at in range(11)] == [[(12, 18, "badge")]] * 10 + [[]]
+
+
 def test_what_fails_its_own_check_is_not_discovered(spark, as_at_scale):
     texts = [f"Login from 192.0.2.{at} failed" for at in range(100)] + ["Login from 192.0.2.999 failed"]
     assert found_in(spark, texts)[-2:] == [[("ip", "192.0.2.99")], []]
