@@ -100,8 +100,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, bucket_snippe
 def _runs_with_shared_leads(texts: DataFrame, suffixes: "_Suffixes") -> DataFrame:
     """``(doc_id, runs, least_key)`` with at least every run whose lead occurs in another run."""
     groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_GROUP + 1
+    # Salts depend on the order of the rows, and a task that is repeated must deal its runs as it did before.
     return stored(
-        texts.mapInArrow(lambda batches: suffixes.deal_leads(batches, groups), _DEALT_RUNS)
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(lambda batches: suffixes.deal_leads(batches, groups), _DEALT_RUNS)
         .groupBy("group")
         .applyInArrow(lambda of_leads: _deal_repeated(of_leads, groups), _DEALT_RUNS)
         .groupBy("group")
