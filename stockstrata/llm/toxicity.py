@@ -32,14 +32,18 @@ MOST_TERMS = 5_000
 MOST_VOTERS = 20
 
 _LEAST_PRECISION = 0.6
+_MOST_FORMS = 4
 _COPY_HASHES = 8
 _RIDGE = 0.1
 _TRAINING_STEPS = 400
 
+# Features that pool all terms: how many words have any, and their share of the text. The first is the constant.
+_POOLED = ((0, 0.0), (1, 0.0), (1, 0.01), (1, 0.02), (2, 0.0), (2, 0.005))
+
 
 @dataclass(frozen=True)
 class Features:
-    """The binary inputs of the classifier: a constant, one or two hits of any term, each given voter, each term."""
+    """The binary inputs of the classifier: those that pool all terms, each given voter, and each term."""
 
     panel: Panel
     vocabulary: np.ndarray
@@ -47,21 +51,21 @@ class Features:
     @property
     def votes(self) -> list[int]:
         """The numbers of the features that are votes."""
-        return list(range(3, 3 + len(self.panel.names)))
+        return list(range(len(_POOLED), len(_POOLED) + len(self.panel.names)))
 
     def weights_implied_by(self, label_model: LabelModel) -> np.ndarray:
         """The weights to hold until examples say otherwise: a voter counts by its precision, and a term not at all."""
         usual = logit(label_model.prevalence)
         voters = logit(label_model.precisions[: len(self.panel.names)]) - usual
-        return np.concatenate([[usual, 0, 0], voters, np.zeros(len(self.vocabulary))])
+        return np.concatenate([[usual], np.zeros(len(_POOLED) - 1), voters, np.zeros(len(self.vocabulary))])
 
     def of(self, texts: pa.Array) -> Lists:
         """The numbers of the features that each text has."""
         terms = Terms.of(texts)
         known = terms.among(self.vocabulary)
-        general = np.column_stack([known.counts()[:, None] >= np.arange(3), self.panel.votes(texts, terms)])
-        present = known.distinct()
-        specific = present.owner, general.shape[1] + np.searchsorted(self.vocabulary, present.hashes)
+        general = np.column_stack([*(known.reach(*demands) for demands in _POOLED), self.panel.votes(texts, terms)])
+        term, text, _ = known.per_text()
+        specific = text, general.shape[1] + np.searchsorted(self.vocabulary, term)
         owner, feature = np.concatenate([np.nonzero(general), specific], axis=1)
         return Lists(feature[np.argsort(owner, kind="stable")], offsets_of(np.bincount(owner)))
 
@@ -170,29 +174,38 @@ def _examples(texts: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The terms, ascending, whose documents are toxic far more often than chance explains among so many terms."""
+    """The terms, ascending, whose documents are toxic far more often than chance explains among so many terms.
+
+    A document counts for a stem once for each different word that has it, up to a few times.
+    """
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, 2**22):
-            terms, weight = Terms.of(block["text"]).distinct(), block["weight"].to_numpy()
-            firsts = np.flatnonzero(opens_run(terms.hashes))
-            sums = {"toxic": weight * block["toxic"].to_numpy(), "weight": weight}
-            sums = {name: np.add.reduceat(values[terms.owner], firsts) for name, values in sums.items()}
-            yield pa.record_batch({"term": terms.hashes[firsts], **sums})
+            term, text, forms = Terms.of(block["text"]).per_text()
+            toxic, weight = (block[name].to_numpy()[text] for name in ("toxic", "weight"))
+            counted, firsts = weight * np.minimum(forms, _MOST_FORMS), np.flatnonzero(opens_run(term))
+            sums = {"toxic": counted * toxic, "weight": counted, "toxic_documents": weight * toxic}
+            sums = {name: np.add.reduceat(values, firsts) for name, values in sums.items()}
+            yield pa.record_batch({"term": term[firsts], **sums})
 
     toxic, weight = examples.selectExpr("coalesce(sum(toxic * weight), 0)", "coalesce(sum(weight), 0)").first()
     usual = (toxic + 0.5) / (weight + 1)
     counted, tested = stored_and_measured(
-        examples.mapInArrow(count_terms, "term bigint, toxic double, weight double")
+        examples.mapInArrow(count_terms, "term bigint, toxic double, weight double, toxic_documents double")
         .groupBy("term")
-        .agg(F.expr("round(sum(toxic) / sum(weight), 6) AS share"), F.expr("round(sum(weight), 6) AS weight"))
+        .agg(
+            F.expr("round(sum(toxic) / sum(weight), 6) AS share"),
+            F.expr("round(sum(weight), 6) AS weight"),
+            F.expr("round(sum(toxic_documents), 6) > 2 AS is_spread"),
+        )
         .where("weight >= 3"),
         terms=F.count("*"),
     )
     # The log-likelihood ratio against the usual share. Chance exceeds x for at most one term in exp(x).
     surprise = f"weight * (share * ln(share / {usual}D) + coalesce((1 - share) * ln((1 - share) / {1 - usual}D), 0))"
     telling = (
-        counted.withColumn("surprise", F.expr(surprise))
+        counted.where("is_spread")
+        .withColumn("surprise", F.expr(surprise))
         .where(F.col("share") >= max(_LEAST_PRECISION, usual))
         .where(F.col("surprise") >= math.log(tested["terms"] + 1) + 1)
         .orderBy(F.desc("surprise"), "term")

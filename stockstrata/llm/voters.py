@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stockstrata.llm.arrays import bytes_of, find_words, hash_slices, owners_of
+from stockstrata.llm.arrays import Lists, bytes_of, find_words, hash_slices, mix, owners_of
 
 # Words that are often, but not always, abusive. How far each list can be trusted is learned from the corpus.
 LEXICONS = {
@@ -37,11 +37,14 @@ _FILTER_SIZE = 2**18
 
 @dataclass(frozen=True)
 class Terms:
-    """The hashed terms of some texts, each with the number of its text. Two low bits tell words from stems."""
+    """Hashed terms, each with the ``place`` of its word among the hashed ``words`` of some texts.
+
+    The two low bits of a term tell words from stems.
+    """
 
     hashes: np.ndarray
-    owner: np.ndarray
-    n_texts: int
+    place: np.ndarray
+    words: Lists
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Terms":
@@ -49,13 +52,11 @@ class Terms:
         data = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]", " "))
         values = data.values
         starts, lengths = find_words(data, (values >= 0x80) | (values - ord("a") < 26) | (values - ord("0") < 10))
-        owner = owners_of(starts.lengths)
-        hashes, owners = [hash_slices(values, starts.values, lengths) << 2], [owner]
+        hashes, places = [hash_slices(values, starts.values, lengths) << 2], [np.arange(len(lengths))]
         for kind, size in enumerate(STEM_BYTES, 1):
-            long_enough = np.flatnonzero(lengths >= size)
-            hashes.append(hash_slices(values, starts.values[long_enough], np.full(len(long_enough), size)) << 2 | kind)
-            owners.append(owner[long_enough])
-        return cls(np.concatenate(hashes).view(np.int64), np.concatenate(owners), len(texts))
+            places.append(np.flatnonzero(lengths >= size))
+            hashes.append(hash_slices(values, starts.values[places[-1]], np.full(len(places[-1]), size)) << 2 | kind)
+        return cls(np.concatenate(hashes).view(np.int64), np.concatenate(places), Lists(hashes[0], starts.offsets))
 
     def among(self, vocabulary: np.ndarray) -> "Terms":
         """Only the terms that ``vocabulary`` has."""
@@ -63,26 +64,32 @@ class Terms:
         may_have[vocabulary & (_FILTER_SIZE - 1)] = True
         likely = np.flatnonzero(may_have[self.hashes & (_FILTER_SIZE - 1)])
         known = likely[np.isin(self.hashes[likely], vocabulary)]
-        return Terms(self.hashes[known], self.owner[known], self.n_texts)
+        return Terms(self.hashes[known], self.place[known], self.words)
 
-    def distinct(self) -> "Terms":
-        """Each term once per text, ordered by term."""
-        vocabulary, code = np.unique(self.hashes, return_inverse=True)
-        pairs = np.sort(code * self.n_texts + self.owner)
-        code, owner = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], self.n_texts)
-        return Terms(vocabulary[code], owner, self.n_texts)
+    def per_text(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each term once per text, ordered by term: the term, the text, and in how many different words it is there."""
+        owner, n_texts = owners_of(self.words.lengths), len(self.words.lengths)
+        places = np.flatnonzero(np.bincount(self.place))
+        _, firsts = np.unique(mix(self.words.values[places]).view(np.int64) + owner[places], return_index=True)
+        is_first = np.isin(self.place, places[firsts], kind="table")
+        vocabulary, code = np.unique(self.hashes[is_first], return_inverse=True)
+        pairs, forms = np.unique(code * n_texts + owner[self.place[is_first]], return_counts=True)
+        return vocabulary[pairs // n_texts], pairs % n_texts, forms
 
-    def counts(self) -> np.ndarray:
-        return np.bincount(self.owner, minlength=self.n_texts)
+    def reach(self, least_words: int, least_share: float = 0.0) -> np.ndarray:
+        """Whether each text has that many words with any of the terms, and they are that share of its words."""
+        hits = np.diff(np.searchsorted(np.unique(self.place), self.words.offsets))
+        return (hits >= least_words) & (hits >= least_share * self.words.lengths)
 
 
 @dataclass(frozen=True)
 class LexiconVoter:
-    """Votes for a text in which its ``terms`` occur ``min_hits`` times."""
+    """Votes for a text in which enough words have one of its ``terms``."""
 
     name: str
     terms: np.ndarray
-    min_hits: int = 1
+    least_words: int = 1
+    least_share: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -104,15 +111,15 @@ class Panel:
     def with_learned(self, terms: np.ndarray) -> "Panel":
         """Add, for the words and for each length of stem among ``terms``, an eager and a cautious voter."""
         learned = [
-            LexiconVoter(f"learned {name}, {min_hits} or more", terms[terms & 3 == kind], min_hits)
+            LexiconVoter(f"learned {name}, {manner}", terms[terms & 3 == kind], *demands)
             for kind, name in enumerate(["words", *(f"stems of {size}" for size in STEM_BYTES)])
-            for min_hits in (1, 2)
+            for manner, demands in {"eager": (1, 0.0), "cautious": (2, 0.005)}.items()
         ]
         return Panel([*self.lexicons, *(voter for voter in learned if voter.terms.size)], self.patterns)
 
     def votes(self, texts: pa.Array, terms: Terms) -> np.ndarray:
         """A row for each text that tells which voters vote for it."""
         listed = terms.among(np.concatenate([np.zeros(0, np.int64), *(voter.terms for voter in self.lexicons)]))
-        by_lexicon = [listed.among(voter.terms).counts() >= voter.min_hits for voter in self.lexicons]
+        by_lexicon = [listed.among(voter.terms).reach(voter.least_words, voter.least_share) for voter in self.lexicons]
         by_pattern = [pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in self.patterns.values()]
         return np.column_stack(by_lexicon + by_pattern)
