@@ -14,7 +14,7 @@ from stockstrata.functions.stock_rules import (
     stock_status,
 )
 from stockstrata.functions.times import format_seconds
-from stockstrata.operators.joins import narrowed_for
+from stockstrata.operators.joins import sieved
 from stockstrata.operators.sequences import along_sequence, last_before
 from stockstrata.plans import silver
 from stockstrata.plans.readings import ARRIVAL_ORDER, DEFAULTS, keyed, with_defaults
@@ -70,7 +70,7 @@ def alert_changes(snapshots: DataFrame, alert_levels: DataFrame | None = None) -
     levels = rows.withColumn("alert_level", F.when(is_low(), alert_level()).otherwise(CLEAR))
     if alert_levels is not None:
         # Having no time, these rows come first in their product's sequence.
-        earlier = narrowed_for(rows, alert_levels, ["product_id"]).select("product_id", "alert_level")
+        earlier = sieved(alert_levels, rows, ["product_id"]).select("product_id", "alert_level")
         levels = levels.unionByName(earlier, allowMissingColumns=True)
     return (
         along_sequence(
