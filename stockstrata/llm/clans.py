@@ -77,12 +77,16 @@ def compare_in_tiles(
         lookup_join(places, opposed, ["clan", "side"])
         .selectExpr("*", "pmod(xxhash64(id), parts) AS part", "explode(sequence(0, other_parts - 1)) AS other_part")
         .selectExpr("id", "clan", "struct(side, part) AS own", "struct(-side AS side, other_part AS part) AS opposite")
-        .selectExpr("id", "string((clan, sort_array(array(own, opposite)))) AS tile", "own < opposite AS is_first")
+        .withColumn("tile", F.expr("string((clan, sort_array(array(own, opposite))))"))
+        .selectExpr("id", "tile", "own < opposite AS is_first", "own = opposite AS is_alone")
     )
 
     def compare_sides(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("is_first", "descending"), ("id", "ascending")])
-        return compare(rows, int(rows["is_first"].to_numpy().sum()))
+        split = int(rows["is_first"].to_numpy().sum())
+        # A part may be empty by chance, and then the other has nothing to be compared with.
+        has_pairs = rows["is_alone"][0].as_py() or 0 < split < len(rows)
+        return compare(rows, split) if has_pairs else compare(rows.slice(0, 1), 0)
 
     return seats.join(items, "id").groupBy("tile").applyInArrow(compare_sides, schema)
 

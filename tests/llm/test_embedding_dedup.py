@@ -61,6 +61,12 @@ def test_links_are_counted_once_in_tight_and_loose_groups_over_many_tiles(spark,
     assert sum(row[0] for row in found.values()) >= 0.999 * sum(row[0] for row in expected.values())
 
 
+def test_tiles_with_an_empty_side_count_no_link_again(spark):
+    random = np.random.default_rng(4)
+    vectors = turned(random, unit(random.standard_normal((1, 64)))[[0] * 40], 0.97)
+    assert by_id(group_near_vectors(embeddings(spark, enumerate(vectors)), tile_vectors=1)) == brute_force(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-320, 1e-320])]
