@@ -56,10 +56,10 @@ def replenishment(snapshots: DataFrame, orders: DataFrame, run_time: datetime) -
 
 
 def supplier_lead_times(orders: DataFrame) -> DataFrame:
-    """Per supplier, its orders by state, the days from order to receipt, and the open orders older than 9 in 10 take.
+    """Per supplier, its orders by state, the days from order to receipt, and how many open orders are overdue.
 
-    An order received at or before its own time is invalid. The percentiles are exact, also for a supplier with too
-    many orders for one task. Age is measured up to the last time in the table.
+    An order received at or before its own time is invalid. An open one is overdue if, at the last time in the table,
+    it is older than the 90th percentile. Percentiles are exact, also for a supplier too large for one task.
     """
     now = orders.selectExpr("max(greatest(ordered_time, received_time))").scalar()
     orders = materialize(
