@@ -1,36 +1,39 @@
 """What the operators do alike with their input and their intermediate results."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.sources.workspace import materialize, materialize_and_measure
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Intermediate results can be as large as the corpus, so they are packed tightly and their shuffle files released.
+_SPARING_DISK = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``rows``, written to the shared folder. The shuffle files that led to them are released at once."""
-    with _releasing_shuffles(rows.sparkSession):
+    """``rows``, written to the shared folder and read back."""
+    with _sparing_disk(rows.sparkSession):
         return materialize(rows)
 
 
 def stored_and_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """``stored``, also returning the values of the aggregates ``metrics`` from the same pass."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _sparing_disk(rows.sparkSession):
         return materialize_and_measure(rows, **metrics)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def _sparing_disk(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restoring:
+        for setting, value in _SPARING_DISK.items():
+            restoring.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, value)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
