@@ -37,7 +37,8 @@ class Layout(NamedTuple):
 
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     """Create the schema if it is missing. It owns only a subfolder, so dropping it spares ``folder``."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_text(f'{folder}/{name}.db')}")
+    if not spark.catalog.databaseExists(_identifier(name)):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_text(f'{folder}/{name}.db')}")
 
 
 def write_buckets(rows: DataFrame, name: str, folder: str, buckets: Buckets, data_format: str = "parquet") -> None:

@@ -310,7 +310,8 @@ class AppendTable(Table):
 
     def read_numbered(self, after: int = 0) -> DataFrame:
         """``read_after``, with each row's ``commit_no``."""
-        return self._read_numbered(self.last_commit(), after) if self.exists() else self.read()
+        commit = self.last_commit()
+        return self._read_numbered(commit, after) if commit else self.read()
 
     def read_stream(self) -> DataFrame:
         """The table's rows and all later appends as a stream, which a rewrite doesn't make repeat itself."""
