@@ -2,9 +2,7 @@
 
 import json
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -61,9 +59,7 @@ def put(folder: Path, name: str, text: str) -> Path:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().simpleString()
 
 
 def values(rows: DataFrame, *columns: str) -> list:

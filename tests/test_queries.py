@@ -1,5 +1,7 @@
 """Every named query against its SQL statement, on the supplied, the awkward and an empty dataset."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stockstrata.queries.index import all_queries, statement_of
@@ -14,25 +16,44 @@ OPEN_COLUMNS = ("alert_time", "subject", "payload", *PREDICTIONS)
 
 def check(spark, name, data_dir):
     query = QUERIES[name]
-    with only_scalable_writes():
-        result = query(spark, data_dir)
+    result = query(spark, data_dir)
     assert_scalable(result)
-    assert_matches_sql(result, statement_of(query), data_dir, OPEN_COLUMNS)
+    if name in WITH_SQL:
+        assert_matches_sql(result, statement_of(query), data_dir, OPEN_COLUMNS)
+    else:
+        assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def outcomes() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def check_on(spark, request, outcomes):
+    """Checks the test's query. One small query leaves most cores idle, so its first case runs all the selected ones."""
+
+    def run(data_dir: str) -> None:
+        if request.node.name not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with only_scalable_writes(), ThreadPoolExecutor(4) as pool:
+                for case in cases:
+                    outcomes[case.name] = pool.submit(check, spark, case.callspec.params["name"], data_dir)
+        outcomes[request.node.name].result()
+
+    return run
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_supplied_tables(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.01"))
+def test_supplied_tables(check_on, data_root, name):
+    check_on(str(data_root / "sf0.01"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, as_at_scale, name):
-    check(spark, name, awkward_dir)
+def test_awkward_tables_with_the_plans_of_large_ones(check_on, awkward_dir, as_at_scale, name):
+    check_on(awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables(check_on, empty_dir, name):
+    check_on(empty_dir)
