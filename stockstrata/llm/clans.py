@@ -40,7 +40,7 @@ def elect_leaders(shared: DataFrame) -> DataFrame:
     """
     candidates = shared.groupBy("bucket").agg(F.expr("min(struct(-centrality AS rank, id AS leader)) AS candidate"))
     votes = stored(
-        lookup_join(shared, candidates, ["bucket"])
+        lookup_join(shared, stored(candidates), ["bucket"])
         .repartition("id")
         .groupBy("id", "candidate")
         .count()
@@ -74,7 +74,7 @@ def compare_in_tiles(
     parts = places.groupBy("clan", "side").agg(F.expr(f"least(ceil(sum(weight) / {side_weight}), count(*)) AS parts"))
     opposed = parts.join(parts.selectExpr("clan", "-side AS side", "parts AS other_parts"), ["clan", "side"])
     seats = (
-        lookup_join(places, opposed, ["clan", "side"])
+        lookup_join(places, stored(opposed), ["clan", "side"])
         .selectExpr("*", "pmod(xxhash64(id), parts) AS part", "explode(sequence(0, other_parts - 1)) AS other_part")
         .selectExpr("id", "clan", "struct(side, part) AS own", "struct(-side AS side, other_part AS part) AS opposite")
         .withColumn("tile", F.expr("string((clan, sort_array(array(own, opposite))))"))
