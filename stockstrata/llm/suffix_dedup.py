@@ -71,6 +71,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, bucket_snippe
     # Near copies mostly have the same least key. Side by side, they settle most of their snippets among themselves.
     snippets = stored(
         texts.join(_runs_with_shared_leads(texts, suffixes), "doc_id")
+        .mapInArrow(suffixes.blank, "doc_id bigint, runs array<bigint>, least_key int, text binary")
         .hint("rebalance", "least_key")
         .sortWithinPartitions("least_key")
         .mapInArrow(suffixes.cut, _STRETCH)
@@ -83,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, bucket_snippe
         .mapInArrow(suffixes.sort_buckets, _STRETCH)
     )
     at_boundaries = judged.where("snippet IS NOT NULL")
-    firsts = at_boundaries.groupBy("snippet").agg(F.min("doc_id").alias("first_doc_id"))
+    firsts = stored(at_boundaries.groupBy("snippet").agg(F.min("doc_id").alias("first_doc_id")))
     across = lookup_join(at_boundaries, firsts, ["snippet"]).where("doc_id > first_doc_id").select(*judged.columns)
     removed = (
         snippets.union(judged)
@@ -137,15 +138,20 @@ class _Suffixes:
             hashes[salted] = mix(hashes[salted] + doc_ids[:1].view(np.uint64))
             yield _dealt(hashes, groups, keys=hashes.astype(np.int32), doc_ids=doc_ids, runs=runs)
 
+    def blank(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The documents with zeros for the bytes outside their runs, which then cost nearly nothing to shuffle."""
+        for block in in_blocks(batches):
+            texts, (owner, starts, lengths, _) = bytes_of(block["text"]), self._unpacked(block)
+            data = texts.values * _covered(texts, *_merged(owner, starts, starts + lengths))
+            yield block.drop_columns("text").append_column("text", binary_column(data, texts.lengths))
+
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The snippets of the documents' runs. Copies within a block are settled before the shuffle."""
         for block in in_blocks(batches, _BLOCK_BYTES):
-            texts, packed = bytes_of(block["text"]), lists_of(block["runs"])
-            runs, owner = packed.values.view(_RUN), owners_of(packed.lengths)
-            starts, lengths = runs["start"].astype(np.int64), runs["suffixes"].astype(np.int64) + self.span - 1
+            texts, (owner, starts, lengths, lead_at) = bytes_of(block["text"]), self._unpacked(block)
             snippets = _slices(texts.values, texts.offsets[owner] + starts, lengths)
             doc_ids = block["doc_id"].to_numpy()[owner]
-            yield from _settle_copies(_stretches(doc_ids, starts, starts + lengths, snippets, runs["lead_at"]))
+            yield from _settle_copies(_stretches(doc_ids, starts, starts + lengths, snippets, lead_at))
 
     def sort_buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each bucket removes, and its suffixes that a neighbour may have too. Snippets come ordered by lead."""
@@ -155,6 +161,12 @@ class _Suffixes:
                 yield copies
                 yield from self._sort_bucket(bucket)
 
+    def _unpacked(self, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """For each run of the block's rows: its row, and its snippet's start, length and offset of the lead."""
+        packed = lists_of(block["runs"])
+        lead_at, suffixes, starts = (packed.values.view(_RUN)[name].astype(np.int64) for name in _RUN.names)
+        return owners_of(packed.lengths), starts, suffixes + self.span - 1, lead_at
+
     def _sort_bucket(self, bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         snippets, leads = bytes_of(bucket["snippet"]), bucket["lead"]
         counts = snippets.lengths - self.span + 1
@@ -241,13 +253,18 @@ def _merged(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return starts[opens] >> 32, starts[opens] & 0xFFFFFFFF, ends[np.roll(opens, -1)] & 0xFFFFFFFF
 
 
+def _covered(texts: Lists, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each byte of ``texts`` is in one of the intervals, which must have been ``_merged``."""
+    cuts = np.column_stack([starts, ends]) + texts.offsets[owner, None]
+    lengths = np.diff(cuts.ravel(), prepend=0, append=len(texts.values))
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches):
         texts, starts, ends = bytes_of(block["text"]), lists_of(block["starts"]), lists_of(block["ends"])
         owner, starts, ends = _merged(owners_of(starts.lengths), starts.values, ends.values)
-        cuts = np.column_stack([starts, ends]) + texts.offsets[owner, None]
-        lengths = np.diff(cuts.ravel(), prepend=0, append=len(texts.values))
-        kept = texts.values[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
+        kept = texts.values[~_covered(texts, owner, starts, ends)]
         offsets = np.searchsorted(owner, np.arange(len(block) + 1))
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         yield pa.record_batch(
