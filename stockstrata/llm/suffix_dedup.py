@@ -43,7 +43,7 @@ BUCKET_SNIPPETS = 8192
 
 # Leads are counted in one group for each so many bytes of the corpus.
 _BYTES_PER_GROUP = 2**24
-_BLOCK_BYTES = 2**23
+_BLOCK_BYTES = 2**22
 
 # A run of suffixes within its document, packed into one bigint.
 _RUN = np.dtype([("lead_at", "<u2"), ("suffixes", "<u2"), ("start", "<u4")])
