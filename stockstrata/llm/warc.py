@@ -108,7 +108,9 @@ def read_records(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     Returns ``(record_id, record_type, url, page_id, refers_to, payload, payload_digest)``. The digest is computed
     from the bytes read. A revisit has an empty payload, and ``refers_to`` is the id of the record that has it.
     """
-    splits = index.select("path", "offset", "length").repartition("path", F.expr(f"offset DIV {split_bytes}"))
+    # Left to itself, Spark would size the tasks by the small index rows and not by the records behind them.
+    tasks = tasks_per_stage(index.sparkSession)
+    splits = index.select("path", "offset", "length").repartition(tasks, "path", F.expr(f"offset DIV {split_bytes}"))
     schema = """record_id string, record_type string, url string, page_id bigint, refers_to string, payload binary,
         payload_digest string"""
     return _map_rows(splits.sortWithinPartitions("path", "offset"), _read_members, schema)
