@@ -43,17 +43,16 @@ def find_licenses(
     classes = templates.groupBy("stride").agg(F.min(F.size("shingles")).alias("fewest_shingles"))
     most_bands = band_count("2 * stride", min_containment, miss_chance)
     template_bands = templates.join(classes, "stride").select("template", _bands(most_bands).alias("band"))
-    windows = _windows(texts_of(docs), templates, classes)
-    windows = stored(windows.where(F.size("shingles") / F.col("fewest_shingles") >= min_containment))
     retrieved = (
-        windows.withColumn("band", _bands(band_count("size(shingles)", min_containment, miss_chance)))
+        _windows(texts_of(docs), templates, classes)
+        .where(F.size("shingles") / F.col("fewest_shingles") >= min_containment)
+        .withColumn("band", _bands(band_count("size(shingles)", min_containment, miss_chance)))
         .join(F.broadcast(template_bands), "band")
-        .select("doc_id", "stride", "window", "template")
+        .select("doc_id", "found", "template")
         .distinct()
     )
     verified = (
-        retrieved.join(windows.drop("shingles"), ["doc_id", "stride", "window"])
-        .join(F.broadcast(templates), "template")
+        retrieved.join(F.broadcast(templates), "template")
         .withColumn("shared", F.expr("filter(found, one -> array_contains(shingles, one.shingle))"))
         .selectExpr(
             "doc_id",
