@@ -2,9 +2,10 @@
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
@@ -64,22 +65,28 @@ def target_uri(url: str | None, page_id: int) -> str:
 
 
 def open_file(path: str) -> BinaryIO:
-    files, name = _locate(path)
+    files, name = fs.FileSystem.from_uri(arrow_uri(path))
     return files.open_input_file(name)
 
 
 @contextmanager
 def publish_file(path: str) -> Iterator[BinaryIO]:
     """Write a hidden draft and give it its name when it is whole, so that a repeated task leaves one good file."""
-    files, name = _locate(path)
+    files, name = fs.FileSystem.from_uri(arrow_uri(path))
     folder = name.rpartition("/")[0]
     files.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
+    stream = files.open_output_stream(draft, compression=None, buffer_size=2**20)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
     files.move(draft, name)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and name for a path as Spark writes it, with a scheme but without escapes."""
-    return fs.FileSystem.from_uri(quote(path, safe="/:@") if urlsplit(path).scheme else path)
+def arrow_uri(path: str) -> str:
+    """The URI by which ``pyarrow.fs`` finds a path as Spark writes it: with Hadoop's scheme and without escapes."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe="/:@") if urlsplit(path).scheme else path

@@ -6,10 +6,11 @@ import zlib
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from stockstrata.llm import warc
 from stockstrata.llm.queries import archived_pages
-from stockstrata.llm.warc_records import format_record
+from stockstrata.llm.warc_records import arrow_uri, format_record, publish_file
 from tests.llm.corpora import by_id, frame, made_awkward, prose
 
 # Made-up pages, some of which imitate the archive format.
@@ -98,3 +99,19 @@ def test_damaged_files_keep_their_whole_records_and_a_second_run_changes_nothing
 def test_empty_table(spark, tmp_path):
     pages(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).collect() == []
+
+
+def test_spark_paths_become_uris_that_tasks_can_open():
+    assert arrow_uri("s3a://example/crawl 1/ü.warc.gz") == "s3://example/crawl%201/%C3%BC.warc.gz"
+    assert arrow_uri("hdfs://example.org:8020/100%") == "hdfs://example.org:8020/100%25"
+    assert arrow_uri("/crawl 1/s3a:") == "/crawl 1/s3a:"
+
+
+def test_a_failed_attempt_keeps_the_earlier_file_and_leaves_no_draft(tmp_path):
+    path = tmp_path / "pages.warc.gz"
+    with publish_file(str(path)) as file:
+        file.write(b"whole")
+    with pytest.raises(ConnectionError), publish_file(str(path)) as file:
+        file.write(b"half")
+        raise ConnectionError
+    assert list(tmp_path.iterdir()) == [path] and path.read_bytes() == b"whole"
