@@ -1,5 +1,6 @@
 """What the operators do alike with their input and their intermediate results."""
 
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -54,6 +55,17 @@ def texts_of(docs: DataFrame, **more: Column) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *named))
 
 
+def sample_of(rows: DataFrame, size: int) -> DataFrame:
+    """Of ``rows`` with one row per ``doc_id``, the ``size`` whose ids have the least hashes.
+
+    A plain top-k sends ``size`` rows of every partition to one task. So only the hashes at the low end compete, of
+    which there are too few with a chance below 1e-20.
+    """
+    share = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
+    hashed = F.xxhash64("doc_id")
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed, "doc_id").limit(size)
+
+
 def gram_hashes(words: str, size: int) -> str:
     """SQL for the hash of each run of ``size`` elements of the array column ``words``.
 

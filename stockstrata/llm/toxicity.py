@@ -4,7 +4,8 @@
 2. All voters vote on all documents, and a generative model learns their accuracies and correlations.
 3. Its posterior labels choose the telling terms and train a logistic regression, which alone gives the scores.
 
-No text is shuffled. Steps 1 and 3 each use a sample of at most ``sample_size`` documents.
+No text is shuffled, and each step reads the corpus once. Steps 1 and 3 each work on a stored sample of at most
+``sample_size`` documents.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.llm.arrays import Lists, in_blocks, lists_of, mix, offsets_of, opens_run, owners_of, rows_as_lists
-from stockstrata.llm.corpus import stored, stored_and_measured, texts_of
+from stockstrata.llm.corpus import sample_of, stored, stored_and_measured, texts_of
 from stockstrata.llm.hyperminhash import shingle_sets
 from stockstrata.llm.label_model import LabelModel, logit, sigmoid
 from stockstrata.llm.voters import LEXICONS, PATTERNS, Panel, Terms
@@ -106,7 +107,7 @@ def train_toxicity(
         .join(texts, "doc_id", "left_semi")
     )
     given = Panel.of(lexicons, patterns)
-    panel = given.with_learned(_telling_terms(_examples(texts, _sample(labels, sample_size))))
+    panel = given.with_learned(_telling_terms(_examples(texts, sample_of(labels, sample_size))))
     if len(panel.names) > MOST_VOTERS:
         raise ValueError(f"{len(panel.names)} voters are more than {MOST_VOTERS}; merge some lexicons or patterns")
 
@@ -121,7 +122,8 @@ def train_toxicity(
             posterior = pa.array(label_model.posterior(_unpacked(batch["votes"], panel)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"].fill_null(posterior)})
 
-    taught = _examples(texts, _sample(ballots, sample_size).mapInArrow(with_posteriors, "doc_id bigint, toxic double"))
+    posteriors = sample_of(ballots, sample_size).mapInArrow(with_posteriors, "doc_id bigint, toxic double")
+    taught = _examples(texts, posteriors)
     features = Features(given, _telling_terms(taught))
     return ToxicityModel(features, _fit_classifier(taught, features, label_model), label_model, panel.names)
 
@@ -141,10 +143,6 @@ def _unpacked(votes: pa.Array, panel: Panel) -> np.ndarray:
     return votes.to_numpy()[:, None] >> np.arange(len(panel.names)) & 1 == 1
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-
-
 def _examples(texts: DataFrame, sample: DataFrame) -> DataFrame:
     """``(doc_id, text, toxic, weight)`` for a bounded ``sample (doc_id, toxic)``.
 
@@ -160,17 +158,16 @@ def _examples(texts: DataFrame, sample: DataFrame) -> DataFrame:
                 np.minimum.at(least[seed], owners_of(sets.lengths), mix(sets.values + seed))
             yield block.drop_columns("text").append_column("least", rows_as_lists(least.T))
 
-    sampled = texts.join(F.broadcast(sample), "doc_id")
-    slots = stored(sampled.mapInArrow(least_shingles, "doc_id bigint, toxic double, least array<bigint>")).selectExpr(
-        "doc_id", "toxic", "posexplode(least) AS (seed, shingle)"
-    )
+    sampled = stored(texts.join(F.broadcast(sample), "doc_id"))
+    least = stored(sampled.drop("toxic").mapInArrow(least_shingles, "doc_id bigint, least array<bigint>"))
+    slots = least.selectExpr("doc_id", "posexplode(least) AS (seed, shingle)")
     shared = slots.groupBy("seed", "shingle").count().where("count > 1")
     weighted = (
         slots.join(F.broadcast(shared), ["seed", "shingle"], "left")
-        .groupBy("doc_id", "toxic")
+        .groupBy("doc_id")
         .agg(F.expr("1 / median(coalesce(count, 1)) AS weight"))
     )
-    return texts.join(F.broadcast(stored(weighted)), "doc_id")
+    return sampled.join(F.broadcast(stored(weighted)), "doc_id")
 
 
 def _telling_terms(examples: DataFrame) -> np.ndarray:

@@ -5,7 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from stockstrata.llm.corpus import sample_of
 from stockstrata.llm.label_model import LabelModel
 from stockstrata.llm.queries import toxicity_scores
 from stockstrata.llm.toxicity import train_toxicity
@@ -66,6 +68,12 @@ def test_labels_teach_an_unknown_language_but_not_the_words_of_one_much_copied_t
     assert flagged(spark, model, "ein grukkalo", " ".join(copied.split()[:20])) == [True, False]
 
 
+@pytest.mark.parametrize(("rows", "size"), [(0, 5), (3, 5), (200_000, 1), (200_000, 1000)])
+def test_the_sample_is_the_rows_with_the_least_hashes(spark, rows, size):
+    ids = spark.range(rows, numPartitions=7).toDF("doc_id")
+    assert sample_of(ids, size).collect() == ids.orderBy(F.xxhash64("doc_id")).take(size)
+
+
 def test_odd_rows(spark, as_at_scale):
     docs = [(1, None), (2, ""), (3, f"{prose('long', 200_000)} worthless idiot scum")]
     docs += [(at, f"{prose(at, 20)} {'worthless idiot scum' * (at < 30)}") for at in range(10, 200)]
