@@ -7,20 +7,25 @@ threshold to be trusted have their sites counted exactly.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.llm.corpus import stored, texts_of
 from stockstrata.operators.joins import lookup_join
 
+MIN_SITES = 5
+SKETCH_BITS = 12
+
 # An estimate is trusted if it is this many standard errors from the threshold.
 TRUSTED_ERRORS = 6
 
-_LINES = r"split(text, '\n')"
-
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 5, keep_first: bool = False, sketch_bits: int = 12
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    keep_first: bool = False,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)``: each text without the lines that ``min_sites`` or more sites have.
 
@@ -32,8 +37,23 @@ def remove_boilerplate(
     many sites carry isn't lost altogether.
     """
     texts = texts_of(docs, site=F.col(site).cast("string"))
+    return texts.join(boilerplate_lines(texts, min_sites, keep_first, sketch_bits), "doc_id", "left").select(
+        "doc_id",
+        without_lines("text", "removed").alias("text"),
+        F.expr(r"bigint(coalesce(regexp_count(text, '\n') + 1, 0)) AS n_lines"),
+        F.expr("bigint(coalesce(array_size(removed), 0)) AS n_removed"),
+    )
+
+
+def boilerplate_lines(
+    texts: DataFrame, min_sites: int = MIN_SITES, keep_first: bool = False, sketch_bits: int = SKETCH_BITS
+) -> DataFrame:
+    """``(doc_id, removed)``: the lines, counted from 0, that ``remove_boilerplate`` takes from a document, if any.
+
+    ``texts (doc_id, text, site)`` has one row per document.
+    """
     occurrences = stored(
-        texts.selectExpr("doc_id", "xxhash64(site) AS site", f"posexplode({_LINES}) AS (line_no, line)")
+        texts.selectExpr("doc_id", "xxhash64(site) AS site", r"posexplode(split(text, '\n')) AS (line_no, line)")
         .withColumn("line", F.btrim("line", F.lit(" \t\r")))
         .where("line <> ''")
         .withColumn("line", F.unhex(F.md5("line")))
@@ -41,18 +61,15 @@ def remove_boilerplate(
     removed = lookup_join(occurrences, widespread_lines(occurrences, min_sites, sketch_bits), ["line"])
     if keep_first:
         removed = removed.where("doc_id > first_doc_id")
-    # Taking positions from a set, rather than looking each one up in a list, keeps long texts linear.
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
-    return (
-        texts.join(removed.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed")), "doc_id", "left")
-        .withColumn("lines", F.expr(_LINES))
-        .selectExpr(
-            "doc_id",
-            rf"IF(removed IS NULL, text, array_join({kept}, '\n')) AS text",
-            "bigint(coalesce(array_size(lines), 0)) AS n_lines",
-            "bigint(coalesce(array_size(removed), 0)) AS n_removed",
-        )
-    )
+    return removed.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed"))
+
+
+def without_lines(text: str, removed: str) -> Column:
+    """The column ``text`` without the lines whose numbers are in the array ``removed``, or whole if that is null."""
+    # The text is split once, and positions are taken from a set and not looked up in a list, so long texts stay linear.
+    kept = f"transform(array_except(sequence(0, size(lines) - 1), {removed}), line_no -> lines[line_no])"
+    shortened = rf"transform(array(split({text}, '\n')), lines -> array_join({kept}, '\n'))[0]"
+    return F.expr(f"IF({removed} IS NULL, {text}, {shortened})")
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:

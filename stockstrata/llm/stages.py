@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.llm.corpus import one_row_per_id
 from stockstrata.llm.decontamination import find_contamination
-from stockstrata.llm.line_dedup import remove_boilerplate
+from stockstrata.llm.line_dedup import boilerplate_lines, without_lines
 from stockstrata.llm.mixing import document_sizes, make_copies, plan_mix
 from stockstrata.llm.near_dedup import group_near_duplicates
 from stockstrata.llm.tables import read_table, training_labels
@@ -45,15 +45,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     A document goes if only white space remains of it. One that was null or blank before stays as it is.
     """
     docs = one_row_per_id(docs)
-    changed = remove_boilerplate(docs, keep_first=True).where("n_removed > 0").select("doc_id", "text")
+    removed = boilerplate_lines(docs.selectExpr("doc_id", "text", "source AS site"), keep_first=True)
+    is_whole = F.col("removed").isNull()
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(changed, "doc_id", "left")
-        .where(F.col("text").isNull() | F.col("text").rlike(r"\S"))
-        .select(F.when(F.col("text").isNull(), F.col("row")).otherwise(edited).alias("row"))
+        .join(removed, "doc_id", "left")
+        .withColumn("text", without_lines("row.text", "removed"))
+        .where(is_whole | F.col("text").rlike(r"\S"))
+        .select(F.when(is_whole, F.col("row")).otherwise(edited).alias("row"))
         .select("row.*")
     )
 

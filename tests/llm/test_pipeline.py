@@ -6,9 +6,10 @@ import pytest
 
 import corpus_pipeline
 from stockstrata.llm import queries
-from stockstrata.llm.stages import run_stages
+from stockstrata.llm.stages import drop_boilerplate, run_stages
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import CLASHING_COLUMNS, by_id, edited, made_awkward, prose
+from tests.rows import plan_of
 
 ITEM = prose("item", 15)
 TEXTS = {
@@ -70,6 +71,12 @@ def test_odd_rows_keep_their_columns(spark, corpus_dir, name, stage):
         assert sorted(row.doc_id for row in rows) == sorted(set(TEXTS) - set(DROPPED[name]))
 
 
+def test_dropping_boilerplate_joins_the_texts_once(spark, corpus_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    cleaned = drop_boilerplate(spark, spark.read.parquet(f"{corpus_dir}/documents.parquet"), corpus_dir)
+    assert sum("ReadSchema" in line and "text:string" in line for line in plan_of(cleaned).splitlines()) == 1
+
+
 def test_empty_tables(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{corpus_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
