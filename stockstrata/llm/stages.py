@@ -4,7 +4,9 @@ A stage keeps all columns of ``docs``, whatever their names. It leaves out rows
 the rows that share one, and gives an empty table for an empty table.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from stockstrata.llm.near_dedup import group_near_duplicates
 from stockstrata.llm.tables import read_table, training_labels
 from stockstrata.llm.toxicity import train_toxicity
 from stockstrata.operators.sequences import along_table, sum_before
+from stockstrata.sources.storage import Storage
 from stockstrata.sources.workspace import temporary_steps
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -90,17 +93,48 @@ def plan_source_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(sizes, ranked.select("source", weight.alias("weight")), MIX_BUDGET, MOST_COPIES)
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, folder: str) -> DataFrame:
-    """Apply ``stages`` to the corpus's documents. Each writes Parquet below ``folder``, and the next reads that."""
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, folder: str, resume: bool = False
+) -> DataFrame:
+    """Apply ``stages`` to the corpus's documents. Each writes Parquet below ``folder``, and the next reads that.
+
+    A stage's folder gets its name only when it is whole. With ``resume``, a stopped run on the same corpus goes on
+    after the stages that it finished. Any other result in ``folder`` raises ``FileExistsError`` before work begins.
+    """
+    storage, paths = Storage(spark, folder), _stage_paths(stages, folder)
+    finished = [path for path in paths if storage.exists(path)]
+    if finished and not (resume and finished == paths[: len(finished)]):
+        raise FileExistsError(f"{finished[-1]} is from an earlier run")
     docs = read_table(spark, data_dir, "documents")
-    for number, (name, stage) in enumerate(stages, 1):
-        path = f"{folder}/{number}-{name}"
-        with temporary_steps(spark):
-            stage(spark, docs, data_dir).write.parquet(path)
+    for (_, stage), path in zip(stages, paths):
+        if path not in finished:
+            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            with temporary_steps(spark):
+                stage(spark, docs, data_dir).write.parquet(draft)
+            storage.rename(draft, path)
         docs = spark.read.parquet(path)
     return docs
 
 
+def stage_yields(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, folder: str) -> DataFrame:
+    """``(stage_no, stage, source, documents, characters)``: what a finished run had left after each stage.
+
+    Stage 0 is the input. This shows which stage costs a source its text. Copies count, and null has no characters.
+    """
+    tables = [("input", read_table(spark, data_dir, "documents"))]
+    tables += [(name, spark.read.parquet(path)) for (name, _), path in zip(stages, _stage_paths(stages, folder))]
+    totals = F.count("*").alias("documents"), F.expr("coalesce(sum(length(text)), 0) AS characters")
+    yields = [
+        docs.groupBy(F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), "source").agg(*totals)
+        for number, (name, docs) in enumerate(tables)
+    ]
+    return reduce(DataFrame.union, yields)
+
+
+def _stage_paths(stages: Sequence[tuple[str, Stage]], folder: str) -> list[str]:
+    return [f"{folder}/{number}-{name}" for number, (name, _) in enumerate(stages, 1)]
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return rows.join(rejected.select("doc_id"), "doc_id", "left_anti").select("row.*")
