@@ -1,8 +1,13 @@
 """From raw documents to a training mix, in five stages."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockstrata.llm import stages
+from stockstrata.session import build_session
 from stockstrata.sources.workspace import work_folder
 
 STAGES = [
@@ -17,3 +22,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix made from the corpus in ``sf_dir``. Each stage's documents stay in the session's shared folder."""
     return stages.run_stages(spark, STAGES, sf_dir, work_folder(spark, "pipeline"))
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages into a folder of the caller's choice, and print what each has left."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder that gets the documents of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that a stopped run finished")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("corpus pipeline")
+    try:
+        stages.run_stages(spark, STAGES, options.corpus, options.output, options.resume)
+    except FileExistsError as error:
+        parser.error(str(error))
+    yields = stages.stage_yields(spark, STAGES, options.corpus, options.output)
+    totals = [F.sum(name).alias(name) for name in ("documents", "characters")]
+    yields.groupBy("stage_no", "stage").agg(*totals).orderBy("stage_no").show()
+
+
+if __name__ == "__main__":
+    main()
