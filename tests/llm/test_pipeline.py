@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from stockstrata.llm import queries
-from stockstrata.llm.stages import drop_boilerplate, run_stages
+from stockstrata.llm.stages import drop_boilerplate, run_stages, stage_yields
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import CLASHING_COLUMNS, by_id, edited, made_awkward, prose
 from tests.rows import plan_of
@@ -77,6 +77,35 @@ def test_dropping_boilerplate_joins_the_texts_once(spark, corpus_dir, settings):
     assert sum("ReadSchema" in line and "text:string" in line for line in plan_of(cleaned).splitlines()) == 1
 
 
+def keeping(condition):
+    return lambda spark, docs, data_dir: docs.where(condition)
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, corpus_dir, tmp_path):
+    failing = keeping("assert_true(doc_id < 161) IS NULL")
+    with pytest.raises(Exception, match="is not true"):
+        run_stages(spark, [("late", keeping("doc_id >= 150")), ("even", failing)], corpus_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.glob("[0-9]*")] == ["1-late"]
+
+    mended = [("late", failing), ("even", keeping("doc_id % 2 = 0"))]
+    with pytest.raises(FileExistsError):
+        run_stages(spark, mended, corpus_dir, str(tmp_path))
+    assert set(by_id(run_stages(spark, mended, corpus_dir, str(tmp_path), resume=True))) == {150, 160, 162}
+    with pytest.raises(FileExistsError):
+        run_stages(spark, [("other", failing), mended[1]], corpus_dir, str(tmp_path), resume=True)
+
+    yields = stage_yields(spark, mended, corpus_dir, str(tmp_path)).where("stage_no = 2").drop("stage_no", "stage")
+    assert by_id(yields) == {"site 3": (1, len(TEXTS[150])), "site 6": (1, 0), "site 1": (1, len(TEXTS[162]))}
+
+
+def test_the_command_prints_what_is_left_and_keeps_earlier_results(spark, corpus_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quoting", keeping("doc_id = 150"))])
+    corpus_pipeline.main([corpus_dir, str(tmp_path)], spark)
+    assert f"|1|quoting|1|{len(TEXTS[150])}|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([corpus_dir, str(tmp_path)], spark)
+
+
 def test_empty_tables(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{corpus_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
