@@ -66,11 +66,19 @@ def sample_of(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed, "doc_id").limit(size)
 
 
-def gram_hashes(words: str, size: int) -> str:
-    """SQL for the hash of each run of ``size`` elements of the array column ``words``.
+def gram_starts(words: str, size: int) -> str:
+    """SQL for the positions, from 0, at which a run of ``size`` elements of the array column ``words`` begins."""
+    return f"IF(size({words}) >= {size}, sequence(0, size({words}) - {size}), array())"
+
+
+def gram_hash(words: str, size: int) -> str:
+    """SQL for the hash of the run that begins at the position ``at``.
 
-    The elements are named one by one, because ``slice`` copies the whole array when it is inside a lambda.
+    On a corpus, explode ``gram_starts`` and apply this to the rows: that is compiled, and a lambda is interpreted.
     """
-    gram = ", ".join(f"{words}[at + {step}]" if step else f"{words}[at]" for step in range(size))
-    hashes = f"transform(sequence(0, size({words}) - {size}), at -> xxhash64({gram}))"
-    return f"IF(size({words}) < {size}, array(), {hashes})"
+    return f"xxhash64({', '.join(f'{words}[at + {step}]' for step in range(size))})"
+
+
+def gram_hashes(words: str, size: int) -> str:
+    """SQL for the array of the hashes of all runs."""
+    return f"transform({gram_starts(words, size)}, at -> {gram_hash(words, size)})"

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockstrata.llm.corpus import gram_hashes, stored, texts_of
+from stockstrata.llm.corpus import gram_hash, gram_hashes, gram_starts, stored, texts_of
 from stockstrata.llm.license_notices import NOTICES, Notice
 
 SHINGLE_WORDS = 3
@@ -83,9 +83,8 @@ def _bands(count: str) -> Column:
     return F.expr(f"explode(transform(sequence(1, {count}), band -> xxhash64(stride, band, {', '.join(least)})))")
 
 
-def _with_shingles(texts: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return texts.withColumn("words", words).withColumn("shingles", F.expr(gram_hashes("words", SHINGLE_WORDS)))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
 
 
 def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
@@ -93,7 +92,9 @@ def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
     licenses, texts = (F.lit([notice[field] for notice in notices]).cast("array<string>") for field in range(2))
     listed = spark.range(1).select(F.posexplode(F.arrays_zip(licenses.alias("license"), texts.alias("text"))))
     return (
-        _with_shingles(listed.selectExpr("pos AS template", "col.*"))
+        listed.selectExpr("pos AS template", "col.*")
+        .select("template", "license", _words())
+        .withColumn("shingles", F.expr(gram_hashes("words", SHINGLE_WORDS)))
         .where("size(shingles) > 0")
         .selectExpr(
             "template",
@@ -108,8 +109,9 @@ def _windows(texts: DataFrame, templates: DataFrame, classes: DataFrame) -> Data
     """The windows of two strides that have any shingle of their class: those ``shingles``, and where they are."""
     vocabulary = templates.selectExpr("stride", "explode(shingles) AS shingle").distinct()
     return (
-        _with_shingles(texts)
-        .selectExpr("doc_id", "posexplode_outer(shingles) AS (at, shingle)")
+        texts.select("doc_id", _words())
+        .selectExpr("*", f"explode({gram_starts('words', SHINGLE_WORDS)}) AS at")
+        .selectExpr("doc_id", "at", f"{gram_hash('words', SHINGLE_WORDS)} AS shingle")
         .join(F.broadcast(vocabulary), "shingle")
         .repartition("doc_id")
         .selectExpr("*", "explode(array(at DIV stride - 1, at DIV stride)) AS window")
