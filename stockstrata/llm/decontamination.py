@@ -6,7 +6,8 @@ fingerprints, so joining those of the documents with those of the benchmark miss
 then extended to whole windows, which are compared word for word.
 
 No document's text is shuffled. The benchmark may be of any size: its fingerprints reach the scan as a bitmap of
-bounded size, and only the windows that pass it take part in an ordinary join.
+bounded size. A window none of whose hashes pass the bitmap can't have a shared fingerprint, so minima are taken
+only of the other windows, and those take part in an ordinary join.
 """
 
 import string
@@ -14,11 +15,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockstrata.llm.corpus import gram_hashes, stored, stored_and_measured, texts_of
+from stockstrata.llm.corpus import gram_hash, gram_starts, stored, stored_and_measured, texts_of
 from stockstrata.operators.joins import lookup_join
 
 # A word, once A to Z are in lower case: a run of anything but ASCII punctuation, spaces and control characters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The class lists what it takes, since the JVM matches the negation of several ranges many times more slowly.
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 # The bitmap has at most this many rows of 64 bits each.
 _BITMAP_ROWS = 2**20
@@ -43,7 +45,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     )
     reaches = sorted(found["reaches"]) or [window_words]
     scanned = stored(_scan(texts_of(docs), windows, reaches, window_words, gram_words))
-    hits = stored(lookup_join(_extended(scanned, window_words), windows.select("passage").distinct(), ["passage"]))
+    keys = ["fingerprint", "passage"]
+    hits = stored(lookup_join(_extended(_winnowed(scanned), window_words), windows.select(*keys).distinct(), keys))
     items = (
         hits.select("doc_id", "passage")
         .distinct()
@@ -65,7 +68,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def _words() -> Column:
-    folded = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    # ``lower`` is much the faster, but would also change letters outside ASCII.
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
     return F.regexp_extract_all(folded, F.lit(WORD), 0).alias("words")
 
 
@@ -97,48 +103,62 @@ def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> D
 
 
 def _scan(texts: DataFrame, windows: DataFrame, reaches: list[int], window_words: int, gram_words: int) -> DataFrame:
-    """The fingerprints of ``texts`` that the benchmark may share, each with the words that begin at its window.
+    """The grams of ``texts`` that may be fingerprints of the benchmark, for windows of ``width`` grams.
 
-    One more row per document, with a null ``context``, carries its number of words.
+    A gram begins at word ``at``, and ``context`` has the words of all its windows, from word ``first`` on. One more
+    row per document, with a null ``context``, carries its number of words.
     """
     bitmap = windows.groupBy(F.expr(_BITMAP_ROW).alias("row")).agg(F.expr(f"bit_or({_BITMAP_BIT}) AS bits"))
+    grams = {reach: min(reach, gram_words) for reach in reaches}
     passes = [
-        f"struct({reach} AS reach, {max(reach - gram_words, 0) + 1} AS width,"
-        f" {gram_hashes('words', min(reach, gram_words))} AS grams)"
-        for reach in reaches
+        f"struct({reach} AS reach, {reach - gram + 1} AS width, {gram_starts('words', gram)} AS starts)"
+        for reach, gram in grams.items()
     ]
-    # A window adds no fingerprint if the least gram of the window before it is still its least.
-    is_new = "at = 0 OR get(grams, at - 1) <= fingerprint OR get(grams, at + width - 1) = fingerprint"
+    hashes = [f"WHEN {reach} THEN {gram_hash('words', gram)}" for reach, gram in grams.items()]
     return (
         texts.select("doc_id", _words())
         .selectExpr("*", f"inline_outer(array(NULL, {', '.join(passes)}))")
-        .selectExpr("*", "explode_outer(IF(size(grams) >= width, sequence(0, size(grams) - width), NULL)) AS at")
-        .withColumn("fingerprint", F.expr("array_min(slice(grams, at + 1, width))"))
+        .selectExpr("*", "explode_outer(starts) AS at")
+        .withColumn("fingerprint", F.expr(f"CASE reach {' '.join(hashes)} END"))
         .join(F.broadcast(bitmap), F.expr(f"row = ({_BITMAP_ROW})"), "left")
-        .where(f"reach IS NULL OR (bits & {_BITMAP_BIT}) <> 0 AND ({is_new})")
+        .where(f"reach IS NULL OR at IS NOT NULL AND (bits & {_BITMAP_BIT}) <> 0")
+        .withColumn("first", F.expr("greatest(at - width + 1, 0)"))
         .selectExpr(
             "doc_id",
             "size(words) AS n_words",
             "reach",
             "width",
             "at",
-            f"slice(words, at + 1, width + {window_words - 1}) AS context",
+            "first",
+            f"slice(words, first + 1, at - first + {window_words}) AS context",
         )
     )
 
 
-def _extended(scanned: DataFrame, window_words: int) -> DataFrame:
-    """``(doc_id, start, end, passage)`` for every window that a fingerprint stands for."""
-    longest = f"IF(reach = {window_words}, reach, least(2 * reach, {window_words}) - 1)"
+def _winnowed(scanned: DataFrame) -> DataFrame:
+    """A row for each window, ``shift`` words into its context, whose first least hash is that of the scanned gram."""
+    grams = "transform(sequence(1, at - first + width), word -> xxhash64(slice(context, word, reach - width + 1)))"
+    windows = "transform(sequence(1, at - first + 1), gram -> slice(grams, gram, width))"
     return (
         scanned.where("context IS NOT NULL")
-        .selectExpr("*", "explode(sequence(0, width - 1)) AS shift")
-        .selectExpr("*", f"explode(sequence(reach, {longest})) AS length")
+        .withColumn("grams", F.expr(grams))
+        .selectExpr("* EXCEPT (grams)", f"posexplode({windows}) AS (shift, hashes)")
+        .withColumn("fingerprint", F.array_min("hashes"))
+        .where("first + shift + array_position(hashes, fingerprint) - 1 = at")
+    )
+
+
+def _extended(winnowed: DataFrame, window_words: int) -> DataFrame:
+    """``(doc_id, fingerprint, start, end, passage)`` for every length of item that a window's reach stands for."""
+    longest = f"IF(reach = {window_words}, reach, least(2 * reach, {window_words}) - 1)"
+    return (
+        winnowed.selectExpr("*", f"explode(sequence(reach, {longest})) AS length")
         .where("shift + length <= size(context)")
         .selectExpr(
             "doc_id",
-            "at + shift AS start",
-            "at + shift + length AS end",
+            "fingerprint",
+            "first + shift AS start",
+            "first + shift + length AS end",
             "array_join(slice(context, shift + 1, length), ' ') AS passage",
         )
     )

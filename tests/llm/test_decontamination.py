@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from stockstrata.llm.decontamination import WORD, find_contamination
+from stockstrata.llm.decontamination import find_contamination
 from tests.llm.corpora import by_id, documents, made_awkward, prose
 
 pytestmark = pytest.mark.usefixtures("without_python")
@@ -15,7 +15,7 @@ def benchmark(spark, items):
 
 def brute_force(docs, items, window):
     def words(text):
-        return re.findall(WORD, (text or "").encode().lower().decode())
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
     windows = {}
     for item_id, text in items:
@@ -68,6 +68,26 @@ def test_odd_rows_and_a_passage_that_most_documents_have(spark, as_at_scale):
     assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force(docs, items, 10)
 
 
+def test_items_at_the_very_ends_of_texts_with_and_without_letters_outside_ascii(spark):
+    items = [(size, " ".join(f"w{size}k{at}" for at in range(size))) for size in range(1, 13)]
+    # The Kelvin sign has an ASCII letter as its lower case, yet it must not match that letter.
+    forms = [
+        form
+        for _, text in items
+        for form in (text.upper(), f"É {text.upper()}", f"{text} É", text[1:], text[:-1], text.replace("k", "\u212a"))
+    ]
+    docs = list(enumerate(forms))
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force(docs, items, 10)
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    codes = [*range(0x200), 0x2028, 0x3000, 0xD7FF, 0xE000, 0xFFFD, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF]
+    docs, items = [(code, f"left{chr(code)}right") for code in codes], [(1, "left right"), (2, "leftaright")]
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert by_id(found, "n_words", "n_hit", "item_ids") == brute_force(docs, items, 10)
+
+
 def test_empty_tables(spark):
     assert by_id(find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")]))) == {}
     assert by_id(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))) == {1: (2, 0, [], [])}
