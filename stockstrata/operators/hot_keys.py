@@ -53,13 +53,17 @@ class HotKeys:
         return F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in self.keys))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), partitions: int | None = None
+) -> HotKeys | None:
     """The hot ``keys`` of ``rows``, with cuts along ``order``; None if there are none.
 
+    ``partitions`` is the number that the rows will be shuffled in, by default the session's.
     This samples ``rows`` at once, in one scan of only the named columns, so pass rows that are stored.
     """
     spark = rows.sparkSession
-    shares = min(_SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_SHARES)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(_SHARES_PER_PARTITION * partitions, _MOST_SHARES)
     least_rows = int(spark.conf.get(LEAST_ROWS_SETTING, str(DEFAULT_LEAST_ROWS)))
     cuts = f"filter(sort_array(collect_list({_position(order)})), (_, at) -> (at + 1) % {_SAMPLES_PER_SLICE} = 0)"
     # The rate suits shares of ``least_rows``. For a larger table, the limit thins the sample to larger shares.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.operators.hot_keys import find_hot_keys
+from stockstrata.operators.spreading import spread
 
 # The keys of a batch are broadcast only up to this many rows, however well its files compress.
 MOST_BROADCAST_KEYS = 100_000
@@ -47,19 +48,23 @@ def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0"), "left_semi")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", partitions: int | None = None
+) -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has at most one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``partitions``, as ``partitions_for`` gives
+    them, take the place of the session's if the join shuffles.
 
     The join is left to Spark if the lookup is under the broadcast threshold or no key is hot. Otherwise each
     hot key's one lookup row is broadcast, and only the other keys' rows are shuffled. Adaptive skew handling
     can't stand in for this, because it skips joins whose other side comes straight from an aggregation.
     """
     keys = list(keys)
-    hot = None if fits_broadcast(lookup) else find_hot_keys(rows, keys)
-    if hot is None:
+    if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    hot_rows, other_rows = hot.split(rows)
-    hot_lookup, other_lookup = hot.split(lookup)
-    return hot_rows.join(F.broadcast(hot_lookup), keys, how).unionByName(other_rows.join(other_lookup, keys, how))
+    hot = find_hot_keys(rows, keys, partitions=partitions)
+    hot_rows, other_rows = hot.split(rows) if hot else (None, rows)
+    hot_lookup, other_lookup = hot.split(lookup) if hot else (None, lookup)
+    others = spread(other_rows, keys, partitions).join(spread(other_lookup, keys, partitions), keys, how)
+    return hot_rows.join(F.broadcast(hot_lookup), keys, how).unionByName(others) if hot else others

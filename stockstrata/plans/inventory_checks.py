@@ -8,6 +8,7 @@ from stockstrata.functions.stock_rules import stock_status
 from stockstrata.operators.joins import lookup_join
 from stockstrata.operators.latest import greatest_row
 from stockstrata.operators.sequences import along_sequence, sum_after
+from stockstrata.operators.spreading import partitions_for, reduced_by_key
 from stockstrata.plans import silver
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots, with_defaults
 from stockstrata.sources.workspace import materialize
@@ -24,8 +25,13 @@ def pending_files(snapshots: DataFrame, inventory: DataFrame | None) -> DataFram
         rows = rows.withColumn("stored_time", F.lit(None).cast("timestamp_ntz"))
     else:
         stored = inventory.groupBy("product_id").agg(F.max("ingestion_time").alias("stored_time"))
-        rows = lookup_join(rows, stored, ["product_id"], "left")
-    files = (
+        rows = lookup_join(rows, stored, ["product_id"], "left", partitions_for(rows))
+    files = reduced_by_key(rows, ["source_file"], _file_totals, sample_from=snapshots)
+    return silver.with_seen_mark(files, silver.named_files(inventory)).where("NOT is_seen").drop("is_seen")
+
+
+def _file_totals(rows: DataFrame) -> DataFrame:
+    return (
         rows.groupBy("source_file", "product_id")
         .agg(
             F.expr("count(*) AS row_count"),
@@ -40,7 +46,6 @@ def pending_files(snapshots: DataFrame, inventory: DataFrame | None) -> DataFram
             F.expr("count_if(product_id IS NOT NULL AND is_newer) AS newer_products"),
         )
     )
-    return silver.with_seen_mark(files, silver.named_files(inventory)).where("NOT is_seen").drop("is_seen")
 
 
 def merge_conflicts(snapshots: DataFrame, inventory: DataFrame) -> DataFrame:

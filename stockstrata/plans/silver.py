@@ -10,6 +10,7 @@ from stockstrata.functions.times import time_literal
 from stockstrata.operators.joins import lookup_join, narrowed_for
 from stockstrata.operators.latest import greatest_row, latest_per_key, without_copies
 from stockstrata.operators.merge import upsert_latest
+from stockstrata.operators.spreading import partitions_for
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, latest_snapshots, with_defaults
 from stockstrata.sources.workspace import materialize
 
@@ -44,7 +45,8 @@ def rejected_rows(snapshots: DataFrame) -> DataFrame:
         )
         .where("_entries > 1")
     )
-    doubtful = lookup_join(snapshots, contested, keys, "left").where("product_id IS NULL OR _entries IS NOT NULL")
+    doubtful = lookup_join(snapshots, contested, keys, "left", partitions_for(snapshots))
+    doubtful = doubtful.where("product_id IS NULL OR _entries IS NOT NULL")
     reason = """CASE WHEN product_id IS NULL THEN 'null_id'
                      WHEN ingestion_time = _kept.ingestion_time AND entry_no = _kept.entry_no THEN 'repeat'
                      WHEN stock <=> _kept.stock AND price <=> _kept.price THEN 'superseded'
