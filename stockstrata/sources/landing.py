@@ -5,10 +5,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.times import instant_as_utc
+from stockstrata.sources.listing import files_below, with_contents
 from stockstrata.sources.storage import NEVER_TOO_OLD, Storage, limit_listing_tasks, listed_urls, tasks_per_stage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The file systems that tasks reach through ``pyarrow.fs``.
+_TASK_SCHEMES = ("file:", "hdfs:", "s3:", "s3a:")
+
 # Turns a URL-encoded path into one that any file system takes, and leaves an ordinary path as it was. A plus
 # is free to serve as a mark, since the encoding has replaced those of the path itself.
 _ESCAPES = (
@@ -44,6 +48,7 @@ class LandingFolder:
         self._storage = Storage(spark, str(folder))
         self.folder = self._storage.qualified(str(folder)).rstrip("/")
         self.escaped_names = escaped_names
+        self._within = within
         self._pattern = f"{self.folder}/{within}" if within else self.folder
 
     def exists(self) -> bool:
@@ -57,7 +62,29 @@ class LandingFolder:
         return self._as_rows(files) if empty is None else self._as_rows(files).union(empty)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Each path once, as it was when the stream first saw it. Spark's file stream skips a file of zero bytes."""
+        """Each path once, as it was when the stream first saw it. A file of zero bytes is skipped.
+
+        For every batch, tasks list the folder and open the paths that the stream's state doesn't have yet.
+        With ``files_per_batch``, or on a file system that ``pyarrow.fs`` doesn't reach, this is Spark's file stream
+        instead, which keeps all paths on the driver. Neither kind can resume from a checkpoint of the other.
+        """
+        if files_per_batch is not None or not self.folder.startswith(_TASK_SCHEMES):
+            return self._file_stream(files_per_batch)
+        if not self._storage.exists(self.folder):
+            raise FileNotFoundError(f"there is no folder {self.folder}")
+        uri = self._storage.arrow_uri(self.folder)
+        looks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        new = files_below(looks, uri, self._within).dropDuplicates(["name"]).where("length > 0")
+        return self._from_listing(with_contents(new, uri))
+
+    def _from_listing(self, files: DataFrame) -> DataFrame:
+        return files.withColumn("path", F.concat(F.lit(f"{self.folder}/"), "name")).select(
+            self._source_file(),
+            instant_as_utc("timestamp_millis(millis)").alias("modified_time"),
+            F.col("content").cast("string").alias("body"),
+        )
+
+    def _file_stream(self, files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -46,8 +46,8 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             Storage(spark, folder).remove_folder(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back, in ``session`` or else their own.
 
     This cuts the lineage, survives the loss of executors, and gives later steps column pruning and a
     measured size.
@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:

@@ -16,7 +16,9 @@ def start_bronze_ingest(lake: Lakehouse, files: DataFrame, every: str | None = N
     """
 
     def apply(batch: Batch) -> None:
-        # Every use of a batch would open all its small files again.
-        run_bronze(lake, materialize(batch.rows.hint("rebalance", "source_file")))
+        # Every use of a batch would open all its small files again, and its own session has no adaptive execution.
+        arrived = materialize(batch.rows, lake.spark)
+        if not arrived.isEmpty():
+            run_bronze(lake, arrived)
 
-    return start_stream(lake, "bronze_ingest", files, apply, every)
+    return start_stream(lake, "landing_ingest", files, apply, every)

@@ -46,6 +46,39 @@ def test_each_path_is_ingested_once(spark, lake, tmp_path):
     assert table_files(lake, "bronze") == written
 
 
+def streamed_files(landing, checkpoint) -> list:
+    seen = []
+    writer = landing.read_stream().writeStream.foreachBatch(lambda rows, _: seen.extend(values(rows)))
+    writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start().awaitTermination()
+    return seen
+
+
+def test_a_stream_lists_landed_files_in_tasks_only(spark, tmp_path):
+    landing = LandingFolder(spark, folder := tmp_path / "landing")
+    names = sorted(f"store_{number % 5}/{number}.json" for number in range(40))
+    for name in names:
+        put(folder, name, "{}")
+    put(folder, "empty.json", "")
+    discovered = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = discovered.getCount()
+    assert [name for name, _, _ in streamed_files(landing, tmp_path / "checkpoint")] == names
+    assert discovered.getCount() == before
+
+    for name in (names[0], "empty.json", "new.json"):
+        put(folder, name, "[]")
+    assert [name for name, _, _ in streamed_files(landing, tmp_path / "checkpoint")] == ["new.json"]
+
+
+@pytest.mark.parametrize(("within", "files"), [(None, 5), ("{a,b ?}/[^x]*", 2)])
+def test_a_stream_has_the_files_and_times_of_a_batch_read(spark, tmp_path, within, files):
+    visible = ["top.json", "a/x.json", "a/1/2/3/4/deep.json", "b é/new%20+.json", "_day=1/c.json"]
+    for name in [*visible, "_hidden/d.json", "a/.e.json", "a/f.json._COPYING_"]:
+        put(tmp_path / "the landing", name, f"{name}\r\n")
+    landing = LandingFolder(spark, tmp_path / "the landing", within=within)
+    streamed = streamed_files(landing, tmp_path / "checkpoint")
+    assert len(streamed) == files and streamed == values(landing.read())
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_late_rows_never_replace_newer_stock(lake, after_commit):
     feed(lake, start_inventory_upsert, snapshot(1, 5, on=2, entry_no=7), snapshot(2, 50, on=2, entry_no=8))
