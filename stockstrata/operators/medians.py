@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.operators.hot_keys import find_hot_keys
 from stockstrata.operators.sequences import along_sequence, sum_after, sum_before
+from stockstrata.operators.spreading import partitions_for, reduced_by_key, spread
 from stockstrata.sources.workspace import materialize
 
 
@@ -15,7 +16,8 @@ def lower_median(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
 
     The rows are reduced to a histogram, and the median is the bar at which the counts on either side tip.
     """
-    histogram = materialize(rows.groupBy(*keys, *values).agg(F.count("*").alias("_equal")))
+    bar = [*keys, *values]
+    histogram = materialize(reduced_by_key(rows, bar, lambda part: part.groupBy(*bar).agg(F.expr("count(*) _equal"))))
     return (
         along_sequence(histogram, keys, values, _below=sum_before("_equal"), _above=sum_after("_equal"))
         .where("_below < _equal + _above AND _below + _equal >= _above")
@@ -26,13 +28,15 @@ def lower_median(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
 def distinct_with_medians(rows: DataFrame, key: str, **values: Column) -> DataFrame:
     """Each of ``rows`` once, with the median of the non-null ``values`` over the distinct rows of its non-null ``key``.
 
-    One shuffle serves all keys that fit a task. Hot keys get their medians from ``lower_median`` instead, and
-    that one row for each is broadcast.
+    One shuffle, in as many partitions as the rows need, serves all keys that fit a task. Hot keys get their medians
+    from ``lower_median`` instead, and that one row for each is broadcast.
     """
-    hot = find_hot_keys(rows, [key])
+    partitions = partitions_for(rows)
+    hot = find_hot_keys(rows, [key], partitions=partitions)
     hot_rows, short_rows = hot.split(rows) if hot else (None, rows)
 
-    short, whole_key = short_rows.repartition(key).distinct().withColumns(values), Window.partitionBy(key)
+    short_rows = spread(short_rows, [key], partitions) if partitions else short_rows.repartition(key)
+    short, whole_key = short_rows.distinct().withColumns(values), Window.partitionBy(key)
     for name in values:
         ascending = whole_key.orderBy(F.asc_nulls_last(name))
         count = F.count(name).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -41,7 +45,7 @@ def distinct_with_medians(rows: DataFrame, key: str, **values: Column) -> DataFr
     if hot is None:
         return short
 
-    long = hot_rows = materialize(hot_rows.distinct())
+    long = hot_rows = materialize(reduced_by_key(hot_rows, hot_rows.columns, lambda part: part.distinct()))
     for name, value in values.items():
         medians = lower_median(hot_rows.select(key, value.alias(name)).where(F.isnotnull(name)), [key], [name])
         long = long.join(F.broadcast(medians), key, "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.operators.hot_keys import find_hot_keys
 from stockstrata.operators.latest import latest_per_key
+from stockstrata.operators.spreading import partitions_for, spread
 from stockstrata.sources.workspace import materialize
 
 
@@ -78,19 +79,22 @@ def along_sequence(
     """Add one column per entry of ``looks``, computed along each key's rows in ascending ``order``.
 
     ``order`` must be unique within a key, unless ``latest_by`` is given: of the rows at one position, only the
-    greatest in those columns then stays. Hot keys are sought in ``sample_from``, if given: a frame with the
-    same key and order columns that is cheaper to read than ``rows``, which are then computed only once.
+    greatest in those columns then stays. Rows are counted and hot keys sought in ``sample_from``, if given: a frame
+    with the same key and order columns that is cheaper to read than ``rows``, which are then computed only once.
     """
-    hot = find_hot_keys(rows if sample_from is None else sample_from, keys, order)
+    sampled = rows if sample_from is None else sample_from
+    partitions = partitions_for(sampled)
+    hot = find_hot_keys(sampled, keys, order, partitions)
     groups = [*keys, "_slice"] if hot else keys
     if hot and latest_by and hot.has_hot_position:
         # No cut parts a position, so its rows are reduced in each task first. Positions sort faster than keys.
         rows, latest_by = latest_per_key(rows, [*order, *keys], latest_by), ()
     if hot:
         rows = hot.with_slices(rows)
+    rows = spread(rows, groups, partitions)
     if latest_by:
         # One shuffle and one sort then serve both the deduplication and the looks.
-        rows = latest_per_key(rows.repartition(*groups), [*groups, *order], latest_by)
+        rows = latest_per_key(rows if partitions else rows.repartition(*groups), [*groups, *order], latest_by)
     rows = rows.withColumns({name: look.over(look.value, groups, order) for name, look in looks.items()})
     return _across_slices(materialize(rows), keys, order, looks) if hot else rows
 

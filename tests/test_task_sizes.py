@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from stockstrata.operators.spreading import TASK_ROWS_SETTING, reduced_by_key
-from stockstrata.plans import inventory_checks
+from stockstrata.plans import bronze_quality, inventory_checks
 from stockstrata.sources.workspace import materialize
 from tests.rows import plan_of, values
 
@@ -59,3 +59,7 @@ def test_a_hot_key_is_reduced_where_its_rows_lie(spark, as_at_scale, settings):
     rows = spark.range(ROWS, numPartitions=15).selectExpr("IF(id % 2 = 0, NULL, id) AS key")
     counts = values(reduced_by_key(rows, ["key"], counted), "count")
     assert sum(counts) == ROWS and max(counts) <= TASK_ROWS
+
+
+def test_medians_of_readings_are_taken_in_as_many_tasks_as_bronze_needs(bronze, assert_spread):
+    assert_spread(lambda: bronze_quality.suspect_readings(bronze), "product_id")
