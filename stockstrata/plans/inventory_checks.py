@@ -54,18 +54,20 @@ def merge_conflicts(snapshots: DataFrame, inventory: DataFrame) -> DataFrame:
     Both sides are laid on one timeline per product. A stored row's matches are then the source rows after
     it, which a running sum counts without forming pairs.
     """
-    source = (
-        silver.without_files(
-            keyed(snapshots).select("source_file", "product_id", "ingestion_time"), silver.named_files(inventory)
-        )
-        .groupBy("product_id", "source_file")
-        .agg(F.max("ingestion_time").alias("ingestion_time"))
+    moment = ["product_id", "ingestion_time"]
+    rows, stored = keyed(snapshots).select("source_file", *moment), inventory.select(*moment)
+    source = reduced_by_key(
+        silver.without_files(rows, silver.named_files(inventory)),
+        ["source_file"],
+        lambda part: part.groupBy("product_id", "source_file").agg(F.max("ingestion_time").alias("ingestion_time")),
+        sample_from=rows,
     )
-    timeline = (
-        source.selectExpr("product_id", "ingestion_time", "true AS is_source")
-        .unionByName(inventory.selectExpr("product_id", "ingestion_time", "false AS is_source"))
-        .groupBy("product_id", "ingestion_time")
-        .agg(F.expr("count_if(is_source) AS sources"), F.expr("count_if(NOT is_source) AS targets"))
+    sides = F.expr("count_if(is_source) AS sources"), F.expr("count_if(NOT is_source) AS targets")
+    timeline = reduced_by_key(
+        source.selectExpr(*moment, "true AS is_source").unionByName(stored.selectExpr("*", "false AS is_source")),
+        moment,
+        lambda part: part.groupBy(*moment).agg(*sides),
+        sample_from=rows.select(*moment).unionByName(stored),
     )
     return (
         along_sequence(materialize(timeline), ["product_id"], ["ingestion_time"], later=sum_after("sources"))

@@ -114,7 +114,7 @@ def with_seen_mark(files: DataFrame, seen: DataFrame | None) -> DataFrame:
 
 def without_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     """The rows whose ``source_file`` isn't among the distinct ``files``."""
-    return rows if files is None else lookup_join(rows, files, ["source_file"], "left_anti")
+    return rows if files is None else lookup_join(rows, files, ["source_file"], "left_anti", partitions_for(rows))
 
 
 def low_stock(inventory: DataFrame, alert_time: datetime) -> DataFrame:

@@ -63,3 +63,8 @@ def test_a_hot_key_is_reduced_where_its_rows_lie(spark, as_at_scale, settings):
 
 def test_medians_of_readings_are_taken_in_as_many_tasks_as_bronze_needs(bronze, assert_spread):
     assert_spread(lambda: bronze_quality.suspect_readings(bronze), "product_id")
+
+
+def test_merge_conflicts_are_sought_in_as_many_tasks_as_bronze_needs(bronze, assert_spread):
+    inventory = bronze.where("day(ingestion_time) = 14")
+    assert_spread(lambda: inventory_checks.merge_conflicts(bronze, inventory), "product_id", "source_file")
