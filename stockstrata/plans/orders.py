@@ -11,17 +11,23 @@ from stockstrata.functions.times import seconds_between, time_literal
 from stockstrata.operators.joins import lookup_join
 from stockstrata.operators.latest import latest_per_key
 from stockstrata.operators.sequences import along_sequence, sum_after, sum_before
+from stockstrata.operators.spreading import partitions_for, reduced_by_key
 from stockstrata.plans.readings import ARRIVAL_ORDER, keyed, with_defaults
 from stockstrata.sources.workspace import materialize
 
 # Identifies one product in one store.
 SHELF = ["store", "product_id"]
+# Sorts are faster by the number first, since the stores' paths all begin alike.
+_SHELF_DAY = ["product_id", "store", "stock_date"]
 
 # An order that has been open for longer than this is no longer expected.
 LAPSES_AFTER_HOURS = 720
 
 _DAY_SECONDS = 24 * 60 * 60
 
+# The kinds of a shelf's events. A late receipt comes after the reading of its date.
+_READING, _SALE, _RECEIPT, _LATE = range(4)
+
 
 def replenishment(snapshots: DataFrame, orders: DataFrame, run_time: datetime) -> DataFrame:
     """For each shelf whose last reading is low, the units to order beyond those that came since or are coming.
@@ -98,25 +104,37 @@ def stock_balance(snapshots: DataFrame, sales: DataFrame, orders: DataFrame) ->
 
     Sales have only a date, so those of the two dates, ``edge_units``, may fall on either side of a reading.
     ``unexplained_units`` is what no such choice accounts for: negative if units vanished, positive if they appeared.
-    A shelf has one row per date here however much it is sent, sold or ordered, so its window is safe.
     """
-    day = [*SHELF, "stock_date"]
-    exported = keyed(snapshots).withColumns({"store": folder_of(), "exported": export_time()})
-    exported = exported.selectExpr(*SHELF, "date(exported) AS stock_date", "exported", "stock", *ARRIVAL_ORDER).dropna()
-    readings = materialize(latest_per_key(exported, day, ["exported", *ARRIVAL_ORDER]).drop(*ARRIVAL_ORDER))
-    sold = sales.where("units > 0").selectExpr("sale_id", *SHELF, "sale_date AS stock_date", "units AS sold").dropna()
-    receipts = orders.where("units > 0").selectExpr("order_id", *SHELF, "received_time", "units AS received").dropna()
-    receipts = lookup_join(receipts.withColumn("stock_date", F.expr("date(received_time)")), readings, day, "left")
-    receipts = receipts.selectExpr("order_id", *day, "received", "IF(received_time > exported, received, 0) AS late")
-    # Running totals are decimals, since they may exceed a bigint where no single stretch does.
-    sums = [F.expr(f"sum(CAST(coalesce({name}, 0) AS decimal(20))) AS {name}") for name in ("sold", "received", "late")]
-    days = (
-        readings.unionByName(sold.distinct(), allowMissingColumns=True)
-        .unionByName(receipts.distinct(), allowMissingColumns=True)
-        .groupBy(*day)
-        .agg(F.max("stock").alias("stock"), *sums)
+    shelved = keyed(snapshots).withColumns({"store": folder_of(), "exported": export_time()})
+    exported = shelved.selectExpr(*SHELF, "date(exported) AS stock_date", "exported", "stock", *ARRIVAL_ORDER).dropna()
+    readings = materialize(reduced_by_key(exported, SHELF, _last_readings, sample_from=shelved))
+    sold = sales.where("units > 0").selectExpr("sale_id", *SHELF, "sale_date AS stock_date", "units").dropna()
+    receipts = orders.where("units > 0").select("order_id", *SHELF, "received_time", "units").dropna()
+    receipts = receipts.withColumn("stock_date", F.expr("date(received_time)"))
+    timed = lookup_join(receipts, readings, _SHELF_DAY, "left", partitions_for(receipts, readings))
+    events = (
+        readings.selectExpr(*_SHELF_DAY, f"{_READING} AS kind", "0L AS event_id", "stock AS units")
+        .union(sold.selectExpr(*_SHELF_DAY, f"{_SALE}", "sale_id", "units"))
+        .union(timed.selectExpr(*_SHELF_DAY, f"IF(received_time > exported, {_LATE}, {_RECEIPT})", "order_id", "units"))
     )
-    by_date = Window.partitionBy(*SHELF).orderBy("stock_date")
+    shelves = readings.select(*SHELF).union(sold.select(*SHELF)).union(receipts.select(*SHELF))
+    return reduced_by_key(events, SHELF, _balances, sample_from=shelves)
+
+
+def _last_readings(exported: DataFrame) -> DataFrame:
+    return latest_per_key(exported, _SHELF_DAY, ["exported", *ARRIVAL_ORDER]).drop(*ARRIVAL_ORDER)
+
+
+def _balances(events: DataFrame) -> DataFrame:
+    """A shelf has one row per date here however much it is sent, sold or ordered, so its window is safe."""
+    kinds = {"sold": f"kind = {_SALE}", "received": f"kind IN ({_RECEIPT}, {_LATE})", "late": f"kind = {_LATE}"}
+    # Running totals are decimals, since they may exceed a bigint where no single stretch does.
+    sums = [F.expr(f"sum(CAST(IF({applies}, units, 0) AS decimal(20))) AS {name}") for name, applies in kinds.items()]
+    # With a struct among them, Spark aggregates without a hash table, so one sort serves copies, days and windows.
+    stock = F.expr(f"max(IF(kind = {_READING}, struct(units), NULL)).units AS stock")
+    days = latest_per_key(events, [*_SHELF_DAY, "kind", "event_id", "units"], ["units"])
+    days = days.groupBy(*_SHELF_DAY).agg(stock, *sums)
+    by_date = Window.partitionBy("product_id", "store").orderBy("stock_date")
     sold_so_far, received_so_far = (F.sum(name).over(by_date) for name in ("sold", "received"))
     steps = {
         "previous_stock": F.lag("stock").over(by_date),
@@ -132,7 +150,8 @@ def stock_balance(snapshots: DataFrame, sales: DataFrame, orders: DataFrame) ->
         .where("previous_stock IS NOT NULL")
         .withColumn("gap", F.expr("sold_units - received_units + stock - previous_stock"))
         .selectExpr(
-            *day,
+            *SHELF,
+            "stock_date",
             *[f"bigint({name}) AS {name}" for name in steps],
             "bigint(IF(gap > 0, gap, least(gap + edge_units, 0))) AS unexplained_units",
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from stockstrata.operators.spreading import TASK_ROWS_SETTING, reduced_by_key
-from stockstrata.plans import bronze_quality, inventory_checks
+from stockstrata.plans import bronze_quality, inventory_checks, orders
 from stockstrata.sources.workspace import materialize
 from tests.rows import plan_of, values
 
@@ -68,3 +68,12 @@ def test_medians_of_readings_are_taken_in_as_many_tasks_as_bronze_needs(bronze,
 def test_merge_conflicts_are_sought_in_as_many_tasks_as_bronze_needs(bronze, assert_spread):
     inventory = bronze.where("day(ingestion_time) = 14")
     assert_spread(lambda: inventory_checks.merge_conflicts(bronze, inventory), "product_id", "source_file")
+
+
+def test_stock_is_balanced_in_as_many_tasks_as_its_events_need(bronze, assert_spread):
+    shelf = "substring_index(source_file, '/', 1) || '/' AS store", "product_id"
+    number = "product_id * 100 + day(ingestion_time)"
+    sales = bronze.selectExpr(f"{number} AS sale_id", *shelf, "date(ingestion_time) AS sale_date", "entry_no AS units")
+    receipts = bronze.selectExpr(f"{number} AS order_id", *shelf, "ingestion_time AS received_time", "2L AS units")
+    sales, receipts = sales.where("day(sale_date) IN (12, 16)"), receipts.where("day(received_time) = 14")
+    assert_spread(lambda: orders.stock_balance(bronze, sales.union(sales), receipts), "store", "product_id")
