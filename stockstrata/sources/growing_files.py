stream_log_follow: read many small log additions in one partition

Symptom: Following many log files cost CPU for every file that had grown, however few lines it had gained.
Evidence: Each grown file was its own Python partition: 2,700 worker calls of about 50 ms for 900 files in three batches, whose read stages took 150 of 177 task seconds.
Fix: Group splits into partitions by their bytes plus a cost for opening each, so the number of tasks follows the data; a task still holds one split at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2573 -> 625 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12406 -> 1863 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.91 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2255 -> 750 s, shuffle 0.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,8 +3,12 @@
 Spark's file stream reads each path once. Here the stream's offset is the size of every file, and a batch reads the
 bytes that each has gained, in splits. A line belongs to the split that holds its line feed, so a half-written last
 line waits until it ends. A file that has shrunk, as after a rotation, is read from its start again.
+
+Starting Python for a partition costs far more than reading a few new lines, so small splits share a partition. Its
+task reads them one after the other.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,26 +27,32 @@ _LOOK_BACK_BYTES = 2**16
 
 
 class GrowingFiles(DataSource):
-    """Takes the options ``uri``, of a folder that ``pyarrow.fs`` can reach, and ``split_bytes``."""
+    """Takes the options ``uri``, of a folder that ``pyarrow.fs`` can reach, ``split_bytes`` and ``cores``."""
 
     def schema(self) -> str:
         return "path string, position bigint, line binary"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _Reader(self.options["uri"], int(self.options["split_bytes"]))
+        return _Reader(self.options["uri"], int(self.options["split_bytes"]), int(self.options["cores"]))
 
 
 @dataclass
-class _Split(InputPartition):
+class _Split:
     path: str
     start: int
     end: int
 
+    @property
+    def weight(self) -> int:
+        """The work of reading it, in bytes. However short it is, its file is opened and its first line sought."""
+        return self.end - self.start + _LOOK_BACK_BYTES
+
 
 @dataclass
 class _Reader(DataSourceStreamReader):
     uri: str
     split_bytes: int
+    cores: int
 
     def initialOffset(self) -> dict[str, int]:
         return {}
@@ -53,27 +63,47 @@ class _Reader(DataSourceStreamReader):
         sizes = sorted((file.path[len(root) + 1 :], file.size) for file in listed if file.is_file)
         return {path: size for path, size in sizes if not any(name[0] in "._" for name in path.split("/"))}
 
-    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Split]:
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[InputPartition]:
         read_before = {path: size for path, size in start.items() if size <= end.get(path, 0)}
-        return [
+        splits = [
             _Split(path, first, min(first + self.split_bytes, size))
             for path, size in end.items()
             for first in range(read_before.get(path, 0), size, self.split_bytes)
         ]
+        per_core = math.ceil(sum(split.weight for split in splits) / self.cores)
+        return [InputPartition(group) for group in _grouped(splits, min(per_core, self.split_bytes))]
 
-    def read(self, split: _Split) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(self.uri)
-        with system.open_input_file(f"{root}/{split.path}") as file:
-            data = file.read_at(split.end - split.start, split.start)
-            if b"\n" not in data:
-                return
-            begun = _line_begun_before(file, split.start)
-        data = begun + data
-        offsets = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-        lines = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-        positions = offsets[:-1] + split.start - len(begun)
-        yield pa.record_batch({"path": pa.repeat(split.path, len(lines)), "position": positions, "line": lines})
+        for split in partition.value:
+            yield from _read_lines(system, root, split)
+
+
+def _grouped(splits: list[_Split], weight: int) -> Iterator[list[_Split]]:
+    """Consecutive splits in groups, each of which ends as soon as it has reached ``weight``."""
+    group, held = [], 0
+    for split in splits:
+        group.append(split)
+        held += split.weight
+        if held >= weight:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def _read_lines(system: FileSystem, root: str, split: _Split) -> Iterator[pa.RecordBatch]:
+    with system.open_input_file(f"{root}/{split.path}") as file:
+        data = file.read_at(split.end - split.start, split.start)
+        if b"\n" not in data:
+            return
+        begun = _line_begun_before(file, split.start)
+    data = begun + data
+    offsets = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    lines = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    positions = offsets[:-1] + split.start - len(begun)
+    yield pa.record_batch({"path": pa.repeat(split.path, len(lines)), "position": positions, "line": lines})
 
 
 def _line_begun_before(file: pa.NativeFile, position: int) -> bytes:

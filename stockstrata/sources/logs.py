@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.sources.dataset import SCHEMAS
 from stockstrata.sources.growing_files import GrowingFiles
-from stockstrata.sources.storage import Storage, tasks_per_stage
+from stockstrata.sources.storage import Storage
 
 
 def read_run_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +53,8 @@ def read_log_stream(spark: SparkSession, folder: str, split_bytes: int = 2**24)
     byte, counted from 1.
     """
     spark.dataSource.register(GrowingFiles)
-    uri = Storage(spark, str(folder)).arrow_uri(str(folder))
-    lines = spark.readStream.load(format=GrowingFiles.name(), uri=uri, split_bytes=split_bytes)
-    return lines.coalesce(tasks_per_stage(spark)).selectExpr(
+    uri, cores = Storage(spark, str(folder)).arrow_uri(str(folder)), spark.sparkContext.defaultParallelism
+    lines = spark.readStream.load(format=GrowingFiles.name(), uri=uri, split_bytes=split_bytes, cores=cores)
+    return lines.selectExpr(
         "path AS log_file", "position + 1 AS line_no", r"trim(TRAILING '\r\n' FROM string(line)) AS line_text"
     )

@@ -5,6 +5,7 @@ import pytest
 from stockstrata.jobs.bronze import compact_bronze
 from stockstrata.jobs.upkeep import merge_small_commits
 from stockstrata.plans.category_totals import REPORT_COLUMNS
+from stockstrata.sources.growing_files import GrowingFiles
 from stockstrata.sources.landing import LandingFolder
 from stockstrata.sources.logs import read_log_stream
 from stockstrata.sources.tables import AppendTable
@@ -195,3 +196,34 @@ def test_growing_logs_are_followed_across_stops_and_half_written_lines(spark, la
     expected = [("a", 4, 2, 1, day(2), "completed"), ("b", 4, 4, 1, day(2), "failed")]
     assert follow(b=completed) == expected
     assert (lake.log_status.version(), follow(), lake.log_status.version()) == (3, expected, 3)
+
+
+def test_the_partitions_of_a_log_stream_follow_its_bytes_not_its_files():
+    reader = GrowingFiles({"uri": "file:/logs", "split_bytes": 2**24, "cores": 4}).streamReader(None)
+
+    def partitions(files: int, size: int) -> int:
+        return len(reader.partitions({}, {f"{number}.log": size for number in range(files)}))
+
+    assert (partitions(0, 100), partitions(200, 0), partitions(200, 100)) == (0, 0, 4)
+    assert partitions(1, 2**30) == partitions(2**10, 2**20) == 64
+
+
+def test_odd_logs_that_share_a_partition_each_give_their_own_lines(spark, tmp_path):
+    def follow(**texts: str) -> list[tuple]:
+        for folder in folders:
+            for name, text in texts.items():
+                put(tmp_path / "logs" / folder, name, text)
+        seen = []
+        writer = read_log_stream(spark, tmp_path / "logs").writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda rows, _: seen.extend(values(rows)))
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+        return seen
+
+    def in_each_folder(*lines: tuple) -> list[tuple]:
+        return sorted((f"{folder}/{name}", *line) for folder in folders for name, *line in lines)
+
+    folders = [f"job_{number}" for number in range(2 * spark.sparkContext.defaultParallelism)]
+    first = follow(begun="hal", empty="", equal="é\né\r\n\n", rotated="older\n")
+    assert first == in_each_folder(("equal", 1, "é"), ("equal", 4, "é"), ("equal", 8, ""), ("rotated", 1, "older"))
+    second = follow(begun="half\nmore", empty="no end", rotated="new\n")
+    assert second == in_each_folder(("begun", 1, "half"), ("rotated", 1, "new"))
