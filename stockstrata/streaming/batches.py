stream_daily_feed_counts: stop rebuilding the stream's state at each start

Symptom: Each pass of a stream that stops when it has caught up cost more CPU than the last, for the same number of new rows.
Evidence: The state stage took 11, 16 and 24 JVM seconds for three equal batches: each start inserted all earlier rows into RocksDB again from changelogs, and each insert made a further lookup just to count rows.
Fix: A one-pass stream saves RocksDB's new files and closes its state, while a running stream keeps changelogs; the state's rows are no longer counted for the progress report. Checkpoints carry on, and a deployment's own settings still win.
Effect: at 1 GB of input CPU 1136 -> 911 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 16949 -> 3121 s, shuffle 5.35 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.41 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1169 -> 942 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,9 +1,10 @@
 """Exactly-once writes from micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockstrata.sources.lakehouse import Lakehouse
@@ -15,10 +16,16 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a further lookup for each one written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Without this, a Python source that replays a batch would stop there instead of catching up.
     "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
+# A stream that keeps running holds its state open and logs the changes, which makes its commits short.
+_RUNNING_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+# One that stops after each pass would insert all logged rows again at every start. It saves RocksDB's new files
+# instead, and closes its state at once, since the next pass can't reuse the executors' copy.
+_ONE_PASS_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 @dataclass(frozen=True)
@@ -54,4 +61,18 @@ def start_stream(
             lake.spark.conf.set(setting, value)
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.option("checkpointLocation", lake.checkpoint_folder(name))
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with _default_settings(lake.spark, _RUNNING_SETTINGS if every else _ONE_PASS_SETTINGS):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for this block, the ``settings`` that the session lacks. A stream keeps those that it starts with."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

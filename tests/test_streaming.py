@@ -1,5 +1,7 @@
 """Each stream is stopped inside a batch, at each of its commits, and must end as if it never had been."""
 
+from pathlib import Path
+
 import pytest
 
 from stockstrata.jobs.bronze import compact_bronze
@@ -155,6 +157,39 @@ def test_a_reading_counts_once_on_its_export_day(lake, after_commit):
     assert values(lake.daily_feed_counts.read()) == [(day(0).date(), 2, 1, 1, 1)]
 
 
+def saved_state(lake) -> list[str]:
+    """The snapshots and changelogs that the feed counts have saved, named by their batch."""
+    state = Path(lake.checkpoint_folder("daily_feed_counts").removeprefix("file:"), "state")
+    return sorted({file.name for file in state.rglob("*") if file.suffix in (".zip", ".changelog")})
+
+
+def test_a_pass_leaves_no_rows_to_replay_and_remembers_odd_ones(spark, lake):
+    # The rows are made up for the test: one has no path or place, and two differ only in their stock.
+    odd = [snapshot(None, None, on=1, source_file=None, entry_no=None), snapshot(1, 5, on=1), snapshot(1, 500, on=1)]
+    feed(lake, start_daily_feed_counts, *odd, *odd)
+    lake.snapshots.append(snapshots(spark, *odd, snapshot(1, 50, on=2, source_file="")))
+    query = start_daily_feed_counts(lake, lake.snapshots.read_stream())
+    query.awaitTermination()
+    assert values(lake.daily_feed_counts.read()) == [(day(1).date(), 3, 0, 2, 1), (day(2).date(), 1, 0, 0, 0)]
+    assert saved_state(lake) == ["1.zip", "2.zip"]
+    state = query.lastProgress.stateOperators[0]
+    assert state.customMetrics["rocksdbGetCount"] == state.numRowsUpdated == 4
+
+
+def test_passes_and_a_running_stream_take_over_each_others_state(spark, lake):
+    first, second, third = (snapshot(product, 50, on=1) for product in (1, 2, 3))
+    feed(lake, start_daily_feed_counts, first)
+    lake.snapshots.append(snapshots(spark, first, second))
+    query = start_daily_feed_counts(lake, lake.snapshots.read_stream(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    feed(lake, start_daily_feed_counts, first, second, third)
+    assert values(lake.daily_feed_counts.read(), "readings") == [3]
+    assert saved_state(lake) == ["1.zip", "2.changelog", "3.zip"]
+
+
 def test_folding_the_product_state_loses_no_change_that_the_report_lacks(lake):
     feed(lake, start_category_report, snapshot(1, 5, on=1, category="tea"), snapshot(2, 20, on=1, category="tea"))
     with stopped_at(lake.category_totals):
