@@ -8,9 +8,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stockstrata.functions.stock_rules import is_low, is_over
 from stockstrata.functions.times import utc_now
 from stockstrata.jobs.bronze import BRONZE
 from stockstrata.jobs.inventory import Merge, merge_inventory_newer, upsert_inventory
@@ -148,11 +149,13 @@ def run_silver(
         log.write(f"The products table has {lake.products.row_count()} products")
 
         inventory = lake.inventory.read()
-        _, totals, low, over = log.steps_together(
+        _, (*totals, low_or_over) = log.steps_together(
             list_merged_files=arrivals.record,
-            total_inventory=lambda: inventory.selectExpr("count(*)", "IF(count(*) = 0, 0, try_sum(stock))").first(),
-            write_low_stock=lambda: write_low_stock(lake, inventory, run_time),
-            write_over_stock=lambda: write_over_stock(lake, inventory, run_time),
+            total_inventory=lambda: _take_stock(inventory),
+        )
+        low, over = log.steps_together(
+            write_low_stock=lambda: write_low_stock(lake, low_or_over, run_time),
+            write_over_stock=lambda: write_over_stock(lake, low_or_over, run_time),
         )
         run = SilverRun(arrivals.new_files, *merged, *totals, low.row_count, over.row_count)
         with log.step("record_counts"):
@@ -188,6 +191,19 @@ def write_product_history(lake: Lakehouse, snapshots: DataFrame) -> Commit:
         return lake.product_history.replace(history.product_versions(snapshots))
 
 
+def _take_stock(inventory: DataFrame) -> tuple[int, int | None, DataFrame]:
+    """The number of rows, their total stock, and the rows that are low or over, stored for the two alert tables.
+
+    All come from one pass, since every read of the inventory has to rank its superseded rows too.
+    """
+    totals = Observation()
+    counted = inventory.observe(
+        totals, F.expr("count(*) AS products"), F.expr("IF(count(*) = 0, 0, try_sum(stock)) AS total_stock")
+    )
+    low_or_over = materialize(counted.where(is_low() | is_over()))
+    return totals.get["products"], totals.get["total_stock"], low_or_over
+
+
 def _record_run(lake: Lakehouse, run: SilverRun, run_time: datetime) -> None:
     schema = "run_no int, run_time timestamp_ntz, " + ", ".join(f"{count.name} bigint" for count in fields(run))
     run_no = lake.silver_runs.bookmark(_RUNS) + 1

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from stockstrata.jobs.bronze import compact_bronze, run_bronze
 from stockstrata.jobs.gold import run_gold
@@ -28,6 +29,22 @@ def shuffles_by_product(rows) -> int:
     return plan_of(rows).count("Exchange hashpartitioning(product_id")
 
 
+def plans_of_load(lake, on: int, products: range) -> list[str]:
+    """The plans of all that ``load`` writes or collects."""
+    plans, writer_of, collect = [], DataFrame.write.fget, DataFrame.collect
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda rows: plans.append(plan_of(rows)) or writer_of(rows)))
+        patch.setattr(DataFrame, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+        load(lake, on, products)
+    return plans
+
+
+def test_a_run_reads_the_inventory_once_to_merge_and_once_for_totals_and_alerts(lake):
+    load(lake, 1, range(20))
+    plans = plans_of_load(lake, 2, range(10, 30))
+    assert "".join(plans).count(f"FileScan parquet spark_catalog.{lake.inventory.name}_files") == 2
+
+
 def test_silver_tables_are_merged_into_and_joined_without_a_shuffle(spark, lake, as_at_scale):
     load(lake, 1, range(200))
     load(lake, 2, range(100, 300))

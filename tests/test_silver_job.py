@@ -113,6 +113,14 @@ def test_total_stock_is_zero_only_for_an_empty_inventory_and_unknown_if_it_overf
     assert values(lake.silver_runs.read(), "run_no", "total_stock") == [(1, 0), (2, None)]
 
 
+def test_totals_and_alerts_count_repeated_products_and_rows_with_nulls(spark, lake):
+    odd = [(1, 5, 1), (1, 5, 1), (None, 101, 1), (2, None, 1), (3, 10, 1), (4, 100, 1), (5, -1, 1)]
+    lake.inventory.replace(stored(spark, *odd))
+    lake.snapshots.append(snapshots(spark, snapshot(1, 5, on=1)))
+    assert run_silver(lake) == SilverRun(0, 0, 0, 7, 220, 3, 1)
+    assert (stocks(lake.low_stock), stocks(lake.over_stock)) == ([(1, 5), (1, 5), (5, -1)], [(None, 101)])
+
+
 @pytest.mark.parametrize("merge_rule", ["latest", "newer"])
 def test_an_inventory_that_names_no_files_takes_all(spark, lake, merge_rule):
     bronze, inventory = snapshots(spark, snapshot(1, 6, on=2)), stored(spark, (1, 5, 1)).drop("source_file")
