@@ -18,7 +18,10 @@ _INVENTORY = "inventory"
 
 @dataclass(frozen=True)
 class Merge:
-    """A committed merge. ``outcome`` gives, when evaluated, the new rows with their ``merge_action``."""
+    """A committed merge. ``outcome`` gives, when evaluated, the new rows with their ``merge_action``.
+
+    After an upsert into a keyed table, those are only the rows of the products offered.
+    """
 
     inserted: int
     updated: int
@@ -29,10 +32,13 @@ class Merge:
         return cls(commit.metrics["num_target_rows_inserted"], commit.metrics["num_target_rows_updated"], outcome)
 
 
-def upserted_inventory(inventory: DataFrame, rows: DataFrame, is_keyed: bool = False) -> DataFrame:
-    """The inventory after an upsert of ``rows``, with ``merge_action`` and ``previous_stock``."""
+def upserted_inventory(inventory: DataFrame, rows: DataFrame, is_keyed: bool = False, **options: bool) -> DataFrame:
+    """The inventory after an upsert of ``rows``, with ``merge_action`` and ``previous_stock``.
+
+    ``options`` are those of ``upsert_latest``.
+    """
     target, source = (silver.with_status(side).select(*INVENTORY_COLUMNS) for side in (inventory, rows))
-    return upsert_latest(target, source, "product_id", INVENTORY_ORDER, is_keyed).select(
+    return upsert_latest(target, source, "product_id", INVENTORY_ORDER, is_keyed, **options).select(
         *INVENTORY_COLUMNS,
         stock_status().alias("stock_status"),
         "merge_action",
@@ -40,10 +46,18 @@ def upserted_inventory(inventory: DataFrame, rows: DataFrame, is_keyed: bool = F
     )
 
 
-def upsert_inventory(table: KeyedTable, rows: DataFrame, bookmarks: Mapping[str, int] | None = None) -> Merge:
-    """Leave one row per product, the newest of the table and ``rows``. A missing table is created."""
-    version = table.version()
-    outcome = upserted_inventory(table.read(empty_like=rows), rows, table.is_keyed()).drop("previous_stock")
+def upsert_inventory(
+    table: KeyedTable, rows: DataFrame, bookmarks: Mapping[str, int] | None = None, *, source_is_keyed: bool = False
+) -> Merge:
+    """Leave one row per product, the newest of the table and ``rows``. A missing table is created.
+
+    Set ``source_is_keyed`` if ``rows`` has one row per product already.
+    """
+    version, inventory, is_keyed = table.version(), table.read(empty_like=rows), table.is_keyed()
+    # A stored table that may repeat products is written anew, and so needs its other products too.
+    outcome = upserted_inventory(
+        inventory, rows, is_keyed, source_is_keyed=source_is_keyed, offered_only=is_keyed or not version
+    ).drop("previous_stock")
     return Merge.of(table.merge(outcome, version, bookmarks), outcome)
 
 

@@ -7,6 +7,7 @@ A Bronze table that other software keeps has no such partitions and is read in f
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class MergeRule:
 
 
 MERGE_RULES = {
-    "latest": MergeRule((), silver.latest_inventory, upsert_inventory),
+    "latest": MergeRule((), silver.latest_inventory, partial(upsert_inventory, source_is_keyed=True)),
     "newer": MergeRule(("source_file",), silver.inventory_per_file, merge_inventory_newer),
 }
 
@@ -217,7 +218,7 @@ def _refresh_products(lake: Lakehouse, bronze: _Bronze, rows: DataFrame) -> None
     if not bronze.has_news(bookmark):
         table.register()
     elif bookmark:
-        table.merge(silver.merged_products(table.read(), rows), version, bookmarks)
+        table.merge(silver.merged_products(table.read(), rows, offered_only=table.is_keyed()), version, bookmarks)
     else:
         table.replace(silver.products(rows), is_keyed=True, bookmarks=bookmarks)
 

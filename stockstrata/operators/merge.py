@@ -20,7 +20,14 @@ class AmbiguousMergeError(ValueError):
 
 
 def upsert_latest(
-    target: DataFrame, source: DataFrame, key: str, order: Sequence[str], target_is_keyed: bool = False
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    order: Sequence[str],
+    target_is_keyed: bool = False,
+    *,
+    source_is_keyed: bool = False,
+    offered_only: bool = False,
 ) -> DataFrame:
     """One row per key of either side, where the source wins only if it is strictly greater in ``order``.
 
@@ -28,23 +35,28 @@ def upsert_latest(
     wins and a replay changes nothing. The result has the source's columns, ``merge_action`` (inserted,
     updated or kept) and ``previous``, a struct of the values that the target held.
 
-    Every step is by key, so a target that is bucketed by it isn't shuffled. Set ``target_is_keyed`` if it has one
-    row per key already, which saves ranking its rows.
+    Every step is by key, so a target that is bucketed by it isn't shuffled. Set ``target_is_keyed`` or
+    ``source_is_keyed`` if that side has one row per key already, which saves ranking its rows.
+
+    ``offered_only`` leaves out the keys that the source lacks, for a table that appends only its changes. Unlike
+    that of a full join, the result then stays partitioned by key and needs no shuffle into the table's buckets.
     """
     values = [name for name in source.columns if name != key]
     ranking = [*order, *[name for name in values if name not in order]]
     target = _with_columns_of(source, target)
     if not target_is_keyed:
         target = latest_per_key(target, [key], ranking)
+    if not source_is_keyed:
+        source = latest_per_key(source, [key], ranking)
     held = target.select(key, F.struct(*values).alias("previous"))
-    offered = latest_per_key(source, [key], ranking).select(key, F.struct(*values).alias("offered"))
+    offered = source.select(key, F.struct(*values).alias("offered"))
     offered_at, held_at = (
         f"struct({', '.join(f'{side}.{name}' for name in order)})" for side in ("offered", "previous")
     )
     action = f"""CASE WHEN previous IS NULL THEN 'inserted'
                       WHEN {offered_at} > {held_at} THEN 'updated'
                       ELSE 'kept' END"""
-    both = held.join(offered, key, "full").withColumn("merge_action", F.expr(action))
+    both = held.join(offered, key, "right" if offered_only else "full").withColumn("merge_action", F.expr(action))
     return both.selectExpr(
         key,
         *[f"IF(merge_action = 'kept', previous.{name}, offered.{name}) AS {name}" for name in values],

@@ -63,9 +63,20 @@ def products(snapshots: DataFrame) -> DataFrame:
     return latest_snapshots(snapshots, "title", "category", "brand").withColumnRenamed("title", "product_name")
 
 
-def merged_products(earlier: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The products of all of Bronze, with ``merge_action``, from the ``earlier`` table and the rows since then."""
-    merged = upsert_latest(earlier, products(snapshots), "product_id", ARRIVAL_ORDER, target_is_keyed=True)
+def merged_products(earlier: DataFrame, snapshots: DataFrame, offered_only: bool = False) -> DataFrame:
+    """The products of all of Bronze, with ``merge_action``, from the ``earlier`` table and the rows since then.
+
+    ``offered_only`` leaves out the products that those rows don't name.
+    """
+    merged = upsert_latest(
+        earlier,
+        products(snapshots),
+        "product_id",
+        ARRIVAL_ORDER,
+        target_is_keyed=True,
+        source_is_keyed=True,
+        offered_only=offered_only,
+    )
     return merged.drop("previous")
 
 

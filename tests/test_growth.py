@@ -45,6 +45,12 @@ def test_a_run_reads_the_inventory_once_to_merge_and_once_for_totals_and_alerts(
     assert "".join(plans).count(f"FileScan parquet spark_catalog.{lake.inventory.name}_files") == 2
 
 
+def test_a_merge_ranks_its_source_once_and_writes_it_without_another_shuffle(lake, as_at_scale):
+    plans = plans_of_load(lake, 1, range(20)) + plans_of_load(lake, 2, range(10, 30))
+    merges = [plan for plan in plans if "Exchange hashpartitioning(product_id" in plan]
+    assert [(plan.count("Exchange hashpartitioning"), plan.count("Window [")) for plan in merges] == [(1, 1)] * 4
+
+
 def test_silver_tables_are_merged_into_and_joined_without_a_shuffle(spark, lake, as_at_scale):
     load(lake, 1, range(200))
     load(lake, 2, range(100, 300))

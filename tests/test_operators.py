@@ -174,6 +174,15 @@ def test_upsert_keeps_one_row_per_key_and_never_goes_back_in_time(spark):
     assert set(values(replayed, "merge_action")) == {"kept"}
 
 
+def test_an_upsert_of_only_the_offered_keys_makes_the_same_changes(spark):
+    target = frame(spark, VERSIONS, [(None, 1, 1), (1, 1, 5), (1, 1, 6), (2, 3, 50), (4, None, 1), (6, 1, 1)])
+    source = frame(spark, VERSIONS, [(None, 2, 2), (1, 9, 7), (2, 3, 5), (4, 0, None), (5, None, None)])
+    whole = upsert_latest(target, source, "key", ["time"])
+    offered = upsert_latest(target, source, "key", ["time"], source_is_keyed=True, offered_only=True)
+    assert values(offered, "key") == [None, 1, 2, 4, 5]
+    assert values(offered.where("merge_action <> 'kept'")) == values(whole.where("merge_action <> 'kept'"))
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_merge_newer_equals_a_merge_statement(spark, as_at_scale, seed):
     chance = random.Random(seed)

@@ -152,6 +152,13 @@ def test_replaying_an_upsert_changes_no_row(spark, lake):
     assert values(lake.inventory.read()) == values(stored(spark, (1, 7, 3), (2, 9, 5), (3, 4, 1)))
 
 
+def test_products_that_an_upsert_does_not_name_stay_in_the_table(spark, lake):
+    lake.inventory.replace(stored(spark, (1, 5, 1), (1, 6, 2), (None, 3, 1)))
+    for product in (2, 3):
+        upsert_inventory(lake.inventory, stored(spark, (product, 7, 3), (product, 8, 4)))
+    assert stocks(lake.inventory) == [(None, 3), (1, 6), (2, 8), (3, 8)]
+
+
 def test_an_ambiguous_merge_leaves_the_table_alone(spark, lake):
     lake.inventory.replace(stored(spark, (1, 5, 1)))
     with pytest.raises(AmbiguousMergeError):
